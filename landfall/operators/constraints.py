@@ -1,0 +1,61 @@
+"""Enforcing a table's declared constraints, which Parquet does not do."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from landfall.functions.values import quoted, sql_text
+from landfall.warehouse.spec import TableSpec
+
+Breaches = Mapping[tuple[str, str], str]
+"""For each column and rule, a SQL condition that is true on the rows that break it."""
+
+
+def breaches(spec: TableSpec) -> Breaches:
+    """The ``required``, ``length`` and ``format`` rules of the columns that a load supplies."""
+    conditions = {}
+    for field in spec.supplied_fields:
+        column = quoted(field.name)
+        if field.required:
+            conditions[field.name, "required"] = f"{column} IS NULL"
+        if field.max_length is not None:
+            conditions[field.name, "length"] = f"length({column}) > {field.max_length}"
+        if field.written_as is not None:
+            conditions[field.name, "format"] = f"{column} NOT RLIKE " + sql_text(rf"\A(?:{field.written_as})\z")
+    return conditions
+
+
+def is_refused(spec: TableSpec) -> Column:
+    """True on rows that break any rule of the table; never null."""
+    return F.expr(f"({' OR '.join(breaches(spec).values()) or 'false'}) IS TRUE")
+
+
+def reasons(spec: TableSpec) -> Column:
+    """Every rule that a row breaks, sorted and joined as in ``arrdate:required,gender:length``."""
+    named = sorted((f"{column}:{rule}", condition) for (column, rule), condition in breaches(spec).items())
+    flags = (f"IF({condition}, {sql_text(reason)}, NULL)" for reason, condition in named)
+    return F.expr(f"concat_ws({', '.join([sql_text(','), *flags])})")
+
+
+def accepted_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that break no rule, with the table's columns, matched by name, in the table's types."""
+    typed = (
+        f"{'try_cast' if field.written_as else 'cast'}({quoted(field.name)} AS {field.type}) AS {quoted(field.name)}"
+        for field in spec.supplied_fields
+    )
+    return rows.where(~is_refused(spec)).selectExpr(*typed)
+
+
+def refused_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The other rows, untouched, with their ``reasons``."""
+    return rows.where(is_refused(spec)).withColumn("reasons", reasons(spec))
+
+
+def count_breaches(rows: DataFrame, conditions: Breaches) -> DataFrame:
+    """Count all rules in one pass: ``column_name, rule, violations`` for each rule that is broken."""
+    counts = ", ".join(
+        f"({sql_text(column)} AS column_name, {sql_text(rule)} AS rule, count_if({condition}) AS violations)"
+        for (column, rule), condition in conditions.items()
+    )
+    return rows.selectExpr(f"inline(array({counts}))").where("violations > 0")
