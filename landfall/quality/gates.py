@@ -1,0 +1,35 @@
+"""Conditions that a load must meet before it counts as done."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from landfall.runtime.session import in_parallel
+from landfall.warehouse.spec import TableSpec
+from landfall.warehouse.store import Warehouse
+
+CheckedColumns = Mapping[str, tuple[DataFrame, str]]
+"""For each table name, its rows and the column that must hold a value."""
+
+
+class QualityError(ValueError):
+    """The data did not pass a gate."""
+
+
+def require_values(spark: SparkSession, checked: CheckedColumns) -> None:
+    """Raise an error that names every table whose checked column holds no value.
+
+    A scan ends at the first value it meets, so a healthy table of any size passes at once.
+    """
+    probes = [rows.where(F.col(column).isNotNull()).isEmpty for rows, column in checked.values()]
+    verdicts = zip(checked.items(), in_parallel(spark, *probes))
+    failed = [f"{table}.{column}" for (table, (_, column)), is_empty in verdicts if is_empty]
+    if failed:
+        raise QualityError(f"No values in {', '.join(failed)}")
+
+
+def require_loaded(warehouse: Warehouse, *specs: TableSpec) -> None:
+    """Apply ``require_values`` to those of the stored tables that declare a checked column."""
+    checked = {spec.name: (warehouse.read(spec), spec.checked_column) for spec in specs if spec.checked_column}
+    require_values(warehouse.spark, checked)
