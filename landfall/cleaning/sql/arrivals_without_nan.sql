@@ -1,8 +1,16 @@
 SELECT * REPLACE (
-    nullif(cicid, 'NaN') AS cicid, nullif(i94yr, 'NaN') AS i94yr, nullif(i94mon, 'NaN') AS i94mon,
-    nullif(i94cit, 'NaN') AS i94cit, nullif(i94res, 'NaN') AS i94res, nullif(arrdate, 'NaN') AS arrdate,
-    nullif(i94mode, 'NaN') AS i94mode, nullif(depdate, 'NaN') AS depdate, nullif(i94bir, 'NaN') AS i94bir,
-    nullif(i94visa, 'NaN') AS i94visa, nullif("count", 'NaN') AS "count", nullif(biryear, 'NaN') AS biryear,
-    nullif(admnum, 'NaN') AS admnum
+    if(isnan(cicid), NULL, cicid) AS cicid,
+    if(isnan(i94yr), NULL, i94yr) AS i94yr,
+    if(isnan(i94mon), NULL, i94mon) AS i94mon,
+    if(isnan(i94cit), NULL, i94cit) AS i94cit,
+    if(isnan(i94res), NULL, i94res) AS i94res,
+    if(isnan(arrdate), NULL, arrdate) AS arrdate,
+    if(isnan(i94mode), NULL, i94mode) AS i94mode,
+    if(isnan(depdate), NULL, depdate) AS depdate,
+    if(isnan(i94bir), NULL, i94bir) AS i94bir,
+    if(isnan(i94visa), NULL, i94visa) AS i94visa,
+    if(isnan("count"), NULL, "count") AS "count",
+    if(isnan(biryear), NULL, biryear) AS biryear,
+    if(isnan(admnum), NULL, admnum) AS admnum
 )
 FROM arrivals

@@ -9,7 +9,7 @@ from landfall.operators.identity import number_rows
 from landfall.operators.keys import newest_per_key
 from landfall.operators.stacking import sum_side_by_side
 from landfall.plans.arrivals import append_to_fact, publish_and_stage, replace_fact_months
-from landfall.plans.dimensions import rebuild_time
+from landfall.plans.dimensions import add_days, rebuild_time
 from landfall.plans.loading import load_table, next_id
 from landfall.quality.gates import require_loaded
 from landfall.runtime.scratch import materialize, store
@@ -38,14 +38,14 @@ def land_delivery(warehouse: Warehouse, files: DataFrame, batch: str = DELIVERY)
     return land_sas(files, landing_path(warehouse, batch))
 
 
-def _stage_delivery(warehouse: Warehouse, landing: SasLanding, batch: str) -> None:
-    counting = latest_issues(landing.receipts).select("file_id")
-    publish_and_stage(warehouse, cleaned(landing.records.join(counting, "file_id", "left_semi")), batch)
+def latest_records(landing: SasLanding) -> DataFrame:
+    """The raw records of the files that count, without those of a file that was sent again."""
+    return landing.records.join(latest_issues(landing.receipts), "file_id", "left_semi").drop("file_id")
 
 
 def append_delivery(warehouse: Warehouse, landing: SasLanding, batch: str = DELIVERY) -> None:
     """Append the valid records of a delivery to the fact, bring the calendar up to date and check both."""
-    _stage_delivery(warehouse, landing, batch)
+    publish_and_stage(warehouse, cleaned(latest_records(landing)), batch)
     append_to_fact(warehouse)
     rebuild_time(warehouse)
     require_loaded(warehouse, FACT, TIME)
@@ -53,7 +53,7 @@ def append_delivery(warehouse: Warehouse, landing: SasLanding, batch: str = DELI
 
 def replace_delivered_months(warehouse: Warehouse, landing: SasLanding, batch: str = DELIVERY) -> DataFrame:
     """Let a delivery replace the months that it covers, and report what happened to every month of the fact."""
-    _stage_delivery(warehouse, landing, batch)
+    publish_and_stage(warehouse, cleaned(latest_records(landing)), batch)
     stored = warehouse.read(FACT).selectExpr(*MONTH, "1L AS rows_before")
     staged = warehouse.read(STAGING).selectExpr(*MONTH, "1L AS delivered")
     before = materialize(sum_side_by_side(MONTH, stored, staged))
@@ -101,7 +101,7 @@ def copy_whole_files(warehouse: Warehouse, landing: SasLanding, batch: str = DEL
     verdicts = store(_file_verdicts(arrivals, landing.receipts), warehouse.path("verdicts", f"batch={batch}"))
     first = next_id(warehouse, FACT)
     committed = number_rows(arrivals.join(verdicts.where("status = 'committed'"), "file_id", "left_semi"), first)
-    warehouse.append(FACT, committed)
+    in_parallel(warehouse.spark, lambda: warehouse.append(FACT, committed), lambda: add_days(warehouse, committed))
 
     in_fact = committed.join(warehouse.read(FACT).where(F.col(ID) >= first), ID, "left_semi")
     loaded = in_fact.groupBy("file_id").agg(F.count("*").alias("loaded_rows"))

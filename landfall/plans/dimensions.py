@@ -19,6 +19,11 @@ def rebuild_time(warehouse: Warehouse) -> None:
     warehouse.replace(TIME, calendar_days(warehouse.read(FACT)))
 
 
+def add_days(warehouse: Warehouse, arrivals: DataFrame) -> None:
+    """Extend the time dimension by those days of ``arrivals`` that it lacks."""
+    warehouse.append(TIME, calendar_days(arrivals).join(warehouse.read(TIME), "start_time", "left_anti"))
+
+
 def add_cities(warehouse: Warehouse, demographics: DataFrame, batch: str) -> None:
     """Append the cities of a further delivery under new ids. They are not compared with the stored ones."""
     load_table(warehouse, POPULATION, city_populations(demographics), append=True, batch=batch)

@@ -27,6 +27,11 @@ from landfall.warehouse.store import WarehouseTarget, open_warehouse
 TableReader = Callable[[TableSpec], DataFrame]
 
 
+def checked_columns(read: TableReader) -> CheckedColumns:
+    """The tables that declare a checked column, in the form that gates and ``presence_report`` take."""
+    return {spec.name: (read(spec), spec.checked_column) for spec in TABLES if spec.checked_column}
+
+
 def presence_report(checked: CheckedColumns) -> DataFrame:
     """Count the values in one column of each table. A table passes with at least one."""
     counts = {table: completeness(rows.select(column)) for table, (rows, column) in checked.items()}
@@ -71,10 +76,7 @@ def arrival_breaches(raw: DataFrame) -> DataFrame:
 
 def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the gate of each checked table. ``require_values`` is the same test as an error."""
-    checked = [spec for spec in TABLES if spec.checked_column]
-    return presence_report(
-        {spec.name: (loadable_rows(spark, source_dir, spec), spec.checked_column) for spec in checked}
-    )
+    return presence_report(checked_columns(partial(loadable_rows, spark, source_dir)))
 
 
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:

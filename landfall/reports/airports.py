@@ -52,6 +52,24 @@ def airports_of_ports(ports: DataFrame, airports: DataFrame, max_edits: int = 2)
     return matched.select("port_code", "port_state", "best.airport.iata_code", "best.edits")
 
 
+def false_code_matches(arrivals: DataFrame, ports: DataFrame, airports: DataFrame) -> DataFrame:
+    """The listed ports whose code belongs only to airports outside the port's state, with their arrivals."""
+    region_of_port = domestic_ports(ports).selectExpr("code", "'US-' || state AS port_region")
+    namesakes = (
+        ports.join(region_of_port, "code", "left")
+        .join(airports, F.col("code") == F.col("iata_code"))
+        .groupBy(F.col("code").alias("i94port"), F.col("label").alias("port_label"))
+        .agg(
+            F.min(F.struct("name", "iso_region")).alias("airport"),
+            F.bool_or(F.col("iso_region").eqNullSafe(F.col("port_region"))).alias("same_state"),
+        )
+        .where("NOT same_state")
+        .selectExpr("i94port", "port_label", "airport.name AS airport_name", "airport.iso_region AS airport_region")
+    )
+    traffic = arrivals.groupBy("i94port").agg(F.count("*").alias("arrivals"))
+    return namesakes.join(traffic, "i94port", "left").fillna(0, ["arrivals"])
+
+
 def cities_of_airports(airports: DataFrame, locations: DataFrame) -> DataFrame:
     """For each airport position, the nearest city. Positions that cannot be read are left out on both sides."""
     valid = on_globe(F.col("latitude"), F.col("longitude"))
@@ -75,6 +93,12 @@ def match_ports_to_airports(spark: SparkSession, source_dir: str) -> DataFrame:
     return airports_of_ports(port_labels(spark, source_dir), loadable_rows(spark, source_dir, AIRPORT))
 
 
+def port_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show which arrivals a join on the code would credit to an airport in another state or country."""
+    airports = loadable_rows(spark, source_dir, AIRPORT)
+    return false_code_matches(read_cleaned_arrivals(spark, source_dir), port_labels(spark, source_dir), airports)
+
+
 def nearest_city_to_airports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find for each US airport the closest city whose temperatures are known."""
     return cities_of_airports(loadable_rows(spark, source_dir, AIRPORT), city_locations(spark, source_dir))

@@ -1,14 +1,15 @@
 """Reading delimited text deliveries so that every line is either a typed row or a rejection with a reason.
 
-Spark's CSV source cannot read files held in a table, does not number lines, and repairs broken quoting
-silently. The lines are therefore split and checked with SQL functions, all inside the JVM.
+Spark's CSV source cannot read files that are held in a table, does not number lines, and repairs broken quoting
+silently. Deliveries are therefore split and checked with SQL functions, all inside the JVM.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.functions.values import quoted, sql_text
 from landfall.sources.landing import is_narrow, land_apart
@@ -131,23 +132,55 @@ def judge_lines(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return lines.withColumn("fields", _by_feed(feeds, _fields)).withColumn("problem", problem)
 
 
-def land_feed(files: DataFrame, feed: Feed, path: str) -> FeedLanding:
-    """Parse the files (``file_id, content``) of one feed and write rows and rejected lines under ``path``.
-
-    A file whose first line is not the feed's header is rejected whole, that line included.
-    """
-    lines = judge_lines(files.withColumn("feed", F.lit(feed.name)), [feed])
-    parsed = lines.where("line_number > 1 OR status <> 'read'").selectExpr(
+def _land(lines: DataFrame, feed: Feed, path: str) -> FeedLanding:
+    parsed = lines.selectExpr(
         "file_id", "line_number", "IF(problem IS NULL, NULL, line) AS line", "problem", *_typed_fields(feed)
     )
     land_apart(parsed, F.when(F.col("problem").isNull(), "rows").otherwise("rejected"), path)
-    landed = files.sparkSession.read.schema(f"{parsed.schema.toDDL()}, part string").parquet(path)
+    landed = lines.sparkSession.read.schema(f"{parsed.schema.toDDL()}, part string").parquet(path)
     return FeedLanding(
         rows=landed.where("part = 'rows'").select("file_id", *feed.fields),
         rejected=landed.where("part = 'rejected'").select("file_id", "line_number", "line", "problem"),
     )
 
 
+def land_feed(files: DataFrame, feed: Feed, path: str) -> FeedLanding:
+    """Parse a table of files (``file_id, content``) and write rows and rejected lines under ``path``.
+
+    A file whose first line is not the feed's header is rejected whole, that line included.
+    """
+    lines = judge_lines(files.withColumn("feed", F.lit(feed.name)), [feed])
+    return _land(lines.where("line_number > 1 OR status <> 'read'"), feed, path)
+
+
+def land_feed_from_disk(spark: SparkSession, files: str, feed: Feed, path: str) -> FeedLanding:
+    """Like ``land_feed`` for a file, folder or glob, through Spark's CSV source, which splits files of any size.
+
+    That source is lenient about quoting and knows no line numbers, and it fails the job on a wrong header.
+    """
+    titles = feed.header.split(feed.separator)
+    schema = StructType([StructField(name, StringType()) for name in (*titles, "_malformed")])
+    records = spark.read.csv(
+        files,
+        schema,
+        sep=feed.separator,
+        encoding=feed.encoding,
+        quote='"' if feed.quoting else "",
+        escape='"',
+        header=True,
+        enforceSchema=False,
+        columnNameOfCorruptRecord="_malformed",
+    )
+    fields = "array(" + ", ".join(f"coalesce({quoted(title)}, '')" for title in titles) + ")"
+    lines = records.selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "bigint(NULL) AS line_number",
+        f"coalesce(_malformed, array_join({fields}, {sql_text(feed.separator)})) AS line",
+        f"IF(_malformed IS NULL, {fields}, array()) AS fields",
+    )
+    return _land(lines.withColumn("problem", F.expr(_problem(feed))), feed, path)
+
+
 def audit_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Count the accepted and rejected data lines of every file and point to the first rejected one."""
     is_data = F.col("line_number") > 1

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.runtime.scratch import scratch_path
-from landfall.sources.delimited import Feed, audit_files, land_feed
+from landfall.sources.delimited import Feed, audit_files, judge_lines, land_feed
 from landfall.sources.tables import SCHEMAS, read_source
 
 # The headers are those that the publishers of the feeds write.
@@ -65,3 +65,9 @@ def read_arrival_csv(spark: SparkSession, source_dir: str, output_dir: str | Non
 def audit_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show what became of each delivered text file and of its lines."""
     return audit_files(read_source(spark, source_dir, "csv_files"), FEEDS)
+
+
+def rejected_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List every line that the readers reject, with its place and its fault, to be sent back to the publisher."""
+    lines = judge_lines(read_source(spark, source_dir, "csv_files"), FEEDS)
+    return lines.where("problem IS NOT NULL").select("file_id", "feed", "line_number", "problem", "line")

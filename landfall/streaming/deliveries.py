@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import cleaned
-from landfall.cleaning.dimensions import calendar_days
 from landfall.operators.constraints import is_refused, refused_rows
 from landfall.operators.identity import number_stored_rows
 from landfall.operators.stacking import sum_side_by_side
 from landfall.plans.deliveries import land_delivery, landing_path, latest_issues
+from landfall.plans.dimensions import add_days
 from landfall.runtime.session import in_parallel
 from landfall.sources.sas import read_landing
 from landfall.sources.tables import read_source
 from landfall.streaming.inbox import Inbox, replay
-from landfall.warehouse.model import STAGING, STREAMED_FACT, TIME
+from landfall.warehouse.model import STAGING, STREAMED_FACT
 from landfall.warehouse.spec import ID
 from landfall.warehouse.store import Warehouse
 
@@ -57,9 +57,7 @@ def load_batch(warehouse: Warehouse, files: DataFrame, batch: int) -> None:
     stale_batches = [number for (number,) in superseded.select("batch").distinct().collect()]
     warehouse.create(STREAMED_FACT)
     in_parallel(warehouse.spark, *(partial(_write_batch, warehouse, ledger, each) for each in (*stale_batches, batch)))
-
-    days = calendar_days(warehouse.read(STREAMED_FACT).where(F.col("batch") == batch))
-    warehouse.append(TIME, days.join(warehouse.read(TIME), "start_time", "left_anti"))
+    add_days(warehouse, warehouse.read(STREAMED_FACT).where(F.col("batch") == batch))
 
 
 def delivery_report(warehouse: Warehouse) -> DataFrame:

@@ -3,8 +3,11 @@
 import hashlib
 import json
 from dataclasses import asdict
+from random import randrange
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.functions.values import quoted, sql_text
 from landfall.runtime.files import Folder
@@ -21,6 +24,11 @@ def _stored_fields(spec: TableSpec) -> list[Field]:
     return [*by_name.values(), *partition_fields]
 
 
+def _conformed(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    casts = (f"CAST({quoted(field.name)} AS {field.type}) AS {quoted(field.name)}" for field in _stored_fields(spec))
+    return rows.selectExpr(*casts)
+
+
 class Warehouse:
     """The tables under ``root``, which SQL users find as ``<database>.<table>``.
 
@@ -36,7 +44,7 @@ class Warehouse:
         # The database gets a folder of its own, so that dropping it cannot take the tables' files along.
         home = self.path("_database")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {sql_text(home)}")
-        if database and spark.catalog.getDatabase(quoted(database)).locationUri != home:
+        if database and unquote(spark.catalog.getDatabase(quoted(database)).locationUri) != home:
             raise ValueError(f"Database {database} does not belong to the warehouse at {root}")
 
     def path(self, *names: str) -> str:
@@ -103,23 +111,29 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name).selectExpr(*map(quoted, spec.columns))
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        self._insert(spec, rows, overwrite=False)
-
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace a table's content. A partitioned table keeps the partitions for which ``rows`` has nothing."""
-        self._insert(spec, rows, overwrite=True)
+        _conformed(rows, spec).write.insertInto(self.create(spec), overwrite=True)
+
+    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+        name = self.create(spec)
+        # Hadoop commits whatever lies under the attempt's number, which by default would include the tasks
+        # that an earlier append had finished when its application was killed.
+        writer = _conformed(rows, spec).write.option("mapreduce.job.application.attempt.id", randrange(1, 2**31))
+        writer.parquet(self.path(spec.name), "append", list(spec.partitioned_by) or None)
+        if spec.partitioned_by:
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
 
     def replace_partition(self, spec: TableSpec, value: int, rows: DataFrame) -> None:
-        """Replace one partition of a table with a single partition column, even by no rows at all."""
-        (column,) = spec.partitioned_by
-        others = ", ".join(quoted(name) for name in spec.columns if name != column)
-        target = f"{self.create(spec)} PARTITION ({quoted(column)} = {value:d})"
-        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT {others} FROM {{rows}}", rows=rows)
-
-    def _insert(self, spec: TableSpec, rows: DataFrame, overwrite: bool) -> None:
-        by_name = (f"CAST({quoted(field.name)} AS {field.type})" for field in _stored_fields(spec))
-        rows.selectExpr(*by_name).write.insertInto(self.create(spec), overwrite=overwrite)
+        """Replace one partition of a table with a single partition column, even by no rows at all.
+
+        Different partitions may be replaced at the same time.
+        """
+        name, (column,) = self.create(spec), spec.partitioned_by
+        rows = _conformed(rows.withColumn(column, F.lit(value)), spec).drop(column)
+        rows.write.parquet(self.path(spec.name, f"{column}={value:d}"), "overwrite")
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({quoted(column)} = {value:d})")
 
     def set_aside(self, spec: TableSpec, batch: str, rows: DataFrame) -> None:
         """Keep the rows that one batch could not load. Loading that batch again replaces only these."""
