@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from landfall.cleaning.arrivals import (
     admitted_until,
     arrival_date,
+    cleaned,
     departure_date,
     filed_date,
     read_cleaned_arrivals,
@@ -61,8 +62,17 @@ def distinct_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preview_arrivals(spark: SparkSession, source_dir: str, rows: int = 5) -> DataFrame:
-    """Show the first cleaned arrivals in record order."""
-    return first_rows(read_cleaned_arrivals(spark, source_dir), RECORD_KEY, rows)
+    """Show the first cleaned arrivals in record order.
+
+    A scan of the key alone finds their keys. These then bound the raw values, which lets the scan of the full
+    rows skip nearly all of the table by its Parquet statistics.
+    """
+    raw = read_source(spark, source_dir, "arrivals")
+    first_keys = first_rows(cleaned(raw).select(*RECORD_KEY), RECORD_KEY, rows).collect()
+    for name, values in zip(RECORD_KEY, zip(*first_keys)):
+        if None not in values:
+            raw = raw.where(F.col(name) <= float(max(values) + 1))
+    return first_rows(cleaned(raw), RECORD_KEY, rows)
 
 
 def sample_arrivals(spark: SparkSession, source_dir: str, one_in: int = 100, seed: int = 0) -> DataFrame:

@@ -12,6 +12,7 @@ from landfall.plans.loading import FULL_LOAD, load_table, next_id
 from landfall.quality.gates import require_loaded
 from landfall.runtime.scratch import scratch_path
 from landfall.runtime.session import in_parallel
+from landfall.runtime.writing import write_parquet
 from landfall.sources.tables import ddl
 from landfall.warehouse.model import FACT, STAGING
 from landfall.warehouse.store import Warehouse, WarehouseTarget, open_warehouse
@@ -25,7 +26,7 @@ def publish(arrivals: DataFrame, path: str, compression: str = "snappy") -> int:
     ``compression`` is a Parquet codec or ``none``.
     """
     written = Observation()
-    arrivals.observe(written, F.count("*").alias("rows")).write.parquet(path, "overwrite", compression=compression)
+    write_parquet(arrivals.observe(written, F.count("*").alias("rows")), path, compression=compression)
     log.info("Published %d arrivals to %s", written.get["rows"], path)
     return written.get["rows"]
 
@@ -73,7 +74,7 @@ def clean_arrivals(
     publish_to = publish_to or scratch_path(spark, "published")
     in_parallel(
         spark,
-        lambda: arrivals.write.parquet(output_dir, "overwrite"),
+        lambda: write_parquet(arrivals, output_dir),
         lambda: publish(arrivals, publish_to, compression),
     )
     return read_published(spark, publish_to)

@@ -12,8 +12,9 @@ from landfall.plans.arrivals import append_to_fact, publish_and_stage, replace_f
 from landfall.plans.dimensions import add_days, rebuild_time
 from landfall.plans.loading import load_table, next_id
 from landfall.quality.gates import require_loaded
-from landfall.runtime.scratch import materialize, store
+from landfall.runtime.scratch import materialize
 from landfall.runtime.session import in_parallel
+from landfall.runtime.writing import store
 from landfall.sources.sas import SasLanding, land_sas
 from landfall.sources.tables import read_source
 from landfall.warehouse.model import FACT, MONTH, STAGING, TIME

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import has_admission_number, read_cleaned_arrivals, typed_column
 from landfall.functions.values import all_present
+from landfall.operators.cubes import cube_with_distinct
 from landfall.operators.graph import connected_components
 from landfall.operators.sketches import HLL_BITS
 from landfall.runtime.scratch import materialize, scratch_path
@@ -16,27 +17,10 @@ CUBE_COLUMNS = ("i94yr", "i94addr", "i94visa", "i94mode")
 
 
 def cube_totals(arrivals: DataFrame) -> DataFrame:
-    """Arrivals and exact distinct admissions for all sixteen subsets of the cube's columns.
-
-    An admission number that occurs in just one finest cell can simply be added up at every level. Only the
-    others are carried into the cube by number, which spares it sixteen copies of the whole table.
-    """
-    number = F.when(has_admission_number(), F.col("admnum")).alias("admnum")
-    is_shared = F.count("admnum").over(Window.partitionBy("admnum")) > 1
-    return (
-        arrivals.groupBy(*CUBE_COLUMNS, number)
-        .count()
-        .withColumn("shared", F.when(is_shared, F.col("admnum")))
-        .groupBy(*CUBE_COLUMNS, "shared")
-        .agg(F.sum("count").alias("arrivals"), (F.count("admnum") - F.count("shared")).alias("unshared"))
-        .cube(*CUBE_COLUMNS)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("arrivals").alias("arrivals"),
-            (F.sum("unshared") + F.count_distinct("shared")).alias("admissions"),
-        )
-        .select("rolled_up", *CUBE_COLUMNS, "arrivals", "admissions")
-    )
+    """Arrivals and exact distinct admissions for all sixteen subsets of the cube's columns."""
+    numbered = arrivals.withColumn("admnum", F.when(has_admission_number(), F.col("admnum")))
+    totals = cube_with_distinct(numbered, CUBE_COLUMNS, "admnum")
+    return totals.withColumnsRenamed({"row_count": "arrivals", "distinct_values": "admissions"})
 
 
 def admission_sketches(arrivals: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.runtime.files import Folder
 from landfall.runtime.session import is_local
+from landfall.runtime.writing import store
 
 
 def _shared_storage(spark: SparkSession) -> str:
@@ -30,12 +31,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark).path}/{purpose}-{uuid4().hex[:16]}"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet in place of earlier output and return a scan of what was written."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch space.
 

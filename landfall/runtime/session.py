@@ -1,8 +1,10 @@
-"""Creating a Spark session and running independent actions on it side by side."""
+"""Creating and tuning a Spark session, and running independent actions on it side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +16,9 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_defaults_lock = Lock()
+_defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session or start one. Master and sizing are left to ``spark-submit``."""
@@ -27,19 +32,25 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of a block and then restore the caller's values."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those of the settings that the user has not chosen.
+
+    Blocks may overlap across threads; a setting is taken back when the last block that needs it ends.
+    """
+    with _defaults_lock:
+        filled = [key for key in defaults if _defaults_in_use[spark, key] or spark.conf.get(key, None) is None]
+        for key in filled:
+            spark.conf.set(key, defaults[key])
+            _defaults_in_use[spark, key] += 1
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _defaults_lock:
+            for key in filled:
+                _defaults_in_use[spark, key] -= 1
+                if not _defaults_in_use[spark, key]:
+                    del _defaults_in_use[spark, key]
+                    spark.conf.unset(key)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -6,6 +6,7 @@ silently. Deliveries are therefore split and checked with SQL functions, all ins
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,20 @@ from landfall.sources.tables import Columns
 
 _LINES_PER_BLOCK = 1024
 
-# For each kind of field that is not plain text: how it must be written, and the SQL that converts it.
+
+class _Notation(NamedTuple):
+    """How a kind of field must be written, and the SQL that converts it."""
+
+    pattern: str
+    conversion: str
+
+
 _NOTATIONS = {
-    "double": (r"-?[0-9]+(\.[0-9]+)?", "CAST({} AS double)"),
-    "bigint": (r"-?[0-9]{1,18}(\.0)?", "CAST(substring_index({}, '.', 1) AS bigint)"),
-    "index": (r"[0-9]{1,18}", "CAST({} AS bigint)"),
-    "date": (r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "try_cast({} AS date)"),
+    "string": _Notation(r"[^\n]*+", "{}"),
+    "double": _Notation(r"(-?[0-9]+(\.[0-9]+)?)?", "CAST({} AS double)"),
+    "bigint": _Notation(r"(-?[0-9]{1,18}(\.0)?)?", "CAST(substring_index({}, '.', 1) AS bigint)"),
+    "date": _Notation(r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})?", "try_cast({} AS date)"),
+    "index": _Notation(r"[0-9]{1,18}", "CAST({} AS bigint)"),
 }
 
 
@@ -79,28 +88,34 @@ def _fields(feed: Feed) -> str:
 
 
 def _problem(feed: Feed) -> str:
-    """Name the first thing wrong with a line's fields; null if nothing is."""
-    cases = ["WHEN fields IS NULL THEN 'broken_quoting'", f"WHEN size(fields) <> {len(feed.fields)} THEN 'field_count'"]
-    for position, (name, kind) in enumerate(feed.fields.items()):
-        if kind == "string":
-            continue
-        field = f"fields[{position}]"
-        notation, conversion = _NOTATIONS[kind]
-        unreadable = f"{field} NOT RLIKE " + sql_text(rf"\A{notation}\z")
-        if kind == "date":
-            unreadable = f"({unreadable} OR {conversion.format(field)} IS NULL)"
-        if kind != "index":
-            unreadable = f"{field} <> '' AND {unreadable}"
-        cases.append(f"WHEN {unreadable} THEN {sql_text(name + ':unreadable')}")
-    return f"CASE {' '.join(cases)} END"
+    """Name what is wrong with a line's fields; null if nothing is.
+
+    One pattern matches as many fields as are well written, so their number points to the first bad one.
+    """
+    well_written = ""
+    for kind in reversed(feed.fields.values()):
+        well_written = rf"(?:(?:{_NOTATIONS[kind].pattern})\n{well_written})?"
+    good_start = f"regexp_extract(array_join(fields, '\\n') || '\\n', {sql_text(well_written)}, 0)"
+    faults = [sql_text(f"{name}:unreadable") for name in feed.fields]
+    first_fault = f"get(array({', '.join(faults)}), size(split({good_start}, '\\n')) - 1)"
+    impossible_days = (
+        f"IF(fields[{position}] <> '' AND try_cast(fields[{position}] AS date) IS NULL, {faults[position]}, NULL)"
+        for position, kind in enumerate(feed.fields.values())
+        if kind == "date"
+    )
+    return f"""CASE
+        WHEN fields IS NULL THEN 'broken_quoting'
+        WHEN size(fields) <> {len(feed.fields)} THEN 'field_count'
+        ELSE coalesce({", ".join([first_fault, *impossible_days])})
+    END"""
 
 
 def _typed_fields(feed: Feed) -> list[str]:
     typed = []
     for position, (name, kind) in enumerate(feed.fields.items()):
         field = f"fields[{position}]"
-        value = field if kind == "string" else _NOTATIONS[kind][1].format(field)
-        typed.append(f"CASE WHEN problem IS NULL AND {field} <> '' THEN {value} END AS {quoted(name)}")
+        value = _NOTATIONS[kind].conversion.format(field)
+        typed.append(f"IF(problem IS NULL AND {field} <> '', {value}, NULL) AS {quoted(name)}")
     return typed
 
 
@@ -125,10 +140,8 @@ def judge_lines(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     if is_narrow(files):
         # Blocks of lines rather than files are dealt out, so that one large file is parsed by many tasks.
         lines = lines.repartition("file_id", F.expr(f"line_number DIV {_LINES_PER_BLOCK}"))
-    problem = (
-        F.when(F.col("status") != "read", F.col("status"))
-        .when(F.col("line_number") > 1, _by_feed(feeds, _problem))
-    )
+    bad_file = F.when(F.col("status") != "read", F.col("status"))
+    problem = bad_file.when(F.col("line_number") > 1, _by_feed(feeds, _problem))
     return lines.withColumn("fields", _by_feed(feeds, _fields)).withColumn("problem", problem)
 
 

@@ -70,4 +70,6 @@ def audit_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def rejected_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """List every line that the readers reject, with its place and its fault, to be sent back to the publisher."""
     lines = judge_lines(read_source(spark, source_dir, "csv_files"), FEEDS)
-    return lines.where("problem IS NOT NULL").select("file_id", "feed", "line_number", "problem", "line")
+    # A plain filter would be pushed below the parsing, and would then split each line once per condition.
+    problem = F.explode(F.array_compact(F.array("problem")))
+    return lines.select("file_id", "feed", "line_number", problem.alias("problem"), "line")

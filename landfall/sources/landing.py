@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.runtime.writing import write_parquet
+
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """Present a file, folder or glob as a delivery table: ``file_id, file_name, received_at, content``.
@@ -33,5 +35,4 @@ def land_apart(rows: DataFrame, part: Column, path: str) -> None:
 
     Earlier output is replaced. A scan of ``path`` that filters on column ``part`` reads only that subfolder.
     """
-    writer = rows.withColumn("part", part).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("part").parquet(path)
+    write_parquet(rows.withColumn("part", part), path, partition_by=["part"])

@@ -17,6 +17,7 @@ from landfall.operators.stacking import sum_side_by_side
 from landfall.plans.deliveries import land_delivery, landing_path, latest_issues
 from landfall.plans.dimensions import add_days
 from landfall.runtime.session import in_parallel
+from landfall.runtime.writing import write_parquet
 from landfall.sources.sas import read_landing
 from landfall.sources.tables import read_source
 from landfall.streaming.inbox import Inbox, replay
@@ -49,7 +50,7 @@ def _write_batch(warehouse: Warehouse, ledger: DataFrame, batch: int) -> None:
 def load_batch(warehouse: Warehouse, files: DataFrame, batch: int) -> None:
     """Load a numbered batch of files and withdraw the ones that they supersede. Repeating it changes nothing."""
     receipts = land_delivery(warehouse, files, str(batch)).receipts
-    receipts.write.mode("overwrite").parquet(warehouse.path("receipts", f"batch={batch}"))
+    write_parquet(receipts, warehouse.path("receipts", f"batch={batch}"))
     ledger = _ledger(warehouse)
 
     counted_so_far = latest_issues(ledger.where(F.col("batch") < batch))

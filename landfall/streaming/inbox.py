@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from landfall.runtime.scratch import scratch_path
-from landfall.runtime.session import session_settings
+from landfall.runtime.session import session_defaults
+from landfall.runtime.writing import WIDE_ROWS, write_parquet
 from landfall.sources.tables import SCHEMAS, ddl
 
 
@@ -30,9 +31,9 @@ class Inbox:
         # By default, Spark skips files whose timestamp is a week behind the newest, such as a late copy.
         return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d").parquet(self.path)
 
-    def drain(self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
-        """Process the files that are present and not yet done, then stop. ``settings`` hold for this stream only."""
-        with session_settings(self.spark, settings or {}):
+    def drain(self, writer: DataStreamWriter, defaults: Mapping[str, str] | None = None) -> None:
+        """Process the files that are present and not yet done, then stop. ``defaults`` hold for this stream only."""
+        with session_defaults(self.spark, {**WIDE_ROWS, **(defaults or {})}):
             query = writer.option("checkpointLocation", self.output("checkpoint")).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
@@ -53,6 +54,6 @@ def replay(stored: DataFrame, job: StreamJob, idle_run: bool = False) -> DataFra
     inbox = Inbox(spark, scratch_path(spark, "inbox"), scratch_path(spark, "stream"))
     comes_first = F.xxhash64("_metadata.file_name", "_metadata.row_index") < 0
     for part in (stored.where(comes_first), stored.where(~comes_first)):
-        part.write.mode("append").parquet(inbox.path)
+        write_parquet(part, inbox.path, "append")
         output = job(inbox)
     return job(inbox) if idle_run else output

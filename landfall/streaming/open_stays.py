@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall.cleaning.arrivals import cleaned
 from landfall.functions.values import all_present
 from landfall.runtime.files import Folder
-from landfall.runtime.scratch import store
+from landfall.runtime.writing import store
 from landfall.sources.tables import read_source
 from landfall.streaming.inbox import Inbox, replay
 from landfall.warehouse.model import FILING_ORDER, RECORD_KEY

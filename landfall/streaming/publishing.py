@@ -13,13 +13,14 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def _append(inbox: Inbox, rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+def _append(inbox: Inbox, rows: DataFrame, defaults: Mapping[str, str] | None = None) -> DataFrame:
     """Spark's file sink logs the files of each batch, so readers never see those of a failed attempt."""
     path = inbox.output("arrivals")
-    inbox.drain(rows.writeStream.format("parquet").option("path", path), settings)
+    inbox.drain(rows.writeStream.format("parquet").option("path", path), defaults)
     return inbox.spark.read.schema(rows.schema).parquet(path)
 
 

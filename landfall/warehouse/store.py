@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from landfall.functions.values import quoted, sql_text
 from landfall.runtime.files import Folder
 from landfall.runtime.scratch import scratch_path
+from landfall.runtime.session import session_defaults
+from landfall.runtime.writing import WIDE_ROWS, write_parquet
 from landfall.warehouse.spec import Field, TableSpec
 
 _DECLARATION = "landfall.declaration"
@@ -101,8 +103,7 @@ class Warehouse:
             no_rows = self.spark.range(0).selectExpr(
                 *(f"CAST(NULL AS {field.type}) AS {quoted(field.name)}" for field in spec.fields)
             )
-            writer = no_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.parquet(self.path(spec.name), partitionBy=list(spec.partitioned_by) or None)
+            write_parquet(no_rows, self.path(spec.name), partition_by=spec.partitioned_by)
         self.create(spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
@@ -113,14 +114,15 @@ class Warehouse:
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace a table's content. A partitioned table keeps the partitions for which ``rows`` has nothing."""
-        _conformed(rows, spec).write.insertInto(self.create(spec), overwrite=True)
+        with session_defaults(rows.sparkSession, WIDE_ROWS):
+            _conformed(rows, spec).write.insertInto(self.create(spec), overwrite=True)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         name = self.create(spec)
         # Hadoop commits whatever lies under the attempt's number, which by default would include the tasks
         # that an earlier append had finished when its application was killed.
-        writer = _conformed(rows, spec).write.option("mapreduce.job.application.attempt.id", randrange(1, 2**31))
-        writer.parquet(self.path(spec.name), "append", list(spec.partitioned_by) or None)
+        attempt = {"mapreduce.job.application.attempt.id": randrange(1, 2**31)}
+        write_parquet(_conformed(rows, spec), self.path(spec.name), "append", spec.partitioned_by, **attempt)
         if spec.partitioned_by:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
@@ -132,12 +134,12 @@ class Warehouse:
         """
         name, (column,) = self.create(spec), spec.partitioned_by
         rows = _conformed(rows.withColumn(column, F.lit(value)), spec).drop(column)
-        rows.write.parquet(self.path(spec.name, f"{column}={value:d}"), "overwrite")
+        write_parquet(rows, self.path(spec.name, f"{column}={value:d}"))
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({quoted(column)} = {value:d})")
 
     def set_aside(self, spec: TableSpec, batch: str, rows: DataFrame) -> None:
         """Keep the rows that one batch could not load. Loading that batch again replaces only these."""
-        rows.write.mode("overwrite").parquet(self.path("refused", spec.name, f"batch={batch}"))
+        write_parquet(rows, self.path("refused", spec.name, f"batch={batch}"))
 
     def refused(self, spec: TableSpec, batch: str = "*") -> DataFrame:
         """Scan the rows that one batch, or any, set aside, with their ``reasons``."""

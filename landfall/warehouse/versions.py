@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.runtime.files import Folder
+from landfall.runtime.writing import write_parquet
 
 _MARKER = "_published-"
 _RUNS = "_runs.json"
@@ -60,7 +61,7 @@ class SummaryTable:
     def replace(self, rows: DataFrame, runs: Sequence[int] = ()) -> None:
         """Publish ``rows`` and, in the same step, the list of runs that they include."""
         with self._versions.next_version() as folder:
-            rows.write.mode("overwrite").parquet(folder.path)
+            write_parquet(rows, folder.path)
             folder.write(_RUNS, json.dumps(list(runs)))
 
     def applied_runs(self) -> list[int]:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions import dates, geo, values
-from landfall.runtime.session import session_settings
+from tests.support.settings import session_settings
 
 
 def evaluate(spark, data_type, inputs, expression):

@@ -16,7 +16,7 @@ from landfall.operators.intervals import attach_as_of, join_points_within
 from landfall.operators.nearest import attach_nearest
 from landfall.operators.profile import ranked_value_counts, repeat_histogram
 from landfall.operators.raking import rake
-from landfall.runtime.session import session_settings
+from tests.support.settings import session_settings
 from landfall.warehouse.spec import Field, TableSpec, text
 from tests.support import plain
 from tests.support.compare import assert_same_rows

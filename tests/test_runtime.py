@@ -1,11 +1,12 @@
 import time
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
 from landfall.runtime import scratch
 from landfall.runtime.files import Folder
-from landfall.runtime.session import in_parallel, session_settings
+from landfall.runtime.session import in_parallel, session_defaults
 
 
 def test_scratch_space_lies_in_the_shared_folder_of_the_session(spark):
@@ -29,10 +30,14 @@ def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
         Folder(spark, str(tmp_path)).create_transient("taken")
 
 
-def test_settings_are_restored_after_a_failure(spark):
-    with pytest.raises(KeyError), session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.made.up": "1"}):
-        raise KeyError
-    assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.made.up", None)) == ("8", None)
+def test_defaults_yield_to_the_user_and_last_until_the_last_block_ends(spark):
+    defaults = {"spark.sql.shuffle.partitions": "3", "spark.sql.codegen.maxFields": "7"}
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(session_defaults(spark, defaults))
+        second.enter_context(session_defaults(spark, defaults))
+        first.close()
+        assert [spark.conf.get(key, None) for key in defaults] == ["8", "7"]
+    assert [spark.conf.get(key, None) for key in defaults] == ["8", None]
 
 
 def test_parallel_actions_all_end_before_a_failure_is_raised(spark):

@@ -3,7 +3,7 @@ import shutil
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from landfall.runtime.session import session_settings
+from tests.support.settings import session_settings
 from landfall.warehouse.database import Database
 from landfall.warehouse.model import FACT, STREAMED_FACT
 from landfall.warehouse.spec import Field, TableSpec, text
