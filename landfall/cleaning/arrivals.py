@@ -43,6 +43,7 @@ def cleaned(raw: DataFrame, *carried: str) -> DataFrame:
 
 
 def read_cleaned_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scan the arrivals that have an address, in the warehouse's columns, without storing them."""
     return cleaned(read_source(spark, source_dir, "arrivals"))
 
 

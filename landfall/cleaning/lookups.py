@@ -25,22 +25,27 @@ def port_state_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def port_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each port code its label."""
     return one_label_per_code(_text_lookup(spark, source_dir, "port_codes"))
 
 
 def state_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each state code its label."""
     return one_label_per_code(_text_lookup(spark, source_dir, "state_codes"))
 
 
 def country_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each code of the country dimension its label."""
     return one_label_per_code(loadable_rows(spark, source_dir, COUNTRY), label="country")
 
 
 def visa_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each code of the visa dimension its description."""
     return one_label_per_code(loadable_rows(spark, source_dir, VISA), label="description")
 
 
 def airport_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each IATA code of the airport dimension its name."""
     return one_label_per_code(loadable_rows(spark, source_dir, AIRPORT), code="iata_code", label="name")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.cleaning.arrivals import cleaned
 from landfall.cleaning.dimensions import calendar_days, city_populations, code_list, us_airports
-from landfall.operators.constraints import accepted_rows
 from landfall.sources.tables import read_source
+from landfall.warehouse.constraints import accepted_rows
 from landfall.warehouse.model import AIRPORT, COUNTRY, FACT, POPULATION, STAGING, TIME, VISA
 from landfall.warehouse.spec import TableSpec
 

@@ -16,13 +16,13 @@ from landfall.plans import build, deliveries, export
 from landfall.plans.raw_files import RawFiles, land_raw_files
 from landfall.plans.releases import Releases
 from landfall.quality import checks
-from landfall.quality.gates import QualityError, require_values
 from landfall.runtime.session import create_session
 from landfall.sources.landing import read_delivered_files
 from landfall.streaming import dashboards, open_stays, publishing
 from landfall.streaming.deliveries import load_new_deliveries
 from landfall.streaming.inbox import Inbox, StreamJob
 from landfall.warehouse.database import Database
+from landfall.warehouse.gates import QualityError, require_values
 from landfall.warehouse.journal import Journal
 from landfall.warehouse.model import FACT, STREAMED_FACT, TABLES
 from landfall.warehouse.spec import TableSpec
@@ -49,14 +49,18 @@ _STREAMS: dict[str, StreamJob] = {
 }
 
 
+def _is_source_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    needed = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return needed == ["spark", "source_dir"] and signature.return_annotation is DataFrame
+
+
 def source_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Find the package's public functions that need nothing but a session and a source folder."""
+    """Find the package's public functions that make a DataFrame from just a session and a source folder."""
     jobs = {}
     for module in pkgutil.walk_packages(landfall.__path__, "landfall."):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            parameters = inspect.signature(function).parameters.values()
-            needed = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-            if needed == ["spark", "source_dir"] and function.__doc__ and not name.startswith("_"):
+            if not name.startswith("_") and _is_source_job(function):
                 jobs[name] = function
     return jobs
 

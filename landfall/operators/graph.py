@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 
 from landfall.operators.edge_merging import local_leaders
 from landfall.runtime.scratch import materialize
+from landfall.runtime.session import session_defaults
+
+# A task merges about a million edges at a time, so the edges of a hub are split at about that size.
+_SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Give every node the best-ranked node that any one task can reach from it. Ranks are hashes."""
-    return (
+    proposals = (
         edges.hint("rebalance", "a")
         .selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
         .mapInArrow(local_leaders, "node bigint, leader bigint, rank bigint")
-        .groupBy("node")
-        .agg(F.min_by("leader", "rank").alias("leader"))
     )
+    with session_defaults(edges.sparkSession, _SMALL_TASKS):
+        return materialize(proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges = materialize(edges)
     while not passes or not edges.isEmpty():
-        passes.append(materialize(_leaders(edges, seed=len(passes))))
+        passes.append(_leaders(edges, seed=len(passes)))
         edges = materialize(_contract(edges, passes[-1]))
 
     components = passes.pop()

@@ -47,9 +47,15 @@ def number_rows(rows: DataFrame, first: int = 1, name: str = "id") -> DataFrame:
     return number_stored_rows(materialize(rows), first, name)
 
 
-def number_in_order(rows: DataFrame, order: Sequence[Column | str], first: int = 1, name: str = "id") -> DataFrame:
-    """Put ids from ``first`` on in front of any rows, rising with ``order``. Ties take consecutive ids."""
-    # With the source partition as last sort key, a huge group of ties is cut across several ranges.
-    ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
-    stored = materialize(ordered.withColumn("_range", F.spark_partition_id()))
-    return _numbered(stored, first, name, file_order="_range").drop("_range")
+def number_in_order(
+    rows: DataFrame, order: Sequence[Column | str], first: int = 1, name: str = "id", ranges: int | None = None
+) -> DataFrame:
+    """Put ids from ``first`` on in front of any rows, rising with ``order``. Ties take consecutive ids.
+
+    ``ranges`` asks for that many tasks with equally many rows; by default, Spark sizes them by their bytes.
+    """
+    # With the source partition as last key, a huge group of ties is cut across several ranges.
+    marked, keys = rows.withColumn("_source", F.spark_partition_id()), [*order, "_source"]
+    divided = marked.repartitionByRange(ranges, *keys) if ranges else marked.repartitionByRange(*keys)
+    ordered = divided.drop("_source").withColumn("_range", F.spark_partition_id()).sortWithinPartitions(*order)
+    return _numbered(materialize(ordered), first, name, file_order="_range").drop("_range")

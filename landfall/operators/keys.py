@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,14 +45,30 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 
 
 def in_partitions_of(table: DataFrame, changes: DataFrame, partitioned_by: Sequence[str]) -> DataFrame:
-    """The rows of a partitioned table that lie in a partition which ``changes`` has a row for.
+    """The rows of ``table`` whose integer, non-null partition values also occur in ``changes``.
 
-    The partitions are named in a filter, so the others are not even listed. Should there be too many to name,
-    a join does the same at the price of a full scan. Partition values must not be null.
+    The values are named in a filter, so other partitions, or other stretches of sorted files, are skipped.
+    Should there be too many to name, a join does the same at the price of a full scan.
     """
-    partition = F.concat_ws("/", *partitioned_by)
     touched = changes.select(*partitioned_by).distinct()
-    names = [name for (name,) in touched.select(partition).take(_MAX_PARTITIONS_TO_NAME + 1)]
-    if len(names) > _MAX_PARTITIONS_TO_NAME:
+    named = touched.take(_MAX_PARTITIONS_TO_NAME + 1)
+    if len(named) > _MAX_PARTITIONS_TO_NAME:
         return table.join(touched, list(partitioned_by), "left_semi").select(*table.columns)
-    return table.where(partition.isin(names))
+    # Only tests of single columns reach the catalog and the files; the last one picks the exact combinations.
+    for name in partitioned_by:
+        table = table.where(F.col(name).isin({partition[name] for partition in named}))
+    return table.where(F.concat_ws("/", *partitioned_by).isin(["/".join(map(str, values)) for values in named]))
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that meet in one Arrow batch, without a shuffle.
+
+    Streaming deduplication has no map-side step, so it would send every copy of a row to the same task.
+    """
+
+    def distinct_batches(batches):
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_batches, rows.schema)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from landfall.cleaning.arrivals import read_cleaned_arrivals
 from landfall.operators.identity import number_rows, number_stored_rows
 from landfall.plans.loading import FULL_LOAD, load_table, next_id
-from landfall.quality.gates import require_loaded
 from landfall.runtime.scratch import scratch_path
 from landfall.runtime.session import in_parallel
 from landfall.runtime.writing import write_parquet
 from landfall.sources.tables import ddl
+from landfall.warehouse.gates import require_loaded
 from landfall.warehouse.model import FACT, STAGING
 from landfall.warehouse.store import Warehouse, WarehouseTarget, open_warehouse
 

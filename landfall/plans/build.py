@@ -13,9 +13,9 @@ from landfall.operators.stacking import stack_named
 from landfall.plans.arrivals import publish_and_stage, replace_fact_months
 from landfall.plans.dimensions import load_visa_dimension, rebuild_time
 from landfall.plans.loading import load_table
-from landfall.quality.gates import require_loaded
 from landfall.runtime.session import in_parallel
 from landfall.sources.tables import read_source
+from landfall.warehouse.gates import require_loaded
 from landfall.warehouse.journal import Journal, PlannedStop, StoppingJournal
 from landfall.warehouse.model import FACT, SOURCED_DIMENSIONS, STAGING, TABLES, TIME
 from landfall.warehouse.spec import ID, TableSpec
@@ -67,8 +67,7 @@ def run_build(warehouse: Warehouse, raw: RawTables, journal: Journal) -> None:
 
 def build_report(warehouse: Warehouse, journal: Journal) -> DataFrame:
     """Per table: the rows stored, the rows that the run refused, and the outcome of its gate."""
-    summaries = in_parallel(warehouse.spark, *(partial(_load_summary, warehouse, spec, journal.batch) for spec in TABLES))
-    return stack_named({spec.name: summary for spec, summary in zip(TABLES, summaries)}, "table_name")
+    return stack_named({spec.name: _load_summary(warehouse, spec, journal.batch) for spec in TABLES}, "table_name")
 
 
 def build_warehouse(

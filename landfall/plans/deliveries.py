@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import cleaned, read_cleaned_arrivals
-from landfall.operators.constraints import is_refused, reasons
 from landfall.operators.identity import number_rows
 from landfall.operators.keys import newest_per_key
 from landfall.operators.stacking import sum_side_by_side
 from landfall.plans.arrivals import append_to_fact, publish_and_stage, replace_fact_months
 from landfall.plans.dimensions import add_days, rebuild_time
 from landfall.plans.loading import load_table, next_id
-from landfall.quality.gates import require_loaded
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import in_parallel
 from landfall.runtime.writing import store
 from landfall.sources.sas import SasLanding, land_sas
 from landfall.sources.tables import read_source
+from landfall.warehouse.constraints import is_refused, reasons
+from landfall.warehouse.gates import require_loaded
 from landfall.warehouse.model import FACT, MONTH, STAGING, TIME
 from landfall.warehouse.spec import ID
 from landfall.warehouse.store import Warehouse, WarehouseTarget, open_warehouse
@@ -41,7 +41,8 @@ def land_delivery(warehouse: Warehouse, files: DataFrame, batch: str = DELIVERY)
 
 def latest_records(landing: SasLanding) -> DataFrame:
     """The raw records of the files that count, without those of a file that was sent again."""
-    return landing.records.join(latest_issues(landing.receipts), "file_id", "left_semi").drop("file_id")
+    counting = materialize(latest_issues(landing.receipts).select("file_id"))
+    return landing.records.join(counting, "file_id", "left_semi").drop("file_id")
 
 
 def append_delivery(warehouse: Warehouse, landing: SasLanding, batch: str = DELIVERY) -> None:
@@ -65,7 +66,8 @@ def replace_delivered_months(warehouse: Warehouse, landing: SasLanding, batch: s
     days = warehouse.read(FACT).groupBy(*MONTH, "start_time").count()
     after = days.selectExpr(*MONTH, "count AS rows_after", "1L AS arrival_days")
     action = "CASE WHEN delivered = 0 THEN 'kept' WHEN rows_before = 0 THEN 'added' ELSE 'replaced' END AS action"
-    return sum_side_by_side(MONTH, before, after).selectExpr(*MONTH, action, "rows_before", "rows_after", "arrival_days")
+    months = sum_side_by_side(MONTH, before, after)
+    return months.selectExpr(*MONTH, action, "rows_before", "rows_after", "arrival_days")
 
 
 def _file_verdicts(arrivals: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from landfall.cleaning.arrivals import read_cleaned_arrivals
 from landfall.cleaning.dimensions import calendar_days, city_populations
 from landfall.cleaning.tables import cleaned_rows
 from landfall.plans.loading import load_table
-from landfall.quality.gates import require_loaded
 from landfall.runtime.session import in_parallel
 from landfall.sources.feeds import read_demographics_csv
+from landfall.warehouse.gates import require_loaded
 from landfall.warehouse.model import AIRPORT, COUNTRY, FACT, POPULATION, TIME, VISA
 from landfall.warehouse.spec import TableSpec
 from landfall.warehouse.store import Warehouse, WarehouseTarget, open_warehouse

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.constraints import accepted_rows, refused_rows
 from landfall.operators.identity import number_in_order
 from landfall.runtime.session import in_parallel
+from landfall.warehouse.constraints import accepted_rows, refused_rows
 from landfall.warehouse.spec import ID, TableSpec
 from landfall.warehouse.store import Warehouse
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import read_cleaned_arrivals
-from landfall.operators.constraints import accepted_rows, refused_rows
 from landfall.operators.keys import in_partitions_of, newest_per_key
 from landfall.runtime.scratch import scratch_path
 from landfall.runtime.session import in_parallel
+from landfall.warehouse.constraints import accepted_rows, refused_rows
 from landfall.warehouse.model import CURRENT_ARRIVALS, FILING_ORDER, MONTH, RECORD_KEY
 from landfall.warehouse.store import Warehouse, WarehouseTarget, open_warehouse
 from landfall.warehouse.versions import SummaryTable

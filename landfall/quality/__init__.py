@@ -1 +1 @@
-"""Judging the data: gates that stop a load, checks that report on it, and profiles of the sources."""
+"""Judging the data: checks of what is loaded, tests of plausibility, and profiles of the sources."""

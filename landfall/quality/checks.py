@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import WHOLE_NUMBERS, cleaned, has_address, typed
 from landfall.cleaning.tables import cleaned_rows, loadable_rows
-from landfall.operators.constraints import breaches, count_breaches
 from landfall.operators.keys import orphan_codes, repeated_keys
 from landfall.operators.profile import completeness, count_rows
 from landfall.operators.stacking import stack_named, sum_side_by_side
 from landfall.plans.arrivals import replace_fact_months
 from landfall.plans.loading import FULL_LOAD, load_table
-from landfall.quality.gates import CheckedColumns
 from landfall.sources.tables import read_source
+from landfall.warehouse.constraints import breaches, count_breaches
+from landfall.warehouse.gates import CheckedColumns
 from landfall.warehouse.model import AIRPORT, COUNTRY, FACT, LINKS, MONTH, POPULATION, STAGING, TABLES, TIME, VISA
 from landfall.warehouse.spec import TableSpec
 from landfall.warehouse.store import WarehouseTarget, open_warehouse
@@ -60,7 +60,8 @@ def orphan_report(read: TableReader) -> DataFrame:
 
 def reconciliation(raw: DataFrame, refused: DataFrame, fact: DataFrame) -> DataFrame:
     """Per reporting month, whether the raw records equal those dropped, refused and loaded together."""
-    source = typed(raw).select(*MONTH, F.lit(1).alias("source_rows"), (~has_address()).cast("int").alias("dropped_rows"))
+    dropped = (~has_address()).cast("int")
+    source = typed(raw).select(*MONTH, F.lit(1).alias("source_rows"), dropped.alias("dropped_rows"))
     counts = sum_side_by_side(
         MONTH, source, refused.selectExpr(*MONTH, "1 AS rejected_rows"), fact.selectExpr(*MONTH, "1 AS loaded_rows")
     )

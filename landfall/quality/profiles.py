@@ -62,4 +62,5 @@ def city_name_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
         "locations": city_locations(spark, source_dir),
         "cities": cities(read_source(spark, source_dir, "city_demographics")),
     }
-    return stack_named({name: repeat_histogram(rows, "city", "city_names") for name, rows in datasets.items()}, "dataset")
+    repeats = {name: repeat_histogram(rows, "city", "city_names") for name, rows in datasets.items()}
+    return stack_named(repeats, "dataset")

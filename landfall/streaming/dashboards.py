@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import cleaned, has_address, typed
 from landfall.functions.values import all_present
-from landfall.operators.constraints import is_refused
 from landfall.sources.tables import read_source
 from landfall.streaming.inbox import Inbox, replay
+from landfall.warehouse.constraints import is_refused
 from landfall.warehouse.model import AIR, LAND, SEA, STAGING
 from landfall.warehouse.versions import SummaryTable
 
@@ -67,18 +67,18 @@ def count_losses_by_filing_date(inbox: Inbox) -> DataFrame:
     return _keep_current(inbox, counts.withColumn("passed", F.col("valid_rows") > 0))
 
 
-def stream_daily_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the landed arrivals through ``count_by_day_and_mode``."""
+def stream_daily_dashboard(spark: SparkSession, source_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Stream the landed arrivals into daily counts by visa category and transport mode."""
     arrivals = read_source(spark, source_dir, "arrivals")
-    return replay(arrivals.select("i94addr", "arrdate", "i94visa", "i94mode"), count_by_day_and_mode)
+    return replay(arrivals.select("i94addr", "arrdate", "i94visa", "i94mode"), count_by_day_and_mode, job_dir)
 
 
-def stream_port_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the landed arrivals through ``count_by_port_and_window``."""
+def stream_port_windows(spark: SparkSession, source_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Stream the landed arrivals into sliding four-week counts per port."""
     arrivals = read_source(spark, source_dir, "arrivals")
-    return replay(arrivals.select("i94addr", "arrdate", "i94port"), count_by_port_and_window)
+    return replay(arrivals.select("i94addr", "arrdate", "i94port"), count_by_port_and_window, job_dir)
 
 
-def stream_quality_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the landed arrivals through ``count_losses_by_filing_date``."""
-    return replay(read_source(spark, source_dir, "arrivals"), count_losses_by_filing_date)
+def stream_quality_monitor(spark: SparkSession, source_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Stream the landed arrivals into counts of dropped, refused and valid records per filing date."""
+    return replay(read_source(spark, source_dir, "arrivals"), count_losses_by_filing_date, job_dir)

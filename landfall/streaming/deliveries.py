@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import cleaned
-from landfall.operators.constraints import is_refused, refused_rows
 from landfall.operators.identity import number_stored_rows
 from landfall.operators.stacking import sum_side_by_side
 from landfall.plans.deliveries import land_delivery, landing_path, latest_issues
@@ -21,6 +20,7 @@ from landfall.runtime.writing import write_parquet
 from landfall.sources.sas import read_landing
 from landfall.sources.tables import read_source
 from landfall.streaming.inbox import Inbox, replay
+from landfall.warehouse.constraints import is_refused, refused_rows
 from landfall.warehouse.model import STAGING, STREAMED_FACT
 from landfall.warehouse.spec import ID
 from landfall.warehouse.store import Warehouse
@@ -86,6 +86,6 @@ def load_new_deliveries(inbox: Inbox) -> DataFrame:
     return delivery_report(warehouse)
 
 
-def stream_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the delivered SAS files through ``load_new_deliveries``."""
-    return replay(read_source(spark, source_dir, "arrival_files"), load_new_deliveries)
+def stream_warehouse_load(spark: SparkSession, source_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Stream the delivered SAS files into a warehouse, and report on each file name."""
+    return replay(read_source(spark, source_dir, "arrival_files"), load_new_deliveries, job_dir)

@@ -45,15 +45,17 @@ StreamJob = Callable[[Inbox], DataFrame]
 """Drains an inbox and returns the job's output as it then stands."""
 
 
-def replay(stored: DataFrame, job: StreamJob, idle_run: bool = False) -> DataFrame:
-    """Backfill a job from a Parquet scan: deliver its rows in two parts, and start the job anew after each.
+def replay(stored: DataFrame, job: StreamJob, job_dir: str | None = None, idle_run: bool = False) -> DataFrame:
+    """Start a new job off with the history in a Parquet scan, delivered in two parts with a restart between.
 
-    With ``idle_run``, the job is then started once more without any new file, as a schedule would do.
+    Later files go to ``<job_dir>/inbox``; without ``job_dir``, this is a trial in scratch space. With
+    ``idle_run``, the job is started once more with no new file, as a schedule would do.
     """
     spark = stored.sparkSession
-    inbox = Inbox(spark, scratch_path(spark, "inbox"), scratch_path(spark, "stream"))
+    job_dir = job_dir or scratch_path(spark, "stream")
+    inbox = Inbox(spark, f"{job_dir}/inbox", job_dir)
     comes_first = F.xxhash64("_metadata.file_name", "_metadata.row_index") < 0
-    for part in (stored.where(comes_first), stored.where(~comes_first)):
-        write_parquet(part, inbox.path, "append")
+    for part, mode in ((stored.where(comes_first), "errorifexists"), (stored.where(~comes_first), "append")):
+        write_parquet(part, inbox.path, mode)
         output = job(inbox)
     return job(inbox) if idle_run else output

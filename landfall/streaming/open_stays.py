@@ -11,46 +11,53 @@ from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import cleaned
 from landfall.functions.values import all_present
+from landfall.operators.keys import in_partitions_of
 from landfall.runtime.files import Folder
 from landfall.runtime.writing import store
 from landfall.sources.tables import read_source
 from landfall.streaming.inbox import Inbox, replay
-from landfall.warehouse.model import FILING_ORDER, RECORD_KEY
+from landfall.warehouse.model import FILING_ORDER, MONTH, RECORD_KEY
 from landfall.warehouse.versions import SummaryTable
 
 
-def _changes(filings: DataFrame, log: Folder, batch: int) -> DataFrame:
-    """The records for which a batch brings a newer ``version``, with the version that is ``replaced``, if any."""
-    offered = filings.groupBy(*RECORD_KEY).agg(F.max(F.struct(*FILING_ORDER)).alias("version"))
-    schema = offered.withColumn("batch", F.lit(batch).cast("bigint")).schema
-    # A failed attempt at this batch may have left its entries behind; they must not count as history.
-    history = filings.sparkSession.read.schema(schema).parquet(log.path).where(F.col("batch") < batch)
-    known = history.join(offered, list(RECORD_KEY), "left_semi").groupBy(*RECORD_KEY)
-    compared = offered.join(known.agg(F.max("version").alias("replaced")), list(RECORD_KEY), "left")
-    return compared.where("replaced IS NULL OR version > replaced")
+def _changes(offered: DataFrame, history: DataFrame) -> DataFrame:
+    """The offered versions that are newer than all logged ones, each with the version it ``replaced``, if any."""
+    key = list(RECORD_KEY)
+    known = in_partitions_of(history, offered, MONTH).join(offered, key, "left_semi")
+    compared = offered.join(known.groupBy(key).agg(F.max("version").alias("replaced")), key, "left")
+    return compared.where("replaced IS NULL OR version > replaced").sortWithinPartitions(key)
 
 
-def _apply(log: Folder, counts: SummaryTable, filings: DataFrame, batch: int) -> None:
-    changes = store(_changes(filings, log, batch), (log / f"batch={batch}").path)
-    increments = (
+def _increments(changes: DataFrame) -> DataFrame:
+    return (
         changes.selectExpr("inline(array((version AS filing, 1 AS sign), (replaced AS filing, -1 AS sign)))")
         .where("filing IS NOT NULL")
         .groupBy("filing.i94addr")
         .agg(F.sum("sign").alias("records"), F.expr("sum(IF(filing.depdate IS NULL, sign, 0))").alias("open_stays"))
     )
-    counts.add(batch, increments, ["i94addr"])
 
 
-def track_open_stays(inbox: Inbox) -> DataFrame:
-    """Keep, for each state, its current records and how many of them have no departure yet."""
+def _apply_batch(inbox: Inbox, counts: SummaryTable, filings: DataFrame, batch: int) -> None:
+    newest = filings.groupBy(*RECORD_KEY).agg(F.max(F.struct(*FILING_ORDER)).alias("version"))
+    # Once stored, a small batch is known to be small, and is broadcast to the log instead of shuffling it.
+    offered = store(newest, inbox.output("offered"))
     log = Folder(inbox.spark, inbox.output("versions"))
     log.create()
+    logged = filings.sparkSession.read.schema(f"{offered.schema.toDDL()}, batch bigint").parquet(log.path)
+    # A failed attempt at this batch may have left its entries behind; they must not count as history.
+    changes = _changes(offered, logged.where(F.col("batch") < batch))
+    counts.add(batch, _increments(store(changes, f"{log.path}/batch={batch}")), ["i94addr"])
+
+
+def track_open_stays(inbox: Inbox) -> DataFrame:
+    """Keep, for each state, its current records and how many of them have no departure yet."""
     counts = SummaryTable(inbox.spark, inbox.output("summary"))
     filings = cleaned(inbox.read("arrivals")).where(all_present(*RECORD_KEY)).select(*RECORD_KEY, *FILING_ORDER)
-    inbox.drain(filings.writeStream.foreachBatch(partial(_apply, log, counts)))
+    inbox.drain(filings.writeStream.foreachBatch(partial(_apply_batch, inbox, counts)))
     return counts.read().where("records > 0").drop("last_run")
 
 
-def stream_open_stays(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the landed arrivals through ``track_open_stays``."""
-    return replay(read_source(spark, source_dir, "arrivals").select(*RECORD_KEY, *FILING_ORDER), track_open_stays)
+def stream_open_stays(spark: SparkSession, source_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Stream the landed arrivals into counts of the records and open stays of each state."""
+    arrivals = read_source(spark, source_dir, "arrivals")
+    return replay(arrivals.select(*RECORD_KEY, *FILING_ORDER), track_open_stays, job_dir)

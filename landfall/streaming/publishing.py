@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.cleaning.arrivals import cleaned
+from landfall.operators.keys import thin_out_copies
 from landfall.sources.tables import read_source
 from landfall.streaming.inbox import Inbox, replay
 
@@ -35,14 +36,14 @@ def publish_first_copies(inbox: Inbox) -> DataFrame:
     A copy can come at any time, so no watermark may expire the memory of a row. That memory grows with the
     data, and is therefore kept in RocksDB, off the heap, with only its changes checkpointed.
     """
-    return _append(inbox, cleaned(inbox.read("arrivals")).dropDuplicates(), _STATE_ON_DISK)
+    return _append(inbox, thin_out_copies(cleaned(inbox.read("arrivals"))).dropDuplicates(), _STATE_ON_DISK)
 
 
-def stream_clean_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the landed arrivals through ``publish_new_arrivals``."""
-    return replay(read_source(spark, source_dir, "arrivals"), publish_new_arrivals, idle_run=True)
+def stream_clean_arrivals(spark: SparkSession, source_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Stream the landed arrivals into a folder of cleaned ones, taking each file exactly once."""
+    return replay(read_source(spark, source_dir, "arrivals"), publish_new_arrivals, job_dir, idle_run=True)
 
 
-def stream_distinct_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the landed arrivals through ``publish_first_copies``."""
-    return replay(read_source(spark, source_dir, "arrivals"), publish_first_copies)
+def stream_distinct_arrivals(spark: SparkSession, source_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Stream the landed arrivals into a folder that holds each cleaned row once."""
+    return replay(read_source(spark, source_dir, "arrivals"), publish_first_copies, job_dir)

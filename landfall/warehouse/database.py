@@ -2,21 +2,22 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.runtime.session import is_local
-from landfall.warehouse.spec import Field, TableSpec
+from landfall.warehouse.spec import ID, Field, TableSpec
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.landfall.jdbc."
 
 _SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION"}
-# Write through at most this many connections, in batches of this many rows, unless configured otherwise.
-_WRITE_DEFAULTS = {"numPartitions": "8", "batchsize": "10000"}
+# At most this many connections per table, and this many rows per insert, unless configured otherwise.
+_DEFAULTS = {"numPartitions": "8", "batchsize": "10000"}
 _ATTEMPTS = 3
 
 
@@ -24,6 +25,29 @@ def _sql_type(column: Field) -> str:
     return f"VARCHAR({column.max_length})" if column.type == "string" else _SQL_TYPES[column.type]
 
 
+def _sql_column(column: Field) -> str:
+    """No key is declared, because the warehouse reports repeated keys rather than refusing them."""
+    return f'"{column.name}" {_sql_type(column)}' + (" NOT NULL" if column.required else "")
+
+
+def _has_table(connection, table: str) -> bool:
+    catalog, schema = connection.getCatalog(), connection.getSchema()
+    with closing(connection.getMetaData().getTables(catalog, schema, table.strip('"'), None)) as found:
+        return found.next()
+
+
+def _transaction(connection, *statements: str) -> None:
+    connection.setAutoCommit(False)
+    try:
+        with closing(connection.createStatement()) as runner:
+            for statement in statements:
+                runner.executeUpdate(statement)
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.setAutoCommit(True)
+
+
 @dataclass(frozen=True)
 class Database:
     """A connection, given as options of Spark's JDBC source. They hold credentials and are never printed."""
@@ -51,10 +75,18 @@ class Database:
         return cls(spark, {"url": "jdbc:derby:memory:landfall;create=true"})
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self._scan(f'"{spec.name}"')
+        """Scan a table; one with generated ids is read in ranges of them, over several connections."""
+        table = f'"{spec.name}"'
+        if spec.first_id is None:
+            return self._scan(table)
+        bounds = {"lowerBound": spec.first_id, "upperBound": spec.first_id + self._count(table)}
+        return self._scan(table, partitionColumn=ID, **bounds)
+
+    def _scan(self, relation: str, **ranges: object) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**{**_DEFAULTS, **self.options}, **ranges).load(dbtable=relation)
 
-    def _scan(self, relation: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self.options).option("dbtable", relation).load()
+    def _count(self, table: str) -> int:
+        return int(self._scan(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0])
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace a table's rows, creating it if needed and otherwise keeping its definition.
@@ -62,30 +94,27 @@ class Database:
         Executors insert into a work table. One transaction then moves the rows over, so the database's own
         users see either the old content or the new.
         """
-        work_table = f'"{spec.name}_{uuid4().hex[:12]}"'
-        connection = self._connect()
-        try:
-            self._create_if_missing(connection, spec)
-            self._upload(rows.select(*spec.columns), work_table)
-            names = ", ".join(f'"{column.name}"' for column in spec.fields)
-            values = ", ".join(f'CAST("{column.name}" AS {_sql_type(column)})' for column in spec.fields)
-            _commit(
-                connection,
-                f'DELETE FROM "{spec.name}"',
-                f'INSERT INTO "{spec.name}" ({names}) SELECT {values} FROM {work_table}',
-                f"DROP TABLE {work_table}",
-            )
-        finally:
-            connection.rollback()
-            connection.close()
+        table, work_table = f'"{spec.name}"', f'"{spec.name}_{uuid4().hex[:12]}"'
+        names = ", ".join(f'"{column.name}"' for column in spec.fields)
+        values = ", ".join(f'CAST("{column.name}" AS {_sql_type(column)})' for column in spec.fields)
+        with closing(self._connect()) as connection:
+            if not _has_table(connection, table):
+                _transaction(connection, f"CREATE TABLE {table} ({', '.join(map(_sql_column, spec.fields))})")
+            try:
+                self._upload(rows.select(*spec.columns), work_table)
+                refill = f"INSERT INTO {table} ({names}) SELECT {values} FROM {work_table}"
+                _transaction(connection, f"DELETE FROM {table}", refill)
+            finally:
+                if _has_table(connection, work_table):
+                    _transaction(connection, f"DROP TABLE {work_table}")
 
     def _upload(self, rows: DataFrame, table: str) -> None:
         """A task that is lost right after its commit inserts twice, so the upload is counted and redone."""
         expected = rows.count()
-        writer = rows.write.format("jdbc").options(**{**_WRITE_DEFAULTS, **self.options}).option("dbtable", table)
+        writer = rows.write.format("jdbc").options(**{**_DEFAULTS, **self.options}).option("dbtable", table)
         for _ in range(_ATTEMPTS):
             writer.save(mode="overwrite")
-            arrived = self._scan(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]
+            arrived = self._count(table)
             if arrived == expected:
                 return
             log.warning("Sent %d rows to %s but found %d", expected, table, arrived)
@@ -97,22 +126,4 @@ class Database:
         settings = jvm.PythonUtils.toScalaMap({**self.options, "dbtable": "unused"})
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
         dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-        connection = dialect.createConnectionFactory(options).apply(-1)
-        connection.setAutoCommit(False)
-        return connection
-
-    @staticmethod
-    def _create_if_missing(connection, spec: TableSpec) -> None:
-        """Keys are not declared, because the warehouse reports repeated keys rather than refusing them."""
-        found = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), spec.name, None)
-        exists = found.next()
-        found.close()
-        columns = (f'"{each.name}" {_sql_type(each)}{" NOT NULL" if each.required else ""}' for each in spec.fields)
-        _commit(connection, *([] if exists else [f'CREATE TABLE "{spec.name}" ({", ".join(columns)})']))
-
-
-def _commit(connection, *statements: str) -> None:
-    runner = connection.createStatement()
-    for statement in statements:
-        runner.executeUpdate(statement)
-    connection.commit()
+        return dialect.createConnectionFactory(options).apply(-1)

@@ -9,7 +9,8 @@ from landfall.sources.tables import SCHEMAS
 from tests.support.sas_files import PAGE, sas_file
 from tests.support.sources import arrival, delivery
 
-ODD_NUMBERS = [None, nan, inf, -inf, 0.0, -0.5, -1.5, 2.9, 2.0**31, 2.0**31 - 0.5, -(2.0**31) - 0.5, 2.0**63, -(2.0**63)]
+ODD_NUMBERS = [None, nan, inf, -inf, 0.0, -0.5, -1.5, 2.9]
+ODD_NUMBERS += [2.0**31, 2.0**31 - 0.5, -(2.0**31) - 0.5, 2.0**63, -(2.0**63)]
 ODD_TEXT = [None, "", " ", "na", " NA", "é", "\U0001f6eb", "\uff5e", "x" * 9, "y" * 61]
 ODD_DAYS = [-715510.0, -715509.0, -137780.0, 2936549.0, 2936550.0, 28509.0, 20454.0]
 ODD_DIGITS = ["20160230", "00000101", "01010000", "15821010", "2016042", " 20160422", "20160422\n", "OPEN", "٢٠١٦٠٤٢٢"]
@@ -19,7 +20,8 @@ STATES = ["NA", "ID", "TX", "99", "ZZ"]
 TOWNS = ["Newark", "Newarc", "Newmark", "Nêwark", "Ab", "A", "Springfield", "Spring field", "Dover"]
 
 LABEL_TEXTS = [
-    "/* don't */ proc format;\nVALUE\t$i94prtl \r\n 'AAA'\t=\t'ONE; TWO = 3, NA  '\r\n '070' = ''\r\n'ID'='O''HARA'\r\n;",
+    "/* don't */ proc format;\nVALUE\t$i94prtl \r\n 'AAA'\t=\t'ONE; TWO = 3, NA  '\r\n"
+    " '070' = ''\r\n'ID'='O''HARA'\r\n;",
     "value $i94prtl\n'AAA' = 'B' /* 'BBB' = 'hidden'; */\n'AAA' = 'A'\n' NA '='a /* b */ \"c\" \\d'\nBBB = 'bare' ;\n"
     "value i94cntyl\n 007 = 'SEVEN'\n 1 = 'x' 2 = 'y'\n 3 = 'open\n 4 = 'LAST' ; 5 = 'after'\n",
     "value $i94prtl\n'AAA' = 'A'\n'A;B' = 'é'\n'' = 'no code'\n;\nvalue i94model\n1 = 'cut short;",
@@ -38,14 +40,15 @@ def _numbers(start: int, stop: int) -> list[float]:
 
 
 def _arrivals(chance: random.Random, rows: int) -> list[dict]:
-    usual = {name: [None, "A", "B"] if kind == "string" else _numbers(1, 4) for name, kind in SCHEMAS["arrivals"].items()}
+    columns = SCHEMAS["arrivals"].items()
+    usual = {name: [None, "A", "B"] if kind == "string" else _numbers(1, 4) for name, kind in columns}
     usual.update(cicid=_numbers(1, 300), i94yr=[2015.0, 2016.0], i94mon=[11.0, 12.0], i94port=PORTS)
     usual.update(i94cit=[0.0, 101.0, 250.0], i94res=_numbers(95, 125), i94addr=[None, *STATES], i94mode=_numbers(0, 10))
     usual.update(arrdate=_numbers(20760, 20825), depdate=_numbers(20790, 20850), gender=["F", "M", "f"])
     usual.update(i94bir=[0.0, 9.0, 10.0, 36.0, 119.0, 120.0], biryear=_numbers(1978, 1983), admnum=_numbers(0, 900))
     usual.update(dtadfile=["20151231", "20161201", "20161230", "20161231"], dtaddto=["12152016", "02292016"])
     usual.update(insnum=[None] * 600 + [f"{number:03}" for number in range(400)])
-    odd = {name: ODD_TEXT if kind == "string" else ODD_NUMBERS for name, kind in SCHEMAS["arrivals"].items()}
+    odd = {name: ODD_TEXT if kind == "string" else ODD_NUMBERS for name, kind in columns}
     odd.update(arrdate=ODD_NUMBERS + ODD_DAYS, depdate=ODD_NUMBERS + ODD_DAYS)
     odd.update(dtadfile=ODD_TEXT + ODD_DIGITS, dtaddto=ODD_TEXT + ODD_DIGITS)
     odd.update(i94yr=[None, nan, 2.0**31 - 1, -(2.0**31), 2016.5], i94mon=[None, nan, 12.5])
@@ -195,7 +198,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         "state_codes": _codes("description", ("NA", "North "), (" ID", "Idle"), ("TX", " "), ("99", "Other")),
         "port_codes": _codes(
             "description",
-            *[("AAA", "NEWARK, NA  "), ("AAA ", "ZED, ID"), ("BBB", "SPRING, FIELD,ID (note)"), ("070", "DOVER, SPAIN")],
+            *[("AAA", "NEWARK, NA  "), ("AAA ", "ZED, ID"), ("BBB", "SPRING, FIELD,ID (note)")],
+            *[("070", "DOVER, SPAIN"), ("070", "DOVER, SPAIN"), (" ", "NO CODE, NA")],
             *[("CCC", None), ("D", ", NA"), ("E", "NEWARKXYZ, NA"), ("F", "DOVER, ID, x"), ("G", "nêwark,  ID")],
             *[("C1", "Collapsed (C2) 01/08"), ("C2", "Collapsed into C3, NA"), ("C3", "Collapsed (AAA)")],
             *[("L1", "Collapsed (L2)"), ("L2", "Collapsed (L3)"), ("L3", "Collapsed (L2)"), ("L4", "Collapsed (L4)")],

@@ -8,8 +8,8 @@ from landfall.operators.profile import count_rows
 from landfall.plans import build
 from landfall.plans.raw_files import build_from_deliveries
 from landfall.plans.releases import Releases, refresh_while_readers_query
-from landfall.quality.gates import QualityError
 from landfall.sources.feeds import AIRPORT_FEED, DEMOGRAPHICS_FEED
+from landfall.warehouse.gates import QualityError
 from landfall.warehouse.journal import Journal, PlannedStop, StoppingJournal
 from landfall.warehouse.model import FACT, TABLES, TIME, VISA
 from landfall.warehouse.spec import Field, TableSpec
@@ -95,7 +95,7 @@ def test_the_refresh_report_shows_undisturbed_readers(spark, small_dir):
     assert {row.table_name for row in rows if row.rows_before < row.rows_after} == {spec.name for spec in TABLES[:3]}
 
 
-def test_readers_see_one_whole_release_while_others_fail_or_are_built(spark, small_dir, medium_dir, awkward_dir, tmp_path):
+def test_readers_never_see_a_failed_or_unfinished_release(spark, small_dir, medium_dir, awkward_dir, tmp_path):
     def counts() -> dict[str, int]:
         current = Releases(spark, str(tmp_path)).current()
         return dict(count_rows({spec.name: current.read(spec) for spec in TABLES}).collect())

@@ -3,8 +3,8 @@
 import pytest
 
 from landfall.plans import deliveries
-from landfall.quality.gates import QualityError
 from landfall.streaming.deliveries import delivery_report, load_batch, stream_warehouse_load
+from landfall.warehouse.gates import QualityError
 from landfall.warehouse.model import FACT, STAGING, STREAMED_FACT, TIME
 from tests.support import plain
 from tests.support.compare import assert_same_rows, defined_rows
@@ -62,7 +62,9 @@ def test_a_delivery_adds_and_replaces_months_and_keeps_the_rest(spark, source_di
         for tables in ({}, {"arrivals": plain.delivered_records(source_dir)})
     )
     actions = dict.fromkeys(stored, "kept") | {month: "replaced" if month in stored else "added" for month in delivered}
-    expected = [(*month, actions[month], stored.get(month, [0])[0], *after) for month, after in (stored | delivered).items()]
+    expected = [
+        (*month, actions[month], stored.get(month, [0])[0], *after) for month, after in (stored | delivered).items()
+    ]
     assert set(actions.values()) == {"kept", "replaced", "added"}
     assert_same_rows(deliveries.refresh_fact_months(spark, source_dir, warehouse), expected)
 

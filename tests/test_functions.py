@@ -33,20 +33,23 @@ def test_day_numbers_give_the_same_calendar_in_every_time_zone(spark, zone):
 
 def test_dates_end_where_the_calendar_does(spark):
     days = [-(2**31), -715510, -715509, 2936549, 2936550, 2**31 - 1]
-    assert evaluate(spark, "int", days, dates.day_number_to_date(F.col("x"))) == [None, None, date.min, date.max, None, None]
+    converted = evaluate(spark, "int", days, dates.day_number_to_date(F.col("x")))
+    assert converted == [None, None, date.min, date.max, None, None]
 
 
 def test_text_dates_are_neither_trimmed_nor_rolled_over(spark):
     texts = ["02292016", "02292015", "2292016", " 02292016", "02292016\n", "01010000", "OPEN", None]
-    assert evaluate(spark, "string", texts, dates.digits_to_date(F.col("x"), "MMddyyyy")) == [date(2016, 2, 29)] + [None] * 7
+    converted = evaluate(spark, "string", texts, dates.digits_to_date(F.col("x"), "MMddyyyy"))
+    assert converted == [date(2016, 2, 29)] + [None] * 7
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_whole_numbers_are_cut_toward_zero_or_become_null(spark, ansi):
     numbers = [2.9, -2.9, 2**31 - 0.5, -(2**31) - 0.5, 2.0**31, -(2.0**63), 2.0**63, nan, inf]
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert evaluate(spark, "double", numbers, values.whole_number("x")) == [2, -2, 2**31 - 1, -(2**31)] + [None] * 5
-        assert evaluate(spark, "double", numbers, values.whole_number("x", "bigint"))[4:] == [2**31, -(2**63)] + [None] * 3
+        short, long = (evaluate(spark, "double", numbers, values.whole_number("x", kind)) for kind in ("int", "bigint"))
+    assert short == [2, -2, 2**31 - 1, -(2**31)] + [None] * 5
+    assert long[4:] == [2**31, -(2**63)] + [None] * 3
 
 
 def test_missing_values_become_null_in_columns_of_any_name(spark):

@@ -6,8 +6,8 @@ import pytest
 from landfall.cleaning.arrivals import cleaned, read_cleaned_arrivals
 from landfall.plans import arrivals, dimensions, export, refresh
 from landfall.plans.loading import FULL_LOAD
-from landfall.quality.gates import QualityError
 from landfall.sources.feeds import DEMOGRAPHICS_FEED
+from landfall.warehouse.gates import QualityError
 from landfall.warehouse.model import COUNTRY, CURRENT_ARRIVALS, FACT, STAGING
 from tests.support import plain
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows, job_name

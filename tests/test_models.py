@@ -23,7 +23,8 @@ def test_a_row_takes_the_most_specific_rule_that_has_support(spark):
     contexts = [Context(("x", "y"), min_rows=3), Context(("x",), min_rows=2)]
     model = BackoffModel.fit(spark.createDataFrame(examples, "x string, y int, z int"), "z", contexts, most_frequent)
     rows = spark.createDataFrame([("a", 1), ("a", 9), (None, 9), ("b", 1), ("new", None)], "x string, y int")
-    assert_same_rows(model.predict(rows, "z"), [("a", 1, 10), ("a", 9, 20), (None, 9, 30), ("b", 1, 30), ("new", None, 30)])
+    expected = [("a", 1, 10), ("a", 9, 20), (None, 9, 30), ("b", 1, 30), ("new", None, 30)]
+    assert_same_rows(model.predict(rows, "z"), expected)
 
 
 def test_without_examples_there_is_no_prediction(spark):
@@ -73,7 +74,13 @@ def test_what_is_predicted_does_not_leak_into_the_predictions(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [imputation.predict_missing_state, imputation.predict_stay_length, forecast.forecast_port_arrivals, city_types.cluster_cities]
+    "job",
+    [
+        imputation.predict_missing_state,
+        imputation.predict_stay_length,
+        forecast.forecast_port_arrivals,
+        city_types.cluster_cities,
+    ],
 )
 def test_boundary_values_get_an_estimate_and_no_rows_get_none(spark, awkward_dir, empty_dir, job):
     estimates = [row[-1] for row in job(spark, awkward_dir).collect()]
@@ -85,7 +92,8 @@ def test_boundary_values_get_an_estimate_and_no_rows_get_none(spark, awkward_dir
 def test_the_forecast_beats_the_last_four_weeks(spark, realistic_dir):
     actual = Counter({(port, day): rows for port, day, rows in defined_rows(realistic_dir, "port_days")})
     history = {key: rows for key, rows in actual.items() if key[1] < 20792}
-    recent_mean = {port: sum(actual[port, 20792 - ago] for ago in range(1, 29)) / 28 for port in {key[0] for key in history}}
+    ports = {port for port, _ in history}
+    recent_mean = {port: sum(actual[port, 20792 - ago] for ago in range(1, 29)) / 28 for port in ports}
     rows = forecast.forecast_port_arrivals(spark, realistic_dir).collect()
     expected = [(port, day, actual[port, day]) for port in recent_mean for day in range(20792, 20820)]
     assert_same_rows([row[:3] for row in rows], expected)
@@ -107,7 +115,8 @@ def test_the_national_forecast_carries_on_weekdays_and_holidays():
 
 
 def test_weights_equal_those_of_raking_by_hand(spark, any_source_dir):
-    cells = defined_rows(any_source_dir, "typed_records", "SELECT i94res, i94port, count(i94addr), count(*) FROM defined GROUP BY ALL")
+    query = "SELECT i94res, i94port, count(i94addr), count(*) FROM defined GROUP BY ALL"
+    cells = defined_rows(any_source_dir, "typed_records", query)
     kept = {cell[:2]: cell[2] for cell in cells if cell[2]}
     weights = dict.fromkeys(kept, 1.0)
     for margin in [0, 1] * 10:

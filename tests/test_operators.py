@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.operators import identity, keys
-from landfall.operators.constraints import accepted_rows, refused_rows
 from landfall.operators.fuzzy import similar_texts
 from landfall.operators.graph import chain_ends, connected_components
 from landfall.operators.histograms import median, with_ranks
@@ -16,10 +15,11 @@ from landfall.operators.intervals import attach_as_of, join_points_within
 from landfall.operators.nearest import attach_nearest
 from landfall.operators.profile import ranked_value_counts, repeat_histogram
 from landfall.operators.raking import rake
-from tests.support.settings import session_settings
+from landfall.warehouse.constraints import accepted_rows, refused_rows
 from landfall.warehouse.spec import Field, TableSpec, text
 from tests.support import plain
 from tests.support.compare import assert_same_rows
+from tests.support.settings import session_settings
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -34,7 +34,8 @@ def test_a_row_is_either_accepted_or_refused_with_all_its_reasons(spark):
     rows = [("07", "\U0001f6ebé"), (None, ""), ("7\n", "abc"), ("1", None)]
     table = spark.createDataFrame(rows, "code string, word string")
     assert_same_rows(accepted_rows(table, spec), [("\U0001f6ebé", 7), ("", None)])
-    assert_same_rows(refused_rows(table, spec), [("7\n", "abc", "code:format,word:length"), ("1", None, "word:required")])
+    refused = [("7\n", "abc", "code:format,word:length"), ("1", None, "word:required")]
+    assert_same_rows(refused_rows(table, spec), refused)
 
 
 def test_ids_of_stored_rows_are_dense_however_the_files_are_split_or_joined(spark, tmp_path, monkeypatch):
@@ -59,7 +60,8 @@ def test_ordered_ids_spread_a_hot_key_over_several_tasks(spark):
     rows = spark.range(40_000, numPartitions=16).selectExpr("IF(hash(id) > -1e9, 5000, id) AS key")
     with session_settings(spark, MANY_TASKS):
         numbered = number_in_order(rows, [F.desc("key")])
-    assert numbered.orderBy("id").collect() == list(enumerate(sorted((key for (key,) in rows.collect()), reverse=True), 1))
+    descending = sorted((key for (key,) in rows.collect()), reverse=True)
+    assert numbered.orderBy("id").collect() == list(enumerate(descending, start=1))
     assert max(pq.read_metadata(path).num_rows for path in numbered.inputFiles()) < 10_000
 
 
@@ -122,11 +124,8 @@ def test_the_nearest_place_is_found_across_poles_date_line_and_oceans(spark, cha
 
     places = scattered(500, 40, 41, -75, -74) + scattered(30, 85, 90, -180, 180) + scattered(30, -5, 5, 179, 180)
     points = scattered(200, -90, 90, -180, 180) + scattered(100, 40, 41, -75, -74) + [(0.0, -180.0), (90.0, 0.0)] * 2
-    found = attach_nearest(
-        spark.createDataFrame(points, "latitude double, longitude double"),
-        spark.createDataFrame([(*place, n) for n, place in enumerate(places)], "latitude double, longitude double, n int"),
-        "n",
-    )
+    numbered = spark.createDataFrame([(*place, n) for n, place in enumerate(places)], ["latitude", "longitude", "n"])
+    found = attach_nearest(spark.createDataFrame(points, ["latitude", "longitude"]), numbered, "n")
     nearest = [min((kilometres(point, place), n) for n, place in enumerate(places)) for point in points]
     assert_same_rows(found, [(*point, n, distance) for point, (distance, n) in zip(points, nearest)])
 
@@ -138,7 +137,8 @@ def test_the_nearest_place_is_found_across_poles_date_line_and_oceans(spark, cha
 )
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, chance, settings):
     edges = [(node, node + 1) for node in range(1500)] + [(-1, -node) for node in range(2, 1500)] + [(7000, 7000)]
-    edges += [(chance.randrange(2000, 4000), chance.randrange(2000, 4000)) for _ in range(1000)] + [(2**63 - 1, -(2**63))]
+    edges += [(chance.randrange(2000, 4000), chance.randrange(2000, 4000)) for _ in range(1000)]
+    edges += [(2**63 - 1, -(2**63))]
     with session_settings(spark, settings):
         labelled = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()

@@ -2,8 +2,8 @@ import pytest
 
 from landfall.cleaning.arrivals import cleaned
 from landfall.quality import checks, plausibility, profiles
-from landfall.quality.gates import QualityError, require_values
 from landfall.sources.tables import SCHEMAS
+from landfall.warehouse.gates import QualityError, require_values
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows, job_name
 from tests.support.sources import arrival, source_frame
 

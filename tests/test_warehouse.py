@@ -3,13 +3,13 @@ import shutil
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support.settings import session_settings
 from landfall.warehouse.database import Database
 from landfall.warehouse.model import FACT, STREAMED_FACT
 from landfall.warehouse.spec import Field, TableSpec, text
 from landfall.warehouse.store import Warehouse
 from landfall.warehouse.versions import SummaryTable
 from tests.support.compare import assert_same_rows
+from tests.support.settings import session_settings
 
 VISITS = TableSpec("visits", (Field("month", "int"), text("name", 5)), partitioned_by=("month",))
 
@@ -55,7 +55,8 @@ def test_a_summary_applies_each_run_once_in_any_order(spark, tmp_path):
     def counts(*rows):
         return spark.createDataFrame(list(rows), "key string, n bigint")
 
-    for run, changes in [(2, counts(("a", 1), (None, 1))), (1, counts((None, 2))), (2, counts(("a", 1))), (3, counts())]:
+    runs = [(2, counts(("a", 1), (None, 1))), (1, counts((None, 2))), (2, counts(("a", 1))), (3, counts())]
+    for run, changes in runs:
         SummaryTable(spark, str(tmp_path)).add(run, changes, ["key"])
     table = SummaryTable(spark, str(tmp_path))
     table.add(4, counts(("a", 5), ("b", 1)), ["key"])
