@@ -83,4 +83,5 @@ def sample_arrivals(spark: SparkSession, source_dir: str, one_in: int = 100, see
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number the cleaned arrivals from 1 in record order, which makes the ids the same in every rebuild."""
     keys = read_cleaned_arrivals(spark, source_dir).select(*RECORD_KEY)
-    return number_in_order(keys, [F.asc_nulls_last(name) for name in RECORD_KEY], ranges=keys.rdd.getNumPartitions())
+    ranges = max(keys.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return number_in_order(keys, [F.asc_nulls_last(name) for name in RECORD_KEY], ranges=ranges)

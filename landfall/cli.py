@@ -16,6 +16,7 @@ from landfall.plans import build, deliveries, export
 from landfall.plans.raw_files import RawFiles, land_raw_files
 from landfall.plans.releases import Releases
 from landfall.quality import checks
+from landfall.runtime.files import Folder
 from landfall.runtime.session import create_session
 from landfall.sources.landing import read_delivered_files
 from landfall.streaming import dashboards, open_stays, publishing
@@ -139,7 +140,7 @@ def _export(args: argparse.Namespace) -> None:
 def _release(args: argparse.Namespace) -> None:
     """Print the folder of the current release, after building a new one if a source is given."""
     spark = create_session()
-    releases = Releases(spark, args.releases)
+    releases = Releases(spark, args.releases, args.database)
     if args.source:
         releases.publish(build.read_raw_tables(spark, args.source))
     print(releases.current().root.path)
@@ -147,7 +148,11 @@ def _release(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Process the files that are new in an inbox, then stop."""
-    _show(_STREAMS[args.job](Inbox(create_session(), args.inbox, args.job_dir)))
+    spark = create_session()
+    if Folder(spark, args.inbox).names():
+        _show(_STREAMS[args.job](Inbox(spark, args.inbox, args.job_dir)))
+    else:
+        log.warning("There are no files in %s", args.inbox)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -190,7 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("statement")
     options.add_argument("--output", help=output_help)
     command("export", _export, "warehouse")
-    command("release", _release, "releases").add_argument("--source", metavar="PATH")
+    options = command("release", _release, "releases")
+    options.add_argument("--source", metavar="PATH")
+    options.add_argument("--database", help="catalog database whose views are to follow the new release")
     command("stream", _stream, "inbox", "job-dir").add_argument("job", choices=_STREAMS)
     options = command("run", _run, "source")
     options.add_argument("job")

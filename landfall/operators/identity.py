@@ -15,15 +15,18 @@ from landfall.runtime.scratch import materialize
 _MAX_FILES_TO_BROADCAST = 1_000_000
 
 
-def _file_offsets(stored: DataFrame, file_order: str) -> DataFrame:
-    """Rows before each file. It takes one row per file to add these up, no more than the scan's file list."""
+def _file_offsets(stored: DataFrame, file_order: Column) -> DataFrame:
+    """Count the rows before each file, taking files by ``file_order`` and then by name.
+
+    One row per file is collected, which is no more than the list of files that planning the scan needed.
+    """
     sizes = stored.groupBy("_file").agg(F.count("*").alias("size"), F.min(file_order).alias("rank"))
     sizes = sizes.toArrow().sort_by([("rank", "ascending"), ("_file", "ascending")])
     offsets = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["size"])
     return stored.sparkSession.createDataFrame(sizes.select(["_file"]).append_column("_offset", offsets))
 
 
-def _numbered(stored: DataFrame, first: int, name: str, file_order: str) -> DataFrame:
+def _numbered(stored: DataFrame, first: int, name: str, file_order: Column) -> DataFrame:
     rows = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
     files = len(stored.inputFiles())
     if files > 1:
@@ -39,7 +42,7 @@ def number_stored_rows(stored: DataFrame, first: int = 1, name: str = "id") -> D
 
     ``stored`` may select columns but must not filter rows; use ``number_rows`` for anything else.
     """
-    return _numbered(stored, first, name, file_order="_index")
+    return _numbered(stored, first, name, file_order=F.lit(0))
 
 
 def number_rows(rows: DataFrame, first: int = 1, name: str = "id") -> DataFrame:
@@ -58,4 +61,4 @@ def number_in_order(
     marked, keys = rows.withColumn("_source", F.spark_partition_id()), [*order, "_source"]
     divided = marked.repartitionByRange(ranges, *keys) if ranges else marked.repartitionByRange(*keys)
     ordered = divided.drop("_source").withColumn("_range", F.spark_partition_id()).sortWithinPartitions(*order)
-    return _numbered(materialize(ordered), first, name, file_order="_range").drop("_range")
+    return _numbered(materialize(ordered), first, name, file_order=F.col("_range")).drop("_range")

@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import read_cleaned_arrivals
-from landfall.operators.identity import number_rows, number_stored_rows
+from landfall.operators.identity import number_stored_rows
 from landfall.plans.loading import FULL_LOAD, load_table, next_id
-from landfall.runtime.scratch import scratch_path
+from landfall.runtime.scratch import materialize, scratch_path
 from landfall.runtime.session import in_parallel
 from landfall.runtime.writing import write_parquet
 from landfall.sources.tables import ddl
-from landfall.warehouse.gates import require_loaded
+from landfall.warehouse.constraints import refused_rows
+from landfall.warehouse.gates import QualityError, require_loaded
 from landfall.warehouse.model import FACT, STAGING
 from landfall.warehouse.store import Warehouse, WarehouseTarget, open_warehouse
 
 log = logging.getLogger(__name__)
 
+Selection = Callable[[DataFrame], DataFrame]
+"""Any query over the staged rows that yields the staging columns."""
+
 
 def publish(arrivals: DataFrame, path: str, compression: str = "snappy") -> int:
     """Write cleaned arrivals to any location, in place of earlier ones, and count them on the way.
@@ -41,16 +45,27 @@ def published_path(warehouse: Warehouse) -> str:
     return warehouse.path("published")
 
 
+def stage_published(warehouse: Warehouse, batch: str = FULL_LOAD) -> None:
+    """Replace staging by the valid arrivals of the warehouse's published folder."""
+    load_table(warehouse, STAGING, read_published(warehouse.spark, published_path(warehouse)), batch=batch)
+
+
 def publish_and_stage(warehouse: Warehouse, arrivals: DataFrame, batch: str = FULL_LOAD) -> None:
-    """Publish cleaned arrivals and replace staging by those in the published folder that are valid."""
     publish(arrivals, published_path(warehouse))
-    load_table(warehouse, STAGING, read_published(warehouse.spark, published_path(warehouse)), batch=batch)
+    stage_published(warehouse, batch)
 
 
-def append_to_fact(warehouse: Warehouse, selection: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Append staging, or what ``selection`` makes of it, to the fact under the next free ids."""
-    staged, first = warehouse.read(STAGING), next_id(warehouse, FACT)
-    warehouse.append(FACT, number_rows(selection(staged), first) if selection else number_stored_rows(staged, first))
+def append_to_fact(warehouse: Warehouse, selection: Selection | None = None) -> None:
+    """Append staging, or what ``selection`` makes of it, to the fact under the next free ids.
+
+    A selection that yields any row which the fact would refuse appends nothing and raises ``QualityError``.
+    """
+    rows = warehouse.read(STAGING)
+    if selection:
+        rows = materialize(selection(rows))
+        if refused := refused_rows(rows, FACT).first():
+            raise QualityError(f"The selection breaks {refused.reasons}")
+    warehouse.append(FACT, number_stored_rows(rows, next_id(warehouse, FACT)))
 
 
 def replace_fact_months(warehouse: Warehouse) -> None:
@@ -88,7 +103,11 @@ def stage_arrivals(spark: SparkSession, source_dir: str, target: WarehouseTarget
 
 
 def append_arrival_fact(
-    spark: SparkSession, source_dir: str, target: WarehouseTarget = None, current_year: int = 2016
+    spark: SparkSession,
+    source_dir: str,
+    target: WarehouseTarget = None,
+    current_year: int = 2016,
+    selection: Selection | None = None,
 ) -> DataFrame:
     """Stage and append the years before ``current_year``, then everything else, and return the fact."""
     warehouse = open_warehouse(spark, target)
@@ -96,6 +115,6 @@ def append_arrival_fact(
     is_history = (F.col("i94yr") < current_year) & F.col("i94yr").isNotNull()
     for batch, rows in (("history", arrivals.where(is_history)), ("current", arrivals.where(~is_history))):
         load_table(warehouse, STAGING, rows, batch=batch)
-        append_to_fact(warehouse)
+        append_to_fact(warehouse, selection)
     require_loaded(warehouse, FACT)
     return warehouse.read(FACT)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.cleaning.arrivals import cleaned
 from landfall.cleaning.tables import ORIGINS
 from landfall.operators.stacking import stack_named
-from landfall.plans.arrivals import publish_and_stage, replace_fact_months
+from landfall.plans.arrivals import publish, published_path, replace_fact_months, stage_published
 from landfall.plans.dimensions import load_visa_dimension, rebuild_time
 from landfall.plans.loading import load_table
 from landfall.runtime.session import in_parallel
@@ -30,7 +30,8 @@ def read_raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
 
 
 def _load_arrivals(warehouse: Warehouse, raw: RawTables, journal: Journal) -> None:
-    journal.once(STAGING.name, lambda: publish_and_stage(warehouse, cleaned(raw["arrivals"]), journal.batch))
+    journal.once("published", lambda: publish(cleaned(raw["arrivals"]), published_path(warehouse)))
+    journal.once(STAGING.name, lambda: stage_published(warehouse, journal.batch))
     journal.once(FACT.name, lambda: replace_fact_months(warehouse))
     journal.once(TIME.name, lambda: rebuild_time(warehouse))
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.values import quoted
 from landfall.operators.profile import count_rows
 from landfall.operators.stacking import sum_side_by_side
 from landfall.plans.build import RawTables, read_raw_tables, recreate_tables, run_build
@@ -21,10 +22,13 @@ class Releases:
 
     A release is never changed once published. A reader that keeps the result of ``current()`` therefore sees
     one consistent set of tables for as long as it likes, and never waits for a load.
+
+    With ``database``, SQL users find views of that name which move on to each new release, table by table.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self._spark = spark
+        self._database = database
         self._root = root
         self._versions = VersionedFolder(spark, root)
 
@@ -43,6 +47,17 @@ class Releases:
             if abandoned:
                 recreate_tables(warehouse)
             yield warehouse
+        if self._database:
+            self._point_views_at(warehouse)
+
+    def _point_views_at(self, release: Warehouse) -> None:
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self._database)}")
+        for spec in TABLES:
+            view = f"{quoted(self._database)}.{quoted(spec.name)}"
+            # Replacing a view drops it first; altering it leaves no moment without it.
+            verb = "ALTER" if self._spark.catalog.tableExists(view) else "CREATE"
+            columns = ", ".join(map(quoted, spec.columns))
+            self._spark.sql(f"{verb} VIEW {view} AS SELECT {columns} FROM {release.create(spec)}")
 
     def publish(self, raw: RawTables) -> Warehouse:
         """Build and check a release. If either fails, readers stay on the one before."""

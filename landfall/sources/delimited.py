@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.functions.values import quoted, sql_text
-from landfall.sources.landing import is_narrow, land_apart
+from landfall.sources.landing import land_apart, spread
 from landfall.sources.tables import Columns
 
 _LINES_PER_BLOCK = 1024
@@ -137,9 +137,8 @@ def judge_lines(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         .where("offset = 0 OR line <> ''")
         .selectExpr("file_id", "feed", "status", "offset + 1L AS line_number", "line")
     )
-    if is_narrow(files):
-        # Blocks of lines rather than files are dealt out, so that one large file is parsed by many tasks.
-        lines = lines.repartition("file_id", F.expr(f"line_number DIV {_LINES_PER_BLOCK}"))
+    # Blocks of lines rather than files are dealt out, so that one large file is parsed by many tasks.
+    lines = spread(lines, "file_id", F.expr(f"line_number DIV {_LINES_PER_BLOCK}"))
     bad_file = F.when(F.col("status") != "read", F.col("status"))
     problem = bad_file.when(F.col("line_number") > 1, _by_feed(feeds, _problem))
     return lines.withColumn("fields", _by_feed(feeds, _fields)).withColumn("problem", problem)

@@ -20,14 +20,13 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def is_narrow(scan: DataFrame) -> bool:
-    """Tell whether a scan has too few splits to keep every core busy with the decoding that follows it."""
-    return scan.rdd.getNumPartitions() < 2 * scan.sparkSession.sparkContext.defaultParallelism
+def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out by ``keys`` if their scan has too few splits to keep every core busy decoding them.
 
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal the rows of a narrow scan out to more tasks. A wide scan is left alone, and is never shuffled."""
-    return scan.hint("rebalance", key) if is_narrow(scan) else scan
+    A scan with enough splits, as any large one has, is not shuffled.
+    """
+    enough = 2 * scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= enough else scan.repartition(*keys)
 
 
 def land_apart(rows: DataFrame, part: Column, path: str) -> None:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landfall.runtime.scratch import scratch_path
+from landfall.runtime.scratch import materialize, scratch_path
 from landfall.sources.landing import land_apart, spread
-from landfall.sources.sas_decoding import decode_files
+from landfall.sources.sas_decoding import decode_pieces
 from landfall.sources.tables import SCHEMAS, Columns, ddl, read_source
 
-_RECEIPT = "struct<file_name: string, received_at: timestamp, records: bigint, problem: string>"
+_RECEIPT = "struct<file_name: string, received_at: timestamp, records: bigint, declared: bigint, problem: string>"
+# The mark that both of SAS's compression methods leave among a file's column descriptions.
+_COMPRESSED = "SASYZCR"
 
 
 def _decoded_schema(declared: Columns) -> str:
@@ -25,35 +27,81 @@ class SasLanding:
     """A landed delivery.
 
     ``records`` has ``file_id`` and the declared columns. ``receipts`` has one row per delivered file:
-    ``file_id, file_name, received_at, records`` and ``problem``, which says why a file is unreadable.
+    ``file_id, file_name, received_at``, the ``records`` that could be decoded, and the ``problem`` that makes
+    the file unreadable, if any.
     """
 
     records: DataFrame
     receipts: DataFrame
 
 
+def _scan(spark: SparkSession, path: str, declared: Columns) -> DataFrame:
+    return spark.read.schema(f"{_decoded_schema(declared)}, part string").parquet(path)
+
+
+def _receipts(landed: DataFrame) -> DataFrame:
+    """Sum up the receipts of each file's pieces."""
+    miscounted = F.when(F.sum("records") != F.max("declared"), "the file does not hold the records that it declares")
+    return (
+        landed.where("part = 'receipts'")
+        .select("file_id", "receipt.*")
+        .groupBy("file_id", "file_name", "received_at")
+        .agg(F.sum("records").alias("records"), F.coalesce(F.min("problem"), miscounted).alias("problem"))
+    )
+
+
 def read_landing(spark: SparkSession, path: str, declared: Columns = SCHEMAS["arrivals"]) -> SasLanding:
-    landed = spark.read.schema(f"{_decoded_schema(declared)}, part string").parquet(path)
-    return SasLanding(
-        records=landed.where("part = 'records'").drop("part", "receipt"),
-        receipts=landed.where("part = 'receipts'").select("file_id", "receipt.*"),
+    landed = _scan(spark, path, declared)
+    return SasLanding(landed.where("part = 'records'").drop("part", "receipt"), _receipts(landed))
+
+
+def _pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Cut files by bytes, as a text source does. A compressed file, whose pages give no count, stays whole."""
+    margin = piece_bytes // 8
+    head = f"substring(content, 1, {margin})"
+    return (
+        files.withColumn("file_size", F.length("content").cast("bigint"))
+        .withColumn("step", F.expr(f"IF(contains({head}, binary('{_COMPRESSED}')), file_size, {piece_bytes})"))
+        .withColumn("start", F.expr("explode(sequence(0L, greatest(file_size - 1, 0), step))"))
+        .selectExpr(
+            "file_id",
+            "file_name",
+            "received_at",
+            "file_size",
+            "start",
+            "start + step AS stop",
+            f"IF(start > 0, {head}, NULL) AS head",
+            f"substring(content, int(start + 1), int(least(step + {margin}, file_size))) AS body",
+        )
     )
 
 
 def land_sas(
-    files: DataFrame, path: str, declared: Columns = SCHEMAS["arrivals"], encoding: str = "utf-8"
+    files: DataFrame,
+    path: str,
+    declared: Columns = SCHEMAS["arrivals"],
+    encoding: str = "utf-8",
+    piece_bytes: int = 32 * 2**20,
 ) -> SasLanding:
     """Decode a table of delivered files on the executors and write records and receipts under ``path``.
 
     Columns are matched by name and values keep their raw form: day numbers stay numbers, and missing values
     become null. A file that is damaged or does not match ``declared`` gives no record and stops nothing.
+
+    A large file is decoded by many tasks, ``piece_bytes`` at a time. An eighth of that must hold its column
+    descriptions and first page of records.
     """
-    schema = StructType.fromDDL(_decoded_schema(declared))
-    decode = partial(decode_files, schema=to_arrow_schema(schema), encoding=encoding)
-    deliveries = spread(files.select("file_id", "file_name", "received_at", "content"), "file_id")
-    part = F.when(F.col("receipt").isNull(), "records").otherwise("receipts")
-    land_apart(deliveries.mapInArrow(decode, schema), part, path)
-    return read_landing(files.sparkSession, path, declared)
+    spark, schema = files.sparkSession, StructType.fromDDL(_decoded_schema(declared))
+    decode = partial(decode_pieces, schema=to_arrow_schema(schema), encoding=encoding)
+    decoded = spread(_pieces(files, piece_bytes), "file_id", "start").mapInArrow(decode, schema)
+    land_apart(decoded, F.when(F.col("receipt").isNull(), "records").otherwise("receipts"), path)
+
+    landed = _scan(spark, path, declared)
+    half_read = _receipts(landed).where("problem IS NOT NULL AND records > 0")
+    if not half_read.isEmpty():
+        withdrawn = materialize(half_read.selectExpr("file_id", "'records' AS part"))
+        land_apart(materialize(landed.join(withdrawn, ["file_id", "part"], "left_anti")), F.col("part"), path)
+    return read_landing(spark, path, declared)
 
 
 def land_sas_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

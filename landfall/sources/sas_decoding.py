@@ -1,8 +1,9 @@
-"""The part of the SAS reader that runs inside tasks: one file's bytes in, Arrow batches out."""
+"""The part of the SAS reader that runs inside tasks: pandas decodes one piece of a file into Arrow batches."""
 
 import io
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -14,15 +15,40 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _RECORDS_PER_BATCH = 50_000
 
 
-def _declared_size(content: bytes) -> int:
-    """The file size that a SAS7BDAT header promises: header length plus page length times page count."""
-    byte_order = "little" if content[37] == 1 else "big"
-    start = 200 if content[35:36] == b"3" else 196
-    count_width = 8 if content[32:33] == b"3" else 4
-    header_length = int.from_bytes(content[start : start + 4], byte_order)
-    page_length = int.from_bytes(content[start + 4 : start + 8], byte_order)
-    page_count = int.from_bytes(content[start + 8 : start + 8 + count_width], byte_order)
-    return header_length + page_length * page_count
+class Piece(NamedTuple):
+    """The pages of a file that begin from byte ``start`` up to byte ``stop``.
+
+    ``body`` runs from ``start`` to past the end of those pages. ``head`` is the beginning of the file, which
+    describes its columns; the first piece needs none.
+    """
+
+    file_size: int
+    start: int
+    stop: int
+    head: bytes | None
+    body: bytes
+
+
+class _Pages:
+    """What a SAS7BDAT header says about the equally long pages that follow it."""
+
+    def __init__(self, head: bytes):
+        self._byte_order = "little" if head[37] == 1 else "big"
+        self._word = 8 if head[32:33] == b"3" else 4
+        at = 200 if head[35:36] == b"3" else 196
+        self.first, self.length = self._number(head, at, 4), self._number(head, at + 4, 4)
+        self.end = self.first + self.length * self._number(head, at + 8, self._word)
+
+    def _number(self, data: bytes, at: int, width: int) -> int:
+        return int.from_bytes(data[at : at + width], self._byte_order)
+
+    def of(self, piece: Piece) -> list[bytes]:
+        starts = (at - piece.start for at in range(self.first, self.end, self.length) if piece.start <= at < piece.stop)
+        return [piece.body[at : at + self.length] for at in starts]
+
+    def records_on(self, page: bytes) -> int:
+        kind, blocks, metadata_blocks = (self._number(page, 4 * self._word + at, 2) for at in (0, 2, 4))
+        return blocks - metadata_blocks if kind >> 8 in (1, 2) else 0
 
 
 def _stored_names(reader, wanted: list[pa.Field]) -> list[str]:
@@ -36,46 +62,58 @@ def _stored_names(reader, wanted: list[pa.Field]) -> list[str]:
     return [stored[field.name.lower()].name for field in wanted]
 
 
-def _read_columns(content: bytes, wanted: list[pa.Field], encoding: str) -> list[list[pa.Array]]:
-    """Decode a whole file, in chunks, or raise. Nothing is handed on before the last record has been read."""
-    if not content:
+def _decode(piece: Piece, wanted: list[pa.Field], encoding: str) -> tuple[pa.Table, int]:
+    """Return all records of the piece and the number that its file declares, or raise."""
+    if not piece.file_size:
         raise ValueError("the file is empty")
-    with pd.read_sas(io.BytesIO(content), format="sas7bdat", chunksize=_RECORDS_PER_BATCH) as reader:
-        if len(content) < _declared_size(content):
+    head = piece.head or piece.body
+    stream = io.BytesIO(head)
+    with pd.read_sas(stream, format="sas7bdat", chunksize=_RECORDS_PER_BATCH) as reader:
+        pages, declared, skipped = _Pages(head), reader.row_count, 0
+        if piece.file_size < pages.end:
             raise ValueError("the file is shorter than its header declares")
+        if piece.start:
+            # The reader has stopped behind the first page of records. It goes on with this piece's pages.
+            position = stream.tell()
+            skipped = pages.records_on(head[position - pages.length : position])
+            stream.writelines(pages.of(piece))
+            stream.truncate()
+            stream.seek(position)
+        if piece.stop - piece.start < piece.file_size:
+            reader.row_count = skipped + sum(map(pages.records_on, pages.of(piece)))
+
         names = _stored_names(reader, wanted)
         reader.convert_dates = False
         # Arrow validates UTF-8 bytes much faster than pandas decodes them.
         reader.encoding = None if encoding.lower() == "utf-8" else encoding
-        chunks = [
+        chunks = (
             [pa.array(chunk[name].to_numpy(), field.type, from_pandas=True) for name, field in zip(names, wanted)]
             for chunk in reader
-        ]
-        if sum(len(chunk[0]) for chunk in chunks) != reader.row_count:
-            raise ValueError("the file holds fewer records than it declares")
-    return chunks
+        )
+        schema = pa.schema(wanted)
+        return pa.Table.from_batches([pa.record_batch(chunk, schema) for chunk in chunks], schema)[skipped:], declared
 
 
-def decode_files(deliveries: Iterator[pa.RecordBatch], schema: pa.Schema, encoding: str) -> Iterator[pa.RecordBatch]:
-    """Give the records of each readable file, and for every file one more row that holds its receipt.
+def decode_pieces(pieces: Iterator[pa.RecordBatch], schema: pa.Schema, encoding: str) -> Iterator[pa.RecordBatch]:
+    """Give the records of each readable piece, and for every piece one more row that holds its receipt.
 
     ``schema`` lists ``file_id``, the columns to decode and the ``receipt`` struct.
     """
-    id_field, *wanted, receipt_field = schema
-    for batch in deliveries:
+    _, *wanted, receipt = schema
+    for batch in pieces:
         receipts = []
-        for file_id, file_name, received_at, content in zip(*batch.columns):
-            chunks, problem = [], None
+        for file_id, file_name, received_at, *piece in zip(*batch.columns):
             try:
-                chunks = _read_columns(content.as_py(), wanted, encoding)
+                records, declared = _decode(Piece(*(part.as_py() for part in piece)), wanted, encoding)
             except MemoryError:
                 raise
             except Exception as error:
                 # Damaged bytes can trip the decoder anywhere, with any kind of error.
-                problem = str(error) or type(error).__name__
-            for chunk in chunks:
-                size = len(chunk[0])
-                yield pa.record_batch([pa.repeat(file_id, size), *chunk, pa.nulls(size, receipt_field.type)], schema)
-            receipts.append((file_name.as_py(), received_at.value, sum(len(chunk[0]) for chunk in chunks), problem))
+                receipts.append((file_name.as_py(), received_at.value, 0, 0, str(error) or type(error).__name__))
+                continue
+            receipts.append((file_name.as_py(), received_at.value, len(records), declared, None))
+            for chunk in records.to_batches():
+                size = len(chunk)
+                yield pa.record_batch([pa.repeat(file_id, size), *chunk.columns, pa.nulls(size, receipt.type)], schema)
         blanks = [pa.nulls(len(receipts), field.type) for field in wanted]
-        yield pa.record_batch([batch[id_field.name], *blanks, pa.array(receipts, receipt_field.type)], schema)
+        yield pa.record_batch([batch["file_id"], *blanks, pa.array(receipts, receipt.type)], schema)

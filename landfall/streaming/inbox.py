@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from landfall.runtime.scratch import scratch_path
-from landfall.runtime.session import session_defaults
+from landfall.runtime.session import is_local, session_defaults
 from landfall.runtime.writing import WIDE_ROWS, write_parquet
 from landfall.sources.tables import SCHEMAS, ddl
 
@@ -33,7 +33,11 @@ class Inbox:
 
     def drain(self, writer: DataStreamWriter, defaults: Mapping[str, str] | None = None) -> None:
         """Process the files that are present and not yet done, then stop. ``defaults`` hold for this stream only."""
-        with session_defaults(self.spark, {**WIDE_ROWS, **(defaults or {})}):
+        defaults = {**WIDE_ROWS, **(defaults or {})}
+        if is_local(self.spark):
+            # State is never coalesced, and one machine gains nothing from Spark's 200 state stores.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with session_defaults(self.spark, defaults):
             query = writer.option("checkpointLocation", self.output("checkpoint")).trigger(availableNow=True).start()
         try:
             query.awaitTermination()

@@ -141,9 +141,10 @@ class Warehouse:
         """Keep the rows that one batch could not load. Loading that batch again replaces only these."""
         write_parquet(rows, self.path("refused", spec.name, f"batch={batch}"))
 
-    def refused(self, spec: TableSpec, batch: str = "*") -> DataFrame:
-        """Scan the rows that one batch, or any, set aside, with their ``reasons``."""
-        return self.spark.read.parquet(self.path("refused", spec.name, f"batch={batch}"))
+    def refused(self, spec: TableSpec, batch: str | None = None) -> DataFrame:
+        """Scan the rows that one batch set aside, with their ``reasons``, or those of all with their ``batch``."""
+        folder = self.path("refused", spec.name)
+        return self.spark.read.parquet(f"{folder}/batch={batch}" if batch else folder)
 
 
 WarehouseTarget = Warehouse | str | None

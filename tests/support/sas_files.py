@@ -20,7 +20,7 @@ def _block(size: int, *fields: tuple) -> bytes:
     return bytes(block)
 
 
-def _metadata_page(columns: dict, widths: list[int], rows: int) -> bytes:
+def _metadata_page(columns: dict, widths: list[int], rows: int, records: list[bytes]) -> bytes:
     count = len(columns)
     names = b"".join(name.encode().ljust(32) for name in columns)
     name_places = [(16 + 8 * i, "HHH", 0, 32 + 32 * i, len(name)) for i, name in enumerate(columns)]
@@ -29,14 +29,18 @@ def _metadata_page(columns: dict, widths: list[int], rows: int) -> bytes:
         for i, kind in enumerate(columns.values())
     ]
     subheaders = [
-        _block(808, (0, "I", 0xF7F7F7F7), (40, "QQ", sum(widths), rows), (72, "Q", count)),
+        _block(808, (0, "I", 0xF7F7F7F7), (40, "QQ", sum(widths), rows), (72, "Q", count), (120, "Q", len(records))),
         _block(24, (0, "I", 0xF6F6F6F6), (8, "Q", count)),
         _block(40, (0, "qH", -3, 32 + len(names))) + names,
         _block(28 + 8 * count, (0, "q", -1), *name_places),
         _block(28 + 16 * count, (0, "q", -4), *attributes),
         *[_block(64, (0, "q", -1026))] * count,
     ]
-    fields, end = [(32, "HHH", 0, len(subheaders), len(subheaders))], PAGE
+    data, end = b"".join(records), PAGE
+    fields = [
+        (32, "HHH", 0x200 if records else 0, len(subheaders) + len(records), len(subheaders)),
+        (_PAGE_HEADER + 24 * len(subheaders), f"{len(data)}s", data),
+    ]
     for i, subheader in enumerate(subheaders):
         end -= len(subheader)
         fields += [(_PAGE_HEADER + 24 * i, "QQ", end, len(subheader)), (end, f"{len(subheader)}s", subheader)]
@@ -49,12 +53,12 @@ def _cell(value, kind: str) -> bytes:
     return (value if isinstance(value, bytes) else (value or "").encode()).ljust(_TEXT_WIDTH)
 
 
-def sas_file(rows: list[dict], columns: dict = SCHEMAS["arrivals"]) -> bytes:
+def sas_file(rows: list[dict], columns: dict = SCHEMAS["arrivals"], rows_beside_metadata: int = 0) -> bytes:
     widths = [8 if kind == "double" else _TEXT_WIDTH for kind in columns.values()]
     records = [b"".join(_cell(row.get(name.lower()), kind) for name, kind in columns.items()) for row in rows]
     per_page = (PAGE - _PAGE_HEADER) // sum(widths)
-    pages = [_metadata_page(columns, widths, len(rows))]
-    for start in range(0, len(records), per_page):
+    pages = [_metadata_page(columns, widths, len(rows), records[:rows_beside_metadata])]
+    for start in range(rows_beside_metadata, len(records), per_page):
         chunk = records[start : start + per_page]
         pages.append((_block(_PAGE_HEADER, (32, "HH", 0x100, len(chunk))) + b"".join(chunk)).ljust(PAGE, b"\0"))
     header = _block(PAGE, (0, "32s", magic), (32, "cxxcxB", b"3", b"3", 1), (200, "IIQ", PAGE, PAGE, len(pages)))

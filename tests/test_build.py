@@ -100,7 +100,10 @@ def test_readers_never_see_a_failed_or_unfinished_release(spark, small_dir, medi
         current = Releases(spark, str(tmp_path)).current()
         return dict(count_rows({spec.name: current.read(spec) for spec in TABLES}).collect())
 
-    releases, old, new = Releases(spark, str(tmp_path)), loaded_rows(small_dir), loaded_rows(medium_dir)
+    def by_view() -> int:
+        return spark.sql("SELECT count(*) FROM live.immigration").first()[0]
+
+    releases, old, new = Releases(spark, str(tmp_path), "live"), loaded_rows(small_dir), loaded_rows(medium_dir)
     releases.publish(build.read_raw_tables(spark, small_dir))
     faulty = build.read_raw_tables(spark, awkward_dir)
     with pytest.raises(QualityError):
@@ -111,7 +114,8 @@ def test_readers_never_see_a_failed_or_unfinished_release(spark, small_dir, medi
         refresh = pool.submit(releases.publish, build.read_raw_tables(spark, medium_dir))
         while not refresh.done():
             seen.append(counts())
+            assert by_view() in (old[FACT.name], new[FACT.name])
     refresh.result()
     assert seen[0] == old
     assert all(view in (old, new) for view in seen)
-    assert counts() == new
+    assert (counts(), by_view()) == (new, new[FACT.name])

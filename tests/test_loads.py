@@ -82,6 +82,8 @@ def test_a_selection_is_appended_again_under_fresh_ids(spark, warehouse):
     arrivals.append_to_fact(warehouse)
     before = warehouse.read(FACT).select("id", "cicid").collect()
     arrivals.append_to_fact(warehouse, lambda staged: spark.sql("SELECT * FROM {rows} WHERE cicid = 2", rows=staged))
+    with pytest.raises(QualityError, match="gender:length"):
+        arrivals.append_to_fact(warehouse, lambda staged: staged.withColumn("gender", staged.i94port))
     assert_same_rows(warehouse.read(FACT).select("id", "cicid"), [*before, (3, 2)])
     assert warehouse.refused(STAGING, FULL_LOAD).select("gender", "reasons").collect() == [("XX", "gender:length")]
 

@@ -9,7 +9,8 @@ from landfall.sources.sas import land_sas, land_sas_files
 from landfall.sources.tables import SCHEMAS, columns, read_source
 from tests.support import plain
 from tests.support.compare import assert_matches_definition, assert_same_rows, job_name
-from tests.support.sas_files import sas_file
+from tests.support.sas_files import PAGE, sas_file
+from tests.support.settings import session_settings
 from tests.support.sources import arrival, delivery, source_frame
 
 FEEDS_BY_NAME = {feed.name: feed for feed in feeds.FEEDS}
@@ -51,6 +52,24 @@ def test_sas_files_on_disk_come_back_exactly_and_replace_the_earlier_landing(spa
     assert landing.receipts.select("file_name", "records").collect() == [("words.sas7bdat", 60_000)]
 
 
+@pytest.mark.parametrize("rows_beside_metadata", [0, 2])
+@pytest.mark.parametrize("piece_bytes", [200_000, 24 * PAGE])
+def test_a_large_sas_file_is_decoded_in_pieces_and_still_all_or_nothing(
+    spark, tmp_path, piece_bytes, rows_beside_metadata
+):
+    rows = [arrival(cicid=float(number), fltno=f"{number:05}") for number in range(1000)]
+    content = sas_file(rows, rows_beside_metadata=rows_beside_metadata)
+    # The damage to the other three is made up for the test.
+    garbled, cut, blanked = content.replace(b"00990", b"\xff0990"), content[:-PAGE], content[:-PAGE] + bytes(PAGE)
+    files = [delivery(number, "large", data) for number, data in enumerate([content, garbled, cut, blanked])]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        landing = land_sas(source_frame(spark, "arrival_files", files), str(tmp_path), piece_bytes=piece_bytes)
+    assert_same_rows(landing.records, [(0, *row.values()) for row in rows])
+    assert landing.receipts.where("problem IS NULL").select("file_id", "records").collect() == [(0, 1000)]
+    assert landing.receipts.count() == 4
+    assert len(list(tmp_path.glob("part=records/*.parquet"))) > 1
+
+
 @pytest.mark.parametrize(
     "job, feed",
     [
