@@ -31,7 +31,7 @@ def latest_issues(receipts: DataFrame) -> DataFrame:
 
 
 def landing_path(warehouse: Warehouse, batch: str) -> str:
-    return warehouse.path("landed", "arrivals", f"batch={batch}")
+    return warehouse.batch_path(batch, "landed", "arrivals")
 
 
 def land_delivery(warehouse: Warehouse, files: DataFrame, batch: str = DELIVERY) -> SasLanding:
@@ -101,7 +101,7 @@ def copy_whole_files(warehouse: Warehouse, landing: SasLanding, batch: str = DEL
     serves any number of files. The verdicts stay in the warehouse under ``verdicts``.
     """
     arrivals = cleaned(landing.records, "file_id")
-    verdicts = store(_file_verdicts(arrivals, landing.receipts), warehouse.path("verdicts", f"batch={batch}"))
+    verdicts = store(_file_verdicts(arrivals, landing.receipts), warehouse.batch_path(batch, "verdicts"))
     first = next_id(warehouse, FACT)
     committed = number_rows(arrivals.join(verdicts.where("status = 'committed'"), "file_id", "left_semi"), first)
     in_parallel(warehouse.spark, lambda: warehouse.append(FACT, committed), lambda: add_days(warehouse, committed))

@@ -1,20 +1,34 @@
-"""Writing Parquet with settings that suit wide rows."""
+"""Writing Parquet with settings that suit wide rows, and never over anything but earlier output."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from landfall.runtime.files import Folder
 from landfall.runtime.session import session_defaults
 
 # Fusing the casts and checks of two dozen columns gives one method that the JVM compiles late or, beyond 8000
 # bytes, never; it then runs five times slower. Such steps get code generated per expression instead.
 WIDE_ROWS = {"spark.sql.codegen.maxFields": "24", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
+_SPARK_FILES = ("part-", "_", ".spark-staging-")
+
+
+def require_replaceable(folder: Folder) -> None:
+    """Raise unless the folder is absent or holds only Spark output, so that a mistyped path costs no files."""
+    if folder.has("_SUCCESS"):
+        return
+    foreign = [name for name in folder.names() if not name.startswith(_SPARK_FILES) and "=" not in name]
+    if foreign:
+        raise FileExistsError(f"{folder.path} is not replaced, because it holds {foreign[0]}")
+
 
 def write_parquet(
     rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (), **options: object
 ) -> None:
     """Write a folder. Overwriting replaces all of it, whatever the session says about partitions."""
+    if mode == "overwrite":
+        require_replaceable(Folder(rows.sparkSession, path))
     writer = rows.write.options(partitionOverwriteMode="static", **options)
     with session_defaults(rows.sparkSession, WIDE_ROWS):
         writer.parquet(path, mode, list(partition_by) or None)

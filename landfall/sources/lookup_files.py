@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.runtime.files import Folder
 from landfall.runtime.scratch import materialize, scratch_path
+from landfall.runtime.writing import require_replaceable
 from landfall.sources.labels import COUNTRY_LIST, current_labels, label_entries
 from landfall.sources.tables import Columns, columns, ddl, read_source
 
@@ -27,6 +29,7 @@ def write_lookups(labels: DataFrame, path: str) -> None:
 
     Nothing is quoted, so a semicolon in a label is written as a comma.
     """
+    require_replaceable(Folder(labels.sparkSession, path))
     is_country = F.col("format_name") == COUNTRY_LIST
     for wanted, title, mode in ((~is_country, "DESCRIPTION", "overwrite"), (is_country, "COUNTRY", "append")):
         lines = labels.where(wanted).select(

@@ -50,7 +50,7 @@ def _write_batch(warehouse: Warehouse, ledger: DataFrame, batch: int) -> None:
 def load_batch(warehouse: Warehouse, files: DataFrame, batch: int) -> None:
     """Load a numbered batch of files and withdraw the ones that they supersede. Repeating it changes nothing."""
     receipts = land_delivery(warehouse, files, str(batch)).receipts
-    write_parquet(receipts, warehouse.path("receipts", f"batch={batch}"))
+    write_parquet(receipts, warehouse.batch_path(batch, "receipts"))
     ledger = _ledger(warehouse)
 
     counted_so_far = latest_issues(ledger.where(F.col("batch") < batch))

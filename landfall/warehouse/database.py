@@ -21,15 +21,6 @@ _DEFAULTS = {"numPartitions": "8", "batchsize": "10000"}
 _ATTEMPTS = 3
 
 
-def _sql_type(column: Field) -> str:
-    return f"VARCHAR({column.max_length})" if column.type == "string" else _SQL_TYPES[column.type]
-
-
-def _sql_column(column: Field) -> str:
-    """No key is declared, because the warehouse reports repeated keys rather than refusing them."""
-    return f'"{column.name}" {_sql_type(column)}' + (" NOT NULL" if column.required else "")
-
-
 def _has_table(connection, table: str) -> bool:
     catalog, schema = connection.getCatalog(), connection.getSchema()
     with closing(connection.getMetaData().getTables(catalog, schema, table.strip('"'), None)) as found:
@@ -96,10 +87,10 @@ class Database:
         """
         table, work_table = f'"{spec.name}"', f'"{spec.name}_{uuid4().hex[:12]}"'
         names = ", ".join(f'"{column.name}"' for column in spec.fields)
-        values = ", ".join(f'CAST("{column.name}" AS {_sql_type(column)})' for column in spec.fields)
+        values = ", ".join(f'CAST("{column.name}" AS {self._sql_type(column)})' for column in spec.fields)
         with closing(self._connect()) as connection:
             if not _has_table(connection, table):
-                _transaction(connection, f"CREATE TABLE {table} ({', '.join(map(_sql_column, spec.fields))})")
+                _transaction(connection, f"CREATE TABLE {table} ({', '.join(map(self._sql_column, spec.fields))})")
             try:
                 self._upload(rows.select(*spec.columns), work_table)
                 refill = f"INSERT INTO {table} ({names}) SELECT {values} FROM {work_table}"
@@ -108,6 +99,15 @@ class Database:
                 if _has_table(connection, work_table):
                     _transaction(connection, f"DROP TABLE {work_table}")
 
+    def _sql_type(self, column: Field) -> str:
+        # Declared lengths count code points. Derby counts UTF-16 units, of which a code point can take two.
+        units = 2 if self.options["url"].startswith("jdbc:derby:") else 1
+        return f"VARCHAR({column.max_length * units})" if column.type == "string" else _SQL_TYPES[column.type]
+
+    def _sql_column(self, column: Field) -> str:
+        """No key is declared, because the warehouse reports repeated keys rather than refusing them."""
+        return f'"{column.name}" {self._sql_type(column)}' + (" NOT NULL" if column.required else "")
+
     def _upload(self, rows: DataFrame, table: str) -> None:
         """A task that is lost right after its commit inserts twice, so the upload is counted and redone."""
         expected = rows.count()

@@ -2,8 +2,9 @@
 
 import hashlib
 import json
+import re
 from dataclasses import asdict
-from random import randrange
+from secrets import randbelow
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,26 +53,36 @@ class Warehouse:
     def path(self, *names: str) -> str:
         return "/".join([self.root.path, *names])
 
+    def batch_path(self, batch: str | int, *names: str) -> str:
+        """The subfolder that one batch may write, and replace, inside the folder ``names``."""
+        if not re.fullmatch(r"[\w.-]+", str(batch)):
+            raise ValueError(f"A batch is named with letters, digits, dots and dashes, not {batch!r}")
+        return self.path(*names, f"batch={batch}")
+
     def _name(self, spec: TableSpec) -> str:
         return f"{quoted(self.database)}.{quoted(spec.name)}"
 
     def create(self, spec: TableSpec) -> str:
         """Create the table unless it exists, and return its name for use in SQL."""
         name = self._name(spec)
-        if spec.name not in self._opened:
-            if not self.spark.catalog.tableExists(name):
-                self._register(spec)
-            elif self.declaration(spec).partitioned_by != spec.partitioned_by:
-                raise ValueError(f"Table {spec.name} is not partitioned by {spec.partitioned_by}")
-            self._opened.add(spec.name)
+        if spec.name in self._opened:
+            return name
+        divided_by = self.outer_partition_column(spec)
+        if divided_by and (divided_by,) != spec.partitioned_by[:1]:
+            raise ValueError(f"Table {spec.name} is not partitioned by {spec.partitioned_by}")
+        if not self.spark.catalog.tableExists(name):
+            self._register(spec)
+        elif self.declaration(spec).partitioned_by != spec.partitioned_by:
+            raise ValueError(f"Table {name} is not partitioned by {spec.partitioned_by}")
+        if divided_by:
+            # Another application, or one that stopped early, may have written partitions unknown to the catalog.
+            self.spark.catalog.recoverPartitions(name)
+        self._opened.add(spec.name)
         return name
 
     def _register(self, spec: TableSpec) -> None:
         """Parquet enforces no constraints, so they are kept as a table property and loads apply them."""
         folder = self.root / spec.name
-        found = self.outer_partition_column(spec)
-        if found and (found,) != spec.partitioned_by[:1]:
-            raise ValueError(f"Table {spec.name} is not partitioned by {spec.partitioned_by}")
         folder.create()
         fields = ", ".join(f"{quoted(field.name)} {field.type}" for field in _stored_fields(spec))
         partitions = ", ".join(map(quoted, spec.partitioned_by))
@@ -81,8 +92,6 @@ class Warehouse:
             LOCATION {sql_text(folder.path)}
             TBLPROPERTIES ({sql_text(_DECLARATION)} = {sql_text(json.dumps(asdict(spec)))})"""
         )
-        if found:
-            self.spark.catalog.recoverPartitions(self._name(spec))
 
     def outer_partition_column(self, spec: TableSpec) -> str | None:
         """The column by which the table's files are first divided, if it has partitions yet."""
@@ -100,6 +109,7 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._name(spec)}")
         self._opened.discard(spec.name)
         if self.root.has(spec.name):
+            # Dropping a table with a location of its own leaves the rows there.
             no_rows = self.spark.range(0).selectExpr(
                 *(f"CAST(NULL AS {field.type}) AS {quoted(field.name)}" for field in spec.fields)
             )
@@ -107,7 +117,7 @@ class Warehouse:
         self.create(spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """Scan the table as it is now, whichever session wrote to it last."""
+        """Scan the table, listing its files afresh, because a stream writes from a session of its own."""
         name = self.create(spec)
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name).selectExpr(*map(quoted, spec.columns))
@@ -118,10 +128,11 @@ class Warehouse:
             _conformed(rows, spec).write.insertInto(self.create(spec), overwrite=True)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Add rows, matched to the table's columns by name."""
         name = self.create(spec)
         # Hadoop commits whatever lies under the attempt's number, which by default would include the tasks
         # that an earlier append had finished when its application was killed.
-        attempt = {"mapreduce.job.application.attempt.id": randrange(1, 2**31)}
+        attempt = {"mapreduce.job.application.attempt.id": randbelow(2**31)}
         write_parquet(_conformed(rows, spec), self.path(spec.name), "append", spec.partitioned_by, **attempt)
         if spec.partitioned_by:
             self.spark.catalog.recoverPartitions(name)
@@ -139,12 +150,12 @@ class Warehouse:
 
     def set_aside(self, spec: TableSpec, batch: str, rows: DataFrame) -> None:
         """Keep the rows that one batch could not load. Loading that batch again replaces only these."""
-        write_parquet(rows, self.path("refused", spec.name, f"batch={batch}"))
+        write_parquet(rows, self.batch_path(batch, "refused", spec.name))
 
     def refused(self, spec: TableSpec, batch: str | None = None) -> DataFrame:
         """Scan the rows that one batch set aside, with their ``reasons``, or those of all with their ``batch``."""
-        folder = self.path("refused", spec.name)
-        return self.spark.read.parquet(f"{folder}/batch={batch}" if batch else folder)
+        folder = ("refused", spec.name)
+        return self.spark.read.parquet(self.batch_path(batch, *folder) if batch else self.path(*folder))
 
 
 WarehouseTarget = Warehouse | str | None

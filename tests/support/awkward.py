@@ -173,9 +173,9 @@ def _codes(label: str, *entries: tuple) -> list[dict]:
     return [{"id": code, label: text} for code, text in entries]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """A third of the arrivals are copies of one record."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     issue_days = [date(2016, 11, 10), date(2016, 12, 1), date(2016, 12, 1), date(2016, 12, 20), date.min, date.max]
     return {
         "arrivals": _arrivals(chance, 3000) + [arrival(insnum="001", airline="", fltno="01")] * 1500,

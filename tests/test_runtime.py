@@ -7,6 +7,7 @@ import pytest
 from landfall.runtime import scratch
 from landfall.runtime.files import Folder
 from landfall.runtime.session import in_parallel, session_defaults
+from landfall.runtime.writing import store
 
 
 def test_scratch_space_lies_in_the_shared_folder_of_the_session(spark):
@@ -30,6 +31,15 @@ def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
         Folder(spark, str(tmp_path)).create_transient("taken")
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        store(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+    assert [store(spark.range(rows), str(tmp_path / "rows")).count() for rows in (3, 1)] == [3, 1]
+
+
 def test_defaults_yield_to_the_user_and_last_until_the_last_block_ends(spark):
     defaults = {"spark.sql.shuffle.partitions": "3", "spark.sql.codegen.maxFields": "7"}
     with ExitStack() as first, ExitStack() as second:

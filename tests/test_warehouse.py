@@ -51,6 +51,17 @@ def test_a_database_or_layout_of_another_warehouse_is_refused(spark, tmp_path, w
         Warehouse(spark, warehouse.root.path).read(FACT)
 
 
+def test_partitions_that_another_application_wrote_are_found_on_opening(spark, warehouse):
+    warehouse.append(VISITS, visits(spark, ("a", 1)))
+    visits(spark, ("b", 2)).write.parquet(warehouse.path("visits"), "append", "month")
+    assert Warehouse(spark, warehouse.root.path).read(VISITS).count() == 2
+
+
+def test_a_batch_name_cannot_lead_out_of_its_folder(spark, warehouse):
+    with pytest.raises(ValueError, match="A batch is named"):
+        warehouse.set_aside(VISITS, "x/../../../visits", visits(spark))
+
+
 def test_a_summary_applies_each_run_once_in_any_order(spark, tmp_path):
     def counts(*rows):
         return spark.createDataFrame(list(rows), "key string, n bigint")
@@ -80,6 +91,7 @@ def test_a_failed_run_leaves_the_summary_as_it_was_and_can_be_repeated(spark, tm
 def test_the_database_gives_back_what_it_was_sent_last_and_keeps_it_if_a_replace_fails(spark):
     spec = TableSpec("select", (Field("year", "bigint", required=True), text("name", 9), Field("share", "double")))
     rows = [(2**62 + 1, "O'Hé \"x\" ", 33.8), (-1, None, None), (0, "", 1e-300), (0, "", 1e-300)]
+    rows.append((7, "\U0001f6eb" * 9, 0.1))
     database = Database.from_settings(spark)
 
     def send(*sent):
