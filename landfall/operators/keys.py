@@ -22,6 +22,16 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def without_listed(totals: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of an aggregate that match no row of ``listed`` in that table's columns.
+
+    This is an outer join on purpose. Spark would move an anti join below the aggregation, where it meets every
+    source row and all rows of a hot key at once.
+    """
+    marked = listed.distinct().withColumn("_listed", F.lit(True))
+    return totals.join(marked, listed.columns, "left").where("_listed IS NULL").select(*totals.columns)
+
+
 def orphan_codes(rows: DataFrame, listed: Mapping[str, DataFrame]) -> DataFrame:
     """``column_name, value, row_count`` for the codes that their list lacks, compared as text.
 
@@ -30,7 +40,7 @@ def orphan_codes(rows: DataFrame, listed: Mapping[str, DataFrame]) -> DataFrame:
     """
     used = value_counts(rows.select(*(F.col(name).cast("string") for name in listed)), list(listed))
     lists = {name: codes.toDF("value").select(F.col("value").cast("string")) for name, codes in listed.items()}
-    return used.join(stack_named(lists, "column_name").distinct(), ["column_name", "value"], "left_anti")
+    return without_listed(used, stack_named(lists, "column_name"))
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -24,12 +24,14 @@ def _by_group_of_splits(rows: DataFrame) -> GroupedData:
 def column_cardinalities(rows: DataFrame) -> DataFrame:
     """``column_name``, its exact ``present_rows`` and an estimate of its ``distinct_values``, for all columns."""
     # Sketches take only integers and non-empty text, so every value is hashed first.
+    names = {name: quoted(name) for name in rows.columns}
+    hashes = rows.selectExpr(*(f"IF({each} IS NULL, NULL, xxhash64({each})) AS {each}" for each in names.values()))
     summaries = ", ".join(
         f"""({sql_text(name)} AS column_name, count({column}) AS present_rows,
-        hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {HLL_BITS}) AS sketch)"""
-        for name, column in zip(rows.columns, map(quoted, rows.columns))
+        hll_sketch_agg({column}, {HLL_BITS}) AS sketch)"""
+        for name, column in names.items()
     )
-    partial = _by_group_of_splits(rows).agg(F.expr(f"array({summaries})").alias("all")).select(F.inline("all"))
+    partial = _by_group_of_splits(hashes).agg(F.expr(f"array({summaries})").alias("all")).select(F.inline("all"))
     every_column = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
     return (
         partial.unionByName(every_column, allowMissingColumns=True)

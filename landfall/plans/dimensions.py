@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.cleaning.arrivals import read_cleaned_arrivals
 from landfall.cleaning.dimensions import calendar_days, city_populations
 from landfall.cleaning.tables import cleaned_rows
+from landfall.operators.keys import without_listed
 from landfall.plans.loading import load_table
 from landfall.runtime.session import in_parallel
 from landfall.sources.feeds import read_demographics_csv
@@ -21,7 +22,7 @@ def rebuild_time(warehouse: Warehouse) -> None:
 
 def add_days(warehouse: Warehouse, arrivals: DataFrame) -> None:
     """Extend the time dimension by those days of ``arrivals`` that it lacks."""
-    warehouse.append(TIME, calendar_days(arrivals).join(warehouse.read(TIME), "start_time", "left_anti"))
+    warehouse.append(TIME, without_listed(calendar_days(arrivals), warehouse.read(TIME).select("start_time")))
 
 
 def add_cities(warehouse: Warehouse, demographics: DataFrame, batch: str) -> None:

@@ -63,11 +63,32 @@ def test_no_second_scan_no_python_no_cross_join_and_no_global_window(spark, smal
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
 
 
-def test_the_main_report_reads_four_columns_and_joins_only_after_counting(spark, small_dir, capsys):
+@pytest.mark.parametrize(
+    "job",
+    [
+        airports.airport_traffic,
+        airports.port_code_conflicts,
+        checks.check_orphans,
+        decoding.decode_ports_as_of,
+        destinations.arrivals_and_climate,
+        destinations.port_state_flows,
+        destinations.state_demographics_join,
+        origins.arrivals_by_country_month_visa,
+        origins.arrivals_by_world_region,
+        origins.main_ports_by_country,
+        origins.top_origin_countries,
+        ports.resolve_collapsed_ports,
+    ],
+)
+def test_arrivals_are_counted_before_they_meet_a_join_or_a_shuffle(spark, small_dir, capsys, job):
+    plan = final_plan(job(spark, small_dir), capsys)
+    above_scan = plan[: plan.index("/arrivals.parquet")]
+    assert not re.search("Join|Exchange", above_scan[above_scan.rindex("partial_count") :])
+
+
+def test_the_main_report_reads_four_columns(spark, small_dir, capsys):
     plan = final_plan(origins.arrivals_by_country_month_visa(spark, small_dir), capsys)
     assert "ReadSchema: struct<i94res:double,arrdate:double,i94addr:string,i94visa:double>" in plan
-    above_scan = plan[: plan.index("/arrivals.parquet")]
-    assert "Join" not in above_scan[above_scan.rindex("partial_count") :]
 
 
 def test_cleaning_and_numbering_do_not_shuffle_the_rows(spark, awkward_dir, capsys):
