@@ -12,9 +12,11 @@ def one_label_per_code(lookup: DataFrame, code: str = "code", label: str = "labe
 def attach_label(rows: DataFrame, column: str, labels: DataFrame, name: str) -> DataFrame:
     """Add column ``name`` with the label of ``column``, or null. ``labels`` comes from ``one_label_per_code``.
 
-    No hint is given: Spark broadcasts the list when its files are below the session's threshold.
+    No hint is given: Spark broadcasts the list when its files are below the session's threshold. Beyond that,
+    it splits hot codes, but only if the list gets a shuffle of its own. Joining on a computed copy of the code
+    keeps Spark from reusing the shuffle of the aggregation.
     """
-    labels = labels.select(F.col("code").alias("_code"), F.col("label").alias(name))
+    labels = labels.select(F.when(F.col("label").isNotNull(), F.col("code")).alias("_code"), F.col("label").alias(name))
     return rows.join(labels, F.col(column) == F.col("_code"), "left").drop("_code")
 
 

@@ -1,26 +1,40 @@
 """Checks of the warehouse's tables: emptiness, keys, dangling codes, constraints and counts.
 
 The reports take a function from a table's declaration to its rows. ``Warehouse.read`` checks what is stored.
-The jobs that take a source folder check what a build from that folder stores, at no cost for writing it.
+The jobs that take a source folder check what a build from that folder would store, without building it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import WHOLE_NUMBERS, cleaned, has_address, typed
+from landfall.cleaning.dimensions import calendar_days
 from landfall.cleaning.tables import cleaned_rows, loadable_rows
 from landfall.operators.keys import orphan_codes, repeated_keys
 from landfall.operators.profile import completeness, count_rows
 from landfall.operators.stacking import stack_named, sum_side_by_side
 from landfall.plans.arrivals import replace_fact_months
 from landfall.plans.loading import FULL_LOAD, load_table
+from landfall.runtime.scratch import materialize
 from landfall.sources.tables import read_source
 from landfall.warehouse.constraints import breaches, count_breaches
 from landfall.warehouse.gates import CheckedColumns
-from landfall.warehouse.model import AIRPORT, COUNTRY, FACT, LINKS, MONTH, POPULATION, STAGING, TABLES, TIME, VISA
+from landfall.warehouse.model import (
+    AIRPORT,
+    COUNTRY,
+    FACT,
+    LINKS,
+    MONTH,
+    POPULATION,
+    SOURCED_DIMENSIONS,
+    STAGING,
+    TABLES,
+    TIME,
+    VISA,
+)
 from landfall.warehouse.spec import TableSpec
 from landfall.warehouse.store import WarehouseTarget, open_warehouse
 
@@ -38,9 +52,9 @@ def presence_report(checked: CheckedColumns) -> DataFrame:
     return stack_named(counts, "table_name").drop("total_rows").withColumn("passed", F.col("present_rows") > 0)
 
 
-def key_report(read: TableReader) -> DataFrame:
+def key_report(read: TableReader, tables: Sequence[TableSpec] = TABLES) -> DataFrame:
     """The natural keys that several rows of a table share, written as text in ``key_1`` to ``key_3``."""
-    keyed = [spec for spec in TABLES if spec.natural_key]
+    keyed = [spec for spec in tables if spec.natural_key]
     width = max(len(spec.natural_key) for spec in keyed)
 
     def repeats(spec: TableSpec) -> DataFrame:
@@ -75,20 +89,28 @@ def arrival_breaches(raw: DataFrame) -> DataFrame:
     return count_breaches(cleaned(raw.withColumns(originals), *originals), {**breaches(STAGING), **too_large})
 
 
+def _dry_run(spark: SparkSession, source_dir: str, *fact_columns: str) -> TableReader:
+    """The tables that a build would store. Of the fact, a few columns are kept, so one scan also serves ``time``."""
+    fact = materialize(loadable_rows(spark, source_dir, FACT).select("start_time", *fact_columns))
+    derived = {FACT: fact, TIME: calendar_days(fact)}
+    return lambda spec: derived[spec] if spec in derived else loadable_rows(spark, source_dir, spec)
+
+
 def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the gate of each checked table. ``require_values`` is the same test as an error."""
-    return presence_report(checked_columns(partial(loadable_rows, spark, source_dir)))
+    return presence_report(checked_columns(_dry_run(spark, source_dir, FACT.checked_column)))
 
 
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the rows of the fact and of the four dimensions that it can be joined to row by row."""
-    counted = (TIME, VISA, COUNTRY, AIRPORT, FACT)
-    return count_rows({spec.name: loadable_rows(spark, source_dir, spec) for spec in counted})
+    read = _dry_run(spark, source_dir)
+    return count_rows({spec.name: read(spec) for spec in (TIME, VISA, COUNTRY, AIRPORT, FACT)})
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """List repeated natural keys, and whether their rows are mere copies or differ."""
-    return key_report(partial(loadable_rows, spark, source_dir))
+    # A build makes the time dimension distinct by its key, so deriving it here would be a scan for nothing.
+    return key_report(partial(loadable_rows, spark, source_dir), (FACT, *SOURCED_DIMENSIONS))
 
 
 def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from landfall.cleaning import extracts
 from landfall.cleaning.arrivals import read_cleaned_arrivals
 from landfall.operators.identity import number_stored_rows
 from landfall.operators.keys import in_partitions_of, thin_out_copies
+from landfall.operators.lookup import attach_label, one_label_per_code
 from landfall.quality import checks, plausibility, profiles
 from landfall.reports import admissions, airports, decoding, destinations, origins, ports, stays
 from landfall.runtime.scratch import materialize
@@ -33,7 +34,10 @@ def final_plan(rows: DataFrame, capsys) -> str:
         airports.match_ports_to_airports,
         airports.nearest_city_to_airports,
         checks.check_constraints,
+        checks.check_not_empty,
         checks.check_orphans,
+        checks.check_unique_keys,
+        checks.table_counts,
         decoding.decode_labels,
         decoding.decode_ports_as_of,
         decoding.star_join,
@@ -105,7 +109,15 @@ def test_lookups_reach_the_parquet_statistics(spark, small_dir, capsys):
     assert "In(id, [3,4])" in final_plan(in_partitions_of(stored, spark.range(3, 5), ["id"]), capsys)
 
 
-def test_a_join_to_a_materialized_aggregate_splits_its_hot_key(spark, capsys):
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows: rows.join(materialize(rows.groupBy("key").count()), "key"),
+        lambda rows: attach_label(rows, "key", one_label_per_code(rows, "key", "payload"), "label"),
+    ],
+    ids=["materialized aggregate", "code list"],
+)
+def test_a_join_too_large_to_broadcast_splits_its_hot_key(spark, capsys, join):
     rows = spark.range(200_000, numPartitions=8).selectExpr("IF(hash(id) > 0, -1, id) AS key", "hash(id) AS payload")
     as_if_huge = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -114,7 +126,7 @@ def test_a_join_to_a_materialized_aggregate_splits_its_hot_key(spark, capsys):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with session_settings(spark, as_if_huge):
-        assert "skew=true" in final_plan(rows.join(materialize(rows.groupBy("key").count()), "key"), capsys)
+        assert "skew=true" in final_plan(join(rows), capsys)
 
 
 def test_copies_are_thinned_out_before_any_shuffle(spark, capsys):
