@@ -48,14 +48,17 @@ def read_cleaned_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def arrival_date() -> Column:
+    """The day of arrival, the same one that the time dimension describes."""
     return epoch_to_date(F.col("start_time"))
 
 
 def departure_date() -> Column:
+    """The day of exit; null while none is known."""
     return day_number_to_date(F.col("depdate"))
 
 
 def filed_date() -> Column:
+    """The day on which this version of the record was filed."""
     return digits_to_date(F.col("dtadfile"), "yyyyMMdd")
 
 

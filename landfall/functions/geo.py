@@ -25,6 +25,7 @@ def compass_to_degrees(text: Column, positive: str, negative: str) -> Column:
 
 
 def on_globe(latitude: Column, longitude: Column) -> Column:
+    """True where both degrees are within their range."""
     return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
 
 

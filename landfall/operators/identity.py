@@ -40,7 +40,7 @@ def _numbered(stored: DataFrame, first: int, name: str, file_order: Column) -> D
 def number_stored_rows(stored: DataFrame, first: int = 1, name: str = "id") -> DataFrame:
     """Put ids from ``first`` on in front of a Parquet scan, without shuffling or copying its rows.
 
-    ``stored`` may select columns but must not filter rows; use ``number_rows`` for anything else.
+    ``stored`` may select columns and partitions but no other rows; use ``number_rows`` for anything else.
     """
     return _numbered(stored, first, name, file_order=F.lit(0))
 

@@ -51,6 +51,7 @@ def stage_published(warehouse: Warehouse, batch: str = FULL_LOAD) -> None:
 
 
 def publish_and_stage(warehouse: Warehouse, arrivals: DataFrame, batch: str = FULL_LOAD) -> None:
+    """Take cleaned arrivals into staging by way of the published folder."""
     publish(arrivals, published_path(warehouse))
     stage_published(warehouse, batch)
 

@@ -26,6 +26,7 @@ RawTables = Mapping[str, DataFrame]
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
+    """Scan the inputs of a build from a source folder, each with its declared schema."""
     return {name: read_source(spark, source_dir, name) for name in {origin.source for origin in ORIGINS.values()}}
 
 

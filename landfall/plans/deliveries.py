@@ -31,6 +31,7 @@ def latest_issues(receipts: DataFrame) -> DataFrame:
 
 
 def landing_path(warehouse: Warehouse, batch: str) -> str:
+    """Where a warehouse keeps a batch's raw records and receipts."""
     return warehouse.batch_path(batch, "landed", "arrivals")
 
 

@@ -16,14 +16,14 @@ FULL_LOAD = "full"
 def next_id(warehouse: Warehouse, spec: TableSpec) -> int:
     """The id that follows the greatest one stored.
 
-    Ids are unique, so the row count is a floor for the greatest. Parquet knows the count and each file's range
+    Ids are unique, so the row count puts a floor under it. Parquet knows the count and each file's range
     of ids from its footers, and so the ids of older loads are not read.
     """
     stored = warehouse.read(spec)
-    rows = stored.count()
-    if not rows:
-        return spec.first_id
-    return stored.where(F.col(ID) >= spec.first_id + rows - 1).agg(F.max(ID)).first()[0] + 1
+    floor = spec.first_id + stored.count()
+    if floor == spec.first_id:
+        return floor
+    return stored.where(F.col(ID) >= floor).agg(F.coalesce(F.max(ID) + 1, F.lit(floor))).first()[0]
 
 
 def load_table(

@@ -33,6 +33,7 @@ class Releases:
         self._versions = VersionedFolder(spark, root)
 
     def current(self) -> Warehouse:
+        """Open the release that was published last."""
         folder = self._versions.current()
         if folder is None:
             raise FileNotFoundError(f"No release has been published under {self._root}")

@@ -1,5 +1,6 @@
 """Landing delivered SAS7BDAT files as Parquet."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,18 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landfall.runtime.scratch import materialize, scratch_path
+from landfall.runtime.scratch import scratch_path
+from landfall.runtime.writing import write_parquet
 from landfall.sources.landing import land_apart, spread
 from landfall.sources.sas_decoding import decode_pieces
 from landfall.sources.tables import SCHEMAS, Columns, ddl, read_source
 
+log = logging.getLogger(__name__)
+
 _RECEIPT = "struct<file_name: string, received_at: timestamp, records: bigint, declared: bigint, problem: string>"
 # The mark that both of SAS's compression methods leave among a file's column descriptions.
 _COMPRESSED = "SASYZCR"
 
 
 def _decoded_schema(declared: Columns) -> str:
-    return ddl({"file_id": "bigint", **declared, "receipt": _RECEIPT})
+    return ddl({"file_id": "bigint", **declared, "receipt": _RECEIPT, "part": "string"})
 
 
 @dataclass(frozen=True)
@@ -35,10 +39,6 @@ class SasLanding:
     receipts: DataFrame
 
 
-def _scan(spark: SparkSession, path: str, declared: Columns) -> DataFrame:
-    return spark.read.schema(f"{_decoded_schema(declared)}, part string").parquet(path)
-
-
 def _receipts(landed: DataFrame) -> DataFrame:
     """Sum up the receipts of each file's pieces."""
     miscounted = F.when(F.sum("records") != F.max("declared"), "the file does not hold the records that it declares")
@@ -51,8 +51,9 @@ def _receipts(landed: DataFrame) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, path: str, declared: Columns = SCHEMAS["arrivals"]) -> SasLanding:
-    landed = _scan(spark, path, declared)
-    return SasLanding(landed.where("part = 'records'").drop("part", "receipt"), _receipts(landed))
+    """Open what ``land_sas`` wrote."""
+    landed = spark.read.schema(_decoded_schema(declared)).parquet(path)
+    return SasLanding(landed.where("part <> 'receipts'").drop("part", "receipt"), _receipts(landed))
 
 
 def _pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
@@ -67,6 +68,7 @@ def _pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
             "file_id",
             "file_name",
             "received_at",
+            "IF(file_size > step, 'records-' || file_id, 'records') AS part",
             "file_size",
             "start",
             "start + step AS stop",
@@ -94,14 +96,17 @@ def land_sas(
     spark, schema = files.sparkSession, StructType.fromDDL(_decoded_schema(declared))
     decode = partial(decode_pieces, schema=to_arrow_schema(schema), encoding=encoding)
     decoded = spread(_pieces(files, piece_bytes), "file_id", "start").mapInArrow(decode, schema)
-    land_apart(decoded, F.when(F.col("receipt").isNull(), "records").otherwise("receipts"), path)
-
-    landed = _scan(spark, path, declared)
-    half_read = _receipts(landed).where("problem IS NOT NULL AND records > 0")
-    if not half_read.isEmpty():
-        withdrawn = materialize(half_read.selectExpr("file_id", "'records' AS part"))
-        land_apart(materialize(landed.join(withdrawn, ["file_id", "part"], "left_anti")), F.col("part"), path)
-    return read_landing(spark, path, declared)
+    land_apart(decoded, F.col("part"), path)
+
+    landing = read_landing(spark, path, declared)
+    unreadable = landing.receipts.where("problem IS NOT NULL")
+    count, half_read = unreadable.selectExpr("count(*)", "collect_list(IF(records > 0, file_id, NULL))").first()
+    if count:
+        log.warning("%d delivered files are unreadable; their receipts under %s say why", count, path)
+    for file_id in half_read:
+        # Only a file that was cut can fail in part, and its other pieces have landed in a folder of their own.
+        write_parquet(decoded.drop("part").where(F.lit(False)), f"{path}/part=records-{file_id}")
+    return read_landing(spark, path, declared) if half_read else landing
 
 
 def land_sas_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

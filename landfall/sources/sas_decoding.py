@@ -43,10 +43,12 @@ class _Pages:
         return int.from_bytes(data[at : at + width], self._byte_order)
 
     def of(self, piece: Piece) -> list[bytes]:
+        """The pages that begin inside a piece."""
         starts = (at - piece.start for at in range(self.first, self.end, self.length) if piece.start <= at < piece.stop)
         return [piece.body[at : at + self.length] for at in starts]
 
     def records_on(self, page: bytes) -> int:
+        """Pages of kind 1 hold only records, those of kind 2 also metadata, and all others no record."""
         kind, blocks, metadata_blocks = (self._number(page, 4 * self._word + at, 2) for at in (0, 2, 4))
         return blocks - metadata_blocks if kind >> 8 in (1, 2) else 0
 
@@ -91,20 +93,23 @@ def _decode(piece: Piece, wanted: list[pa.Field], encoding: str) -> tuple[pa.Tab
             for chunk in reader
         )
         schema = pa.schema(wanted)
-        return pa.Table.from_batches([pa.record_batch(chunk, schema) for chunk in chunks], schema)[skipped:], declared
+        records = pa.Table.from_batches([pa.record_batch(chunk, schema) for chunk in chunks], schema)
+        if len(records) != reader.row_count:
+            raise ValueError("the records end early")
+    return records[skipped:], declared
 
 
 def decode_pieces(pieces: Iterator[pa.RecordBatch], schema: pa.Schema, encoding: str) -> Iterator[pa.RecordBatch]:
     """Give the records of each readable piece, and for every piece one more row that holds its receipt.
 
-    ``schema`` lists ``file_id``, the columns to decode and the ``receipt`` struct.
+    ``schema`` lists ``file_id``, the columns to decode, the ``receipt`` struct and the ``part`` to land in.
     """
-    _, *wanted, receipt = schema
+    _, *wanted, receipt, _ = schema
     for batch in pieces:
         receipts = []
-        for file_id, file_name, received_at, *piece in zip(*batch.columns):
+        for file_id, file_name, received_at, part, *piece in zip(*batch.columns):
             try:
-                records, declared = _decode(Piece(*(part.as_py() for part in piece)), wanted, encoding)
+                records, declared = _decode(Piece(*(value.as_py() for value in piece)), wanted, encoding)
             except MemoryError:
                 raise
             except Exception as error:
@@ -113,7 +118,7 @@ def decode_pieces(pieces: Iterator[pa.RecordBatch], schema: pa.Schema, encoding:
                 continue
             receipts.append((file_name.as_py(), received_at.value, len(records), declared, None))
             for chunk in records.to_batches():
-                size = len(chunk)
-                yield pa.record_batch([pa.repeat(file_id, size), *chunk.columns, pa.nulls(size, receipt.type)], schema)
-        blanks = [pa.nulls(len(receipts), field.type) for field in wanted]
-        yield pa.record_batch([batch["file_id"], *blanks, pa.array(receipts, receipt.type)], schema)
+                ids, parts = pa.repeat(file_id, len(chunk)), pa.repeat(part, len(chunk))
+                yield pa.record_batch([ids, *chunk.columns, pa.nulls(len(chunk), receipt.type), parts], schema)
+        blanks, parts = [pa.nulls(len(batch), field.type) for field in wanted], pa.repeat("receipts", len(batch))
+        yield pa.record_batch([batch["file_id"], *blanks, pa.array(receipts, receipt.type), parts], schema)

@@ -163,6 +163,7 @@ WarehouseTarget = Warehouse | str | None
 
 
 def open_warehouse(spark: SparkSession, target: WarehouseTarget) -> Warehouse:
+    """Turn any form of a target into a warehouse."""
     if isinstance(target, Warehouse):
         return target
     return Warehouse(spark, target or scratch_path(spark, "warehouse"))

@@ -67,7 +67,7 @@ def test_a_large_sas_file_is_decoded_in_pieces_and_still_all_or_nothing(
     assert_same_rows(landing.records, [(0, *row.values()) for row in rows])
     assert landing.receipts.where("problem IS NULL").select("file_id", "records").collect() == [(0, 1000)]
     assert landing.receipts.count() == 4
-    assert len(list(tmp_path.glob("part=records/*.parquet"))) > 1
+    assert len(list(tmp_path.glob("part=records-0/*.parquet"))) > 1
 
 
 @pytest.mark.parametrize(
