@@ -67,3 +67,9 @@ def translated(code: Column, labels: Mapping[int, str]) -> Column:
 def is_finite(name: str) -> Column:
     """False for NaN, which Spark sorts above infinity, and for both infinities."""
     return F.abs(quoted(name)) < float("inf")
+
+
+def row_digest(*names: str) -> Column:
+    """A SHA-256 of the columns that tells null from empty text and keeps neighbouring values apart."""
+    values = ", ".join(f"CAST({quoted(name)} AS string)" for name in names)
+    return F.expr(f"unhex(sha2(to_json(array({values})), 256))")

@@ -5,9 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.cleaning.arrivals import cleaned
+from landfall.functions.values import row_digest
 from landfall.operators.keys import thin_out_copies
 from landfall.sources.tables import read_source
 from landfall.streaming.inbox import Inbox, replay
+from landfall.warehouse.model import MONTH
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,9 +36,12 @@ def publish_first_copies(inbox: Inbox) -> DataFrame:
     """Clean the new files and append the rows that have never been seen before.
 
     A copy can come at any time, so no watermark may expire the memory of a row. That memory grows with the
-    data, and is therefore kept in RocksDB, off the heap, with only its changes checkpointed.
+    data, so it is a digest, kept off the heap in RocksDB with only its changes checkpointed. Leading the key
+    with the month keeps the entries that are in use close together.
     """
-    return _append(inbox, thin_out_copies(cleaned(inbox.read("arrivals"))).dropDuplicates(), _STATE_ON_DISK)
+    arrivals = thin_out_copies(cleaned(inbox.read("arrivals")))
+    first_copies = arrivals.withColumn("digest", row_digest(*arrivals.columns)).dropDuplicates([*MONTH, "digest"])
+    return _append(inbox, first_copies.drop("digest"), _STATE_ON_DISK)
 
 
 def stream_clean_arrivals(spark: SparkSession, source_dir: str, job_dir: str | None = None) -> DataFrame:

@@ -58,6 +58,12 @@ def test_missing_values_become_null_in_columns_of_any_name(spark):
     assert values.missing_as_null(rows, empty_text=False).first() == (None, "", 0)
 
 
+def test_only_equal_rows_share_a_digest(spark):
+    rows = [(None, "a"), ("a", None), ("", "a"), ("null", "a"), ('a","b', "c"), ("a", 'b","c')]
+    digests = spark.createDataFrame(rows * 2, "x string, y string").select(values.row_digest("x", "y"))
+    assert digests.distinct().count() == len(rows)
+
+
 def test_sql_text_survives_quotes_and_backslashes(spark):
     text = "it's a \\d 'test' \\"
     assert spark.sql(f"SELECT {values.sql_text(text)}").first()[0] == text
