@@ -6,25 +6,24 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 import landfall
 from landfall.plans import build, deliveries, export
-from landfall.plans.raw_files import RawFiles, land_raw_files
+from landfall.plans.raw_files import build_from_files
 from landfall.plans.releases import Releases
 from landfall.quality import checks
 from landfall.runtime.files import Folder
 from landfall.runtime.session import create_session
+from landfall.sources.importing import IMPORTABLE, import_source
 from landfall.sources.landing import read_delivered_files
 from landfall.streaming import dashboards, open_stays, publishing
 from landfall.streaming.deliveries import load_new_deliveries
 from landfall.streaming.inbox import Inbox, StreamJob
 from landfall.warehouse.database import Database
 from landfall.warehouse.gates import QualityError, require_values
-from landfall.warehouse.journal import Journal
 from landfall.warehouse.model import FACT, STREAMED_FACT, TABLES
 from landfall.warehouse.spec import TableSpec
 from landfall.warehouse.store import Warehouse
@@ -33,6 +32,14 @@ log = logging.getLogger(__name__)
 
 _ROWS_SHOWN = 50
 
+_TABLE_OF_OPTION = {
+    "arrivals": "arrivals",
+    "airports": "airport_codes",
+    "demographics": "city_demographics",
+    "countries": "country_codes",
+    "visas": "visa_codes",
+}
+
 _DELIVERY_MODES = {
     "append": deliveries.append_delivery,
     "replace-months": deliveries.replace_delivered_months,
@@ -47,6 +54,7 @@ _STREAMS: dict[str, StreamJob] = {
     "quality-monitor": dashboards.count_losses_by_filing_date,
     "open-stays": open_stays.track_open_stays,
     "warehouse": load_new_deliveries,
+    "warehouse-from-sas": partial(load_new_deliveries, bare_files=True),
 }
 
 
@@ -96,11 +104,13 @@ def _build(args: argparse.Namespace) -> None:
 
 def _build_from_files(args: argparse.Namespace) -> None:
     """Load and check all tables from SAS and text files."""
-    warehouse = _warehouse(args)
-    files = RawFiles(**{field.name: getattr(args, field.name) for field in fields(RawFiles)})
-    raw, journal = land_raw_files(warehouse, files), Journal(warehouse)
-    build.run_build(warehouse, raw, journal)
-    _show(build.build_report(warehouse, journal))
+    files = {table: getattr(args, option) for option, table in _TABLE_OF_OPTION.items()}
+    _show(build_from_files(_warehouse(args), files))
+
+
+def _import(args: argparse.Namespace) -> None:
+    """Convert SAS, text, lookup or label files into one table of a source folder."""
+    _show(import_source(create_session(), args.table, args.files, args.source))
 
 
 def _deliver(args: argparse.Namespace) -> None:
@@ -186,7 +196,8 @@ def _parser() -> argparse.ArgumentParser:
     command("reset", _reset, "warehouse")
     options = command("build", _build, "source", "warehouse")
     options.add_argument("--resume", action="store_true", help="continue the last build if it did not finish")
-    command("build-from-files", _build_from_files, *(field.name for field in fields(RawFiles)), "warehouse")
+    command("build-from-files", _build_from_files, *_TABLE_OF_OPTION, "warehouse")
+    command("import", _import, "files", "source").add_argument("table", choices=IMPORTABLE)
     options = command("deliver", _deliver, "files", "warehouse")
     options.add_argument("--mode", choices=_DELIVERY_MODES, required=True)
     options.add_argument("--batch", required=True, help="name under which landed and refused rows are kept")

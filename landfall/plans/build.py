@@ -67,8 +67,10 @@ def run_build(warehouse: Warehouse, raw: RawTables, journal: Journal) -> None:
     require_loaded(warehouse, *TABLES)
 
 
-def build_report(warehouse: Warehouse, journal: Journal) -> DataFrame:
-    """Per table: the rows stored, the rows that the run refused, and the outcome of its gate."""
+def build_and_report(warehouse: Warehouse, raw: RawTables, resume: bool = False) -> DataFrame:
+    """Run a build and give, per table, the rows stored, the rows refused and the outcome of its gate."""
+    journal = Journal(warehouse, resume)
+    run_build(warehouse, raw, journal)
     return stack_named({spec.name: _load_summary(warehouse, spec, journal.batch) for spec in TABLES}, "table_name")
 
 
@@ -80,10 +82,7 @@ def build_warehouse(
     Missing tables are created. The fact keeps the months that the source does not have. With ``resume``, a
     build that stopped goes on where it left off.
     """
-    warehouse = open_warehouse(spark, target)
-    journal = Journal(warehouse, resume)
-    run_build(warehouse, read_raw_tables(spark, source_dir), journal)
-    return build_report(warehouse, journal)
+    return build_and_report(open_warehouse(spark, target), read_raw_tables(spark, source_dir), resume)
 
 
 def resume_warehouse_build(spark: SparkSession, source_dir: str, target: WarehouseTarget = None) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import cleaned, read_cleaned_arrivals
 from landfall.operators.identity import number_rows
-from landfall.operators.keys import newest_per_key
 from landfall.operators.stacking import sum_side_by_side
 from landfall.plans.arrivals import append_to_fact, publish_and_stage, replace_fact_months
 from landfall.plans.dimensions import add_days, rebuild_time
@@ -13,7 +12,7 @@ from landfall.plans.loading import load_table, next_id
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import in_parallel
 from landfall.runtime.writing import store
-from landfall.sources.sas import SasLanding, land_sas
+from landfall.sources.sas import SasLanding, land_sas, latest_records
 from landfall.sources.tables import read_source
 from landfall.warehouse.constraints import is_refused, reasons
 from landfall.warehouse.gates import require_loaded
@@ -25,11 +24,6 @@ from landfall.warehouse.store import Warehouse, WarehouseTarget, open_warehouse
 DELIVERY = "delivery"
 
 
-def latest_issues(receipts: DataFrame) -> DataFrame:
-    """Of the readable files that share a name, the receipt of the one that came last and so counts."""
-    return newest_per_key(receipts.where("problem IS NULL"), ["file_name"], ["received_at", "file_id"])
-
-
 def landing_path(warehouse: Warehouse, batch: str) -> str:
     """Where a warehouse keeps a batch's raw records and receipts."""
     return warehouse.batch_path(batch, "landed", "arrivals")
@@ -40,12 +34,6 @@ def land_delivery(warehouse: Warehouse, files: DataFrame, batch: str = DELIVERY)
     return land_sas(files, landing_path(warehouse, batch))
 
 
-def latest_records(landing: SasLanding) -> DataFrame:
-    """The raw records of the files that count, without those of a file that was sent again."""
-    counting = materialize(latest_issues(landing.receipts).select("file_id"))
-    return landing.records.join(counting, "file_id", "left_semi").drop("file_id")
-
-
 def append_delivery(warehouse: Warehouse, landing: SasLanding, batch: str = DELIVERY) -> None:
     """Append the valid records of a delivery to the fact, bring the calendar up to date and check both."""
     publish_and_stage(warehouse, cleaned(latest_records(landing)), batch)

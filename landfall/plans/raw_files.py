@@ -1,52 +1,28 @@
 """Building the warehouse from the files as their publishers ship them, with no Parquet source in between."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.plans.build import RawTables, build_report, run_build
-from landfall.plans.deliveries import land_delivery, latest_records
+from landfall.plans.build import build_and_report
+from landfall.plans.deliveries import land_delivery
+from landfall.plans.loading import FULL_LOAD
 from landfall.runtime.session import in_parallel
-from landfall.sources.delimited import Feed, land_feed_from_disk
 from landfall.sources.feeds import AIRPORT_FEED, DEMOGRAPHICS_FEED, read_airport_csv, read_demographics_csv
-from landfall.sources.landing import read_delivered_files
-from landfall.sources.lookup_files import read_lookup
-from landfall.sources.tables import SCHEMAS, read_source
-from landfall.warehouse.journal import Journal
+from landfall.sources.importing import read_raw_files
+from landfall.sources.sas import latest_records
+from landfall.sources.tables import read_source
 from landfall.warehouse.store import Warehouse, WarehouseTarget, open_warehouse
 
 
-@dataclass(frozen=True)
-class RawFiles:
-    """A file, folder or glob for each input: SAS arrivals, two text feeds and two lookup files."""
-
-    arrivals: str
-    airports: str
-    demographics: str
-    countries: str
-    visas: str
-
-
-def land_raw_files(warehouse: Warehouse, files: RawFiles) -> RawTables:
-    """Land the files in the warehouse, with what could not be read, and return the tables that a build takes."""
-    spark = warehouse.spark
-
-    def feed_rows(path: str, feed: Feed) -> DataFrame:
-        return land_feed_from_disk(spark, path, feed, warehouse.path("landed", feed.name)).rows.drop("file_id")
-
-    arrivals, airports, demographics = in_parallel(
-        spark,
-        lambda: latest_records(land_delivery(warehouse, read_delivered_files(spark, files.arrivals))),
-        lambda: feed_rows(files.airports, AIRPORT_FEED),
-        lambda: feed_rows(files.demographics, DEMOGRAPHICS_FEED),
+def build_from_files(warehouse: Warehouse, files: Mapping[str, str]) -> DataFrame:
+    """Build, check and report from a file, folder or glob for each of the five raw tables."""
+    landings = (
+        partial(read_raw_files, warehouse.spark, table, path, warehouse.batch_path(FULL_LOAD, "landed", table))
+        for table, path in files.items()
     )
-    return {
-        "arrivals": arrivals,
-        "airport_codes": airports,
-        "city_demographics": demographics,
-        "country_codes": read_lookup(spark, files.countries, SCHEMAS["country_codes"]),
-        "visa_codes": read_lookup(spark, files.visas, SCHEMAS["visa_codes"]),
-    }
+    return build_and_report(warehouse, dict(zip(files, in_parallel(warehouse.spark, *landings))))
 
 
 def build_from_deliveries(spark: SparkSession, source_dir: str, target: WarehouseTarget = None) -> DataFrame:
@@ -65,6 +41,4 @@ def build_from_deliveries(spark: SparkSession, source_dir: str, target: Warehous
         "country_codes": read_source(spark, source_dir, "country_codes"),
         "visa_codes": read_source(spark, source_dir, "visa_codes"),
     }
-    journal = Journal(warehouse)
-    run_build(warehouse, raw, journal)
-    return build_report(warehouse, journal)
+    return build_and_report(warehouse, raw)

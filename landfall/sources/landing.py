@@ -6,20 +6,24 @@ from pyspark.sql import functions as F
 from landfall.runtime.writing import write_parquet
 
 
-def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Present a file, folder or glob as a delivery table: ``file_id, file_name, received_at, content``.
+def as_deliveries(files: DataFrame) -> DataFrame:
+    """Turn rows of Spark's binary file source into ``file_id, file_name, received_at, content``.
 
-    The id is a hash of the path, so it is the same in every run. Spark limits each file to 2 GB.
+    The id is a hash of the path, so it is the same in every run.
     """
-    files = spark.read.format("binaryFile").load(path)
     return files.select(
         F.xxhash64("path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("received_at"),
         "content",
     )
 
 
+def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """Present a file, folder or glob as a delivery table. Spark limits each file to 2 GB."""
+    return as_deliveries(spark.read.format("binaryFile").load(path))
+
+
 def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out by ``keys`` if their scan has too few splits to keep every core busy decoding them.
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from landfall.cleaning.arrivals import cleaned
 from landfall.operators.identity import number_stored_rows
 from landfall.operators.stacking import sum_side_by_side
-from landfall.plans.deliveries import land_delivery, landing_path, latest_issues
+from landfall.plans.deliveries import land_delivery, landing_path
 from landfall.plans.dimensions import add_days
 from landfall.runtime.session import in_parallel
 from landfall.runtime.writing import write_parquet
-from landfall.sources.sas import read_landing
+from landfall.sources.sas import latest_issues, read_landing
 from landfall.sources.tables import read_source
 from landfall.streaming.inbox import Inbox, replay
 from landfall.warehouse.constraints import is_refused, refused_rows
@@ -79,10 +79,14 @@ def delivery_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def load_new_deliveries(inbox: Inbox) -> DataFrame:
-    """Feed the warehouse in the job's folder with the new files, and report on all files so far."""
+def load_new_deliveries(inbox: Inbox, bare_files: bool = False) -> DataFrame:
+    """Feed the warehouse in the job's folder with the new files, and report on all files so far.
+
+    The inbox receives Parquet tables of deliveries or, with ``bare_files``, the SAS files themselves.
+    """
+    files = inbox.read_bare_files() if bare_files else inbox.read("arrival_files")
     warehouse = Warehouse(inbox.spark, inbox.output("warehouse"))
-    inbox.drain(inbox.read("arrival_files").writeStream.foreachBatch(partial(load_batch, warehouse)))
+    inbox.drain(files.writeStream.foreachBatch(partial(load_batch, warehouse)))
     return delivery_report(warehouse)
 
 

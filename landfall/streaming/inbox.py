@@ -1,15 +1,16 @@
-"""A folder into which Parquet files are delivered, read as a stream that remembers its progress."""
+"""A folder into which files are delivered, read as a stream that remembers its progress."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from landfall.runtime.scratch import scratch_path
 from landfall.runtime.session import is_local, session_defaults
 from landfall.runtime.writing import WIDE_ROWS, write_parquet
+from landfall.sources.landing import as_deliveries
 from landfall.sources.tables import SCHEMAS, ddl
 
 
@@ -25,11 +26,20 @@ class Inbox:
     def output(self, name: str) -> str:
         return f"{self.job_dir}/{name}"
 
-    def read(self, source: str) -> DataFrame:
-        """Stream the files with the declared schema of the raw table ``source``."""
-        reader = self.spark.readStream.schema(ddl(SCHEMAS[source]))
+    def _reader(self, schema: str) -> DataStreamReader:
         # By default, Spark skips files whose timestamp is a week behind the newest, such as a late copy.
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d").parquet(self.path)
+        return self.spark.readStream.schema(schema).options(
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
+        )
+
+    def read(self, source: str) -> DataFrame:
+        """Stream Parquet files with the declared schema of the raw table ``source``."""
+        return self._reader(ddl(SCHEMAS[source])).parquet(self.path)
+
+    def read_bare_files(self) -> DataFrame:
+        """Stream files of any kind as a delivery table. A path is read once, so resend a file to a new subfolder."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return as_deliveries(self._reader(schema).format("binaryFile").load(self.path))
 
     def drain(self, writer: DataStreamWriter, defaults: Mapping[str, str] | None = None) -> None:
         """Process the files that are present and not yet done, then stop. ``defaults`` hold for this stream only."""

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from landfall.cli import main
-from landfall.sources.feeds import AIRPORT_FEED, DEMOGRAPHICS_FEED
+from landfall.sources.feeds import AIRPORT_FEED, ARRIVAL_FEED, DEMOGRAPHICS_FEED, TEMPERATURE_FEED
 from tests.support.compare import assert_matches_definition, assert_same_rows
 from tests.support.sas_files import sas_file
 from tests.support.sources import arrival, delivery, source_table
@@ -66,6 +66,33 @@ def test_a_streamed_warehouse_can_be_queried(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "ids")).collect() == [(1,)]
 
 
+def test_a_sas_file_resent_to_the_inbox_replaces_its_rows(spark, tmp_path):
+    for day, cicid in (("monday", 1.0), ("tuesday", 2.0)):
+        (tmp_path / "inbox" / day).mkdir(parents=True)
+        (tmp_path / "inbox" / day / "april.sas7bdat").write_bytes(sas_file([arrival(cicid=cicid)]))
+        assert landfall("stream", "warehouse-from-sas", inbox=tmp_path / "inbox", job_dir=tmp_path) == 0
+    assert spark.read.parquet(str(tmp_path / "warehouse" / "immigration")).select("cicid").collect() == [(2,)]
+
+
+@pytest.mark.parametrize(
+    "table, name, content, job, expected",
+    [
+        ("arrivals", "a.sas7bdat", sas_file([arrival()]), "surrogate_keys", (1, 2016, 4, 1)),
+        ("arrivals", "a.csv", f"{ARRIVAL_FEED.header}\n9,7.0,,,,,,,,NA{',' * 19}", "surrogate_keys", (None, 7)),
+        ("city_temperatures", "t.csv", f"{TEMPERATURE_FEED.header}\n,,,,United States,,2W", "city_locations", ("2W",)),
+        ("port_codes", "p.csv", "ID;DESCRIPTION\n070 ;DOVER, NA ", "port_labels", ("070", "DOVER, NA")),
+        ("label_docs", "l.sas", "value modes\n1 = 'Air' ;", "extract_labels", ("modes", "1", "Air")),
+    ],
+    ids=["sas", "arrival text", "temperatures", "lookup", "labels"],
+)
+def test_imported_files_serve_as_a_source(spark, tmp_path, table, name, content, job, expected):
+    (tmp_path / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    source = tmp_path / "source"
+    assert [landfall("import", table, files=tmp_path / name, source=source) for _ in range(2)] == [0, 1]
+    assert landfall("run", job, source=source, output=tmp_path / "result") == 0
+    assert [row[-len(expected) :] for row in spark.read.parquet(str(tmp_path / "result")).collect()] == [expected]
+
+
 def test_a_job_is_run_by_name_and_never_overwrites(spark, small_dir, tmp_path):
     output = tmp_path / "result"
     assert [landfall("run", "stay_lengths", source=small_dir, output=output) for _ in range(2)] == [0, 1]
