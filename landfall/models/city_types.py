@@ -43,11 +43,12 @@ def city_types(population: DataFrame, types: int = 4, starts: int = 3) -> DataFr
     """
     cities = materialize(_described_cities(population))
     moments = cities.agg(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in _TRAITS)).first()
-    if moments[0][0] is None:
+    if not any(deviation for _, deviation in moments):
         return cities.withColumn("cluster", F.lit(0))
     position = array_to_vector(F.array(*(_standardised(name, *moments[name]) for name in _TRAITS)))
     placed = cities.withColumn("features", position)
-    fits = (KMeans(k=types, seed=seed, maxIter=100, predictionCol="cluster").fit for seed in range(starts))
+    # The default solver fails when its start finds fewer distinct positions than there are types.
+    fits = (KMeans(k=types, seed=seed, maxIter=100, solver="row", predictionCol="cluster").fit for seed in range(starts))
     models = in_parallel(cities.sparkSession, *(partial(fit, placed) for fit in fits))
     return min(models, key=lambda model: model.summary.trainingCost).transform(placed).drop("features")
 

@@ -15,7 +15,7 @@ ODD_TEXT = [None, "", " ", "na", " NA", "é", "\U0001f6eb", "\uff5e", "x" * 9, "
 ODD_DAYS = [-715510.0, -715509.0, -137780.0, 2936549.0, 2936550.0, 28509.0, 20454.0]
 ODD_DIGITS = ["20160230", "00000101", "01010000", "15821010", "2016042", " 20160422", "20160422\n", "OPEN", "٢٠١٦٠٤٢٢"]
 
-PORTS = ["AAA", "BBB", "070", "CCC", "C1", "C2", "L1", "ZZZ"]
+PORTS = ["AAA", "BBB", "070", "CCC", "OLD1", "OLD2", "LOOP1", "ZZZ"]
 STATES = ["NA", "ID", "TX", "99", "ZZ"]
 TOWNS = ["Newark", "Newarc", "Newmark", "Nêwark", "Ab", "A", "Springfield", "Spring field", "Dover"]
 
@@ -201,8 +201,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             *[("AAA", "NEWARK, NA  "), ("AAA ", "ZED, ID"), ("BBB", "SPRING, FIELD,ID (note)")],
             *[("070", "DOVER, SPAIN"), ("070", "DOVER, SPAIN"), (" ", "NO CODE, NA")],
             *[("CCC", None), ("D", ", NA"), ("E", "NEWARKXYZ, NA"), ("F", "DOVER, ID, x"), ("G", "nêwark,  ID")],
-            *[("C1", "Collapsed (C2) 01/08"), ("C2", "Collapsed into C3, NA"), ("C3", "Collapsed (AAA)")],
-            *[("L1", "Collapsed (L2)"), ("L2", "Collapsed (L3)"), ("L3", "Collapsed (L2)"), ("L4", "Collapsed (L4)")],
-            *[("U1", "Collapsed (GONE)"), ("U2", "Collapsed () x)"), ("U3", "collapsed (AAA)"), ("K1", "DOVER, TX")],
+            *[("OLD1", "Collapsed (OLD2) 01/08"), ("OLD2", "Collapsed into OLD3, NA"), ("OLD3", "Collapsed (AAA)")],
+            *[("LOOP1", "Collapsed (LOOP2)"), ("LOOP2", "Collapsed (LOOP3)"), ("LOOP3", "Collapsed (LOOP2)")],
+            *[("LOOP4", "Collapsed (LOOP4)"), ("K1", "DOVER, TX")],
+            *[("ODD1", "Collapsed (GONE)"), ("ODD2", "Collapsed () x)"), ("ODD3", "collapsed (AAA)")],
         ),
     }

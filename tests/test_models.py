@@ -10,6 +10,7 @@ from landfall.cleaning.lookups import state_labels
 from landfall.models import city_types, forecast, imputation
 from landfall.models.backoff import BackoffModel, Context, middle_value, most_frequent
 from landfall.sources.tables import read_source
+from landfall.warehouse.model import POPULATION
 from tests.support.compare import assert_same_rows, defined_rows
 
 
@@ -144,3 +145,12 @@ def test_city_types_are_tight_and_every_city_is_nearest_its_own(spark, realistic
     assert list(centres.index) == [0, 1, 2, 3]
     assert (distances.argmin(axis=1) == cities.cluster).mean() > 0.99
     assert distances.min(axis=1).sum() < 0.5 * positions.size
+
+
+@pytest.mark.parametrize("positions, copies", [(1, 1), (1, 6), (2, 1), (3, 50)])
+def test_fewer_positions_than_types_get_a_type_each(spark, positions, copies):
+    cities = [("NA", "Dover", "North", 33.8, 1, 2, 3, 1, 1, 2.6 + step) for step in range(positions)]
+    unplaceable = [(*cities[0][:-1], size) for size in (0.0, math.inf, math.nan)]
+    population = spark.createDataFrame(cities * copies + unplaceable, POPULATION.supplied_columns)
+    sizes = city_types.city_types(population).groupBy("cluster").count()
+    assert_same_rows(sizes, [(cluster, copies) for cluster in range(positions)])

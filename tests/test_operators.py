@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators import identity, keys
+from landfall.operators import identity, keys, sketches
+from landfall.operators.cubes import cube_with_distinct
 from landfall.operators.fuzzy import similar_texts
 from landfall.operators.graph import chain_ends, connected_components
 from landfall.operators.histograms import median, with_ranks
@@ -79,6 +80,19 @@ def test_touched_partitions_are_found_by_filter_or_by_join(spark, monkeypatch, m
     assert_same_rows(keys.in_partitions_of(table, changes, ["a", "b"]), [("w", 1, 11), ("z", 2, 1)])
 
 
+def test_sketches_from_many_groups_of_splits_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_SPLITS_PER_MERGE", 2)
+    rows = spark.range(90_000, numPartitions=9).selectExpr("IF(hash(id) > 2e9, NULL, id) AS n", "'' AS text")
+    nulls = rows.where("n IS NULL").count()
+    present = 90_000 - nulls
+    assert sorted(sketches.column_cardinalities(rows).collect()) == [
+        ("n", present, pytest.approx(present, rel=0.03)),
+        ("text", 90_000, 1),
+    ]
+    frequent = sketches.frequent_combinations(rows, ["n", "text"], min_share=0.02).collect()
+    assert frequent == [(None, "", pytest.approx(nulls, abs=180))]
+
+
 def test_medians_from_counts_are_exact(spark, chance):
     groups = {size: [chance.randrange(6) for _ in range(size)] for size in range(1, 30)}
     rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "k int, v int")
@@ -86,6 +100,13 @@ def test_medians_from_counts_are_exact(spark, chance):
     assert_same_rows(medians, [(key, statistics.median(values)) for key, values in groups.items()])
 
 
+def test_the_cube_equals_the_one_that_expands_every_row(spark, chance):
+    cells = [(*chance.choices([None, 1, 2], k=3), chance.choice([None, 0, *range(200)])) for _ in range(400)]
+    rows = spark.createDataFrame(cells + [(*cell[:3], 0) for cell in cells[:200]], "a int, b int, c int, v int")
+    expanded = rows.cube("a", "b", "c").agg(F.grouping_id(), F.count("*"), F.count_distinct("v")).collect()
+    assert_same_rows(cube_with_distinct(rows, ["a", "b", "c"], "v"), [(row[3], *row[:3], *row[4:]) for row in expanded])
+
+
 def test_a_version_is_in_force_from_its_own_moment(spark):
     versions = spark.createDataFrame([("a", 5, "old"), ("a", 9, None), (None, 1, "x")], "k string, since int, v string")
     rows = spark.createDataFrame([("a", at) for at in (None, 4, 5, 8, 9)] + [("b", 7), (None, 7)], "k string, at int")
