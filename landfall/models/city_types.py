@@ -48,8 +48,8 @@ def city_types(population: DataFrame, types: int = 4, starts: int = 3) -> DataFr
     position = array_to_vector(F.array(*(_standardised(name, *moments[name]) for name in _TRAITS)))
     placed = cities.withColumn("features", position)
     # The default solver fails when its start finds fewer distinct positions than there are types.
-    fits = (KMeans(k=types, seed=seed, maxIter=100, solver="row", predictionCol="cluster").fit for seed in range(starts))
-    models = in_parallel(cities.sparkSession, *(partial(fit, placed) for fit in fits))
+    k_means = partial(KMeans, k=types, maxIter=100, solver="row", predictionCol="cluster")
+    models = in_parallel(cities.sparkSession, *(partial(k_means(seed=seed).fit, placed) for seed in range(starts)))
     return min(models, key=lambda model: model.summary.trainingCost).transform(placed).drop("features")
 
 

@@ -15,6 +15,7 @@ from landfall.runtime.writing import write_parquet
 from landfall.sources.tables import ddl
 from landfall.warehouse.constraints import refused_rows
 from landfall.warehouse.gates import QualityError, require_loaded
+from landfall.warehouse.journal import abandon_stopped_build
 from landfall.warehouse.model import FACT, STAGING
 from landfall.warehouse.store import Warehouse, WarehouseTarget, open_warehouse
 
@@ -45,15 +46,17 @@ def published_path(warehouse: Warehouse) -> str:
     return warehouse.path("published")
 
 
-def stage_published(warehouse: Warehouse, batch: str = FULL_LOAD) -> None:
-    """Replace staging by the valid arrivals of the warehouse's published folder."""
-    load_table(warehouse, STAGING, read_published(warehouse.spark, published_path(warehouse)), batch=batch)
+def stage(warehouse: Warehouse, arrivals: DataFrame, batch: str = FULL_LOAD) -> None:
+    """Outside a build, replace staging by the valid ones of some cleaned arrivals and keep the others."""
+    abandon_stopped_build(warehouse)
+    load_table(warehouse, STAGING, arrivals, batch)
 
 
 def publish_and_stage(warehouse: Warehouse, arrivals: DataFrame, batch: str = FULL_LOAD) -> None:
     """Take cleaned arrivals into staging by way of the published folder."""
+    abandon_stopped_build(warehouse)
     publish(arrivals, published_path(warehouse))
-    stage_published(warehouse, batch)
+    stage(warehouse, read_published(warehouse.spark, published_path(warehouse)), batch)
 
 
 def append_to_fact(warehouse: Warehouse, selection: Selection | None = None) -> None:
@@ -115,7 +118,7 @@ def append_arrival_fact(
     arrivals = read_cleaned_arrivals(spark, source_dir)
     is_history = (F.col("i94yr") < current_year) & F.col("i94yr").isNotNull()
     for batch, rows in (("history", arrivals.where(is_history)), ("current", arrivals.where(~is_history))):
-        load_table(warehouse, STAGING, rows, batch=batch)
+        stage(warehouse, rows, batch)
         append_to_fact(warehouse, selection)
     require_loaded(warehouse, FACT)
     return warehouse.read(FACT)

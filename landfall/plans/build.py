@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from landfall.cleaning.arrivals import cleaned
 from landfall.cleaning.tables import ORIGINS
 from landfall.operators.stacking import stack_named
-from landfall.plans.arrivals import publish, published_path, replace_fact_months, stage_published
+from landfall.plans.arrivals import publish, published_path, read_published, replace_fact_months
 from landfall.plans.dimensions import load_visa_dimension, rebuild_time
 from landfall.plans.loading import load_table
 from landfall.runtime.session import in_parallel
 from landfall.sources.tables import read_source
 from landfall.warehouse.gates import require_loaded
-from landfall.warehouse.journal import Journal, PlannedStop, StoppingJournal
+from landfall.warehouse.journal import Journal, PlannedStop, StoppingJournal, abandon_stopped_build
 from landfall.warehouse.model import FACT, SOURCED_DIMENSIONS, STAGING, TABLES, TIME
 from landfall.warehouse.spec import ID, TableSpec
 from landfall.warehouse.store import Warehouse, WarehouseTarget, open_warehouse
@@ -31,15 +31,16 @@ def read_raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
 
 
 def _load_arrivals(warehouse: Warehouse, raw: RawTables, journal: Journal) -> None:
-    journal.once("published", lambda: publish(cleaned(raw["arrivals"]), published_path(warehouse)))
-    journal.once(STAGING.name, lambda: stage_published(warehouse, journal.batch))
+    spark, folder = warehouse.spark, published_path(warehouse)
+    journal.once("published", lambda: publish(cleaned(raw["arrivals"]), folder))
+    journal.once(STAGING.name, lambda: load_table(warehouse, STAGING, read_published(spark, folder), journal.batch))
     journal.once(FACT.name, lambda: replace_fact_months(warehouse))
     journal.once(TIME.name, lambda: rebuild_time(warehouse))
 
 
 def _load_dimension(warehouse: Warehouse, raw: RawTables, journal: Journal, spec: TableSpec) -> None:
     source, clean = ORIGINS[spec]
-    journal.once(spec.name, lambda: load_table(warehouse, spec, clean(raw[source]), batch=journal.batch))
+    journal.once(spec.name, lambda: load_table(warehouse, spec, clean(raw[source]), journal.batch))
 
 
 def _load_summary(warehouse: Warehouse, spec: TableSpec, batch: str) -> DataFrame:
@@ -104,8 +105,7 @@ def resume_warehouse_build(spark: SparkSession, source_dir: str, target: Warehou
 
 def recreate_tables(warehouse: Warehouse) -> DataFrame:
     """Drop the seven tables with their rows, create them again and describe them. Other tables are left alone."""
-    # An entry of its own in the journal keeps a stopped build from being resumed into the emptied tables.
-    Journal(warehouse).close()
+    abandon_stopped_build(warehouse)
     in_parallel(warehouse.spark, *(partial(warehouse.recreate, spec) for spec in TABLES))
 
     def description(spec: TableSpec) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from landfall.cleaning.arrivals import cleaned, read_cleaned_arrivals
 from landfall.operators.identity import number_rows
 from landfall.operators.stacking import sum_side_by_side
-from landfall.plans.arrivals import append_to_fact, publish_and_stage, replace_fact_months
+from landfall.plans.arrivals import append_to_fact, publish_and_stage, replace_fact_months, stage
 from landfall.plans.dimensions import add_days, rebuild_time
-from landfall.plans.loading import load_table, next_id
+from landfall.plans.loading import next_id
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import in_parallel
 from landfall.runtime.writing import store
@@ -118,7 +118,7 @@ def refresh_fact_months(spark: SparkSession, source_dir: str, target: WarehouseT
     warehouse = open_warehouse(spark, target)
 
     def load_history() -> None:
-        load_table(warehouse, STAGING, read_cleaned_arrivals(spark, source_dir))
+        stage(warehouse, read_cleaned_arrivals(spark, source_dir))
         replace_fact_months(warehouse)
 
     files = read_source(spark, source_dir, "arrival_files")

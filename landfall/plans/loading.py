@@ -27,7 +27,7 @@ def next_id(warehouse: Warehouse, spec: TableSpec) -> int:
 
 
 def load_table(
-    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, *, append: bool = False, batch: str = FULL_LOAD
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, batch: str = FULL_LOAD, *, append: bool = False
 ) -> None:
     """Replace a table by, or extend it with, the rows that meet its constraints, and keep the others.
 

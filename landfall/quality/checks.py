@@ -16,8 +16,8 @@ from landfall.cleaning.tables import cleaned_rows, loadable_rows
 from landfall.operators.keys import orphan_codes, repeated_keys
 from landfall.operators.profile import completeness, count_rows
 from landfall.operators.stacking import stack_named, sum_side_by_side
-from landfall.plans.arrivals import replace_fact_months
-from landfall.plans.loading import FULL_LOAD, load_table
+from landfall.plans.arrivals import replace_fact_months, stage
+from landfall.plans.loading import FULL_LOAD
 from landfall.runtime.scratch import materialize
 from landfall.sources.tables import read_source
 from landfall.warehouse.constraints import breaches, count_breaches
@@ -129,7 +129,7 @@ def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_arrivals(spark: SparkSession, source_dir: str, target: WarehouseTarget = None) -> DataFrame:
     """Stage the arrivals and return the ones that were set aside, complete and with all their reasons."""
     warehouse = open_warehouse(spark, target)
-    load_table(warehouse, STAGING, cleaned_rows(spark, source_dir, STAGING))
+    stage(warehouse, cleaned_rows(spark, source_dir, STAGING))
     return warehouse.refused(STAGING, FULL_LOAD)
 
 

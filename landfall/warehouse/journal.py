@@ -7,9 +7,17 @@ from landfall.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+_RUNS = "_runs"
 _CLOSED = "_closed"
 
 
+def _latest_run(warehouse: Warehouse) -> tuple[int, bool]:
+    """The number of the latest run, or 0, and whether it was left open."""
+    runs = warehouse.root / _RUNS
+    latest = max(map(int, runs.names("[0-9]*")), default=0)
+    return latest, latest > 0 and not (runs / str(latest)).has(_CLOSED)
+
+
 class Journal:
     """One run of the build: a numbered folder in the warehouse with a marker file for each finished step.
 
@@ -17,11 +25,9 @@ class Journal:
     """
 
     def __init__(self, warehouse: Warehouse, resume: bool = False):
-        runs = warehouse.root / "_runs"
-        latest = max(map(int, runs.names("[0-9]*")), default=0)
-        is_open = latest > 0 and not (runs / str(latest)).has(_CLOSED)
+        latest, is_open = _latest_run(warehouse)
         self.run = latest if resume and is_open else latest + 1
-        self._folder = runs / str(self.run)
+        self._folder = warehouse.root / _RUNS / str(self.run)
         self._folder.create()
 
     @property
@@ -46,6 +52,13 @@ class Journal:
         self._folder.write(_CLOSED)
 
 
+def abandon_stopped_build(warehouse: Warehouse) -> None:
+    """Keep a stopped build from being resumed. Call this before replacing anything that it may have finished."""
+    _, is_open = _latest_run(warehouse)
+    if is_open:
+        Journal(warehouse, resume=True).close()
+
+
 class PlannedStop(Exception):
     """Raised by a ``StoppingJournal``."""
 

@@ -1,65 +1,80 @@
-"""Writing minimal SAS7BDAT files: little-endian, 64-bit and uncompressed, with one page of metadata."""
+"""Writing minimal SAS7BDAT files with one page of metadata."""
 
 import math
 import struct
+from dataclasses import dataclass
 
-from pandas.io.sas.sas_constants import magic
+from pandas.io.sas.sas_constants import magic, rle_compression
 
 from landfall.sources.tables import SCHEMAS
 
 PAGE = 8192
-_PAGE_HEADER = 40
 _TEXT_WIDTH = 72
+_METADATA_PAGE, _DATA_PAGE, _MIXED_PAGE = 0x000, 0x100, 0x200
 
 
-def _block(size: int, *fields: tuple) -> bytes:
-    """Zeros, except for ``(offset, struct format, *values)`` fields."""
-    block = bytearray(size)
-    for offset, layout, *values in fields:
-        struct.pack_into("<" + layout, block, offset, *values)
-    return bytes(block)
+@dataclass(frozen=True)
+class Layout:
+    """The ways in which SAS installations differ. A compressed file keeps its rows among the subheaders."""
 
+    word: int = 8
+    byte_order: str = "<"
+    rows_beside_metadata: int = 0
+    compressed: bool = False
 
-def _metadata_page(columns: dict, widths: list[int], rows: int, records: list[bytes]) -> bytes:
-    count = len(columns)
-    names = b"".join(name.encode().ljust(32) for name in columns)
-    name_places = [(16 + 8 * i, "HHH", 0, 32 + 32 * i, len(name)) for i, name in enumerate(columns)]
+    def block(self, size: int, *fields: tuple) -> bytes:
+        """Zeros, except for ``(offset, struct format, *values)`` fields, in which W and w stand for words."""
+        block, words = bytearray(size), str.maketrans("Ww", "Qq" if self.word == 8 else "Ii")
+        for offset, form, *values in fields:
+            struct.pack_into(self.byte_order + form.translate(words), block, offset, *values)
+        return bytes(block)
+
+    def page(self, subheaders: list[bytes], records: list[bytes]) -> bytes:
+        kind = _MIXED_PAGE if subheaders and records else _DATA_PAGE if records else _METADATA_PAGE
+        fields = [(4 * self.word, "HHH", kind, len(subheaders) + len(records), len(subheaders))]
+        front, back = 4 * self.word + 8, PAGE
+        for subheader in subheaders:
+            back -= len(subheader)
+            fields += [(front, "WWxB", back, len(subheader), 1), (back, f"{len(subheader)}s", subheader)]
+            front += 3 * self.word
+        data = b"".join(records)
+        return self.block(PAGE, *fields, (front + front % 8, f"{len(data)}s", data))
+
+
+def _metadata(columns: dict, widths: list[int], rows: int, layout: Layout) -> list[bytes]:
+    block, word, count = layout.block, layout.word, len(columns)
+    sizes = [(5 * word, "WW", sum(widths), rows), (9 * word, "W", count), (15 * word, "W", layout.rows_beside_metadata)]
+    names = b"".join(name.encode().ljust(32) for name in columns) + (rle_compression if layout.compressed else b"")
+    name_places = [(word + 8 + 8 * i, "HHH", 0, 32 + 32 * i, len(name)) for i, name in enumerate(columns)]
     attributes = [
-        (16 + 16 * i, "QIxxB", sum(widths[:i]), widths[i], 1 if kind == "double" else 2)
+        ((word + 8) * (i + 1), "WIxxB", sum(widths[:i]), widths[i], 1 if kind == "double" else 2)
         for i, kind in enumerate(columns.values())
     ]
-    subheaders = [
-        _block(808, (0, "I", 0xF7F7F7F7), (40, "QQ", sum(widths), rows), (72, "Q", count), (120, "Q", len(records))),
-        _block(24, (0, "I", 0xF6F6F6F6), (8, "Q", count)),
-        _block(40, (0, "qH", -3, 32 + len(names))) + names,
-        _block(28 + 8 * count, (0, "q", -1), *name_places),
-        _block(28 + 16 * count, (0, "q", -4), *attributes),
-        *[_block(64, (0, "q", -1026))] * count,
-    ]
-    data, end = b"".join(records), PAGE
-    fields = [
-        (32, "HHH", 0x200 if records else 0, len(subheaders) + len(records), len(subheaders)),
-        (_PAGE_HEADER + 24 * len(subheaders), f"{len(data)}s", data),
+    return [
+        block(808, (0, "W", 0xF7F7F7F7), *sizes),
+        block(3 * word, (0, "WW", 0xF6F6F6F6, count)),
+        block(word + 32, (0, "wH", -3, 32 + len(names))) + names,
+        block(2 * word + 12 + 8 * count, (0, "w", -1), *name_places),
+        block(2 * word + 12 + (word + 8) * count, (0, "w", -4), *attributes),
+        *[block(64, (0, "w", -1026))] * count,
     ]
-    for i, subheader in enumerate(subheaders):
-        end -= len(subheader)
-        fields += [(_PAGE_HEADER + 24 * i, "QQ", end, len(subheader)), (end, f"{len(subheader)}s", subheader)]
-    return _block(PAGE, *fields)
 
 
-def _cell(value, kind: str) -> bytes:
+def _cell(value, kind: str, layout: Layout) -> bytes:
     if kind == "double":
-        return struct.pack("<d", math.nan if value is None else value)
+        return layout.block(8, (0, "d", math.nan if value is None else value))
     return (value if isinstance(value, bytes) else (value or "").encode()).ljust(_TEXT_WIDTH)
 
 
-def sas_file(rows: list[dict], columns: dict = SCHEMAS["arrivals"], rows_beside_metadata: int = 0) -> bytes:
+def sas_file(rows: list[dict], columns: dict = SCHEMAS["arrivals"], layout: Layout = Layout()) -> bytes:
     widths = [8 if kind == "double" else _TEXT_WIDTH for kind in columns.values()]
-    records = [b"".join(_cell(row.get(name.lower()), kind) for name, kind in columns.items()) for row in rows]
-    per_page = (PAGE - _PAGE_HEADER) // sum(widths)
-    pages = [_metadata_page(columns, widths, len(rows), records[:rows_beside_metadata])]
-    for start in range(rows_beside_metadata, len(records), per_page):
+    records = [b"".join(_cell(row.get(name.lower()), kind, layout) for name, kind in columns.items()) for row in rows]
+    pages = [layout.page(_metadata(columns, widths, len(rows), layout), records[: layout.rows_beside_metadata])]
+    per_page = (PAGE - 40) // (sum(widths) + 24)
+    for start in range(layout.rows_beside_metadata, len(records), per_page):
         chunk = records[start : start + per_page]
-        pages.append((_block(_PAGE_HEADER, (32, "HH", 0x100, len(chunk))) + b"".join(chunk)).ljust(PAGE, b"\0"))
-    header = _block(PAGE, (0, "32s", magic), (32, "cxxcxB", b"3", b"3", 1), (200, "IIQ", PAGE, PAGE, len(pages)))
+        pages.append(layout.page(chunk, []) if layout.compressed else layout.page([], chunk))
+    wide = b"3" if layout.word == 8 else b"\x22"
+    flags = (32, "cxxcxB", wide, wide, layout.byte_order == "<")
+    header = layout.block(PAGE, (0, "32s", magic), flags, (192 + layout.word, "IIW", PAGE, PAGE, len(pages)))
     return header + b"".join(pages)

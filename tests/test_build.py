@@ -6,6 +6,7 @@ import pytest
 
 from landfall.operators.profile import count_rows
 from landfall.plans import build
+from landfall.plans.arrivals import stage_arrivals
 from landfall.plans.raw_files import build_from_deliveries
 from landfall.plans.releases import Releases, refresh_while_readers_query
 from landfall.sources.feeds import AIRPORT_FEED, DEMOGRAPHICS_FEED
@@ -58,6 +59,14 @@ def test_a_build_resumes_from_any_stop_without_redoing_finished_steps(spark, sma
     assert warehouse.read(VISA).inputFiles() == visa_files
 
 
+def test_a_stopped_build_starts_over_once_another_load_has_used_staging(spark, small_dir, awkward_dir, warehouse):
+    with pytest.raises(PlannedStop):
+        build.run_build(warehouse, build.read_raw_tables(spark, small_dir), StoppingJournal(warehouse, FACT.name))
+    stage_arrivals(spark, awkward_dir, warehouse)
+    report = build.build_warehouse(spark, small_dir, warehouse, resume=True)
+    assert_matches_definition(report, small_dir, "build_report")
+
+
 def test_a_reset_creates_the_seven_tables_as_declared(spark, small_dir):
     assert_same_rows(
         build.reset_warehouse(spark, small_dir),

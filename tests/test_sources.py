@@ -9,7 +9,7 @@ from landfall.sources.sas import land_sas, land_sas_files
 from landfall.sources.tables import SCHEMAS, columns, read_source
 from tests.support import plain
 from tests.support.compare import assert_matches_definition, assert_same_rows, job_name
-from tests.support.sas_files import PAGE, sas_file
+from tests.support.sas_files import PAGE, Layout, sas_file
 from tests.support.settings import session_settings
 from tests.support.sources import arrival, delivery, source_frame
 
@@ -52,13 +52,21 @@ def test_sas_files_on_disk_come_back_exactly_and_replace_the_earlier_landing(spa
     assert landing.receipts.select("file_name", "records").collect() == [("words.sas7bdat", 60_000)]
 
 
-@pytest.mark.parametrize("rows_beside_metadata", [0, 2])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        Layout(),
+        Layout(rows_beside_metadata=2),
+        Layout(word=4, rows_beside_metadata=2),
+        Layout(byte_order=">"),
+        Layout(word=4, byte_order=">"),
+    ],
+    ids=repr,
+)
 @pytest.mark.parametrize("piece_bytes", [200_000, 24 * PAGE])
-def test_a_large_sas_file_is_decoded_in_pieces_and_still_all_or_nothing(
-    spark, tmp_path, piece_bytes, rows_beside_metadata
-):
+def test_a_large_sas_file_is_decoded_in_pieces_and_still_all_or_nothing(spark, tmp_path, piece_bytes, layout):
     rows = [arrival(cicid=float(number), fltno=f"{number:05}") for number in range(1000)]
-    content = sas_file(rows, rows_beside_metadata=rows_beside_metadata)
+    content = sas_file(rows, layout=layout)
     # The damage to the other three is made up for the test.
     garbled, cut, blanked = content.replace(b"00990", b"\xff0990"), content[:-PAGE], content[:-PAGE] + bytes(PAGE)
     files = [delivery(number, "large", data) for number, data in enumerate([content, garbled, cut, blanked])]
@@ -70,6 +78,12 @@ def test_a_large_sas_file_is_decoded_in_pieces_and_still_all_or_nothing(
     assert len(list(tmp_path.glob("part=records-0/*.parquet"))) > 1
 
 
+def test_a_compressed_sas_file_is_decoded_whole(spark, tmp_path):
+    rows = [arrival(cicid=float(number)) for number in range(500)]
+    files = source_frame(spark, "arrival_files", [delivery(1, "a", sas_file(rows, layout=Layout(compressed=True)))])
+    assert_same_rows(land_sas(files, str(tmp_path), piece_bytes=200_000).records, [(1, *row.values()) for row in rows])
+
+
 @pytest.mark.parametrize(
     "job, feed",
     [
