@@ -1,0 +1,21 @@
+"""Choosing how Spark generates code for steps over two dozen columns."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+# Fusing all casts and checks of a wide row can give a method beyond the 8000 bytes that the JVM is willing to
+# compile, which then runs five times slower. With this limit, Spark leaves such a stage unfused.
+COMPILABLE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+# Below that size, fused code is faster, but only after seconds of compiling that a short job never earns back.
+_QUICK_TO_COMPILE = {**COMPILABLE, "spark.sql.codegen.maxFields": "24"}
+_SHORT_JOB_BYTES_PER_CORE = 32 * 2**20
+
+
+def codegen_settings(rows: DataFrame) -> Mapping[str, str]:
+    """The settings under which ``rows`` is computed soonest, judging by the size of the files that it reads."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return _QUICK_TO_COMPILE if input_bytes < cores * _SHORT_JOB_BYTES_PER_CORE else COMPILABLE

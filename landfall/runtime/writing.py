@@ -1,16 +1,13 @@
-"""Writing Parquet with settings that suit wide rows, and never over anything but earlier output."""
+"""Writing Parquet folders, and never over anything but earlier output."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from landfall.runtime.codegen import codegen_settings
 from landfall.runtime.files import Folder
 from landfall.runtime.session import session_defaults
 
-# Fusing the casts and checks of two dozen columns gives one method that the JVM compiles late or, beyond 8000
-# bytes, never; it then runs five times slower. Such steps get code generated per expression instead.
-WIDE_ROWS = {"spark.sql.codegen.maxFields": "24", "spark.sql.codegen.hugeMethodLimit": "8000"}
-
 _SPARK_FILES = ("part-", "_", ".spark-staging-")
 
 
@@ -30,7 +27,7 @@ def write_parquet(
     if mode == "overwrite":
         require_replaceable(Folder(rows.sparkSession, path))
     writer = rows.write.options(partitionOverwriteMode="static", **options)
-    with session_defaults(rows.sparkSession, WIDE_ROWS):
+    with session_defaults(rows.sparkSession, codegen_settings(rows)):
         writer.parquet(path, mode, list(partition_by) or None)
 
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from landfall.runtime import scratch
+from landfall.runtime.codegen import COMPILABLE, codegen_settings
 from landfall.runtime.files import Folder
 from landfall.runtime.session import in_parallel, session_defaults
 from landfall.runtime.writing import store
@@ -50,6 +51,11 @@ def test_defaults_yield_to_the_user_and_last_until_the_last_block_ends(spark):
     assert [spark.conf.get(key, None) for key in defaults] == ["8", None]
 
 
+def test_only_short_jobs_give_up_fused_code_for_wide_rows(spark):
+    assert codegen_settings(spark.range(10**12)) == COMPILABLE
+    assert "spark.sql.codegen.maxFields" in codegen_settings(spark.range(10))
+
+
 def test_parallel_actions_all_end_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
