@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-import landfall
 from landfall.plans import build, deliveries, export
 from landfall.plans.raw_files import build_from_files
 from landfall.plans.releases import Releases
@@ -32,6 +31,8 @@ log = logging.getLogger(__name__)
 
 _ROWS_SHOWN = 50
 
+_JOB_PACKAGES = ("cleaning", "models", "plans", "quality", "reports", "sources", "streaming")
+
 _TABLE_OF_OPTION = {
     "arrivals": "arrivals",
     "airports": "airport_codes",
@@ -67,10 +68,11 @@ def _is_source_job(function: Callable) -> bool:
 def source_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Find the package's public functions that make a DataFrame from just a session and a source folder."""
     jobs = {}
-    for module in pkgutil.walk_packages(landfall.__path__, "landfall."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            if not name.startswith("_") and _is_source_job(function):
-                jobs[name] = function
+    for package in (importlib.import_module(f"landfall.{name}") for name in _JOB_PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+                if not name.startswith("_") and _is_source_job(function):
+                    jobs[name] = function
     return jobs
 
 

@@ -15,7 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCHES_AT_ONCE = 100
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     """For the nodes 0 to ``nodes - 1``, the lowest node that each is connected to."""
     root = np.arange(nodes)
     while not np.array_equal(root[a], root[b]):
@@ -33,5 +33,5 @@ def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ranks = np.concatenate([rank_a, rank_b])[first]
         by_rank = np.argsort(ranks)
         nodes, ranks, ends = nodes[by_rank], ranks[by_rank], np.argsort(by_rank)[ends]
-        leader = _lowest_connected(ends[: len(a)], ends[len(a) :], len(nodes))
+        leader = lowest_connected(ends[: len(a)], ends[len(a) :], len(nodes))
         yield pa.record_batch({"node": nodes, "leader": nodes[leader], "rank": ranks[leader]})

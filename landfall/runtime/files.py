@@ -1,5 +1,8 @@
 """Marker files and listings on any file system that the session can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +38,17 @@ class Folder:
         file_system.deleteOnExit(path)
         return self / name
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator["Folder"]:
+        """Create a subfolder that must not exist yet, and remove it when the block ends."""
+        folder = self.create_transient(name)
+        try:
+            yield folder
+        finally:
+            file_system, path = folder._resolve()
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
     def names(self, pattern: str = "*") -> list[str]:
         """List the entries that match a glob pattern, in name order. A folder that does not exist has none."""
         file_system, path = self._resolve()

@@ -1,15 +1,20 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.runtime.files import Folder
-from landfall.runtime.session import is_local
+from landfall.runtime.session import is_local, session_defaults
 from landfall.runtime.writing import store
 
+Keep = Callable[[DataFrame], DataFrame]
+"""Computes rows once and returns a scan of them."""
+
 
 def _shared_storage(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -31,10 +36,28 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark).path}/{purpose}-{uuid4().hex[:16]}"
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the writes of a block remove their shuffle files when they end, not at some later garbage collection."""
+    return session_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch space.
 
     Besides cutting lineage, this gives the planner the true size of the result: a join then broadcasts it
     only if it is below ``spark.sql.autoBroadcastJoinThreshold``, and otherwise can split its hot keys.
     """
-    return store(rows, scratch_path(rows.sparkSession, "rows"))
+    with freeing_shuffles(rows.sparkSession):
+        return store(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """Give a block a ``materialize`` of its own for bulky steps, whose files are removed when the block ends."""
+    with _session_folder(spark).temporary(f"work-{uuid4().hex[:16]}") as folder:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            with freeing_shuffles(spark):
+                return store(rows, f"{folder.path}/{uuid4().hex[:16]}", compression="zstd")
+
+        yield keep

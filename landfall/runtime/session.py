@@ -14,6 +14,9 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to plan a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fusing all casts and checks of a wide row can give a method beyond the 8000 bytes that the JVM is willing to
+    # compile, which then runs five times slower. With this limit, Spark leaves such a stage unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _defaults_lock = Lock()

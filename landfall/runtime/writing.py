@@ -4,17 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from landfall.runtime.codegen import codegen_settings
 from landfall.runtime.files import Folder
-from landfall.runtime.session import session_defaults
 
-_SPARK_FILES = ("part-", "_", ".spark-staging-")
+_SPARK_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-")
 
 
 def require_replaceable(folder: Folder) -> None:
     """Raise unless the folder is absent or holds only Spark output, so that a mistyped path costs no files."""
-    if folder.has("_SUCCESS"):
-        return
     foreign = [name for name in folder.names() if not name.startswith(_SPARK_FILES) and "=" not in name]
     if foreign:
         raise FileExistsError(f"{folder.path} is not replaced, because it holds {foreign[0]}")
@@ -27,11 +23,10 @@ def write_parquet(
     if mode == "overwrite":
         require_replaceable(Folder(rows.sparkSession, path))
     writer = rows.write.options(partitionOverwriteMode="static", **options)
-    with session_defaults(rows.sparkSession, codegen_settings(rows)):
-        writer.parquet(path, mode, list(partition_by) or None)
+    writer.parquet(path, mode, list(partition_by) or None)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Write ``rows`` in place of earlier output and return a scan of what was written."""
-    write_parquet(rows, path)
+    write_parquet(rows, path, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

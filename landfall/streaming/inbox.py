@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from landfall.runtime.codegen import COMPILABLE
 from landfall.runtime.scratch import scratch_path
 from landfall.runtime.session import is_local, session_defaults
 from landfall.runtime.writing import write_parquet
@@ -44,7 +43,7 @@ class Inbox:
 
     def drain(self, writer: DataStreamWriter, defaults: Mapping[str, str] | None = None) -> None:
         """Process the files that are present and not yet done, then stop. ``defaults`` hold for this stream only."""
-        defaults = {**COMPILABLE, **(defaults or {})}
+        defaults = dict(defaults or {})
         if is_local(self.spark):
             # State is never coalesced, and one machine gains nothing from Spark's 200 state stores.
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)

@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.values import quoted, sql_text
-from landfall.runtime.codegen import codegen_settings
 from landfall.runtime.files import Folder
 from landfall.runtime.scratch import scratch_path
-from landfall.runtime.session import session_defaults
-from landfall.runtime.writing import write_parquet
+from landfall.runtime.writing import require_replaceable, write_parquet
 from landfall.warehouse.spec import Field, TableSpec
 
 _DECLARATION = "landfall.declaration"
@@ -125,8 +123,8 @@ class Warehouse:
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace a table's content. A partitioned table keeps the partitions for which ``rows`` has nothing."""
-        with session_defaults(rows.sparkSession, codegen_settings(rows)):
-            _conformed(rows, spec).write.insertInto(self.create(spec), overwrite=True)
+        require_replaceable(self.root / spec.name)
+        _conformed(rows, spec).write.insertInto(self.create(spec), overwrite=True)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add rows, matched to the table's columns by name."""

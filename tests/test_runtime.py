@@ -5,7 +5,6 @@ from types import SimpleNamespace
 import pytest
 
 from landfall.runtime import scratch
-from landfall.runtime.codegen import COMPILABLE, codegen_settings
 from landfall.runtime.files import Folder
 from landfall.runtime.session import in_parallel, session_defaults
 from landfall.runtime.writing import store
@@ -51,9 +50,20 @@ def test_defaults_yield_to_the_user_and_last_until_the_last_block_ends(spark):
     assert [spark.conf.get(key, None) for key in defaults] == ["8", None]
 
 
-def test_only_short_jobs_give_up_fused_code_for_wide_rows(spark):
-    assert codegen_settings(spark.range(10**12)) == COMPILABLE
-    assert "spark.sql.codegen.maxFields" in codegen_settings(spark.range(10))
+def test_a_file_that_was_put_beside_earlier_output_is_not_replaced(spark, tmp_path):
+    store(spark.range(1), str(tmp_path))
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        store(spark.range(1), str(tmp_path))
+
+
+def test_a_workspace_removes_its_own_files_and_no_others(spark):
+    with scratch.workspace(spark) as keep:
+        step = keep(spark.range(5))
+        result = scratch.materialize(step)
+    folder, _, name = step.inputFiles()[0].rpartition("/")
+    assert not Folder(spark, folder).has(name)
+    assert result.count() == 5
 
 
 def test_parallel_actions_all_end_before_a_failure_is_raised(spark):
