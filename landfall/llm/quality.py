@@ -112,7 +112,9 @@ def learn_line_labels(
     """Fit the field on documents whose ``quality`` in ``labels`` is 1 (content) or 0 (boilerplate).
 
     The sample has at most ``max_documents`` documents, drawn by a hash of their id, and ``max_lines`` lines. Lines
-    take the label of their document, and the documents are strung together, so that the field sees labels change.
+    take the label of their document, except that a bad one may have good lines too: those that a first fit, without
+    neighbours, takes for content. The documents are strung together, so that the field sees labels change.
+
     Of several labels for an id the lowest counts; null labels and ids are skipped. Unless both labels occur, the
     field calls every line content.
     """
@@ -132,8 +134,10 @@ def learn_line_labels(
     if good.all() or not good.any():
         return ChainField(np.zeros(len(FEATURES)), bias=1.0, switch_cost=0.0)
     features = pc.list_flatten(lines["features"]).to_numpy().reshape(len(good), -1)
+    on_its_own = fit_field(features[None], good[None])
+    is_content = good | (features @ on_its_own.weights + on_its_own.bias > 0)
     chains = (np.arange(_CHAIN_LENGTH)[:, None] + np.arange(0, len(good), _CHAIN_LENGTH)) % len(good)
-    return fit_field(features[chains], good[chains])
+    return fit_field(features[chains], is_content[chains])
 
 
 def _measure(texts: pa.Array, field: ChainField) -> pa.StructArray:
