@@ -124,8 +124,13 @@ class Vocabulary:
         return B.lists(stops - touched[tokens], offsets), B.lists(stops, offsets)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, outputs: Sequence[str] = ("token_ids",)) -> DataFrame:
-    """Encode every text whole. Returns a row per input row: ``doc_id``, ``n_tokens`` and the chosen ``outputs``.
+def encode_texts(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    outputs: Sequence[str] = ("token_ids",),
+    carried: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """Encode every text whole. Returns a row per input row: the ``carried`` columns, ``n_tokens`` and the ``outputs``.
 
     - ``token_ids``, or ``packed_ids``: the same as little-endian 32-bit integers, as training code reads them.
     - ``starts`` and ``stops``: each token's range in the text, in code points from 0.
@@ -149,7 +154,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, outputs: Sequence[str]
 
     fields = ", ".join(["n_tokens bigint", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
     encoded = B.per_text(encode, fields, valid_text(), _TEXT_AT_ONCE)
-    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
+    return docs.select(*carried, encoded.alias("encoded")).select(*carried, "encoded.*")
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from landfall.runtime.scratch import materialize
 
 MAX_PERIOD = 2**14
-"""The most shares, and thus sources, that a mixture may have. It bounds the schedule that is broadcast."""
+"""The most shares that a mixture may have. It bounds the schedule that is broadcast."""
+
+# The stream of all sources that have no share of their own.
+_REST = "*"
 
 _PLACEMENT = ("position", "slot", "block", "release", "deadline", "weight", "selected")
 
@@ -48,11 +51,12 @@ def _one_period(shares: DataFrame) -> DataFrame:
 
 def _given_shares(sizes: DataFrame, weights: Mapping[str | None, int]) -> tuple[DataFrame, int]:
     """The shares as a table, and the number of slots before the first source fails to deliver a block."""
-    if not any(weights.values()) or any(not isinstance(share, int) or share < 0 for share in weights.values()):
-        raise ValueError("Weights are whole numbers, none negative and not all 0")
+    period = sum(weights.values())
+    if not 0 < period <= MAX_PERIOD or any(not isinstance(share, int) or share < 0 for share in weights.values()):
+        raise ValueError(f"Weights are whole numbers, none negative, with a sum from 1 to {MAX_PERIOD}")
     entries = (F.struct(_stream(F.lit(source)), F.lit(share).cast("bigint")) for source, share in weights.items())
     shares = sizes.sparkSession.range(1).select(F.inline(F.array(*entries))).toDF("stream", "share").where("share > 0")
-    first_missing_release = F.expr(f"min(nvl(blocks, 0) * {sum(weights.values())} DIV share)")
+    first_missing_release = F.expr(f"min(nvl(ceil(blocks), 0) * {period} DIV share)")
     return shares, shares.join(sizes, "stream", "left").agg(first_missing_release).first()[0]
 
 
@@ -60,44 +64,47 @@ def _damped_shares(sizes: DataFrame, temperature: float) -> tuple[DataFrame, int
     """Shares in proportion to size up to the median source and to its root beyond, and the slots that they fill."""
     sources, median = sizes.agg(F.count("*"), F.median("blocks")).first()
     blocks = F.col("blocks")
-    quotas = sizes.withColumn("quota", F.least(blocks, F.round(F.pow(blocks / median, 1 / temperature) * median)))
+    quotas = sizes.withColumn("quota", F.least(blocks, F.pow(blocks / median, 1 / temperature) * median))
     resolution = min(max(2048, 16 * sources), MAX_PERIOD // 2)
     periods = quotas.agg(F.ceil(F.sum("quota") / resolution)).first()[0] or 1
-    shares = quotas.select("stream", F.greatest(F.floor(F.col("quota") / periods), F.lit(1)).alias("share"))
+    stream = F.when(F.col("quota") >= periods, F.col("stream")).otherwise(_REST).alias("stream")
+    shares = quotas.groupBy(stream).agg(F.greatest(F.floor(F.sum("quota") / periods), F.lit(1)).alias("share"))
     return shares, periods * (shares.agg(F.sum("share")).first()[0] or 0)
 
 
-def _ranked(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Number the rows of each source from 0 in a shuffled order. Also returns the ``count`` per source and range.
+def _with_shares(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """Move the rows of sources without a share into the common stream, and add the ``share`` of each row's stream."""
+    named = rows.join(F.broadcast(shares), "stream", "left")
+    pooled = named.withColumn("stream", F.when(F.isnull("share"), _REST).otherwise(F.col("stream"))).drop("share")
+    return pooled.join(F.broadcast(shares), "stream", "left")
 
-    Every source is cut into ranges of its shuffling hash, so that no task numbers a whole source.
-    """
-    range_bits = min(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2)
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        _stream(F.col("source")).alias("stream"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-    ).withColumn("range", F.shiftright("draw", 64 - range_bits))
-    counts = materialize(rows.groupBy("stream", "range").count())
+
+def _ranked(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Number the rows of each stream from 0 by their ``draw``, one range of draws to a task."""
+    totals = counts.groupBy("stream", "range").agg(F.sum("count").alias("count"))
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("range")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("stream", "range").orderBy("draw")) - 1
-    placed = rows.join(counts.select("stream", "range", before.alias("before")), ["stream", "range"])
-    return placed.select("row", "stream", (F.col("before") + within).alias("rank")), counts
+    placed = rows.join(totals.select("stream", "range", before.alias("before")), ["stream", "range"])
+    return placed.withColumn("rank", F.col("before") + within)
 
 
 def _scheduled(
     docs: DataFrame, weights: Mapping[str | None, int] | None, block_size: int, temperature: float, seed: int
 ) -> DataFrame:
-    rows, counts = _ranked(docs, seed)
-    sizes = counts.groupBy("stream").agg(F.ceil(F.sum("count") / block_size).alias("blocks"))
+    range_bits = min(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2)
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        _stream(F.col("source")).alias("stream"),
+        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+    ).withColumn("range", F.shiftright("draw", 64 - range_bits))
+    counts = materialize(rows.groupBy("stream", "range").count())
+    sizes = counts.groupBy("stream").agg((F.sum("count") / block_size).alias("blocks"))
     shares, slots = _damped_shares(sizes, temperature) if weights is None else _given_shares(sizes, weights)
     shares = materialize(shares)
     period = shares.agg(F.sum("share")).first()[0] or 1
-    if period > MAX_PERIOD:
-        raise ValueError(f"A mixture has at most {MAX_PERIOD} shares, not {period}; use fewer or coarser sources")
 
     return (
-        rows.join(F.broadcast(shares), "stream", "left")
+        _ranked(_with_shares(rows, shares), _with_shares(counts, shares))
         .withColumn("block", F.expr(f"rank DIV {block_size:d}"))
         .withColumn("turn", F.expr("block % share"))
         .join(F.broadcast(materialize(_one_period(shares))), ["stream", "turn"], "left")
@@ -124,12 +131,13 @@ def schedule_sources(
 
     ``weights`` are whole shares, such as ``{"web": 7, "books": 3}``; the mixture then ends as soon as a source runs
     dry. Without them, sources up to the median size keep their proportions, larger ones count with the
-    ``temperature``-th root of their excess, and the mixture lasts as long as those supplies allow. A source too
-    small for one share of that is used up early and leaves its later slots empty. No document is repeated.
+    ``temperature``-th root of their excess, and the mixture lasts as long as those supplies allow. Sources too small
+    for one of its 2,048 to 8,192 shares, however many, are scheduled together as one; if even that is too small,
+    it leaves its later slots empty. No document is repeated.
 
     Returns all rows and columns, and adds or replaces: ``position`` and ``slot`` in the mixture; the ``block`` of
     the source with its ``release`` and ``deadline``; the source's ``weight``; and ``selected``, false for what lies
-    beyond the end. A source without a share has weight 0 and no slots.
+    beyond the end. A source that ``weights`` omits has weight 0 and no slots.
 
     Texts are not looked at. A null source is a source like any other. Documents are shuffled by ``seed`` and id;
     rows with the same id, or without one, take consecutive places. No rows give no rows.

@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.texts import documents, prose, stored_rows
+from tests.support.settings import session_settings
 
 COLUMNS = ("doc_id", "text", "lang", "source")
 
@@ -34,8 +35,9 @@ def test_the_decisions_of_every_stage_reach_the_end(spark, tmp_path):
     rows = [(doc_id, prose(doc_id, 800), "xx", source) for doc_id, source in sources.items()]
     rows += [(100, "1 2 3", "xx", "a"), (101, prose(40, 800), "xx", "a"), (102, prose(41, 800).upper(), None, "b")]
     documents(spark, rows, COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
-    kept = Counter(sources[row.doc_id] for row in corpus_pipeline.run(spark, str(tmp_path)).collect())
-    assert kept == {"large": 12, "a": 4, "b": 4}
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        kept = sorted(corpus_pipeline.run(spark, str(tmp_path)).collect(), key=lambda row: row.position)
+    assert [sources[row.doc_id] for row in kept] == ["large", "large", "a", "b", "large"] * 4
 
 
 def test_most_documents_come_through_once_and_decode_to_their_text(spark, medium_dir):
