@@ -4,12 +4,14 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return those rows with their columns, extra ones included, and no rows give no rows.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import bpe, copies, language, mixing, simhash
 from landfall.llm.corpus import read_table
 from landfall.llm.jobs import multilingual_vocabulary
+from landfall.operators.identity import number_rows, number_stored_rows
 from landfall.runtime.scratch import materialize, workspace
 
 
@@ -37,8 +39,18 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id, n_tokens, token_ids`` and the SHA-256 of what they decode to. A null text has no tokens."""
-    encoded = bpe.encode_texts(docs, multilingual_vocabulary(), ["token_ids", "decoded"])
+    """Per row: ``doc_id``, its ``position``, ``n_tokens``, ``token_ids`` and the SHA-256 of what they decode to.
+
+    Positions count from 0 through the files of the stage before, so they keep the order of the mixture however those
+    are split among tasks. A null text has no tokens, and repeated rows get equal ones.
+    """
+    texts = docs.select("doc_id", "text")
+    try:
+        numbered = number_stored_rows(texts, 0, "position")
+    except AnalysisException:
+        # Rows that do not come straight from files have no order to keep.
+        numbered = number_rows(texts, 0, "position")
+    encoded = bpe.encode_texts(numbered, multilingual_vocabulary(), ["token_ids", "decoded"], ["doc_id", "position"])
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
@@ -56,6 +68,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     *preparing, (_, last) = STAGES
     with workspace(spark) as keep:
-        for _, stage in preparing:
-            docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        for number, (_, stage) in enumerate(preparing, start=1):
+            # Only what the last stage reads has to outlast this call.
+            write = materialize if number == len(preparing) else keep
+            docs = write(stage(spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
