@@ -69,6 +69,11 @@ def is_finite(name: str) -> Column:
     return F.abs(quoted(name)) < float("inf")
 
 
+def row_hash(*names: str) -> Column:
+    """A quick 64-bit hash of the columns. Spark's own would not notice a value moving to a neighbouring null."""
+    return F.expr("xxhash64(" + ", ".join(f"isnull({column}), {column}" for column in map(quoted, names)) + ")")
+
+
 def row_digest(*names: str) -> Column:
     """A SHA-256 of the columns that tells null from empty text and keeps neighbouring values apart."""
     values = ", ".join(f"CAST({quoted(name)} AS string)" for name in names)

@@ -12,26 +12,26 @@ from pyspark.sql import functions as F
 
 from landfall.runtime.scratch import materialize
 
-_MAX_FILES_TO_BROADCAST = 1_000_000
+_MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def _file_offsets(stored: DataFrame, file_order: Column) -> DataFrame:
     """Count the rows before each file, taking files by ``file_order`` and then by name.
 
-    One row per file is collected, which is no more than the list of files that planning the scan needed.
+    One row per file is collected, which is no more than the list of files that planning the scan needed. The
+    result is broadcast if it is small enough, and otherwise joined like any other table.
     """
     sizes = stored.groupBy("_file").agg(F.count("*").alias("size"), F.min(file_order).alias("rank"))
     sizes = sizes.toArrow().sort_by([("rank", "ascending"), ("_file", "ascending")])
     offsets = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["size"])
-    return stored.sparkSession.createDataFrame(sizes.select(["_file"]).append_column("_offset", offsets))
+    table = stored.sparkSession.createDataFrame(sizes.select(["_file"]).append_column("_offset", offsets))
+    return F.broadcast(table) if sizes.nbytes <= _MAX_BROADCAST_BYTES else table
 
 
 def _numbered(stored: DataFrame, first: int, name: str, file_order: Column) -> DataFrame:
     rows = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
-    files = len(stored.inputFiles())
-    if files > 1:
-        offsets = _file_offsets(rows, file_order)
-        rows = rows.join(F.broadcast(offsets) if files <= _MAX_FILES_TO_BROADCAST else offsets, "_file")
+    if len(stored.inputFiles()) > 1:
+        rows = rows.join(_file_offsets(rows, file_order), "_file")
     else:
         rows = rows.withColumn("_offset", F.lit(0))
     return rows.select(F.expr(f"_offset + _index + {first:d}").alias(name), "*").drop("_file", "_index", "_offset")

@@ -61,6 +61,13 @@ class Folder:
         file_system, path = self._resolve(name)
         return file_system.exists(path)
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder within its file system. The target must not exist yet."""
+        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        file_system.mkdirs(new_path.getParent())
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
+            raise FileExistsError(f"{self.path} cannot be moved to {target.path}")
+
     def write(self, name: str, text: str = "") -> None:
         """Write a small file. An empty one appears in one step everywhere, which makes it a safe marker."""
         file_system, path = self._resolve(name)

@@ -3,15 +3,20 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.runtime.files import Folder
 from landfall.runtime.session import is_local, session_defaults
 from landfall.runtime.writing import store
 
+_MAX_BUCKETS = 100_000
+_JOIN_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 Keep = Callable[[DataFrame], DataFrame]
 """Computes rows once and returns a scan of them."""
 
@@ -61,3 +66,36 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
                 return store(rows, f"{folder.path}/{uuid4().hex[:16]}", compression="zstd")
 
         yield keep
+
+
+@dataclass(frozen=True)
+class AddressedRows:
+    """Stored ``rows``, each with a unique ``address`` from which its ``shard`` follows."""
+
+    rows: DataFrame
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """Join by ``address``. However many requests there are, they move to the rows and not the rows to them."""
+        routed = requests.withColumn("shard", _shard_of_address())
+        return self.rows.join(routed.hint("shuffle_hash"), ["shard", "address"]).drop("shard")
+
+
+def _shard_of_address() -> Column:
+    """The number of the task that gave out the address."""
+    return F.shiftright("address", 33)
+
+
+@contextmanager
+def addressed(rows: DataFrame) -> Iterator[AddressedRows]:
+    """For the length of a block, keep wide rows in a table that is bucketed by the tasks that wrote it."""
+    spark, name = rows.sparkSession, f"landfall_rows_{uuid4().hex[:16]}"
+    numbered = rows.withColumn("address", F.monotonically_increasing_id()).withColumn("shard", _shard_of_address())
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
+    writer = numbered.write.bucketBy(buckets, "shard").option("compression", "zstd")
+    with _session_folder(spark).temporary(name) as folder, session_defaults(spark, _JOIN_WITHIN_BUCKETS):
+        with freeing_shuffles(spark):
+            writer.saveAsTable(name, "parquet", path=folder.uri())
+        try:
+            yield AddressedRows(spark.table(name))
+        finally:
+            spark.sql(f"DROP TABLE {name}")

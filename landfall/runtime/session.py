@@ -17,6 +17,8 @@ _SETTINGS = {
     # Fusing all casts and checks of a wide row can give a method beyond the 8000 bytes that the JVM is willing to
     # compile, which then runs five times slower. With this limit, Spark leaves such a stage unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task that writes to a few partitions keeps a file open for each, instead of first sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 _defaults_lock = Lock()

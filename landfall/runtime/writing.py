@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from landfall.runtime.files import Folder
 
-_SPARK_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-")
+# Data files, bookkeeping such as success markers, the checksums of both, and unfinished writes.
+_SPARK_FILES = ("part-", "_", ".part-", "._", ".spark-staging-")
 
 
 def require_replaceable(folder: Folder) -> None:
@@ -26,6 +27,12 @@ def write_parquet(
     writer.parquet(path, mode, list(partition_by) or None)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace those subfolders of ``path`` for which there are rows, and leave the others."""
+    require_replaceable(Folder(rows.sparkSession, path))
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_by))
+
+
 def store(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Write ``rows`` in place of earlier output and return a scan of what was written."""
     write_parquet(rows, path, **options)

@@ -2,6 +2,10 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
+from landfall.functions.values import quoted
+
 ID = "id"
 
 
@@ -48,3 +52,13 @@ class TableSpec:
     @property
     def supplied_columns(self) -> list[str]:
         return [field.name for field in self.supplied_fields]
+
+    @property
+    def ddl(self) -> str:
+        """The columns as the schema text that Spark's readers accept."""
+        return ", ".join(f"{quoted(field.name)} {field.type}" for field in self.fields)
+
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        """An empty table with these columns."""
+        nulls = (f"CAST(NULL AS {field.type}) AS {quoted(field.name)}" for field in self.fields)
+        return spark.range(0).selectExpr(*nulls).limit(0)
