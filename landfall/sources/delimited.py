@@ -10,11 +10,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.functions.values import quoted, sql_text
-from landfall.sources.landing import land_apart, spread
+from landfall.sources.landing import Paths, land_apart, spread
 from landfall.sources.tables import Columns
+from landfall.sources.text_lines import numbered_lines
 
 _LINES_PER_BLOCK = 1024
 
@@ -138,14 +138,17 @@ def judge_lines(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         .selectExpr("file_id", "feed", "status", "offset + 1L AS line_number", "line")
     )
     # Blocks of lines rather than files are dealt out, so that one large file is parsed by many tasks.
-    lines = spread(lines, "file_id", F.expr(f"line_number DIV {_LINES_PER_BLOCK}"))
+    return _judged(spread(lines, "file_id", F.expr(f"line_number DIV {_LINES_PER_BLOCK}")), feeds)
+
+
+def _judged(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     bad_file = F.when(F.col("status") != "read", F.col("status"))
     problem = bad_file.when(F.col("line_number") > 1, _by_feed(feeds, _problem))
     return lines.withColumn("fields", _by_feed(feeds, _fields)).withColumn("problem", problem)
 
 
 def _land(lines: DataFrame, feed: Feed, path: str) -> FeedLanding:
-    parsed = lines.selectExpr(
+    parsed = lines.where("line_number > 1 OR status <> 'read'").selectExpr(
         "file_id", "line_number", "IF(problem IS NULL, NULL, line) AS line", "problem", *_typed_fields(feed)
     )
     land_apart(parsed, F.when(F.col("problem").isNull(), "rows").otherwise("rejected"), path)
@@ -161,36 +164,19 @@ def land_feed(files: DataFrame, feed: Feed, path: str) -> FeedLanding:
 
     A file whose first line is not the feed's header is rejected whole, that line included.
     """
-    lines = judge_lines(files.withColumn("feed", F.lit(feed.name)), [feed])
-    return _land(lines.where("line_number > 1 OR status <> 'read'"), feed, path)
-
+    return _land(judge_lines(files.withColumn("feed", F.lit(feed.name)), [feed]), feed, path)
 
-def land_feed_from_disk(spark: SparkSession, files: str, feed: Feed, path: str) -> FeedLanding:
-    """Like ``land_feed`` for a file, folder or glob, through Spark's CSV source, which splits files of any size.
 
-    That source is lenient about quoting and knows no line numbers, and it fails the job on a wrong header.
-    """
-    titles = feed.header.split(feed.separator)
-    schema = StructType([StructField(name, StringType()) for name in (*titles, "_malformed")])
-    records = spark.read.csv(
-        files,
-        schema,
-        sep=feed.separator,
-        encoding=feed.encoding,
-        quote='"' if feed.quoting else "",
-        escape='"',
-        header=True,
-        enforceSchema=False,
-        columnNameOfCorruptRecord="_malformed",
-    )
-    fields = "array(" + ", ".join(f"coalesce({quoted(title)}, '')" for title in titles) + ")"
-    lines = records.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "bigint(NULL) AS line_number",
-        f"coalesce(_malformed, array_join({fields}, {sql_text(feed.separator)})) AS line",
-        f"IF(_malformed IS NULL, {fields}, array()) AS fields",
+def land_feed_from_disk(spark: SparkSession, files: Paths, feed: Feed, path: str) -> FeedLanding:
+    """Like ``land_feed``, and by the same rules, for files of any size that are read in splits where they lie."""
+    lines = numbered_lines(spark, files, feed.header.encode(feed.encoding)).select(
+        "file_id",
+        F.lit(feed.name).alias("feed"),
+        F.expr("IF(has_header, 'read', 'bad_header') AS status"),
+        "line_number",
+        F.expr(_text(feed)).alias("line"),
     )
-    return _land(lines.withColumn("problem", F.expr(_problem(feed))), feed, path)
+    return _land(_judged(lines.where("line_number = 1 OR line <> ''"), [feed]), feed, path)
 
 
 def audit_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

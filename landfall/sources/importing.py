@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.runtime.writing import write_parquet
 from landfall.sources.delimited import land_feed_from_disk
 from landfall.sources.feeds import AIRPORT_FEED, ARRIVAL_FEED, DEMOGRAPHICS_FEED, TEMPERATURE_FEED
-from landfall.sources.landing import read_delivered_files
+from landfall.sources.landing import as_deliveries, listing, read_delivered_files, scan_files
 from landfall.sources.lookup_files import read_lookup
 from landfall.sources.sas import land_sas, latest_records
 from landfall.sources.tables import SCHEMAS, read_source
@@ -42,7 +42,7 @@ def read_raw_files(spark: SparkSession, table: str, files: str, landing_dir: str
     if table in _CODE_LISTS:
         return read_lookup(spark, files, SCHEMAS[table])
     if table == "label_docs":
-        return _label_documents(read_delivered_files(spark, files))
+        return _label_documents(as_deliveries(listing(scan_files(spark, files), "content")))
     raise ValueError(f"{table} is none of {', '.join(IMPORTABLE)}")
 
 

@@ -1,27 +1,52 @@
 """What the readers of delivered files share: finding files, spreading them over cores and landing the result."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.runtime.writing import write_parquet
 
+Paths = str | list[str]
+"""A file, folder or glob, or several of them."""
 
-def as_deliveries(files: DataFrame) -> DataFrame:
-    """Turn rows of Spark's binary file source into ``file_id, file_name, received_at, content``.
 
-    The id is a hash of the path, so it is the same in every run.
-    """
+def _uri(path: str) -> Column:
+    """Spark writes a location without a host sometimes with one slash and sometimes with three."""
+    return F.replace(F.col(path), F.lit(":///"), F.lit(":/"))
+
+
+def file_id(path: str) -> Column:
+    """The id of a file on storage: a hash of its location, so it is the same in every run."""
+    return F.xxhash64(_uri(path)).alias("file_id")
+
+
+def as_deliveries(files: DataFrame) -> DataFrame:
+    """Turn a listing from Spark's binary file source into ``file_id, file_name, received_at, path, size``."""
+    name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        file_id("path"),
+        F.url_decode(name).alias("file_name"),
         F.col("modificationTime").alias("received_at"),
-        "content",
+        "path",
+        F.coalesce("length", F.lit(0)).alias("size"),
+        *files.drop("path", "modificationTime", "length").columns,
     )
 
 
-def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Present a file, folder or glob as a delivery table. Spark limits each file to 2 GB."""
-    return as_deliveries(spark.read.format("binaryFile").load(path))
+def listing(scan: DataFrame, *more: str) -> DataFrame:
+    """Of a scan of binary files, what ``as_deliveries`` needs. No file is opened unless ``more`` has ``content``."""
+    return scan.select(_uri("_metadata.file_path").alias("path"), "modificationTime", "length", *more)
+
+
+def scan_files(spark: SparkSession, files: Paths) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files)
+
+
+def read_delivered_files(spark: SparkSession, files: Paths) -> DataFrame:
+    """List files of any size as deliveries. Empty ones, which a scan skips, are included without ``received_at``."""
+    scan = scan_files(spark, files)
+    found = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+    return as_deliveries(found.select(_uri("path").alias("path")).join(listing(scan).distinct(), "path", "left"))
 
 
 def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:

@@ -9,34 +9,36 @@ from landfall.runtime.writing import require_replaceable
 from landfall.sources.labels import COUNTRY_LIST, current_labels, label_entries
 from landfall.sources.tables import Columns, columns, ddl, read_source
 
-_LAYOUT = {
-    "sep": ";",
-    "quote": "",
-    "header": True,
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def read_lookup(spark: SparkSession, path: str, declared: Columns) -> DataFrame:
-    """Read lookup files by position. Codes are text, so ``070`` keeps its zero and ``NA`` is not missing."""
-    return spark.read.schema(ddl(declared)).options(**_LAYOUT).csv(path)
+    """Read lookup files as the first two ``declared`` columns; any others are taken from the names of subfolders.
+
+    Codes are text, so ``070`` keeps its zero and ``NA`` is not missing. Nothing of a line is lost: it is split at its
+    last semicolon, and without one it is all code and has a null label. Loads set such codes aside.
+    """
+    code, label, *folders = declared
+    schema = ddl({"value": "string", **{name: declared[name] for name in folders}})
+    files = spark.read.schema(schema).text(path, wholetext=True)
+    lines = files.select(*folders, F.posexplode(F.split("value", r"\r?\n")).alias("offset", "line"))
+    last_field = F.when(F.col("line").contains(";"), F.substring_index("line", ";", -1))
+    rest = F.left("line", F.length("line") - F.coalesce(F.length(last_field) + 1, F.lit(0)))
+    return lines.where("offset > 0 AND line <> ''").select(rest.alias(code), last_field.alias(label), *folders)
 
 
 def write_lookups(labels: DataFrame, path: str) -> None:
-    """Replace the lookups under ``path`` by one subfolder for each ``format_name`` in ``labels``.
+    """Replace the lookups under ``path`` by one subfolder, with one file, for each ``format_name`` in ``labels``.
 
-    Nothing is quoted, so a semicolon in a label is written as a comma.
+    Nothing is quoted, so a semicolon in a label is written as a comma. Lines end with LF, or with CRLF where the
+    label's own last character is a carriage return, which readers would otherwise take for part of the line end.
     """
     require_replaceable(Folder(labels.sparkSession, path))
-    is_country = F.col("format_name") == COUNTRY_LIST
-    for wanted, title, mode in ((~is_country, "DESCRIPTION", "overwrite"), (is_country, "COUNTRY", "append")):
-        lines = labels.where(wanted).select(
-            "format_name", F.col("code").alias("ID"), F.translate("label", ";", ",").alias(title)
-        )
-        writer = lines.sortWithinPartitions("format_name", "ID").write.mode(mode).partitionBy("format_name")
-        writer.options(partitionOverwriteMode="static", **_LAYOUT).csv(path)
+    title = F.when(F.col("format_name") == COUNTRY_LIST, "ID;COUNTRY").otherwise("ID;DESCRIPTION")
+    headers = labels.select("format_name", F.lit(None).alias("code"), title.alias("line")).distinct()
+    entry = F.expr(r"code || ';' || translate(label, ';', ',') || IF(endswith(label, '\r'), '\r', '')")
+    lines = headers.union(labels.select("format_name", "code", entry))
+    in_order = lines.repartition("format_name").sortWithinPartitions("format_name", F.asc_nulls_first("code"))
+    writer = in_order.drop("code").write.mode("overwrite").partitionBy("format_name")
+    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(path, lineSep="\n")
 
 
 def build_lookup_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,5 +46,5 @@ def build_lookup_files(spark: SparkSession, source_dir: str, output_dir: str | N
     path = output_dir or scratch_path(spark, "lookups")
     labels = materialize(current_labels(label_entries(read_source(spark, source_dir, "label_docs"))))
     write_lookups(labels, path)
-    written = read_lookup(spark, path, columns("code string, label string, format_name string")).fillna("")
+    written = read_lookup(spark, path, columns("code string, label string, format_name string"))
     return written.join(labels.drop("label"), ["format_name", "code"], "left")

@@ -1,82 +1,91 @@
-"""Landing delivered SAS7BDAT files as Parquet."""
+"""Landing delivered SAS7BDAT files as Parquet.
+
+One rule holds at every size: a file gives the number of records that it declares, taken in the order of its pages,
+or it gives none. To let many tasks share a file, the records on each piece are counted before any is decoded.
+"""
 
 import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.operators.keys import newest_per_key
 from landfall.runtime.scratch import materialize, scratch_path
-from landfall.runtime.writing import write_parquet
+from landfall.runtime.writing import replace_partitions
 from landfall.sources.landing import land_apart, spread
-from landfall.sources.sas_decoding import decode_pieces
+from landfall.sources.sas_decoding import count_pieces, cut_files, decode_pieces
 from landfall.sources.tables import SCHEMAS, Columns, ddl, read_source
 
 log = logging.getLogger(__name__)
 
-_RECEIPT = "struct<file_name: string, received_at: timestamp, records: bigint, declared: bigint, problem: string>"
-# The mark that both of SAS's compression methods leave among a file's column descriptions.
-_COMPRESSED = "SASYZCR"
+_RECEIPT = "struct<file_name: string, received_at: timestamp, records: bigint, problem: string>"
+_BYTES_PER_TASK = 128 * 2**20
 
 
 def _decoded_schema(declared: Columns) -> str:
-    return ddl({"file_id": "bigint", **declared, "receipt": _RECEIPT, "part": "string"})
+    return ddl({"file_id": "bigint", "record": "bigint", **declared, "receipt": _RECEIPT, "part": "string"})
 
 
 @dataclass(frozen=True)
 class SasLanding:
     """A landed delivery.
 
-    ``records`` has ``file_id`` and the declared columns. ``receipts`` has one row per delivered file:
-    ``file_id, file_name, received_at``, the ``records`` that could be decoded, and the ``problem`` that makes
-    the file unreadable, if any.
+    ``numbered`` has ``file_id``, the place of each ``record`` in its file from 0, and the declared columns.
+    ``receipts`` has one row per delivered file: ``file_id, file_name, received_at``, its landed ``records``, and
+    the ``problem`` that makes it unreadable, if any.
     """
 
-    records: DataFrame
+    numbered: DataFrame
     receipts: DataFrame
 
+    @property
+    def records(self) -> DataFrame:
+        return self.numbered.drop("record")
+
+
+def _by_file(landed: DataFrame) -> DataFrame:
+    """Sum up the receipts of each file's pieces. The problem of the earliest one counts."""
+    first_problem = F.expr("min_by(problem, record) FILTER (WHERE problem IS NOT NULL) AS problem")
+    pieces = landed.where("part = 'receipts'").select("file_id", "record", "receipt.*")
+    return pieces.groupBy("file_id", "file_name", "received_at").agg(F.sum("records").alias("records"), first_problem)
+
 
-def _receipts(landed: DataFrame) -> DataFrame:
-    """Sum up the receipts of each file's pieces."""
-    miscounted = F.when(F.sum("records") != F.max("declared"), "the file does not hold the records that it declares")
-    return (
-        landed.where("part = 'receipts'")
-        .select("file_id", "receipt.*")
-        .groupBy("file_id", "file_name", "received_at")
-        .agg(F.sum("records").alias("records"), F.coalesce(F.min("problem"), miscounted).alias("problem"))
+def _landing(landed: DataFrame) -> SasLanding:
+    return SasLanding(
+        landed.where("part <> 'receipts' AND record IS NOT NULL").drop("part", "receipt"),
+        _by_file(landed).withColumn("records", F.expr("IF(problem IS NULL, records, 0)")),
     )
 
 
 def read_landing(spark: SparkSession, path: str, declared: Columns = SCHEMAS["arrivals"]) -> SasLanding:
     """Open what ``land_sas`` wrote."""
-    landed = spark.read.schema(_decoded_schema(declared)).parquet(path)
-    return SasLanding(landed.where("part <> 'receipts'").drop("part", "receipt"), _receipts(landed))
-
-
-def _pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """Cut files by bytes, as a text source does. A compressed file, whose pages give no count, stays whole."""
-    margin = piece_bytes // 8
-    head = f"substring(content, 1, {margin})"
-    return (
-        files.withColumn("file_size", F.length("content").cast("bigint"))
-        .withColumn("step", F.expr(f"IF(contains({head}, binary('{_COMPRESSED}')), file_size, {piece_bytes})"))
-        .withColumn("start", F.expr("explode(sequence(0L, greatest(file_size - 1, 0), step))"))
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "received_at",
-            "IF(file_size > step, 'records-' || file_id, 'records') AS part",
-            "file_size",
-            "start",
-            "start + step AS stop",
-            f"IF(start > 0, {head}, NULL) AS head",
-            f"substring(content, int(start + 1), int(least(step + {margin}, file_size))) AS body",
-        )
-    )
+    return _landing(spark.read.schema(_decoded_schema(declared)).parquet(path))
+
+
+def _own_folder() -> Column:
+    return F.expr("'records-' || file_id")
+
+
+def _held_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    schema = StructType.fromDDL(f"{files.schema.toDDL()}, start bigint, before bigint, held bigint").toNullable()
+    pieces = files.mapInArrow(partial(cut_files, schema=to_arrow_schema(schema), piece_bytes=piece_bytes), schema)
+    return spread(pieces, "file_id", "before")
+
+
+def _stored_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Byte ranges of files on storage. Only these rows are dealt out; each task reads its own bytes."""
+    files = materialize(files)
+    total = files.agg(F.sum("size")).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // _BYTES_PER_TASK)
+    ranges = files.withColumn("start", F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {piece_bytes:d}))"))
+    ranges = ranges.withColumn("stop", F.col("start") + piece_bytes).repartition(tasks, "file_id", "start")
+    counted = ranges.mapInArrow(count_pieces, ranges.withColumn("held", F.col("size")).schema.toNullable())
+    before = F.sum("held").over(Window.partitionBy("file_id").orderBy("start")) - F.col("held")
+    return counted.withColumn("before", before).repartition(tasks, "file_id", "start")
 
 
 def land_sas(
@@ -86,28 +95,34 @@ def land_sas(
     encoding: str = "utf-8",
     piece_bytes: int = 32 * 2**20,
 ) -> SasLanding:
-    """Decode a table of delivered files on the executors and write records and receipts under ``path``.
+    """Decode delivered files on the executors and write records and receipts under ``path``.
+
+    ``files`` has ``file_id, file_name, received_at`` and either the ``content`` or, for files of any size on
+    storage that Arrow can open, ``path`` and ``size``. Tasks take ``piece_bytes`` at a time, which changes no result.
 
     Columns are matched by name and values keep their raw form: day numbers stay numbers, and missing values
     become null. A file that is damaged or does not match ``declared`` gives no record and stops nothing.
-
-    A large file is decoded by many tasks, ``piece_bytes`` at a time. An eighth of that must hold its column
-    descriptions and first page of records.
     """
     spark, schema = files.sparkSession, StructType.fromDDL(_decoded_schema(declared))
+    cut = _stored_pieces
+    if "content" in files.columns:
+        files, cut = files.withColumn("size", F.length("content").cast("bigint")), _held_pieces
+    # A file of several pieces can fail in part. It lands in a folder of its own, from which it is easily withdrawn.
+    files = files.withColumn("part", F.when(F.col("size") > piece_bytes, _own_folder()).otherwise("records"))
     decode = partial(decode_pieces, schema=to_arrow_schema(schema), encoding=encoding)
-    decoded = spread(_pieces(files, piece_bytes), "file_id", "start").mapInArrow(decode, schema)
-    land_apart(decoded, F.col("part"), path)
+    land_apart(cut(files, piece_bytes).mapInArrow(decode, schema), F.col("part"), path)
 
-    landing = read_landing(spark, path, declared)
-    unreadable = landing.receipts.where("problem IS NOT NULL")
-    count, half_read = unreadable.selectExpr("count(*)", "collect_list(IF(records > 0, file_id, NULL))").first()
+    landed = spark.read.schema(schema).parquet(path)
+    unreadable = _by_file(landed).where("problem IS NOT NULL")
+    count, half_read = unreadable.selectExpr("count(*)", "count_if(records > 0)").first()
     if count:
         log.warning("%d delivered files are unreadable; their receipts under %s say why", count, path)
-    for file_id in half_read:
-        # Only a file that was cut can fail in part, and its other pieces have landed in a folder of their own.
-        write_parquet(decoded.drop("part").where(F.lit(False)), f"{path}/part=records-{file_id}")
-    return read_landing(spark, path, declared) if half_read else landing
+    if not half_read:
+        return _landing(landed)
+    # One write replaces all their folders, each by a row that is no record.
+    withdrawn = unreadable.where("records > 0").select("file_id", _own_folder().alias("part"))
+    replace_partitions(withdrawn, path, ["part"])
+    return read_landing(spark, path, declared)
 
 
 def latest_issues(receipts: DataFrame) -> DataFrame:

@@ -1,124 +1,203 @@
-"""The part of the SAS reader that runs inside tasks: pandas decodes one piece of a file into Arrow batches."""
+"""The part of the SAS reader that runs inside tasks: pandas decodes one piece of a file into Arrow batches.
+
+A piece is the pages that begin from byte ``start`` up to byte ``stop``, of the file at ``path`` or of the bytes in
+``content``. ``before`` is the number of records on the file's earlier pages, and ``held`` the number on its own.
+"""
 
-import io
 import sys
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import Any
+from urllib.parse import unquote
 
 import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 
 # Sent along with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ALL_THE_REST = 2**40
+"""What a piece is said to hold if it is the last, or if its pages cannot be counted: it owes all missing records."""
+
 _RECORDS_PER_BATCH = 50_000
+_DATA_PAGE, _MIXED_PAGE = 0x100, 0x200
 
+Piece = dict[str, Any]
 
-class Piece(NamedTuple):
-    """The pages of a file that begin from byte ``start`` up to byte ``stop``.
 
-    ``body`` runs from ``start`` to past the end of those pages. ``head`` is the beginning of the file, which
-    describes its columns; the first piece needs none.
-    """
+class _SasFile:
+    """A pandas reader that can be moved to any page. It reads as much metadata as the file has, and no more."""
 
-    file_size: int
-    start: int
-    stop: int
-    head: bytes | None
-    body: bytes
-
-
-class _Pages:
-    """What a SAS7BDAT header says about the equally long pages that follow it."""
-
-    def __init__(self, head: bytes):
-        self._byte_order = "little" if head[37] == 1 else "big"
-        self._word = 8 if head[32:33] == b"3" else 4
-        at = 200 if head[35:36] == b"3" else 196
-        self.first, self.length = self._number(head, at, 4), self._number(head, at + 4, 4)
-        self.end = self.first + self.length * self._number(head, at + 8, self._word)
-
-    def _number(self, data: bytes, at: int, width: int) -> int:
-        return int.from_bytes(data[at : at + width], self._byte_order)
-
-    def of(self, piece: Piece) -> list[bytes]:
-        """The pages that begin inside a piece."""
-        starts = (at - piece.start for at in range(self.first, self.end, self.length) if piece.start <= at < piece.stop)
-        return [piece.body[at : at + self.length] for at in starts]
-
-    def records_on(self, page: bytes) -> int:
-        """Pages of kind 1 hold only records, those of kind 2 also metadata, and all others no record."""
-        kind, blocks, metadata_blocks = (self._number(page, 4 * self._word + at, 2) for at in (0, 2, 4))
-        return blocks - metadata_blocks if kind >> 8 in (1, 2) else 0
-
-
-def _stored_names(reader, wanted: list[pa.Field]) -> list[str]:
-    """Find the declared columns in the file. SAS names ignore case; text and numbers must not be mixed up."""
-    stored = {column.name.lower(): column for column in reader.columns}
-    for field in wanted:
-        if field.name.lower() not in stored:
-            raise ValueError(f"column {field.name} is missing")
-        if (stored[field.name.lower()].ctype == b"d") != pa.types.is_floating(field.type):
-            raise ValueError(f"column {field.name} is not of type {field.type}")
-    return [stored[field.name.lower()].name for field in wanted]
-
-
-def _decode(piece: Piece, wanted: list[pa.Field], encoding: str) -> tuple[pa.Table, int]:
-    """Return all records of the piece and the number that its file declares, or raise."""
-    if not piece.file_size:
-        raise ValueError("the file is empty")
-    head = piece.head or piece.body
-    stream = io.BytesIO(head)
-    with pd.read_sas(stream, format="sas7bdat", chunksize=_RECORDS_PER_BATCH) as reader:
-        pages, declared, skipped = _Pages(head), reader.row_count, 0
-        if piece.file_size < pages.end:
+    def __init__(self, stream: pa.NativeFile):
+        if not stream.size():
+            raise ValueError("the file is empty")
+        self._stream = stream
+        self.reader = pd.read_sas(stream, format="sas7bdat", chunksize=_RECORDS_PER_BATCH)
+        self.declared, self.page_length = self.reader.row_count, self.reader._page_length
+        self.head_length = stream.tell()
+
+    def require_complete(self, file_size: int) -> None:
+        reader, header = self.reader, self._stream.read_at(288, 0)
+        at = 208 if header[35:36] == b"3" else 204
+        count = header[at : at + (8 if reader.U64 else 4)]
+        pages = int.from_bytes(count, "little" if reader.byte_order == "<" else "big")
+        if file_size < reader.header_length + pages * self.page_length:
             raise ValueError("the file is shorter than its header declares")
-        if piece.start:
-            # The reader has stopped behind the first page of records. It goes on with this piece's pages.
-            position = stream.tell()
-            skipped = pages.records_on(head[position - pages.length : position])
-            stream.writelines(pages.of(piece))
-            stream.truncate()
-            stream.seek(position)
-        if piece.stop - piece.start < piece.file_size:
-            reader.row_count = skipped + sum(map(pages.records_on, pages.of(piece)))
-
-        names = _stored_names(reader, wanted)
-        reader.convert_dates = False
+
+    def page_from(self, start: int) -> int:
+        """Where the first page at or after ``start`` begins. The head ends with the first page that has records."""
+        return max(self.head_length - self.page_length, start + (self.head_length - start) % self.page_length)
+
+    def count(self, start: int, stop: int) -> int:
+        """Count the records on some pages without decoding them. A compressed file keeps them among its metadata."""
+        reader, total = self.reader, 0
+        self._stream.seek(min(self.page_from(start), self._stream.size()))
+        while self._stream.tell() < stop and not reader._read_next_page():
+            if self._stream.tell() - self.page_length >= stop:
+                break
+            if reader._current_page_type == _DATA_PAGE:
+                total += reader._current_page_block_count or ALL_THE_REST
+            elif reader._current_page_type == _MIXED_PAGE:
+                total += reader._mix_page_row_count or ALL_THE_REST
+            else:
+                total += len(reader._current_page_data_subheader_pointers)
+        return min(total, ALL_THE_REST)
+
+    def stored_names(self, wanted: list[pa.Field]) -> list[str]:
+        """Find the declared columns. SAS names ignore case; text and numbers must not be mixed up."""
+        stored = {column.name.lower(): column for column in self.reader.columns}
+        for field in wanted:
+            if field.name.lower() not in stored:
+                raise ValueError(f"column {field.name} is missing")
+            if (stored[field.name.lower()].ctype == b"d") != pa.types.is_floating(field.type):
+                raise ValueError(f"column {field.name} is not of type {field.type}")
+        return [stored[field.name.lower()].name for field in wanted]
+
+    def records(self, start: int, count: int, wanted: list[pa.Field], encoding: str) -> list[list[pa.Array]]:
+        """Decode ``count`` records from the first page at or after ``start`` on, as batches of columns."""
+        reader, names = self.reader, self.stored_names(wanted)
+        if count <= 0:
+            return []
         # Arrow validates UTF-8 bytes much faster than pandas decodes them.
-        reader.encoding = None if encoding.lower() == "utf-8" else encoding
-        chunks = (
+        reader.convert_dates, reader.encoding = False, None if encoding.lower() == "utf-8" else encoding
+        self._stream.seek(min(self.page_from(start), self._stream.size()))
+        sizes = [min(_RECORDS_PER_BATCH, count - done) for done in range(0, count, _RECORDS_PER_BATCH)]
+        with _Damage() as damage:
+            chunks = [] if reader._read_next_page() else list(map(reader.read, sizes))
+        if damage.problem or sum(map(len, chunks)) != count:
+            raise ValueError("the records cannot be decoded to their end")
+        return [
             [pa.array(chunk[name].to_numpy(), field.type, from_pandas=True) for name, field in zip(names, wanted)]
-            for chunk in reader
-        )
-        schema = pa.schema(wanted)
-        records = pa.Table.from_batches([pa.record_batch(chunk, schema) for chunk in chunks], schema)
-        if len(records) != reader.row_count:
-            raise ValueError("the records end early")
-    return records[skipped:], declared
+            for chunk in chunks
+        ]
+
+
+class _Damage:
+    """Notes the ``problem`` if damaged bytes trip the decoder, which they can do with any kind of error.
+
+    Trouble with memory or storage says nothing about the file. It fails the task, which Spark then runs again.
+    """
+
+    problem: str | None = None
+
+    def __enter__(self) -> "_Damage":
+        return self
+
+    def __exit__(self, kind: type | None, error: BaseException | None, _: object) -> bool:
+        if isinstance(error, Exception) and not isinstance(error, MemoryError | OSError):
+            self.problem = str(error) or kind.__name__
+        return self.problem is not None
+
+
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a location as Hadoop writes it, and the path within it."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + unquote(rest).lstrip("/")
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+
+
+def _open(piece: Piece) -> pa.NativeFile:
+    if "content" in piece:
+        return pa.BufferReader(piece["content"])
+    file_system, path = open_file_system(piece["path"])
+    return file_system.open_input_file(path)
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[Piece]:
+    """Rows whose bytes are not copied and whose times stay numbers."""
+    as_is = {"content": lambda content: content.as_buffer() or b"", "received_at": lambda time: time.value}
+    for values in zip(*batch.columns):
+        named = zip(batch.schema.names, values)
+        yield {name: as_is[name](value) if name in as_is else value.as_py() for name, value in named}
+
+
+def _held(file: Piece, start: int, stop: int) -> int:
+    if stop < file["size"]:
+        with _open(file) as stream, _Damage():
+            return _SasFile(stream).count(start, stop)
+    return ALL_THE_REST
+
+
+def count_pieces(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``held`` to pieces of files on storage."""
+    for batch in pieces:
+        held = [_held(piece, piece["start"], piece["stop"]) for piece in _rows(batch)]
+        yield batch.append_column("held", pa.array(held, pa.int64()))
+
+
+def _cut(file: Piece, piece_bytes: int) -> Iterator[Piece]:
+    """Make each piece a file of its own: the head, the piece's pages, and the next one, which the decoder peeks at."""
+    content, sas, before = file["content"], None, 0
+    if file["size"] > piece_bytes:
+        with _Damage():
+            sas = _SasFile(_open(file))
+    if sas is None or not sas.page_length:
+        yield file | {"start": 0, "before": 0, "held": ALL_THE_REST}
+        return
+    for start in range(0, file["size"], piece_bytes):
+        first, stop = min(sas.page_from(start), file["size"]), sas.page_from(start + piece_bytes) + sas.page_length
+        head, held = content[: min(first, sas.head_length)], _held(file, start, start + piece_bytes)
+        pages = b"".join([head, content[first:stop]])
+        yield file | {"content": pages, "start": len(head), "before": before, "held": held}
+        before += held
+
+
+def cut_files(files: Iterator[pa.RecordBatch], schema: pa.Schema, piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut files that are held in a table into pieces, which can then be dealt to other tasks."""
+    pieces, size = [], 0
+    for piece in (piece for batch in files for file in _rows(batch) for piece in _cut(file, piece_bytes)):
+        pieces.append(piece | {"content": memoryview(piece["content"])})
+        size += len(piece["content"])
+        if size >= piece_bytes:
+            yield pa.RecordBatch.from_pylist(pieces, schema)
+            pieces, size = [], 0
+    if pieces:
+        yield pa.RecordBatch.from_pylist(pieces, schema)
 
 
 def decode_pieces(pieces: Iterator[pa.RecordBatch], schema: pa.Schema, encoding: str) -> Iterator[pa.RecordBatch]:
     """Give the records of each readable piece, and for every piece one more row that holds its receipt.
 
-    ``schema`` lists ``file_id``, the columns to decode, the ``receipt`` struct and the ``part`` to land in.
+    ``schema`` lists ``file_id``, the number of the ``record``, the columns to decode, the ``receipt`` struct and the
+    ``part`` to land in.
     """
-    _, *wanted, receipt, _ = schema
+    _, number, *wanted, receipt, _ = schema
     for batch in pieces:
         receipts = []
-        for file_id, file_name, received_at, part, *piece in zip(*batch.columns):
-            try:
-                records, declared = _decode(Piece(*(value.as_py() for value in piece)), wanted, encoding)
-            except MemoryError:
-                raise
-            except Exception as error:
-                # Damaged bytes can trip the decoder anywhere, with any kind of error.
-                receipts.append((file_name.as_py(), received_at.value, 0, 0, str(error) or type(error).__name__))
-                continue
-            receipts.append((file_name.as_py(), received_at.value, len(records), declared, None))
-            for chunk in records.to_batches():
-                ids, parts = pa.repeat(file_id, len(chunk)), pa.repeat(part, len(chunk))
-                yield pa.record_batch([ids, *chunk.columns, pa.nulls(len(chunk), receipt.type), parts], schema)
+        for piece in _rows(batch):
+            chunks, done = [], piece["before"]
+            with _open(piece) as stream, _Damage() as damage:
+                sas = _SasFile(stream)
+                sas.require_complete(piece["size"])
+                chunks = sas.records(piece["start"], min(piece["held"], sas.declared - done), wanted, encoding)
+            for columns in chunks:
+                count = len(columns[0])
+                ids, parts = pa.repeat(piece["file_id"], count), pa.repeat(piece["part"], count)
+                numbers, done = pa.arange(done, done + count), done + count
+                yield pa.record_batch([ids, numbers, *columns, pa.nulls(count, receipt.type), parts], schema)
+            receipts.append((piece["file_name"], piece["received_at"], done - piece["before"], damage.problem))
         blanks, parts = [pa.nulls(len(batch), field.type) for field in wanted], pa.repeat("receipts", len(batch))
-        yield pa.record_batch([batch["file_id"], *blanks, pa.array(receipts, receipt.type), parts], schema)
+        places = batch["file_id"], batch["before"].cast(number.type)
+        yield pa.record_batch([*places, *blanks, pa.array(receipts, receipt.type), parts], schema)

@@ -43,6 +43,7 @@ SCHEMAS: Mapping[str, Columns] = {
         country string, latitude string, longitude string"""
     ),
     "country_codes": columns("id string, country string"),
+    "country_regions": columns("country_code bigint, region string"),
     "visa_codes": columns("id string, description string"),
     "port_codes": columns("id string, description string"),
     "state_codes": columns("id string, description string"),

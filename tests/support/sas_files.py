@@ -1,4 +1,4 @@
-"""Writing minimal SAS7BDAT files with one page of metadata."""
+"""Writing minimal SAS7BDAT files for the tests."""
 
 import math
 import struct
@@ -21,6 +21,7 @@ class Layout:
     byte_order: str = "<"
     rows_beside_metadata: int = 0
     compressed: bool = False
+    spare_metadata_pages: int = 0
 
     def block(self, size: int, *fields: tuple) -> bytes:
         """Zeros, except for ``(offset, struct format, *values)`` fields, in which W and w stand for words."""
@@ -66,10 +67,13 @@ def _cell(value, kind: str, layout: Layout) -> bytes:
     return (value if isinstance(value, bytes) else (value or "").encode()).ljust(_TEXT_WIDTH)
 
 
-def sas_file(rows: list[dict], columns: dict = SCHEMAS["arrivals"], layout: Layout = Layout()) -> bytes:
+def sas_file(rows: list[dict], columns=SCHEMAS["arrivals"], layout: Layout = Layout(), surplus: int = 0) -> bytes:
+    """The last ``surplus`` rows lie on the pages but are not declared."""
     widths = [8 if kind == "double" else _TEXT_WIDTH for kind in columns.values()]
     records = [b"".join(_cell(row.get(name.lower()), kind, layout) for name, kind in columns.items()) for row in rows]
-    pages = [layout.page(_metadata(columns, widths, len(rows), layout), records[: layout.rows_beside_metadata])]
+    metadata = _metadata(columns, widths, len(rows) - surplus, layout)
+    pages = [layout.page([], [])] * layout.spare_metadata_pages
+    pages.append(layout.page(metadata, records[: layout.rows_beside_metadata]))
     per_page = (PAGE - 40) // (sum(widths) + 24)
     for start in range(layout.rows_beside_metadata, len(records), per_page):
         chunk = records[start : start + per_page]

@@ -4,6 +4,7 @@ import pytest
 
 from landfall.sources import feeds, labels, lookup_files
 from landfall.sources.delimited import Feed, land_feed, land_feed_from_disk
+from landfall.sources.folders import land_files
 from landfall.sources.landing import read_delivered_files
 from landfall.sources.sas import land_sas, land_sas_files
 from landfall.sources.tables import SCHEMAS, columns, read_source
@@ -78,10 +79,34 @@ def test_a_large_sas_file_is_decoded_in_pieces_and_still_all_or_nothing(spark, t
     assert len(list(tmp_path.glob("part=records-0/*.parquet"))) > 1
 
 
-def test_a_compressed_sas_file_is_decoded_whole(spark, tmp_path):
-    rows = [arrival(cicid=float(number)) for number in range(500)]
-    files = source_frame(spark, "arrival_files", [delivery(1, "a", sas_file(rows, layout=Layout(compressed=True)))])
-    assert_same_rows(land_sas(files, str(tmp_path), piece_bytes=200_000).records, [(1, *row.values()) for row in rows])
+@pytest.mark.parametrize("piece_bytes", [5000, 65_536, 2**25])
+@pytest.mark.parametrize("on_disk", [False, True], ids=["in a table", "on disk"])
+def test_the_same_bytes_give_the_same_rows_and_receipt_however_they_are_cut(spark, tmp_path, piece_bytes, on_disk):
+    rows = [arrival(cicid=float(number), fltno=f"{number:05}") for number in range(130)]
+    # The surplus records and the damage are made up for the test.
+    readable = {
+        "surplus": sas_file(rows[:101], surplus=1),
+        "garbled surplus": sas_file(rows, surplus=30).replace(b"00120", b"\xff0120"),
+        "long+metadata": sas_file(rows[:100], layout=Layout(rows_beside_metadata=2, spare_metadata_pages=20)),
+        "compressed": sas_file(rows[:100], layout=Layout(compressed=True)),
+    }
+    unreadable = {"lacking": sas_file(rows, surplus=-1), "empty": b""}
+    contents = readable | unreadable
+    files = source_frame(spark, "arrival_files", [delivery(at, *file) for at, file in enumerate(contents.items())])
+    if on_disk:
+        for name, content in contents.items():
+            (tmp_path / name).write_bytes(content)
+        files = read_delivered_files(spark, str(tmp_path))
+
+    landing = land_sas(files, str(tmp_path / "landed"), piece_bytes=piece_bytes)
+    names = landing.receipts.select("file_id", "file_name")
+    expected = [(name, number, *row.values()) for name in readable for number, row in enumerate(rows[:100])]
+    assert_same_rows(names.join(landing.numbered, "file_id").drop("file_id"), expected)
+    assert {row.file_name: (row.records, row.problem) for row in landing.receipts.collect()} == {
+        **dict.fromkeys(readable, (100, None)),
+        "lacking": (0, "the records cannot be decoded to their end"),
+        "empty": (0, "the file is empty"),
+    }
 
 
 @pytest.mark.parametrize(
@@ -149,11 +174,50 @@ def test_feed_files_on_disk_keep_accents_quotes_and_zeros(spark, tmp_path, feed,
     assert landing.rejected.select("line", "problem").collect() == [("too short", "field_count")]
 
 
-def test_a_feed_file_on_disk_with_swapped_columns_fails_the_job(spark, tmp_path):
-    (tmp_path / "feed.csv").write_text("b,a\n1,2\n")
-    feed = Feed("pair", "a,b", columns("a string, b string"))
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        land_feed_from_disk(spark, str(tmp_path / "feed.csv"), feed, str(tmp_path / "landed"))
+def test_text_files_on_disk_give_the_rows_and_rejections_of_the_same_bytes_in_a_table(spark, tmp_path):
+    feed, chance = Feed("noise", "a,b", columns("a string, b string")), random.Random(2)
+    # All of these files are made up, most of them to be wrong.
+    noise = b"a,b\r\n" + bytes(chance.choices(b'"",,1\xe9\x00\r\n\n', k=40_000))
+    contents = [noise, b"", b"a,b", b"a,b\r", b"\na,b\n1,2", b"b,a\n1,2\n", b"\xef\xbb\xbfa,b\n1,2", b"a,b\na,b\n1,2\r"]
+    (tmp_path / "files").mkdir()
+    for number, content in enumerate(contents):
+        (tmp_path / "files" / f"file {number}").write_bytes(content)
+    listed = read_delivered_files(spark, str(tmp_path / "files")).collect()
+    held = [(file.file_id, contents[int(file.file_name.split()[1])]) for file in listed]
+
+    from_table = land_feed(spark.createDataFrame(held, "file_id bigint, content binary"), feed, str(tmp_path / "held"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        from_disk = land_feed_from_disk(spark, str(tmp_path / "files"), feed, str(tmp_path / "read"))
+    assert len(held) == len(contents) and from_table.rows.count() > 500
+    assert_same_rows(from_disk.rows, from_table.rows)
+    assert_same_rows(from_disk.rejected, from_table.rejected)
+
+
+def test_a_delivery_folder_gets_a_receipt_for_every_file(spark, tmp_path):
+    header = feeds.TEMPERATURE_FEED.header
+    contents = {
+        "sas/good": sas_file([arrival(), arrival(i94port="É")]),
+        "sas/empty": b"",
+        "temperatures/good": f"{header}\n2016-01-01,1.5,,Dôver,,,\n\nshort\n".encode(),
+        "temperatures/headless": b"a\nb\nc\n",
+        "temperatures/bare": header.encode(),
+        "temperatures/empty": b"",
+    }
+    for feed in ("sas", "temperatures", "airports"):
+        (tmp_path / feed).mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    receipts = land_files(spark, {feed.name: str(feed) for feed in tmp_path.iterdir()}, str(tmp_path / "landed"))
+    found = {f"{row.feed}/{row.file_name}": row[3:] for row in receipts.collect()}
+    assert {name: row[0] for name, row in found.items()} == {name: len(data) for name, data in contents.items()}
+    assert {name: row[1:] for name, row in found.items()} == {
+        "sas/good": ("landed", 2, 24, 24, 0),
+        "sas/empty": ("unreadable", 0, 0, 0, 0),
+        "temperatures/good": ("landed", 1, 3, 5, 1),
+        "temperatures/headless": ("bad_header", 0, 0, 0, 2),
+        "temperatures/bare": ("landed", 0, 0, 0, 0),
+        "temperatures/empty": ("bad_header", 0, 0, 0, 0),
+    }
 
 
 @pytest.mark.parametrize(
@@ -194,8 +258,24 @@ def test_comments_stray_lines_and_unfinished_lists_give_no_labels(spark, awkward
 def test_lookup_files_are_plain_text_and_replace_the_earlier_ones(spark, small_dir, awkward_dir, tmp_path):
     lookup_files.build_lookup_files(spark, small_dir, str(tmp_path))
     lookup_files.build_lookup_files(spark, awkward_dir, str(tmp_path))
-    written = {path.parent.name.split("=")[1]: path.read_text("utf-8") for path in tmp_path.glob("*/*.csv")}
+    written = {path.parent.name.split("=")[1]: path.read_text("utf-8") for path in tmp_path.glob("*/part-*")}
     assert written.keys() == {"i94cntyl", "i94addrl", "$i94prtl"}
     assert written["i94cntyl"] == "ID;COUNTRY\n007;SEVEN\n4;LAST\n"
     assert written["i94addrl"] == "ID;DESCRIPTION\nID;DESCRIPTION\nNA;'\n"
     assert {"070;", "AAA;ONE, TWO = 3, NA", 'NA;a /* b */ "c" \\d'} <= set(written["$i94prtl"].splitlines())
+
+
+def test_each_list_is_one_unquoted_file_that_reads_back_exactly(spark, tmp_path):
+    entries = [("#3", "hash"), ("A;B", '"quoted"'), ("C", "in\rside"), ("D", "last\r"), ("E", "")]
+    labelled = spark.createDataFrame([(*entry, "odd") for entry in entries], ["code", "label", "format_name"])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lookup_files.write_lookups(labelled.repartition(4), str(tmp_path))
+    (file,) = tmp_path.glob("*/part-*")
+    assert file.read_bytes() == b'ID;DESCRIPTION\n#3;hash\nA;B;"quoted"\nC;in\rside\nD;last\r\r\nE;\n'
+    assert_same_rows(lookup_files.read_lookup(spark, str(tmp_path), dict(labelled.dtypes)), labelled)
+
+
+def test_no_part_of_a_lookup_line_is_dropped(spark, tmp_path):
+    (tmp_path / "countries").write_bytes(b"ID;COUNTRY\r\n1;A;B\r\n\r\n2\r\n3;C")
+    listed = lookup_files.read_lookup(spark, str(tmp_path), SCHEMAS["country_codes"])
+    assert listed.collect() == [("1;A", "B"), ("2", None), ("3", "C")]
