@@ -4,6 +4,8 @@ Most ports see too few visitors to show a pattern of their own. So the weekly an
 all ports together, and each port receives its share of the national forecast.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,32 +16,54 @@ from landfall.runtime.scratch import materialize
 
 # 52 weeks, so that a day is compared with the same weekday of the year before.
 _YEAR = 364
-# The recent days that set the level of traffic.
-_LEVEL_DAYS = 56
-_HISTORY_DAYS = _YEAR + _LEVEL_DAYS
 # Last year's swing on a day counts half when it rests on this many arrivals.
 _SWING_PRIOR = 100
-# A port's share follows its history with this half-life in days.
-_SHARE_HALF_LIFE = 180
-# For learning, a swamped day counts as no more than this many of the port's median days.
-_SURGE_FACTOR = 4
 
 
-def national_forecast(history: np.ndarray, horizon: int) -> np.ndarray:
-    """Continue a series of ``_HISTORY_DAYS`` daily totals: recent level, times weekday, times last year's swing."""
-    if not history.any():
+@dataclass(frozen=True)
+class ForecastSettings:
+    """How the history is weighed. Every day counts, however old, unless the feed was silent on it.
+
+    A day's weight halves every ``level_half_life`` days for the national level, and every ``share_half_life`` days
+    for a port's share. With ``surge_factor``, a swamped day of a port counts as no more than that many of its median
+    days. The feed is taken to be silent when all ports together have less than ``silent_share`` of a typical day,
+    which is what a few misdated records amount to.
+    """
+
+    level_half_life: float = 28
+    share_half_life: float = 180
+    surge_factor: float | None = 4
+    silent_share: float = 0.05
+
+
+def national_forecast(
+    ages: np.ndarray, totals: np.ndarray, horizon: int, settings: ForecastSettings = ForecastSettings()
+) -> np.ndarray:
+    """Continue daily totals, given by days before the first forecast: level, times weekday, times last year's swing.
+
+    A day without a total, or with a silent feed, is unknown rather than zero.
+    """
+    if not len(totals):
         return np.zeros(horizon)
-    days_observed = len(np.trim_zeros(history, "f"))
-    whole_weeks = history[len(history) - days_observed // 7 * 7 :].reshape(-1, 7)
-    weekday = np.resize(whole_weeks.mean(axis=0) / whole_weeks.mean() if whole_weeks.any() else 1.0, horizon)
-    forecast = history[-min(_LEVEL_DAYS, days_observed) :].mean() * weekday
-    if history[:7].any():
-        expected_then = history[:_LEVEL_DAYS].mean() * weekday
-        forecast *= (history[_LEVEL_DAYS : _LEVEL_DAYS + horizon] + _SWING_PRIOR) / (expected_then + _SWING_PRIOR)
-    return forecast
+    observed = totals >= settings.silent_share * np.average(totals, weights=totals)
+    ages, totals, ahead = ages[observed], totals[observed], -np.arange(horizon)
+    days = np.bincount(ages % 7, minlength=7)
+    weekday = np.where(days > 0, np.bincount(ages % 7, totals, 7) / np.maximum(days, 1) / totals.mean(), 1)
+    weights = 0.5 ** ((ages - ages.min()) / settings.level_half_life)
+    forecast = np.average(totals / weekday[ages % 7], weights=weights) * weekday[ahead % 7]
 
+    known = dict(zip(ages, totals))
+    then, came_then = (np.array([known.get(age + _YEAR, np.nan) for age in some]) for some in (ages, ahead))
+    paired = ~np.isnan(then)
+    if weights[paired].sum() < weights.sum() / 2:
+        return forecast
+    expected_then = np.average((then / weekday[ages % 7])[paired], weights=weights[paired]) * weekday[ahead % 7]
+    return forecast * np.nan_to_num((came_then + _SWING_PRIOR) / (expected_then + _SWING_PRIOR), nan=1)
 
-def port_forecasts(arrivals: DataFrame, first_day: int, horizon: int = 28) -> DataFrame:
+
+def port_forecasts(
+    arrivals: DataFrame, first_day: int, horizon: int = 28, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """Forecast ``horizon`` days from day number ``first_day`` on, using only earlier days.
 
     Gives ``i94port, arrdate, arrivals, forecast`` for each port with a history; ``arrivals`` is what came.
@@ -51,15 +75,12 @@ def port_forecasts(arrivals: DataFrame, first_day: int, horizon: int = 28) -> Da
     past = daily.where(F.col("arrdate") < first_day).select(
         "i94port",
         (first_day - F.col("arrdate").cast("bigint")).alias("age"),
-        F.least("arrivals", usual * _SURGE_FACTOR).alias("visitors"),
+        F.least("arrivals", usual * F.lit(settings.surge_factor)).alias("visitors"),
     )
+    ages, totals = (column.to_numpy() for column in past.groupBy("age").sum("visitors").toArrow().columns)
+    national = F.lit(national_forecast(ages, totals, horizon, settings).tolist())
 
-    weight = F.col("visitors") * F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE)
-    history = np.zeros(_HISTORY_DAYS)
-    for age, visitors in past.where(F.col("age") <= _HISTORY_DAYS).groupBy("age").sum("visitors").collect():
-        history[-age] = visitors
-    national = F.lit(national_forecast(history, horizon).tolist())
-
+    weight = F.col("visitors") * F.pow(0.5, F.col("age") / settings.share_half_life)
     share = F.try_divide("weight", past.agg(F.sum(weight)).scalar())
     forecasts = (
         past.groupBy("i94port")

@@ -105,14 +105,21 @@ def test_the_forecast_beats_the_last_four_weeks(spark, realistic_dir):
         assert error < sum((came - recent_mean[port]) ** 2 for port, _, came in expected)
 
 
+def test_the_forecast_bridges_a_long_gap_in_the_feed(spark, medium_dir):
+    arrivals = read_cleaned_arrivals(spark, medium_dir).where(~F.col("arrdate").between(20792 - 56, 20791))
+    rows = forecast.port_forecasts(arrivals, 20792).collect()
+    assert sum((row.arrivals - row.forecast) ** 2 for row in rows) <= 0.8 * sum(row.arrivals**2 for row in rows)
+
+
 def test_the_national_forecast_carries_on_weekdays_and_holidays():
     week = np.array([8000.0, 9000, 10000, 11000, 12000, 10000, 10000])
-    history = np.tile(week, 60)
-    assert forecast.national_forecast(history, 14) == pytest.approx(np.tile(week, 2))
+    history, ages = np.tile(week, 60), np.arange(420, 0, -1)
+    assert forecast.national_forecast(ages, history, 14) == pytest.approx(np.tile(week, 2))
+    assert forecast.national_forecast(ages + 7000, history, 14) == pytest.approx(np.tile(week, 2))
     history[-364 + 2] *= 2
-    assert forecast.national_forecast(history, 7)[2] == pytest.approx(20000, rel=0.02)
+    assert forecast.national_forecast(ages, history, 7)[2] == pytest.approx(20000, rel=0.02)
     history[:-21] = 0
-    assert forecast.national_forecast(history, 7) == pytest.approx(week)
+    assert forecast.national_forecast(ages, history, 7) == pytest.approx(week)
 
 
 def test_weights_equal_those_of_raking_by_hand(spark, any_source_dir):
