@@ -46,8 +46,9 @@ def epoch_to_timestamp(seconds: Column) -> Column:
 
 def digits_to_date(text: Column, pattern: str) -> Column:
     """Read exactly eight digits laid out as ``pattern``, such as ``MMddyyyy``. Anything else gives null."""
-    year = F.substring(text, pattern.index("yyyy") + 1, 4)
-    return F.when(text.rlike(r"\A[0-9]{8}\z") & (year != "0000"), F.try_to_date(text, pattern))
+    year, month, day = (F.substring(text, pattern.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
+    # Parsing by pattern would go through the session's time zone, in which some days do not exist.
+    return F.when(text.rlike(r"\A[0-9]{8}\z") & (year != "0000"), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def calendar_parts(day: Column) -> list[Column]:

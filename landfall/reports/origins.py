@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import arrival_date, read_cleaned_arrivals
 from landfall.cleaning.lookups import country_labels, port_labels, visa_labels
-from landfall.functions.values import all_present, translated
-from landfall.operators.lookup import attach_label
+from landfall.functions.values import all_present, translated, trimmed
+from landfall.operators.lookup import attach_label, one_label_per_code
+from landfall.runtime.files import Folder
+from landfall.sources.tables import read_source
 from landfall.warehouse.model import MONTH
 
 # I-94 country codes are handed out by region, in blocks of a hundred: 1 stands for the codes 100 to 199.
@@ -20,6 +22,14 @@ REGION_OF_BLOCK = {
     5: "North America, Central America and Caribbean",
     6: "South America",
 }
+# Countries and territories that got their code after the blocks were laid out, under the block where they lie.
+_LATECOMERS = {
+    1: "Faroe|Kosovo|Montenegro|Serbia",
+    2: "Gaza|Palestine",
+    3: "Indian Ocean|Mayotte|South Sudan",
+    4: "Heard",
+    5: "Bonaire|Cura[cç]ao|Saint Barth|Sa?int Maa?rt[ei]n|West Indies",
+}
 OTHER_REGION = "Other countries"
 UNKNOWN_REGION = "Unknown"
 
@@ -83,10 +93,23 @@ def leading_countries(arrivals: DataFrame, countries: DataFrame, top: int = 20)
 
 def regions_from_codes(countries: DataFrame, blocks: Mapping[int, str] = REGION_OF_BLOCK) -> DataFrame:
     """Give every code that names a real country the region of its block, as ``code, label``."""
-    region = F.coalesce(translated(F.expr("int(code DIV 100)"), blocks), F.lit(OTHER_REGION))
+    by_name = F.coalesce(*(F.when(F.col("label").rlike(f"(?iu){names}"), at) for at, names in _LATECOMERS.items()))
+    by_code = F.expr("int(code DIV 100)")
+    region = F.coalesce(translated(by_code, blocks), translated(by_name, blocks), F.lit(OTHER_REGION))
     return countries.where(~F.col("label").rlike(_NO_COUNTRY)).select("code", region.alias("label"))
 
 
+def listed_regions(listing: DataFrame) -> DataFrame:
+    """Clean a ``country_code, region`` table into ``code, label``.
+
+    Blank regions are dropped. Spellings that differ in padding or case become the one that most rows use, and a
+    code with several regions gets the first by code point.
+    """
+    named = listing.select(F.col("country_code").alias("code"), trimmed("region").alias("region")).dropna()
+    usual = F.mode("region", deterministic=True).over(Window.partitionBy(F.lower("region")))
+    return one_label_per_code(named.select("code", usual.alias("label")))
+
+
 def regional_arrivals(arrivals: DataFrame, regions: DataFrame) -> DataFrame:
     """Arrivals per reporting month and region of residence, with share and change on the year before.
 
@@ -140,8 +163,14 @@ def top_origin_countries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def arrivals_by_world_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Produce the monthly table of arrivals by world region of residence."""
-    regions = regions_from_codes(country_labels(spark, source_dir))
+    """Produce the monthly table of arrivals by world region of residence.
+
+    Regions come from the source folder's ``country_regions``, or else from the blocks of the I-94 country codes.
+    """
+    if Folder(spark, source_dir).has("country_regions.parquet"):
+        regions = listed_regions(read_source(spark, source_dir, "country_regions"))
+    else:
+        regions = regions_from_codes(country_labels(spark, source_dir))
     return regional_arrivals(read_cleaned_arrivals(spark, source_dir), regions)
 
 

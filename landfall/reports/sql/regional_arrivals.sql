@@ -1,21 +1,18 @@
--- uses: cleaned_arrivals, country_labels
-WITH counts AS (
-    SELECT
-        i94yr, i94mon,
-        CASE
-            WHEN label IS NULL
-                OR regexp_matches(label, '(?i)^(retired:|invalid:|unassigned |collapsed |no country code )')
-                THEN 'Unknown'
-            WHEN code BETWEEN 100 AND 199 THEN 'Europe'
-            WHEN code BETWEEN 200 AND 299 THEN 'Asia and Middle East'
-            WHEN code BETWEEN 300 AND 399 THEN 'Africa'
-            WHEN code BETWEEN 400 AND 499 THEN 'Oceania'
-            WHEN code BETWEEN 500 AND 599 THEN 'North America, Central America and Caribbean'
-            WHEN code BETWEEN 600 AND 699 THEN 'South America'
-            ELSE 'Other countries'
-        END AS region,
-        count(*) AS arrivals
-    FROM cleaned_arrivals LEFT JOIN country_labels ON code = i94res
+-- uses: cleaned_arrivals
+WITH spellings AS (
+    SELECT trim(region, ' ') AS name, count(*) AS uses FROM country_regions WHERE trim(region, ' ') <> '' GROUP BY ALL
+),
+usual AS (
+    SELECT lower(name) AS lowered, first(name ORDER BY uses DESC, name) AS label FROM spellings GROUP BY ALL
+),
+regions AS (
+    SELECT country_code, min(label) AS label
+    FROM country_regions JOIN usual ON lowered = lower(trim(region, ' '))
+    GROUP BY ALL
+),
+counts AS (
+    SELECT i94yr, i94mon, coalesce(label, 'Unknown') AS region, count(*) AS arrivals
+    FROM cleaned_arrivals LEFT JOIN regions ON country_code = i94res
     GROUP BY ALL
 ),
 compared AS (

@@ -194,6 +194,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             *[("7O1", "X"), ("", "X"), ("1234567890", "X"), ("\t103", "X"), ("104", None), ("105", " ")],
             *[("106", "é" * 255), ("107", "é" * 256), ("99", "\uff5e"), ("99", "\U0001f6eb")],
         ),
+        "country_regions": [
+            {"country_code": code, "region": region}
+            for code, region in [(101, " îles"), (102, "Îles "), (7, "Îles"), (102, "West"), (0, " "), (99, None)]
+        ],
         "visa_codes": _codes("description", ("1", "Work"), (" 1", "Business"), ("2", "v" * 61), ("x", "Other")),
         "state_codes": _codes("description", ("NA", "North "), (" ID", "Idle"), ("TX", " "), ("99", "Other")),
         "port_codes": _codes(

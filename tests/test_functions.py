@@ -74,3 +74,9 @@ def test_coordinates_are_read_strictly(spark):
     assert evaluate(spark, "string", ["87.50W", "3E", "3N", "-3E", "3.E", ""], compass) == [-87.5, 3.0] + [None] * 4
     pair = F.struct(*geo.pair_to_degrees(F.col("x")))
     assert evaluate(spark, "string", ["-87.5,  41", "1 ,2"], pair) == [(41.0, -87.5), (None, None)]
+
+
+def test_a_text_date_is_read_even_in_a_zone_that_skipped_that_day(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        found = evaluate(spark, "string", ["20111230"], dates.digits_to_date(F.col("x"), "yyyyMMdd"))
+    assert found == [date(2011, 12, 30)]

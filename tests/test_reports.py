@@ -3,6 +3,7 @@ import pytest
 from landfall.cleaning.arrivals import cleaned
 from landfall.cleaning.dimensions import AIRPORT_TYPES
 from landfall.reports import admissions, airports, decoding, destinations, origins, ports, stays
+from landfall.sources.tables import read_source
 from tests.support import plain
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows, job_name
 from tests.support.sources import arrival, source_frame
@@ -53,6 +54,18 @@ def test_regions_can_come_from_any_table(spark):
     )
 
 
+def test_without_a_region_table_codes_go_by_their_block_and_later_ones_by_their_name(spark):
+    listed = [(104, "ANY"), (745, "SERBIA"), (721, "CURAÇAO"), (799, "NEW"), (700, "INVALID: X")]
+    regions = origins.regions_from_codes(spark.createDataFrame(listed, "code int, label string"))
+    expected = ["Europe", "Europe", origins.REGION_OF_BLOCK[5], "Other countries"]
+    assert [row.label for row in regions.collect()] == expected
+
+
+def test_a_region_table_is_cleaned_to_one_spelling_and_one_region_per_code(spark, awkward_dir):
+    regions = origins.listed_regions(read_source(spark, awkward_dir, "country_regions"))
+    assert_same_rows(regions, [(7, "Îles"), (101, "Îles"), (102, "West")])
+
+
 def test_ports_get_the_airport_that_comparing_all_of_them_gives(spark, any_source_dir):
     query = "SELECT iso_region, municipality, type, iata_code FROM defined"
     register = defined_rows(any_source_dir, "airport_dimension", query)
