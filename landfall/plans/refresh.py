@@ -4,26 +4,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import read_cleaned_arrivals
-from landfall.operators.keys import in_partitions_of, newest_per_key
-from landfall.runtime.scratch import scratch_path
+from landfall.operators.keys import newest_per_key
+from landfall.runtime.scratch import scratch_path, workspace
 from landfall.runtime.session import in_parallel
 from landfall.warehouse.constraints import accepted_rows, refused_rows
 from landfall.warehouse.model import CURRENT_ARRIVALS, FILING_ORDER, MONTH, RECORD_KEY
+from landfall.warehouse.partitions import VersionedTable, partitions_of
 from landfall.warehouse.store import Warehouse, WarehouseTarget, open_warehouse
 from landfall.warehouse.versions import SummaryTable
 
 
+def current_arrivals(warehouse: Warehouse) -> VersionedTable:
+    """The table that holds the current version of each record."""
+    return VersionedTable(warehouse.spark, warehouse.path(CURRENT_ARRIVALS.name), CURRENT_ARRIVALS)
+
+
+def merged_rows(stored: DataFrame, filings: DataFrame, keys: DataFrame) -> DataFrame:
+    """Only the stored rows with one of the filings' ``keys`` compete with them. The others pass straight through."""
+    key = list(RECORD_KEY)
+    competing = stored.join(keys, key, "left_semi").unionByName(filings)
+    return stored.join(keys, key, "left_anti").unionByName(newest_per_key(competing, key, FILING_ORDER))
+
+
 def merge_filings(warehouse: Warehouse, filings: DataFrame, batch: str) -> None:
     """Merge cleaned filings into the table of current versions; filings without a full key are set aside.
 
-    Only the months that the filings belong to are read and rewritten. Batches may come in any order and may
-    be repeated.
+    Only the months that the filings belong to are read, and their new versions are written beside the old ones,
+    so a merge that stops loses nothing. Batches may come in any order and may be repeated.
     """
-    keyed = accepted_rows(filings, CURRENT_ARRIVALS)
+    table, keyed = current_arrivals(warehouse), accepted_rows(filings, CURRENT_ARRIVALS)
 
     def merge() -> None:
-        stored = in_partitions_of(warehouse.read(CURRENT_ARRIVALS), keyed, MONTH)
-        warehouse.replace(CURRENT_ARRIVALS, newest_per_key(stored.unionByName(keyed), RECORD_KEY, FILING_ORDER))
+        with workspace(warehouse.spark) as keep:
+            # Once stored, the keys of a small batch are known to be few, and are broadcast to the stored rows.
+            keys = keep(keyed.select(*RECORD_KEY).distinct())
+            months = partitions_of(keys, MONTH)
+            table.replace(months, merged_rows(table.read(months), keyed, keys))
 
     keyless = refused_rows(filings, CURRENT_ARRIVALS)
     in_parallel(warehouse.spark, merge, lambda: warehouse.set_aside(CURRENT_ARRIVALS, batch, keyless))
@@ -48,7 +64,7 @@ def upsert_refiled_arrivals(
     filings = read_cleaned_arrivals(spark, source_dir)
     merge_filings(warehouse, filings.where(_filed_before(recent_from)), batch="history")
     merge_filings(warehouse, filings.where(~_filed_before(recent_from)), batch="recent")
-    return warehouse.read(CURRENT_ARRIVALS).select(*RECORD_KEY, *FILING_ORDER)
+    return current_arrivals(warehouse).read().select(*RECORD_KEY, *FILING_ORDER)
 
 
 def refresh_daily_dashboard(

@@ -1,89 +1,161 @@
-"""Refreshing a warehouse that is in use, by building each release beside the one being read."""
+"""Refreshing a warehouse that is in use, by preparing each release beside the one being read.
 
+A release is the five dimensions and a list of the fact's month folders. Months that did not change are shared with
+earlier releases. One marker file makes all of it current.
+"""
+
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.values import quoted
+from landfall.cleaning.arrivals import cleaned, typed_column
+from landfall.cleaning.dimensions import calendar_days
+from landfall.cleaning.tables import ORIGINS
+from landfall.functions.values import row_hash
+from landfall.operators.identity import number_stored_rows
 from landfall.operators.profile import count_rows
 from landfall.operators.stacking import sum_side_by_side
-from landfall.plans.build import RawTables, read_raw_tables, recreate_tables, run_build
-from landfall.runtime.scratch import materialize, scratch_path
-from landfall.warehouse.journal import Journal
-from landfall.warehouse.model import TABLES
+from landfall.plans.build import RawTables, read_raw_tables
+from landfall.plans.loading import FULL_LOAD, load_table
+from landfall.runtime.files import Folder
+from landfall.runtime.scratch import materialize, scratch_path, workspace
+from landfall.runtime.session import in_parallel
+from landfall.warehouse.constraints import accepted_rows, refused_rows
+from landfall.warehouse.gates import require_values
+from landfall.warehouse.model import DIMENSIONS, FACT, MONTH, SOURCED_DIMENSIONS, TIME
+from landfall.warehouse.partitions import Layout, SlottedPartitions, partition_folder
+from landfall.warehouse.spec import TableSpec
 from landfall.warehouse.store import Warehouse
 from landfall.warehouse.versions import VersionedFolder
 
+RELEASED_TABLES = (FACT, *DIMENSIONS)
 
-class Releases:
-    """Successive complete warehouses under one folder, of which the latest finished one is current.
+_MANIFEST = "months.json"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """Where a release's months lie, a checksum of each one's rows, and the first id that no release has used."""
+
+    layout: Layout = field(default_factory=dict)
+    checksums: dict[str, str] = field(default_factory=dict)
+    next_id: int = FACT.first_id
+
+
+@dataclass(frozen=True)
+class Release:
+    """One consistent set of tables. ``warehouse`` holds its dimensions and the rows that it refused."""
+
+    warehouse: Warehouse
+    months: SlottedPartitions
+    manifest: _Manifest
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.months.read(self.manifest.layout) if spec == FACT else self.warehouse.read(spec)
+
+    def create_views(self) -> None:
+        """Let this session's SQL find the release's tables by their names, until the views are made anew."""
+        for spec in RELEASED_TABLES:
+            self.read(spec).createOrReplaceTempView(spec.name)
 
-    A release is never changed once published. A reader that keeps the result of ``current()`` therefore sees
-    one consistent set of tables for as long as it likes, and never waits for a load.
 
-    With ``database``, SQL users find views of that name which move on to each new release, table by table.
+class Releases:
+    """Successive releases under one folder, of which the latest finished one is current.
+
+    The latest ``keep`` releases stay readable, also while the next is prepared; the space of older ones is reused.
+    A reader that holds on to the result of ``current()`` thus never waits and never sees two releases mixed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
-        self._spark = spark
-        self._database = database
-        self._root = root
-        self._versions = VersionedFolder(spark, root)
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
+        if keep < 1:
+            raise ValueError("The current release is always kept")
+        self._spark, self._root = spark, root
+        self._versions = VersionedFolder(spark, root, slots=keep + 1)
+        self._months = SlottedPartitions(spark, f"{root}/{FACT.name}", FACT, slots=keep + 1)
+
+    def _open(self, folder: Folder) -> Release:
+        manifest = _Manifest(**json.loads(folder.read(_MANIFEST)))
+        return Release(Warehouse(self._spark, folder.path), self._months, manifest)
 
-    def current(self) -> Warehouse:
+    def current(self) -> Release:
         """Open the release that was published last."""
         folder = self._versions.current()
         if folder is None:
             raise FileNotFoundError(f"No release has been published under {self._root}")
-        return Warehouse(self._spark, folder.path)
+        return self._open(folder)
+
+    def _write_changed_months(self, arrivals: DataFrame) -> _Manifest:
+        """Compare each month's checksum with the released one, and store only the months that differ."""
+        earlier = self.current().manifest if self._versions.version() else _Manifest()
+        checksum = F.concat_ws("/", F.count("*"), F.sum(row_hash(*arrivals.columns).cast("decimal(28)")))
+        months = arrivals.groupBy(*MONTH).agg(F.count("*").alias("size"), checksum.alias("checksum"))
+        months = months.select(partition_folder(MONTH), "size", "checksum").collect()
+        changed = {month.folder: month for month in months if earlier.checksums.get(month.folder) != month.checksum}
+        with workspace(self._spark) as keep:
+            rows = keep(arrivals.where(partition_folder(MONTH).isin(list(changed))))
+            layout = self._months.write(number_stored_rows(rows, earlier.next_id), changed, earlier.layout)
+        checksums = earlier.checksums | {name: month.checksum for name, month in changed.items()}
+        return _Manifest(layout, checksums, earlier.next_id + sum(month.size for month in changed.values()))
 
     @contextmanager
-    def draft(self) -> Iterator[Warehouse]:
-        """Give an empty warehouse to fill. Readers switch to all its tables at once if the block ends well."""
+    def draft(self, raw: RawTables) -> Iterator[Release]:
+        """Load and check a release, and hand it out for inspection. Readers switch to it if the block ends well.
+
+        The arrivals must be whole months; months that they lack are carried over.
+        """
+        arrivals = cleaned(raw["arrivals"])
         with self._versions.next_version() as folder:
-            abandoned = bool(folder.names())
             warehouse = Warehouse(self._spark, folder.path)
-            if abandoned:
-                recreate_tables(warehouse)
-            yield warehouse
-        if self._database:
-            self._point_views_at(warehouse)
-
-    def _point_views_at(self, release: Warehouse) -> None:
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self._database)}")
-        for spec in TABLES:
-            view = f"{quoted(self._database)}.{quoted(spec.name)}"
-            # Replacing a view drops it first; altering it leaves no moment without it.
-            verb = "ALTER" if self._spark.catalog.tableExists(view) else "CREATE"
-            columns = ", ".join(map(quoted, spec.columns))
-            self._spark.sql(f"{verb} VIEW {view} AS SELECT {columns} FROM {release.create(spec)}")
-
-    def publish(self, raw: RawTables) -> Warehouse:
-        """Build and check a release. If either fails, readers stay on the one before."""
-        with self.draft() as warehouse:
-            run_build(warehouse, raw, Journal(warehouse))
-        return warehouse
-
-
-def _rows_seen(warehouse: Warehouse, name: str) -> DataFrame:
-    return count_rows({spec.name: warehouse.read(spec) for spec in TABLES}).withColumnRenamed("row_count", name)
-
-
-def refresh_while_readers_query(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, current_year: int = 2016
-) -> DataFrame:
-    """Release the years before ``current_year``, refresh to all arrivals, and show what readers saw meanwhile.
+            dimensions = ((spec, *ORIGINS[spec]) for spec in SOURCED_DIMENSIONS)
+            manifest, *_ = in_parallel(
+                self._spark,
+                partial(self._write_changed_months, accepted_rows(arrivals, FACT)),
+                partial(warehouse.set_aside, FACT, FULL_LOAD, refused_rows(arrivals, FACT)),
+                *(partial(load_table, warehouse, spec, clean(raw[source])) for spec, source, clean in dimensions),
+            )
+            folder.write(_MANIFEST, json.dumps(asdict(manifest)))
+            release = self._open(folder)
+            warehouse.replace(TIME, calendar_days(release.read(FACT)))
+            checked = (spec for spec in RELEASED_TABLES if spec.checked_column)
+            require_values(self._spark, {spec.name: (release.read(spec), spec.checked_column) for spec in checked})
+            yield release
+
+    def publish(self, raw: RawTables) -> Release:
+        """Load and check a release. If either fails, readers stay on the one before."""
+        with self.draft(raw) as release:
+            return release
+
+
+def _rows_seen(release: Release, name: str) -> DataFrame:
+    counts = count_rows({spec.name: release.read(spec) for spec in RELEASED_TABLES})
+    return counts.withColumnRenamed("row_count", name)
+
+
+def _without_latest_month(raw: DataFrame) -> DataFrame:
+    """The raw arrivals as they were a month ago; all of them, if they have valid rows in a single month."""
+    months = accepted_rows(cleaned(raw), FACT).select(*MONTH).distinct()
+    latest = months.orderBy(*map(F.desc, MONTH)).take(2)
+    if len(latest) < 2:
+        return raw
+    year, month = (typed_column(name).eqNullSafe(latest[0][name]) for name in MONTH)
+    return raw.where(~(year & month))
+
+
+def refresh_while_readers_query(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Release all but the latest month, refresh to all arrivals, and show what readers saw meanwhile.
 
     ``rows_during`` is what a newly connecting reader counts when the refresh has written every table but is
     not yet published. ``rows_before`` is counted last of all, by a reader that stayed on the first release.
     """
     releases = Releases(spark, output_dir or scratch_path(spark, "releases"))
     raw = read_raw_tables(spark, source_dir)
-    first = releases.publish({**raw, "arrivals": raw["arrivals"].where(F.col("i94yr") < current_year)})
-    with releases.draft() as draft:
-        run_build(draft, raw, Journal(draft))
+    first = releases.publish({**raw, "arrivals": _without_latest_month(raw["arrivals"])})
+    with releases.draft(raw):
         during = materialize(_rows_seen(releases.current(), "rows_during"))
     before, after = _rows_seen(first, "rows_before"), _rows_seen(releases.current(), "rows_after")
     seen = sum_side_by_side(["table_name"], before, during, after)

@@ -11,21 +11,70 @@ from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import cleaned
 from landfall.functions.values import all_present
-from landfall.operators.keys import in_partitions_of
 from landfall.runtime.files import Folder
+from landfall.runtime.scratch import workspace
 from landfall.runtime.writing import store
 from landfall.sources.tables import read_source
 from landfall.streaming.inbox import Inbox, replay
-from landfall.warehouse.model import FILING_ORDER, MONTH, RECORD_KEY
+from landfall.warehouse.model import FILING_ORDER, MONTH, RECORD_KEY, STAGING
+from landfall.warehouse.partitions import VersionedTable, partitions_of
+from landfall.warehouse.spec import Field, TableSpec
 from landfall.warehouse.versions import SummaryTable
 
+# A month's records are kept in ranges of four million numbers; all numbers beyond the last range share it.
+_KEY_RANGE = "int(least(greatest(shiftright(cicid, 22), 0), 1023))"
+_FIELDS = {field.name: field for field in STAGING.fields}
+_VERSION = ", ".join(f"{name}: {_FIELDS[name].type}" for name in FILING_ORDER)
+_VERSIONS = TableSpec(
+    name="versions",
+    fields=(*map(_FIELDS.get, RECORD_KEY), Field("version", f"struct<{_VERSION}>"), Field("key_range", "int")),
+    partitioned_by=(*MONTH, "key_range"),
+)
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    newest = versions.groupBy(*RECORD_KEY).agg(F.max("version").alias("version"))
+    return newest.withColumn("key_range", F.expr(_KEY_RANGE))
+
+
+class _VersionLog:
+    """A table with one version per record, and the changes of fewer than ``compact_every`` batches after it.
+
+    Those changes use the same few folders in turn.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int):
+        folder = Folder(spark, root)
+        if not folder.has("compact_every"):
+            folder.write("compact_every", str(compact_every))
+        self._spark, self._root, self._compact_every = spark, root, int(folder.read("compact_every"))
+        self._compacted = VersionedTable(spark, f"{root}/compacted", _VERSIONS)
+
+    def _recent(self, batches: int) -> DataFrame:
+        folders = [f"{self._root}/recent/{turn}" for turn in range(batches)]
+        return self._spark.read.schema(_VERSIONS.ddl).parquet(*folders) if folders else _VERSIONS.no_rows(self._spark)
+
+    def before(self, batch: int, offered: DataFrame) -> DataFrame:
+        """What earlier batches logged, in at least the partitions of ``offered``. A failed try at this one is not."""
+        cycle, turn = divmod(batch, self._compact_every)
+        if self._compacted.version() < cycle:
+            recent = self._recent(self._compact_every)
+            touched = partitions_of(recent, _VERSIONS.partitioned_by)
+            self._compacted.replace(touched, _newest(self._compacted.read(touched).unionByName(recent)))
+        wanted = partitions_of(offered, _VERSIONS.partitioned_by) if cycle else []
+        return self._compacted.read(wanted).unionByName(self._recent(turn))
+
+    def add(self, batch: int, changes: DataFrame) -> DataFrame:
+        """Log a batch's changes and return a scan of them."""
+        return store(changes, f"{self._root}/recent/{batch % self._compact_every}")
+
 
 def _changes(offered: DataFrame, history: DataFrame) -> DataFrame:
     """The offered versions that are newer than all logged ones, each with the version it ``replaced``, if any."""
     key = list(RECORD_KEY)
-    known = in_partitions_of(history, offered, MONTH).join(offered, key, "left_semi")
+    known = history.join(offered, key, "left_semi")
     compared = offered.join(known.groupBy(key).agg(F.max("version").alias("replaced")), key, "left")
-    return compared.where("replaced IS NULL OR version > replaced").sortWithinPartitions(key)
+    return compared.where("replaced IS NULL OR version > replaced")
 
 
 def _increments(changes: DataFrame) -> DataFrame:
@@ -37,23 +86,23 @@ def _increments(changes: DataFrame) -> DataFrame:
     )
 
 
-def _apply_batch(inbox: Inbox, counts: SummaryTable, filings: DataFrame, batch: int) -> None:
-    newest = filings.groupBy(*RECORD_KEY).agg(F.max(F.struct(*FILING_ORDER)).alias("version"))
-    # Once stored, a small batch is known to be small, and is broadcast to the log instead of shuffling it.
-    offered = store(newest, inbox.output("offered"))
-    log = Folder(inbox.spark, inbox.output("versions"))
-    log.create()
-    logged = filings.sparkSession.read.schema(f"{offered.schema.toDDL()}, batch bigint").parquet(log.path)
-    # A failed attempt at this batch may have left its entries behind; they must not count as history.
-    changes = _changes(offered, logged.where(F.col("batch") < batch))
-    counts.add(batch, _increments(store(changes, f"{log.path}/batch={batch}")), ["i94addr"])
+def _apply_batch(log: _VersionLog, counts: SummaryTable, filings: DataFrame, batch: int) -> None:
+    with workspace(filings.sparkSession) as keep:
+        # Once stored, a small batch is known to be small, and is broadcast to the log instead of shuffling it.
+        offered = keep(_newest(filings.withColumn("version", F.struct(*FILING_ORDER))))
+        changes = log.add(batch, _changes(offered, log.before(batch, offered)))
+    counts.add(batch, _increments(changes), ["i94addr"])
+
 
+def track_open_stays(inbox: Inbox, compact_every: int = 8) -> DataFrame:
+    """Keep, for each state, its current records and how many of them have no departure yet.
 
-def track_open_stays(inbox: Inbox) -> DataFrame:
-    """Keep, for each state, its current records and how many of them have no departure yet."""
+    The log is reduced to one version per record after every ``compact_every`` batches; a job keeps its first value.
+    """
+    log = _VersionLog(inbox.spark, inbox.output("versions"), compact_every)
     counts = SummaryTable(inbox.spark, inbox.output("summary"))
     filings = cleaned(inbox.read("arrivals")).where(all_present(*RECORD_KEY)).select(*RECORD_KEY, *FILING_ORDER)
-    inbox.drain(filings.writeStream.foreachBatch(partial(_apply_batch, inbox, counts)))
+    inbox.drain(filings.writeStream.foreachBatch(partial(_apply_batch, log, counts)))
     return counts.read().where("records > 0").drop("last_run")
 
 

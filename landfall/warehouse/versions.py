@@ -18,30 +18,36 @@ _RUNS = "_runs.json"
 
 
 class VersionedFolder:
-    """Numbered versions of something. With ``slots``, that many folders are used in turn; else none is reused."""
+    """Numbered versions of something, for which ``slots`` folders are used in turn."""
 
-    def __init__(self, spark: SparkSession, root: str, slots: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, slots: int):
         self._root = Folder(spark, root)
         self._slots = slots
 
-    def _folder(self, version: int) -> Folder:
-        return self._root / f"v{version % self._slots if self._slots else version}"
+    def _latest(self) -> tuple[int, int]:
+        """The number and the slot of the current version."""
+        published = (
+            (int(marker.removeprefix(_MARKER)), int(name.removeprefix("v")))
+            for name in self._root.names("v[0-9]*")
+            for marker in (self._root / name).names(f"{_MARKER}*")
+        )
+        return max(published, default=(0, 0))
 
     def version(self) -> int:
         """The number of the current version, or 0 before the first is published."""
-        entries = (entry for name in self._root.names("v*") for entry in (self._root / name).names(f"{_MARKER}*"))
-        return max((int(entry.removeprefix(_MARKER)) for entry in entries), default=0)
+        return self._latest()[0]
 
     def current(self) -> Folder | None:
-        version = self.version()
-        return self._folder(version) if version else None
+        version, slot = self._latest()
+        return self._root / f"v{slot}" if version else None
 
     @contextmanager
     def next_version(self) -> Iterator[Folder]:
         """Give a folder to fill. It becomes current if the block ends well, and is given out again if not."""
-        version = self.version() + 1
-        yield self._folder(version)
-        self._folder(version).write(f"{_MARKER}{version}")
+        version, slot = self._latest()
+        folder = self._root / f"v{(slot + 1) % self._slots}"
+        yield folder
+        folder.write(f"{_MARKER}{version + 1}")
 
 
 class SummaryTable:

@@ -8,14 +8,16 @@ from landfall.operators.profile import count_rows
 from landfall.plans import build
 from landfall.plans.arrivals import stage_arrivals
 from landfall.plans.raw_files import build_from_deliveries
-from landfall.plans.releases import Releases, refresh_while_readers_query
+from landfall.plans.releases import RELEASED_TABLES, Releases, refresh_while_readers_query
 from landfall.sources.feeds import AIRPORT_FEED, DEMOGRAPHICS_FEED
 from landfall.warehouse.gates import QualityError
 from landfall.warehouse.journal import Journal, PlannedStop, StoppingJournal
 from landfall.warehouse.model import FACT, TABLES, TIME, VISA
 from landfall.warehouse.spec import Field, TableSpec
 from tests.support import plain
+from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows
+from tests.support.sources import arrival, source_frame, write_sources
 
 
 def loaded_rows(source_dir) -> dict[str, int]:
@@ -97,22 +99,45 @@ def test_a_reset_starts_over_and_leaves_other_tables_alone(spark, small_dir, war
     assert warehouse.read(FACT).selectExpr("min(id)").first()[0] == 1
 
 
+def released_rows(source_dir) -> dict[str, int]:
+    return {spec.name: loaded_rows(source_dir)[spec.name] for spec in RELEASED_TABLES}
+
+
+def with_arrivals(spark, source_dir, *rows):
+    return {**build.read_raw_tables(spark, source_dir), "arrivals": source_frame(spark, "arrivals", list(rows))}
+
+
 def test_the_refresh_report_shows_undisturbed_readers(spark, small_dir):
     rows = refresh_while_readers_query(spark, small_dir).collect()
     assert all(row.undisturbed and row.rows_before > 0 for row in rows)
-    assert {row.table_name: row.rows_after for row in rows} == loaded_rows(small_dir)
-    assert {row.table_name for row in rows if row.rows_before < row.rows_after} == {spec.name for spec in TABLES[:3]}
+    assert {row.table_name: row.rows_after for row in rows} == released_rows(small_dir)
+    assert {row.table_name for row in rows if row.rows_before < row.rows_after} == {FACT.name, TIME.name}
+
+
+def test_the_refresh_runs_on_a_source_of_a_single_month(spark, tmp_path):
+    source_dir = write_sources(tmp_path, **awkward_tables() | {"arrivals": [arrival(), arrival()]})
+    assert (FACT.name, 2, 2, 2, True) in refresh_while_readers_query(spark, source_dir).collect()
+
+
+def test_releases_share_unchanged_months_and_reuse_the_space_of_old_ones(spark, awkward_dir, tmp_path):
+    releases, published = Releases(spark, str(tmp_path), keep=1), []
+    for cicid in (2.0, 3.0, 4.0):
+        raw = with_arrivals(spark, awkward_dir, arrival(), arrival(i94mon=5.0, cicid=cicid))
+        published.append(releases.publish(raw).read(FACT).select("id", "cicid").collect())
+    april, _ = sorted(published[0], key=lambda row: row.cicid)
+    assert [set(rows) for rows in published[1:]] == [{april, (3, 3)}, {april, (4, 4)}]
+    copies = [len(list(tmp_path.glob(f"immigration/*/i94mon={month}/*/*.parquet"))) for month in (4, 5)]
+    assert (copies, len(list(tmp_path.glob("v*")))) == ([1, 2], 2)
 
 
 def test_readers_never_see_a_failed_or_unfinished_release(spark, small_dir, medium_dir, awkward_dir, tmp_path):
     def counts() -> dict[str, int]:
         current = Releases(spark, str(tmp_path)).current()
-        return dict(count_rows({spec.name: current.read(spec) for spec in TABLES}).collect())
-
-    def by_view() -> int:
-        return spark.sql("SELECT count(*) FROM live.immigration").first()[0]
+        current.create_views()
+        assert spark.sql("FROM immigration ANTI JOIN time USING (start_time) SELECT id").isEmpty()
+        return dict(count_rows({spec.name: current.read(spec) for spec in RELEASED_TABLES}).collect())
 
-    releases, old, new = Releases(spark, str(tmp_path), "live"), loaded_rows(small_dir), loaded_rows(medium_dir)
+    releases, old, new = Releases(spark, str(tmp_path)), released_rows(small_dir), released_rows(medium_dir)
     releases.publish(build.read_raw_tables(spark, small_dir))
     faulty = build.read_raw_tables(spark, awkward_dir)
     with pytest.raises(QualityError):
@@ -123,8 +148,7 @@ def test_readers_never_see_a_failed_or_unfinished_release(spark, small_dir, medi
         refresh = pool.submit(releases.publish, build.read_raw_tables(spark, medium_dir))
         while not refresh.done():
             seen.append(counts())
-            assert by_view() in (old[FACT.name], new[FACT.name])
     refresh.result()
     assert seen[0] == old
     assert all(view in (old, new) for view in seen)
-    assert (counts(), by_view()) == (new, new[FACT.name])
+    assert counts() == new

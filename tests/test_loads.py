@@ -7,6 +7,7 @@ from landfall.cleaning.arrivals import cleaned, read_cleaned_arrivals
 from landfall.plans import arrivals, dimensions, export, refresh
 from landfall.plans.loading import FULL_LOAD
 from landfall.sources.feeds import DEMOGRAPHICS_FEED
+from landfall.warehouse import partitions
 from landfall.warehouse.gates import QualityError
 from landfall.warehouse.model import COUNTRY, CURRENT_ARRIVALS, FACT, STAGING
 from tests.support import plain
@@ -113,12 +114,30 @@ def test_delivered_cities_follow_the_stored_ones(spark, source_dir):
 def test_a_merge_keeps_whole_rows_and_rewrites_only_its_own_months(spark, tmp_path, warehouse):
     def merge(batch, *rows):
         refresh.merge_filings(warehouse, cleaned(source_frame(spark, "arrivals", list(rows))), batch)
-        return list(tmp_path.glob("warehouse/current_arrivals/*/i94mon=5/*.parquet"))
+        return list(tmp_path.glob("warehouse/current_arrivals/**/i94mon=5/**/*.parquet"))
 
     may = merge("first", arrival(depdate=20570.0, airline="NEW"), arrival(i94mon=5.0), arrival(cicid=None))
-    assert merge("late", arrival(airline="OLD", fltno="1"), arrival(cicid=2.0)) == may
+    assert may and merge("late", arrival(airline="OLD", fltno="1"), arrival(cicid=2.0)) == may
     assert_same_rows(
-        warehouse.read(CURRENT_ARRIVALS).select("i94mon", "cicid", "airline", "fltno"),
+        refresh.current_arrivals(warehouse).read().select("i94mon", "cicid", "airline", "fltno"),
         [(4, 1, "NEW", None), (4, 2, None, None), (5, 1, None, None)],
     )
     assert warehouse.refused(CURRENT_ARRIVALS).select("reasons").collect() == [("cicid:required",)]
+
+
+def test_a_merge_that_stops_in_its_commit_loses_no_stored_row(spark, warehouse, monkeypatch):
+    def merge(*rows):
+        refresh.merge_filings(warehouse, cleaned(source_frame(spark, "arrivals", list(rows))), "any")
+
+    def commit_a_part_and_stop(rows, *place):
+        replace_partitions(rows.limit(1), *place)
+        raise RuntimeError("stopped on purpose")
+
+    replace_partitions, table = partitions.replace_partitions, refresh.current_arrivals(warehouse)
+    merge(arrival(), arrival(cicid=2.0))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setattr(partitions, "replace_partitions", commit_a_part_and_stop)
+        merge(arrival(depdate=20570.0))
+    assert_same_rows(table.read().select("cicid", "depdate"), [(1, None), (2, None)])
+    merge(arrival(depdate=20570.0))
+    assert_same_rows(table.read().select("cicid", "depdate"), [(1, 20570), (2, None)])

@@ -77,3 +77,13 @@ def test_a_batch_that_fails_midway_counts_once_after_the_restart(inbox, monkeypa
         patch.setattr(SummaryTable, "replace", fail)
         job(inbox)
     assert job(inbox).select(count).collect() == [(3,)]
+
+
+def test_the_log_of_open_stays_is_compacted_without_forgetting_a_version(inbox, tmp_path):
+    filings = [(1, "0401", "NA"), (2, "0401", "NA"), (1, "0403", "TX"), (1, "0402", "ID"), (2, "0402", "TX")]
+    for number, (cicid, day, state) in enumerate(filings):
+        deliver(inbox, str(number), arrival(cicid=cicid, dtadfile=f"2016{day}", i94addr=state))
+    assert_same_rows(open_stays.track_open_stays(inbox, compact_every=2), [("TX", 2, 2)])
+    deliver(inbox, "oldest", arrival(cicid=1, dtadfile="20160331"), arrival(cicid=2, dtadfile="20160331"))
+    assert_same_rows(open_stays.track_open_stays(inbox), [("TX", 2, 2)])
+    assert len(list((tmp_path / "job" / "versions" / "recent").iterdir())) == 2
