@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import read_cleaned_arrivals
 from landfall.operators.identity import number_stored_rows
-from landfall.plans.loading import FULL_LOAD, load_table, next_id
+from landfall.plans.loading import FULL_LOAD, next_id
 from landfall.runtime.scratch import materialize, scratch_path
-from landfall.runtime.session import in_parallel
-from landfall.runtime.writing import write_parquet
-from landfall.sources.tables import ddl
-from landfall.warehouse.constraints import refused_rows
+from landfall.runtime.writing import store, write_parquet
+from landfall.warehouse.constraints import is_refused, reasons, refused_rows
 from landfall.warehouse.gates import QualityError, require_loaded
 from landfall.warehouse.journal import abandon_stopped_build
 from landfall.warehouse.model import FACT, STAGING
@@ -38,7 +36,7 @@ def publish(arrivals: DataFrame, path: str, compression: str = "snappy") -> int:
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Scan published arrivals. Parquet matches the columns by name, whatever their order in the files."""
-    return spark.read.schema(ddl({field.name: field.type for field in STAGING.fields})).parquet(path)
+    return spark.read.schema(STAGING.ddl).parquet(path)
 
 
 def published_path(warehouse: Warehouse) -> str:
@@ -46,10 +44,16 @@ def published_path(warehouse: Warehouse) -> str:
     return warehouse.path("published")
 
 
+def fill_staging(warehouse: Warehouse, arrivals: DataFrame, batch: str) -> None:
+    """Scan and validate cleaned arrivals once, sending each to staging or to the batch's refused rows."""
+    judged = arrivals.withColumn("reasons", F.when(is_refused(STAGING), reasons(STAGING)))
+    warehouse.replace_and_set_aside(STAGING, batch, judged)
+
+
 def stage(warehouse: Warehouse, arrivals: DataFrame, batch: str = FULL_LOAD) -> None:
     """Outside a build, replace staging by the valid ones of some cleaned arrivals and keep the others."""
     abandon_stopped_build(warehouse)
-    load_table(warehouse, STAGING, arrivals, batch)
+    fill_staging(warehouse, arrivals, batch)
 
 
 def publish_and_stage(warehouse: Warehouse, arrivals: DataFrame, batch: str = FULL_LOAD) -> None:
@@ -88,14 +92,9 @@ def clean_arrivals(
     compression: str = "snappy",
 ) -> DataFrame:
     """Write the cleaned arrivals to ``output_dir``, publish a copy to ``publish_to`` and return that copy."""
-    arrivals = read_cleaned_arrivals(spark, source_dir)
-    output_dir = output_dir or scratch_path(spark, "cleaned")
+    written = store(read_cleaned_arrivals(spark, source_dir), output_dir or scratch_path(spark, "cleaned"))
     publish_to = publish_to or scratch_path(spark, "published")
-    in_parallel(
-        spark,
-        lambda: write_parquet(arrivals, output_dir),
-        lambda: publish(arrivals, publish_to, compression),
-    )
+    publish(written, publish_to, compression)
     return read_published(spark, publish_to)
 
 

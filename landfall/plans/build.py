@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.cleaning.arrivals import cleaned
 from landfall.cleaning.tables import ORIGINS
 from landfall.operators.stacking import stack_named
-from landfall.plans.arrivals import publish, published_path, read_published, replace_fact_months
+from landfall.plans.arrivals import fill_staging, publish, published_path, read_published, replace_fact_months
 from landfall.plans.dimensions import load_visa_dimension, rebuild_time
 from landfall.plans.loading import load_table
 from landfall.runtime.session import in_parallel
@@ -33,7 +33,7 @@ def read_raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
 def _load_arrivals(warehouse: Warehouse, raw: RawTables, journal: Journal) -> None:
     spark, folder = warehouse.spark, published_path(warehouse)
     journal.once("published", lambda: publish(cleaned(raw["arrivals"]), folder))
-    journal.once(STAGING.name, lambda: load_table(warehouse, STAGING, read_published(spark, folder), journal.batch))
+    journal.once(STAGING.name, lambda: fill_staging(warehouse, read_published(spark, folder), journal.batch))
     journal.once(FACT.name, lambda: replace_fact_months(warehouse))
     journal.once(TIME.name, lambda: rebuild_time(warehouse))
 
@@ -53,8 +53,8 @@ def _load_summary(warehouse: Warehouse, spec: TableSpec, batch: str) -> DataFram
     return stored.select("loaded_rows", rejected.alias("rejected_rows"), checked_column, "passed")
 
 
-def run_build(warehouse: Warehouse, raw: RawTables, journal: Journal) -> None:
-    """Do the steps that ``journal`` does not list as finished; then raise ``QualityError`` if a gate fails.
+def load_all_tables(warehouse: Warehouse, raw: RawTables, journal: Journal) -> None:
+    """Do the steps that ``journal`` does not list as finished.
 
     The dimensions load alongside the arrivals. Every step replaces what an earlier attempt wrote.
     """
@@ -63,6 +63,11 @@ def run_build(warehouse: Warehouse, raw: RawTables, journal: Journal) -> None:
         partial(_load_arrivals, warehouse, raw, journal),
         *(partial(_load_dimension, warehouse, raw, journal, spec) for spec in SOURCED_DIMENSIONS),
     )
+
+
+def run_build(warehouse: Warehouse, raw: RawTables, journal: Journal) -> None:
+    """Load all tables, then raise ``QualityError`` if a gate fails."""
+    load_all_tables(warehouse, raw, journal)
     # A failed gate calls for corrected sources and a new run, so there is nothing left to resume.
     journal.close()
     require_loaded(warehouse, *TABLES)

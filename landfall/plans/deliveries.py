@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import cleaned, read_cleaned_arrivals
-from landfall.operators.identity import number_rows
 from landfall.operators.stacking import sum_side_by_side
 from landfall.plans.arrivals import append_to_fact, publish_and_stage, replace_fact_months, stage
 from landfall.plans.dimensions import add_days, rebuild_time
@@ -16,6 +15,7 @@ from landfall.sources.sas import SasLanding, land_sas, latest_records
 from landfall.sources.tables import read_source
 from landfall.warehouse.constraints import is_refused, reasons
 from landfall.warehouse.gates import require_loaded
+from landfall.warehouse.lineage import allot_ids, loaded_rows, with_ids
 from landfall.warehouse.model import FACT, MONTH, STAGING, TIME
 from landfall.warehouse.spec import ID
 from landfall.warehouse.store import Warehouse, WarehouseTarget, open_warehouse
@@ -37,8 +37,12 @@ def land_delivery(warehouse: Warehouse, files: DataFrame, batch: str = DELIVERY)
 def append_delivery(warehouse: Warehouse, landing: SasLanding, batch: str = DELIVERY) -> None:
     """Append the valid records of a delivery to the fact, bring the calendar up to date and check both."""
     publish_and_stage(warehouse, cleaned(latest_records(landing)), batch)
-    append_to_fact(warehouse)
-    rebuild_time(warehouse)
+    _, has_no_days = in_parallel(warehouse.spark, lambda: append_to_fact(warehouse), warehouse.read(TIME).isEmpty)
+    if has_no_days:
+        rebuild_time(warehouse)
+    else:
+        # The stored days and the staged ones are those of the whole fact, which thus need not be scanned.
+        add_days(warehouse, warehouse.read(STAGING))
     require_loaded(warehouse, FACT, TIME)
 
 
@@ -60,7 +64,7 @@ def replace_delivered_months(warehouse: Warehouse, landing: SasLanding, batch: s
 
 
 def _file_verdicts(arrivals: DataFrame, receipts: DataFrame) -> DataFrame:
-    """``file_id, status, cleaned_rows, bad_rows`` and ``why``: the decoding error or the commonest breach."""
+    """``file_id, status, cleaned_rows, bad_rows``, ``why`` it failed, and the ``records`` that need an id."""
     breach = F.when(is_refused(STAGING), reasons(STAGING))
     per_breach = arrivals.groupBy("file_id", breach.alias("breach")).count()
     bad_rows = F.when(F.col("breach").isNotNull(), F.col("count")).otherwise(0)
@@ -79,6 +83,7 @@ def _file_verdicts(arrivals: DataFrame, receipts: DataFrame) -> DataFrame:
             "cleaned_rows",
             "bad_rows",
             "coalesce(problem, breach) AS why",
+            "IF(bad_rows = 0, records, 0) AS records",
         )
     )
 
@@ -87,17 +92,28 @@ def copy_whole_files(warehouse: Warehouse, landing: SasLanding, batch: str = DEL
     """Append only the files in which every record is valid, and report on each file.
 
     All files are judged before anything is written, so there is never a row to take back, and one write
-    serves any number of files. The verdicts stay in the warehouse under ``verdicts``.
+    serves any number of files. The verdicts, with each file's range of ids, stay in the warehouse under ``verdicts``.
     """
-    arrivals = cleaned(landing.records, "file_id")
-    verdicts = store(_file_verdicts(arrivals, landing.receipts), warehouse.batch_path(batch, "verdicts"))
-    first = next_id(warehouse, FACT)
-    committed = number_rows(arrivals.join(verdicts.where("status = 'committed'"), "file_id", "left_semi"), first)
+    arrivals, first = cleaned(landing.numbered, "file_id", "record"), next_id(warehouse, FACT)
+    verdicts = allot_ids(warehouse, materialize(_file_verdicts(arrivals, landing.receipts)), first)
+    verdicts = store(verdicts, warehouse.batch_path(batch, "verdicts"))
+    committed = with_ids(arrivals, verdicts.where("status = 'committed'"))
     in_parallel(warehouse.spark, lambda: warehouse.append(FACT, committed), lambda: add_days(warehouse, committed))
 
-    in_fact = committed.join(warehouse.read(FACT).where(F.col(ID) >= first), ID, "left_semi")
-    loaded = in_fact.groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
-    return verdicts.drop("why").join(loaded, "file_id", "left").fillna(0, ["loaded_rows"])
+    loaded = loaded_rows(warehouse.read(FACT).where(F.col(ID) >= first), verdicts)
+    return verdicts.drop("why", "records", "first_id").join(loaded, "file_id", "left").fillna(0, ["loaded_rows"])
+
+
+def load_history_and_land(warehouse: Warehouse, source_dir: str) -> SasLanding:
+    """Load the fact from the landed arrivals of a source folder, and meanwhile land its delivered SAS files."""
+
+    def load_history() -> None:
+        stage(warehouse, read_cleaned_arrivals(warehouse.spark, source_dir))
+        replace_fact_months(warehouse)
+
+    files = read_source(warehouse.spark, source_dir, "arrival_files")
+    _, landing = in_parallel(warehouse.spark, load_history, lambda: land_delivery(warehouse, files))
+    return landing
 
 
 def load_sas_deliveries(spark: SparkSession, source_dir: str, target: WarehouseTarget = None) -> DataFrame:
@@ -116,11 +132,4 @@ def copy_files_all_or_nothing(spark: SparkSession, source_dir: str, target: Ware
 def refresh_fact_months(spark: SparkSession, source_dir: str, target: WarehouseTarget = None) -> DataFrame:
     """Load the fact from the landed arrivals, then apply the delivered SAS files to it month by month."""
     warehouse = open_warehouse(spark, target)
-
-    def load_history() -> None:
-        stage(warehouse, read_cleaned_arrivals(spark, source_dir))
-        replace_fact_months(warehouse)
-
-    files = read_source(spark, source_dir, "arrival_files")
-    _, landing = in_parallel(spark, load_history, lambda: land_delivery(warehouse, files))
-    return replace_delivered_months(warehouse, landing)
+    return replace_delivered_months(warehouse, load_history_and_land(warehouse, source_dir))

@@ -14,14 +14,15 @@ FULL_LOAD = "full"
 
 
 def next_id(warehouse: Warehouse, spec: TableSpec) -> int:
-    """The id that follows the greatest one stored.
+    """The id that follows the greatest one that is stored or reserved.
 
     Ids are unique, so the row count puts a floor under it. Parquet knows the count and each file's range
     of ids from its footers, and so the ids of older loads are not read.
     """
     stored = warehouse.read(spec)
-    floor = spec.first_id + stored.count()
-    if floor == spec.first_id:
+    count = stored.count()
+    floor = max(spec.first_id + count, warehouse.first_unreserved_id(spec))
+    if not count:
         return floor
     return stored.where(F.col(ID) >= floor).agg(F.coalesce(F.max(ID) + 1, F.lit(floor))).first()[0]
 

@@ -1,8 +1,8 @@
-"""Loading SAS files into the fact as they are delivered.
+"""Loading SAS files into the ordinary fact as they are delivered.
 
-Every batch is landed in a folder of its own and owns one partition of the fact. That partition is a pure
-function of what has been landed: the batch's valid records, less those of files that were sent again. Writing
-it is therefore all that is needed to load a batch, to repeat one after a stop, and to withdraw a file.
+A ledger holds the receipt of every file with the ids that it was allotted. A batch takes out of the fact the ids
+of the files that it supersedes, and those of its own files if it has been tried before, and then adds its rows.
+Only months that hold such ids are rewritten; mostly there are none, and the batch is a plain append.
 """
 
 from functools import partial
@@ -11,54 +11,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import cleaned
-from landfall.operators.identity import number_stored_rows
 from landfall.operators.stacking import sum_side_by_side
 from landfall.plans.deliveries import land_delivery, landing_path
 from landfall.plans.dimensions import add_days
+from landfall.plans.loading import next_id
+from landfall.runtime.files import Folder
+from landfall.runtime.scratch import materialize, workspace
 from landfall.runtime.session import in_parallel
 from landfall.runtime.writing import write_parquet
 from landfall.sources.sas import latest_issues, read_landing
 from landfall.sources.tables import read_source
 from landfall.streaming.inbox import Inbox, replay
 from landfall.warehouse.constraints import is_refused, refused_rows
-from landfall.warehouse.model import STAGING, STREAMED_FACT
+from landfall.warehouse.lineage import allot_ids, blocks_of, id_block, loaded_rows, with_ids
+from landfall.warehouse.model import FACT, MONTH
+from landfall.warehouse.partitions import partition_folder, partitions_of
 from landfall.warehouse.spec import ID
 from landfall.warehouse.store import Warehouse
 
+# Before months are rewritten, their remaining rows are saved here. Their list is written last and blanked when done.
+_REWRITE, _ROWS, _MONTHS = "_rewrite", "rows", "months"
+
 
 def _ledger(warehouse: Warehouse) -> DataFrame:
-    """The receipt of every file ever delivered, with the ``batch`` that brought it."""
+    """The receipt of every file ever delivered, with its ``first_id`` and the ``batch`` that brought it."""
     return warehouse.spark.read.parquet(warehouse.path("receipts"))
 
 
-def _write_batch(warehouse: Warehouse, ledger: DataFrame, batch: int) -> None:
-    """Make one batch's partition and refused rows those of its files that still count.
+def _enter(warehouse: Warehouse, files: DataFrame, batch: int) -> None:
+    """Land a batch and enter it into the ledger, with ids beyond all that are stored or allotted."""
+    receipts = land_delivery(warehouse, files, f"stream-{batch}").receipts
+    entries = allot_ids(warehouse, receipts, next_id(warehouse, FACT))
+    write_parquet(entries, warehouse.batch_path(batch, "receipts"))
 
-    Ids are given to all landed records, loaded or not, so that a row keeps its id through a rewrite.
-    """
-    earlier_records = ledger.where(F.col("batch") < batch).agg(F.sum("records")).first()[0] or 0
-    landed = read_landing(warehouse.spark, landing_path(warehouse, str(batch))).records
-    numbered = number_stored_rows(landed, STREAMED_FACT.first_id + earlier_records)
-    arrivals = cleaned(numbered.join(latest_issues(ledger), "file_id", "left_semi"), ID, "file_id")
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.replace_partition(STREAMED_FACT, batch, arrivals.where(~is_refused(STAGING))),
-        lambda: warehouse.set_aside(STREAMED_FACT, str(batch), refused_rows(arrivals.drop(ID), STAGING)),
-    )
+
+def _finish_rewrite(warehouse: Warehouse) -> None:
+    """Put a prepared rewrite into the fact. If this stops midway, no row is lost, and it is simply done again."""
+    prepared = warehouse.root / _REWRITE
+    if prepared.has(_MONTHS) and (months := prepared.read(_MONTHS).split()):
+        warehouse.replace_partitions(FACT, months, warehouse.spark.read.parquet(warehouse.path(_REWRITE, _ROWS)))
+        prepared.write(_MONTHS)
+
+
+def _withdraw(warehouse: Warehouse, files: DataFrame) -> None:
+    """Take the rows of some files of the ledger out of the fact."""
+    lowest, highest = files.selectExpr("min(first_id)", "max(first_id + records)").first()
+    if lowest is None:
+        return
+    fact, blocks = warehouse.read(FACT).select("*", id_block()), materialize(blocks_of(files))
+    # The bounds reach the Parquet statistics, so files of other loads are skipped.
+    months = partitions_of(fact.where(F.col(ID).between(lowest, highest)).join(blocks, "block", "left_semi"), MONTH)
+    if months:
+        remaining = fact.where(partition_folder(MONTH).isin(months)).join(blocks, "block", "left_anti")
+        write_parquet(remaining, warehouse.path(_REWRITE, _ROWS))
+        (warehouse.root / _REWRITE).write(_MONTHS, " ".join(months))
+        _finish_rewrite(warehouse)
 
 
 def load_batch(warehouse: Warehouse, files: DataFrame, batch: int) -> None:
-    """Load a numbered batch of files and withdraw the ones that they supersede. Repeating it changes nothing."""
-    receipts = land_delivery(warehouse, files, str(batch)).receipts
-    write_parquet(receipts, warehouse.batch_path(batch, "receipts"))
-    ledger = _ledger(warehouse)
+    """Load a numbered batch of files and withdraw the ones that they supersede. Repeating it changes nothing.
 
-    counted_so_far = latest_issues(ledger.where(F.col("batch") < batch))
-    superseded = counted_so_far.join(latest_issues(ledger), "file_id", "left_anti")
-    stale_batches = [number for (number,) in superseded.select("batch").distinct().collect()]
-    warehouse.create(STREAMED_FACT)
-    in_parallel(warehouse.spark, *(partial(_write_batch, warehouse, ledger, each) for each in (*stale_batches, batch)))
-    add_days(warehouse, warehouse.read(STREAMED_FACT).where(F.col("batch") == batch))
+    Batch loads may come between two batches, but not between a batch that stopped and its repeat.
+    """
+    _finish_rewrite(warehouse)
+    is_repeat = Folder(warehouse.spark, warehouse.batch_path(batch, "receipts")).has("_SUCCESS")
+    if not is_repeat:
+        _enter(warehouse, files, batch)
+    ledger, is_own = _ledger(warehouse), F.col("batch") == batch
+
+    with workspace(warehouse.spark) as keep:
+        arriving = keep(latest_issues(ledger).where(is_own))
+        superseded = latest_issues(ledger.where(~is_own)).join(arriving, "file_name", "left_semi")
+        _withdraw(warehouse, keep(superseded.unionByName(arriving) if is_repeat else superseded))
+
+        landed = read_landing(warehouse.spark, landing_path(warehouse, f"stream-{batch}")).numbered
+        arrivals = with_ids(cleaned(landed, "file_id", "record"), arriving)
+        valid = arrivals.where(~is_refused(FACT))
+        in_parallel(
+            warehouse.spark,
+            lambda: warehouse.append(FACT, valid),
+            lambda: warehouse.set_aside(FACT, str(batch), refused_rows(arrivals.drop(ID), FACT)),
+            lambda: add_days(warehouse, valid),
+        )
 
 
 def delivery_report(warehouse: Warehouse) -> DataFrame:
@@ -66,8 +100,8 @@ def delivery_report(warehouse: Warehouse) -> DataFrame:
     ledger = _ledger(warehouse)
     outcomes = sum_side_by_side(
         ["file_id"],
-        warehouse.read(STREAMED_FACT).selectExpr("file_id", "1 AS loaded_rows"),
-        warehouse.refused(STREAMED_FACT).selectExpr("file_id", "1 AS rejected_rows"),
+        loaded_rows(warehouse.read(FACT), ledger),
+        warehouse.refused(FACT).selectExpr("file_id", "1 AS rejected_rows"),
     )
     return (
         ledger.groupBy("file_name")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from landfall.runtime.files import Folder
 from landfall.runtime.scratch import scratch_path
 from landfall.runtime.session import is_local, session_defaults
 from landfall.runtime.writing import write_parquet
-from landfall.sources.landing import as_deliveries
+from landfall.sources.landing import as_deliveries, land_apart, listing
 from landfall.sources.tables import SCHEMAS, ddl
 
 
@@ -39,7 +40,7 @@ class Inbox:
     def read_bare_files(self) -> DataFrame:
         """Stream files of any kind as a delivery table. A path is read once, so resend a file to a new subfolder."""
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        return as_deliveries(self._reader(schema).format("binaryFile").load(self.path))
+        return as_deliveries(listing(self._reader(schema).format("binaryFile").load(self.path)))
 
     def drain(self, writer: DataStreamWriter, defaults: Mapping[str, str] | None = None) -> None:
         """Process the files that are present and not yet done, then stop. ``defaults`` hold for this stream only."""
@@ -68,8 +69,13 @@ def replay(stored: DataFrame, job: StreamJob, job_dir: str | None = None, idle_r
     spark = stored.sparkSession
     job_dir = job_dir or scratch_path(spark, "stream")
     inbox = Inbox(spark, f"{job_dir}/inbox", job_dir)
-    comes_first = F.xxhash64("_metadata.file_name", "_metadata.row_index") < 0
-    for part, mode in ((stored.where(comes_first), "errorifexists"), (stored.where(~comes_first), "append")):
-        write_parquet(part, inbox.path, mode)
+    waiting, delivered = Folder(spark, inbox.output("history")), Folder(spark, inbox.path)
+    if delivered.names():
+        raise FileExistsError(f"The job in {job_dir} has already been started")
+    land_apart(stored, F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), 2), waiting.path)
+    for part in ("part=0", "part=1"):
+        if not waiting.has(part):
+            write_parquet(stored.limit(0), (waiting / part).path)
+        (waiting / part).move_to(delivered / part.replace("=", "-"))
         output = job(inbox)
     return job(inbox) if idle_run else output

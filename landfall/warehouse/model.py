@@ -4,8 +4,6 @@ Names, types and lengths are those that the warehouse's users query. The fact ca
 dimension's ``id``, so a dimension can be reloaded without touching it.
 """
 
-from dataclasses import replace
-
 from landfall.warehouse.spec import ID, Field, TableSpec, text
 
 MONTH = ("i94yr", "i94mon")
@@ -55,11 +53,6 @@ FACT = TableSpec(
     partitioned_by=MONTH,
 )
 
-# The fact of a warehouse that a stream feeds: it also tells which file and which batch brought each row.
-STREAMED_FACT = replace(
-    FACT, fields=(*FACT.fields, Field("file_id", "bigint"), Field("batch", "bigint")), partitioned_by=("batch",)
-)
-
 TIME = TableSpec(
     name="time",
     fields=(

@@ -3,20 +3,25 @@
 import hashlib
 import json
 import re
+from collections.abc import Collection
 from dataclasses import asdict
 from secrets import randbelow
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.values import quoted, sql_text
 from landfall.runtime.files import Folder
 from landfall.runtime.scratch import scratch_path
 from landfall.runtime.writing import require_replaceable, write_parquet
+from landfall.warehouse.partitions import partitions_of
 from landfall.warehouse.spec import Field, TableSpec
 
 _DECLARATION = "landfall.declaration"
+# A dropped table's folder stays, without rows and with this marker, until the table is created again.
+_DROPPED = "_dropped"
+_RESERVED_IDS = "_reserved_ids"
 
 
 def _stored_fields(spec: TableSpec) -> list[Field]:
@@ -31,6 +36,11 @@ def _conformed(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
+def _partition_clause(spec: TableSpec, values: dict[str, object]) -> str:
+    literals = {key: sql_text(str(values[key])) if key in values else "NULL" for key in spec.partitioned_by}
+    return f"PARTITION ({', '.join(f'{quoted(key)} = {literal}' for key, literal in literals.items())})"
+
+
 class Warehouse:
     """The tables under ``root``, which SQL users find as ``<database>.<table>``.
 
@@ -66,7 +76,7 @@ class Warehouse:
         name = self._name(spec)
         if spec.name in self._opened:
             return name
-        divided_by = self.outer_partition_column(spec)
+        divided_by = self._outer_partition_column(spec)
         if divided_by and (divided_by,) != spec.partitioned_by[:1]:
             raise ValueError(f"Table {spec.name} is not partitioned by {spec.partitioned_by}")
         if not self.spark.catalog.tableExists(name):
@@ -83,6 +93,8 @@ class Warehouse:
         """Parquet enforces no constraints, so they are kept as a table property and loads apply them."""
         folder = self.root / spec.name
         folder.create()
+        if folder.has(_DROPPED):
+            self._empty(spec)
         fields = ", ".join(f"{quoted(field.name)} {field.type}" for field in _stored_fields(spec))
         partitions = ", ".join(map(quoted, spec.partitioned_by))
         layout = f"PARTITIONED BY ({partitions}) OPTIONS (partitionOverwriteMode 'dynamic')" if partitions else ""
@@ -92,7 +104,7 @@ class Warehouse:
             TBLPROPERTIES ({sql_text(_DECLARATION)} = {sql_text(json.dumps(asdict(spec)))})"""
         )
 
-    def outer_partition_column(self, spec: TableSpec) -> str | None:
+    def _outer_partition_column(self, spec: TableSpec) -> str | None:
         """The column by which the table's files are first divided, if it has partitions yet."""
         return next((entry.split("=")[0] for entry in (self.root / spec.name).names("*=*")), None)
 
@@ -103,16 +115,24 @@ class Warehouse:
         parts["fields"] = [Field(**field) for field in parts["fields"]]
         return TableSpec(**{key: tuple(part) if isinstance(part, list) else part for key, part in parts.items()})
 
-    def recreate(self, spec: TableSpec) -> None:
-        """Drop the table, if there is one, and create it again without rows."""
+    def _empty(self, spec: TableSpec) -> None:
+        write_parquet(spec.no_rows(self.spark), self.path(spec.name), partition_by=spec.partitioned_by)
+
+    def _discard(self, spec: TableSpec) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._name(spec)}")
         self._opened.discard(spec.name)
         if self.root.has(spec.name):
             # Dropping a table with a location of its own leaves the rows there.
-            no_rows = self.spark.range(0).selectExpr(
-                *(f"CAST(NULL AS {field.type}) AS {quoted(field.name)}" for field in spec.fields)
-            )
-            write_parquet(no_rows, self.path(spec.name), partition_by=spec.partitioned_by)
+            self._empty(spec)
+
+    def drop(self, spec: TableSpec) -> None:
+        """Drop the table, if there is one, with its rows."""
+        self._discard(spec)
+        (self.root / spec.name).write(_DROPPED)
+
+    def recreate(self, spec: TableSpec) -> None:
+        """Drop the table, if there is one, and create it again without rows."""
+        self._discard(spec)
         self.create(spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
@@ -132,20 +152,55 @@ class Warehouse:
         # Hadoop commits whatever lies under the attempt's number, which by default would include the tasks
         # that an earlier append had finished when its application was killed.
         attempt = {"mapreduce.job.application.attempt.id": randbelow(2**31)}
-        write_parquet(_conformed(rows, spec), self.path(spec.name), "append", spec.partitioned_by, **attempt)
+        rows, written = _conformed(rows, spec), Observation()
         if spec.partitioned_by:
-            self.spark.catalog.recoverPartitions(name)
+            touched = F.to_json(F.collect_set(F.struct(*spec.partitioned_by)))
+            rows = rows.observe(written, touched.alias("partitions"))
+        write_parquet(rows, self.path(spec.name), "append", spec.partitioned_by, **attempt)
+        if spec.partitioned_by and (partitions := json.loads(written.get["partitions"])):
+            clauses = " ".join(_partition_clause(spec, values) for values in partitions)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
         self.spark.catalog.refreshTable(name)
 
-    def replace_partition(self, spec: TableSpec, value: int, rows: DataFrame) -> None:
-        """Replace one partition of a table with a single partition column, even by no rows at all.
+    def replace_partitions(self, spec: TableSpec, folders: Collection[str], rows: DataFrame) -> None:
+        """Like ``replace``, but also empty those of the named partition folders for which there are no rows."""
+        self.replace(spec, rows)
+        for folder in set(folders) - set(partitions_of(rows, spec.partitioned_by)):
+            write_parquet(spec.no_rows(self.spark).drop(*spec.partitioned_by), self.path(spec.name, folder))
 
-        Different partitions may be replaced at the same time.
+    def replace_and_set_aside(self, spec: TableSpec, batch: str, rows: DataFrame) -> None:
+        """In one pass, replace an unpartitioned table by the rows whose ``reasons`` are null and set the others aside.
+
+        For the length of the write, the two folders are the two partitions of one table.
         """
-        name, (column,) = self.create(spec), spec.partitioned_by
-        rows = _conformed(rows.withColumn(column, F.lit(value)), spec).drop(column)
-        write_parquet(rows, self.path(spec.name, f"{column}={value:d}"))
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({quoted(column)} = {value:d})")
+        name, both = self.create(spec), f"{quoted(self.database)}.{quoted(f'{spec.name}_load')}"
+        folders = {"false": self.path(spec.name), "true": self.batch_path(batch, "refused", spec.name)}
+        for folder in folders.values():
+            require_replaceable(Folder(self.spark, folder))
+        partitions = (f"PARTITION (refused = '{key}') LOCATION {sql_text(path)}" for key, path in folders.items())
+        self.spark.sql(f"DROP TABLE IF EXISTS {both}")
+        self.spark.sql(
+            f"""CREATE TABLE {both} ({spec.ddl}, reasons string, refused string) USING parquet
+            PARTITIONED BY (refused) OPTIONS (partitionOverwriteMode 'static')
+            LOCATION {sql_text(self.path("_loads", spec.name))}"""
+        )
+        try:
+            self.spark.sql(f"ALTER TABLE {both} ADD {' '.join(partitions)}")
+            rows.select(*spec.columns, "reasons", F.expr("string(reasons IS NOT NULL)")).write.insertInto(both, True)
+        finally:
+            self.spark.sql(f"DROP TABLE {both}")
+            for folder in folders.values():
+                if not Folder(self.spark, folder).names():
+                    write_parquet(rows.select(*spec.columns, "reasons").limit(0), folder)
+        self.spark.catalog.refreshTable(name)
+
+    def reserve_ids(self, spec: TableSpec, below: int) -> None:
+        """Keep later loads from using any id under ``below``, until the table is dropped."""
+        (self.root / spec.name).write(_RESERVED_IDS, str(below))
+
+    def first_unreserved_id(self, spec: TableSpec) -> int:
+        folder = self.root / spec.name
+        return int(folder.has(_RESERVED_IDS) and folder.read(_RESERVED_IDS) or spec.first_id)
 
     def set_aside(self, spec: TableSpec, batch: str, rows: DataFrame) -> None:
         """Keep the rows that one batch could not load. Loading that batch again replaces only these."""
@@ -157,6 +212,14 @@ class Warehouse:
         return self.spark.read.parquet(self.batch_path(batch, *folder) if batch else self.path(*folder))
 
 
+def read_stored_files(spark: SparkSession, root: str, table: str, spec: TableSpec | None = None) -> DataFrame | None:
+    """Scan a table's files without creating or registering anything. None if the warehouse has no such table."""
+    folder = Folder(spark, root) / table
+    if not folder.has("") or folder.has(_DROPPED):
+        return None
+    return (spark.read.schema(spec.ddl) if spec else spark.read).parquet(folder.path)
+
+
 WarehouseTarget = Warehouse | str | None
 """Where a job loads: an open warehouse, the folder of one, or None for a trial run in scratch space."""
 

@@ -5,10 +5,12 @@ import pytest
 from landfall.plans import deliveries
 from landfall.streaming.deliveries import delivery_report, load_batch, stream_warehouse_load
 from landfall.warehouse.gates import QualityError
-from landfall.warehouse.model import FACT, STAGING, STREAMED_FACT, TIME
+from landfall.warehouse.model import FACT, STAGING, TIME
+from landfall.warehouse.store import Warehouse
 from tests.support import plain
 from tests.support.compare import assert_same_rows, defined_rows
-from tests.support.sources import source_frame
+from tests.support.sas_files import sas_file
+from tests.support.sources import arrival, delivery, source_frame
 
 
 def valid_and_refused(source_dir: str, records: list[dict]) -> tuple[int, int]:
@@ -87,12 +89,50 @@ def test_the_streamed_fact_equals_the_batch_one_whatever_the_order_or_repeats(sp
     for batch, file_ids in enumerate([{8}, {1, 2, 6}, {3, 7, 9, 10}, {4, 5, *range(11, 16)}][::order]):
         delivered = source_frame(spark, "arrival_files", [file for file in files if file["file_id"] in file_ids])
         load_batch(warehouse, delivered, batch)
-        once = warehouse.read(STREAMED_FACT).collect()
+        once = warehouse.read(FACT).collect()
         load_batch(warehouse, delivered.repartition(3), batch)
-        assert_same_rows(warehouse.read(STREAMED_FACT), once)
+        assert_same_rows(warehouse.read(FACT), once)
 
-    fact, records = warehouse.read(STREAMED_FACT), plain.delivered_records(awkward_dir)
+    fact, records = warehouse.read(FACT), plain.delivered_records(awkward_dir)
     assert_same_rows(fact.select(*STAGING.columns), defined_rows(awkward_dir, "staged_arrivals", arrivals=records))
     assert fact.select("id").distinct().count() == fact.count()
     assert_same_rows(warehouse.read(TIME), defined_rows(awkward_dir, "fact_days", arrivals=records))
     assert_same_rows(delivery_report(warehouse), expected_stream_report(awkward_dir))
+
+
+def sas_delivery(spark, day: int, **files: list[tuple[int, int]]):
+    """Files of one day, each with a record for every pair of month and record number."""
+    contents = (sas_file([arrival(i94mon=month, cicid=cicid) for month, cicid in rows]) for rows in files.values())
+    delivered = [delivery(10 * day + at, *file, day) for at, file in enumerate(zip(files, contents))]
+    return source_frame(spark, "arrival_files", delivered)
+
+
+def test_a_resent_file_spares_other_months_and_batch_loads_can_follow(spark, tmp_path, warehouse):
+    def files_of_june():
+        return set(tmp_path.glob("warehouse/immigration/i94yr=2016/i94mon=6/*.parquet"))
+
+    load_batch(warehouse, sas_delivery(spark, 1, spring=[(4, 1), (5, 2)], late=[(4, 3)], june=[(6, 4)]), 0)
+    june = files_of_june()
+    load_batch(warehouse, sas_delivery(spark, 2, spring=[(4, 5)]), 1)
+    assert june and files_of_june() == june
+    assert_same_rows(warehouse.read(FACT).select("i94mon", "cicid"), [(4, 3), (4, 5), (6, 4)])
+    assert len(spark.read.parquet(warehouse.path(FACT.name)).columns) == 27
+
+    reissue = deliveries.land_delivery(warehouse, sas_delivery(spark, 3, april=[(4, 6)]))
+    deliveries.replace_delivered_months(warehouse, reissue)
+    load_batch(warehouse, sas_delivery(spark, 4, spring=[(5, 7)]), 2)
+    assert_same_rows(warehouse.read(FACT).select("i94mon", "cicid"), [(4, 6), (5, 7), (6, 4)])
+
+
+def test_a_stream_that_stops_while_rewriting_a_month_loses_no_row(spark, warehouse, monkeypatch):
+    def lose_the_month_and_stop(self, spec, folders, rows):
+        replace_partitions(self, spec, folders, rows.limit(0))
+        raise RuntimeError("stopped on purpose")
+
+    replace_partitions, resent = Warehouse.replace_partitions, sas_delivery(spark, 2, one=[(4, 3)])
+    load_batch(warehouse, sas_delivery(spark, 1, one=[(4, 1)], other=[(4, 2)]), 0)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setattr(Warehouse, "replace_partitions", lose_the_month_and_stop)
+        load_batch(warehouse, resent, 1)
+    load_batch(warehouse, resent, 1)
+    assert_same_rows(warehouse.read(FACT).select("cicid"), [(2,), (3,)])

@@ -1,10 +1,12 @@
 import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from landfall.warehouse.database import Database
-from landfall.warehouse.model import FACT, STREAMED_FACT
+from landfall.warehouse.model import FACT
+from landfall.warehouse.partitions import VersionedTable, partitions_of
 from landfall.warehouse.spec import Field, TableSpec, text
 from landfall.warehouse.store import Warehouse
 from landfall.warehouse.versions import SummaryTable
@@ -20,10 +22,11 @@ def visits(spark, *rows):
 
 def test_a_replace_goes_by_name_and_spares_other_partitions(spark, warehouse):
     warehouse.append(VISITS, visits(spark, ("a", 1), ("b", 2), ("c", None)))
+    assert spark.sql(f"SHOW PARTITIONS {warehouse.database}.visits").count() == warehouse.read(VISITS).count() == 3
     warehouse.replace(VISITS, visits(spark, ("d", 2), ("e", None)))
     assert_same_rows(warehouse.read(VISITS), [(1, "a"), (2, "d"), (None, "e")])
     assert spark.sql(f"SELECT count(*) FROM {warehouse.database}.visits").first()[0] == 3
-    warehouse.replace_partition(VISITS, 1, visits(spark))
+    warehouse.replace_partitions(VISITS, ["month=1"], visits(spark))
     assert_same_rows(warehouse.read(VISITS), [(2, "d"), (None, "e")])
 
 
@@ -35,6 +38,24 @@ def test_a_catalog_that_forgot_the_tables_finds_them_again(spark, tmp_path, fold
     assert_same_rows(Warehouse(spark, str(tmp_path / folder)).read(VISITS), [(1, "a"), (None, "c")])
 
 
+def test_a_table_folder_with_a_foreign_file_is_not_replaced(spark, tmp_path, warehouse):
+    unpartitioned = replace(VISITS, partitioned_by=())
+    warehouse.replace(unpartitioned, visits(spark, ("a", 1)))
+    (tmp_path / "warehouse" / "visits" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        warehouse.replace(unpartitioned, visits(spark))
+
+
+def test_a_versioned_table_reads_only_the_partitions_asked_for_and_does_not_grow(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), VISITS)
+    for rows in ([("a", 1), ("b", 11), ("c", None)], [("d", 1)], [("e", 1)], [], [("f", 1)]):
+        table.replace(partitions_of(visits(spark, *rows), ["month"]), visits(spark, *rows))
+    assert_same_rows(table.read(), [(1, "f"), (11, "b"), (None, "c")])
+    wanted = table.read(partitions_of(visits(spark, ("x", 1), ("x", None), ("x", 3)), ["month"]))
+    assert_same_rows(wanted, [(1, "f"), (None, "c")])
+    assert (len(wanted.inputFiles()), len(list(tmp_path.glob("rows/month=1/*/*.parquet")))) == (2, 2)
+
+
 def test_what_a_killed_append_left_behind_never_enters_the_table(spark, tmp_path, warehouse):
     warehouse.append(VISITS, visits(spark, ("a", 1)))
     table = tmp_path / "warehouse" / "visits"
@@ -46,7 +67,7 @@ def test_what_a_killed_append_left_behind_never_enters_the_table(spark, tmp_path
 def test_a_database_or_layout_of_another_warehouse_is_refused(spark, tmp_path, warehouse):
     with pytest.raises(ValueError, match="does not belong"):
         Warehouse(spark, str(tmp_path / "other"), warehouse.database)
-    warehouse.create(STREAMED_FACT)
+    warehouse.create(replace(FACT, partitioned_by=("i94visa",)))
     with pytest.raises(ValueError, match="not partitioned by"):
         Warehouse(spark, warehouse.root.path).read(FACT)
 
