@@ -9,27 +9,32 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+import landfall
+from landfall.operators.profile import count_rows
 from landfall.plans import build, deliveries, export
 from landfall.plans.raw_files import build_from_files
-from landfall.plans.releases import Releases
-from landfall.quality import checks
+from landfall.plans.releases import RELEASED_TABLES, Releases
+from landfall.quality.audit import audit_warehouse, require_passed
+from landfall.quality.reissues import compare_delivery
 from landfall.runtime.files import Folder
+from landfall.runtime.scratch import materialize
 from landfall.runtime.session import create_session
+from landfall.sources.folders import FEED_NAMES, land_files
 from landfall.sources.importing import IMPORTABLE, import_source
 from landfall.sources.landing import read_delivered_files
 from landfall.streaming import dashboards, open_stays, publishing
 from landfall.streaming.deliveries import load_new_deliveries
 from landfall.streaming.inbox import Inbox, StreamJob
 from landfall.warehouse.database import Database
-from landfall.warehouse.gates import QualityError, require_values
-from landfall.warehouse.model import FACT, STREAMED_FACT, TABLES
-from landfall.warehouse.spec import TableSpec
+from landfall.warehouse.gates import QualityError
+from landfall.warehouse.model import TABLES
 from landfall.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
-_ROWS_SHOWN = 50
+_ROWS_SHOWN = 100
 
 _JOB_PACKAGES = ("cleaning", "models", "plans", "quality", "reports", "sources", "streaming")
 
@@ -45,6 +50,7 @@ _DELIVERY_MODES = {
     "append": deliveries.append_delivery,
     "replace-months": deliveries.replace_delivered_months,
     "whole-files": deliveries.copy_whole_files,
+    "compare": lambda warehouse, landing, _: compare_delivery(warehouse, landing),
 }
 
 _STREAMS: dict[str, StreamJob] = {
@@ -87,12 +93,6 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(create_session(), args.warehouse, args.database)
 
 
-def _read_stored(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """Read a table of a warehouse, whether batch loads or a stream filled it."""
-    is_streamed = spec == FACT and warehouse.outer_partition_column(FACT) in STREAMED_FACT.partitioned_by
-    return warehouse.read(STREAMED_FACT if is_streamed else spec)
-
-
 def _reset(args: argparse.Namespace) -> None:
     """Drop the seven tables with their rows and create them again."""
     _show(build.recreate_tables(_warehouse(args)))
@@ -116,28 +116,36 @@ def _import(args: argparse.Namespace) -> None:
 
 
 def _deliver(args: argparse.Namespace) -> None:
-    """Add SAS files to the fact of a loaded warehouse."""
+    """Add SAS files to the fact of a loaded warehouse, or only compare them with it."""
     warehouse = _warehouse(args)
     landing = deliveries.land_delivery(warehouse, read_delivered_files(warehouse.spark, args.files), args.batch)
     _show(landing.receipts)
-    _show(_DELIVERY_MODES[args.mode](warehouse, landing, args.batch))
+    _show(_DELIVERY_MODES[args.mode](warehouse, landing, args.batch), args.output)
+
+
+def _land(args: argparse.Namespace) -> None:
+    """Land SAS and text files as typed tables, and give a receipt for each file."""
+    files = {feed: getattr(args, feed) for feed in FEED_NAMES if getattr(args, feed)}
+    _show(land_files(create_session(), files, args.landing), args.output)
 
 
 def _check(args: argparse.Namespace) -> None:
-    """Report empty tables, repeated keys and orphans; fail if a checked table is empty."""
-    warehouse = _warehouse(args)
-    read = partial(_read_stored, warehouse)
-    checked = checks.checked_columns(read)
-    for report in (checks.presence_report(checked), checks.key_report(read), checks.orphan_report(read)):
-        _show(report)
-    require_values(warehouse.spark, checked)
+    """Count the rows, values, repeated keys and orphans that are stored; fail if a checked column has no value."""
+    if args.column and not args.table:
+        raise ValueError("A column is checked only together with its --table")
+    chosen = {args.table: args.column or ()} if args.table else None
+    report = materialize(audit_warehouse(create_session(), args.warehouse, chosen))
+    _show(report, args.output)
+    gated = [f"{spec.name}.{spec.checked_column}" for spec in TABLES if spec.checked_column]
+    is_gated = F.concat_ws(".", "table_name", "column_name").isin(gated) | F.isnull("row_count")
+    require_passed(report if chosen else report.where(is_gated))
 
 
 def _sql(args: argparse.Namespace) -> None:
     """Run a Spark SQL statement on the warehouse's tables."""
     warehouse = _warehouse(args)
     for spec in TABLES:
-        _read_stored(warehouse, spec).createOrReplaceTempView(spec.name)
+        warehouse.read(spec).createOrReplaceTempView(spec.name)
     _show(warehouse.spark.sql(args.statement), args.output)
 
 
@@ -150,12 +158,13 @@ def _export(args: argparse.Namespace) -> None:
 
 
 def _release(args: argparse.Namespace) -> None:
-    """Print the folder of the current release, after building a new one if a source is given."""
+    """Publish a release if a source is given; then count the current one's rows, or run SQL on it."""
     spark = create_session()
-    releases = Releases(spark, args.releases, args.database)
-    if args.source:
-        releases.publish(build.read_raw_tables(spark, args.source))
-    print(releases.current().root.path)
+    releases = Releases(spark, args.releases, args.keep)
+    release = releases.publish(build.read_raw_tables(spark, args.source)) if args.source else releases.current()
+    release.create_views()
+    counts = count_rows({spec.name: release.read(spec) for spec in RELEASED_TABLES})
+    _show(spark.sql(args.sql) if args.sql else counts, args.output)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -203,14 +212,24 @@ def _parser() -> argparse.ArgumentParser:
     options = command("deliver", _deliver, "files", "warehouse")
     options.add_argument("--mode", choices=_DELIVERY_MODES, required=True)
     options.add_argument("--batch", required=True, help="name under which landed and refused rows are kept")
-    command("check", _check, "warehouse")
+    options.add_argument("--output", help=output_help)
+    options = command("land", _land, "landing")
+    for feed in FEED_NAMES:
+        options.add_argument(f"--{feed}", nargs="+", metavar="PATH")
+    options.add_argument("--output", help=output_help)
+    options = command("check", _check, "warehouse")
+    options.add_argument("--table", help="check only this stored table")
+    options.add_argument("--column", action="append", help="check only this column of the table; may be repeated")
+    options.add_argument("--output", help=output_help)
     options = command("sql", _sql, "warehouse")
     options.add_argument("statement")
     options.add_argument("--output", help=output_help)
     command("export", _export, "warehouse")
     options = command("release", _release, "releases")
     options.add_argument("--source", metavar="PATH")
-    options.add_argument("--database", help="catalog database whose views are to follow the new release")
+    options.add_argument("--keep", type=int, default=2, help="how many of the latest releases stay readable")
+    options.add_argument("--sql", help="a Spark SQL statement, whose tables all come from the current release")
+    options.add_argument("--output", help=output_help)
     command("stream", _stream, "inbox", "job-dir").add_argument("job", choices=_STREAMS)
     options = command("run", _run, "source")
     options.add_argument("job")

@@ -6,16 +6,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.values import row_hash
 from landfall.operators.profile import distinct_with_copies, value_counts
 from landfall.operators.stacking import stack_named
 
-_MAX_PARTITIONS_TO_NAME = 1000
-
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Key values held by several rows, with their ``row_count`` and how many distinct ``variants`` these are."""
+    """Key values held by several rows, with their ``row_count`` and how many distinct ``variants`` these are.
+
+    Only the key and a 64-bit hash of each row are shuffled. The hash has to tell apart just the rows of one key.
+    """
     return (
-        distinct_with_copies(rows)
+        distinct_with_copies(rows.select(*key, row_hash(*rows.columns).alias("_hash")))
         .groupBy(*key)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("variants"))
         .where("row_count > 1")
@@ -54,22 +56,6 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return newest.select(*key, "_newest.*").select(*rows.columns)
 
 
-def in_partitions_of(table: DataFrame, changes: DataFrame, partitioned_by: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose integer, non-null partition values also occur in ``changes``.
-
-    The values are named in a filter, so other partitions, or other stretches of sorted files, are skipped.
-    Should there be too many to name, a join does the same at the price of a full scan.
-    """
-    touched = changes.select(*partitioned_by).distinct()
-    named = touched.take(_MAX_PARTITIONS_TO_NAME + 1)
-    if len(named) > _MAX_PARTITIONS_TO_NAME:
-        return table.join(touched, list(partitioned_by), "left_semi").select(*table.columns)
-    # Only tests of single columns reach the catalog and the files; the last one picks the exact combinations.
-    for name in partitioned_by:
-        table = table.where(F.col(name).isin({partition[name] for partition in named}))
-    return table.where(F.concat_ws("/", *partitioned_by).isin(["/".join(map(str, values)) for values in named]))
-
-
 def thin_out_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies that meet in one Arrow batch, without a shuffle.
 

@@ -1,7 +1,8 @@
 """Checks of the warehouse's tables: emptiness, keys, dangling codes, constraints and counts.
 
 The reports take a function from a table's declaration to its rows. ``Warehouse.read`` checks what is stored.
-The jobs that take a source folder check what a build from that folder would store, without building it.
+The jobs that take a source folder check what a build from that folder would store, without building it;
+``audit`` examines the files of a warehouse that exists.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.cleaning.arrivals import WHOLE_NUMBERS, cleaned, has_address, typed
-from landfall.cleaning.dimensions import calendar_days
 from landfall.cleaning.tables import cleaned_rows, loadable_rows
+from landfall.functions.dates import epoch_to_date
 from landfall.operators.keys import orphan_codes, repeated_keys
 from landfall.operators.profile import completeness, count_rows
 from landfall.operators.stacking import stack_named, sum_side_by_side
@@ -41,9 +42,9 @@ from landfall.warehouse.store import WarehouseTarget, open_warehouse
 TableReader = Callable[[TableSpec], DataFrame]
 
 
-def checked_columns(read: TableReader) -> CheckedColumns:
+def checked_columns(read: TableReader, tables: Sequence[TableSpec] = TABLES) -> CheckedColumns:
     """The tables that declare a checked column, in the form that gates and ``presence_report`` take."""
-    return {spec.name: (read(spec), spec.checked_column) for spec in TABLES if spec.checked_column}
+    return {spec.name: (read(spec), spec.checked_column) for spec in tables if spec.checked_column}
 
 
 def presence_report(checked: CheckedColumns) -> DataFrame:
@@ -89,28 +90,37 @@ def arrival_breaches(raw: DataFrame) -> DataFrame:
     return count_breaches(cleaned(raw.withColumns(originals), *originals), {**breaches(STAGING), **too_large})
 
 
-def _dry_run(spark: SparkSession, source_dir: str, *fact_columns: str) -> TableReader:
-    """The tables that a build would store. Of the fact, a few columns are kept, so one scan also serves ``time``."""
-    fact = materialize(loadable_rows(spark, source_dir, FACT).select("start_time", *fact_columns))
-    derived = {FACT: fact, TIME: calendar_days(fact)}
-    return lambda spec: derived[spec] if spec in derived else loadable_rows(spark, source_dir, spec)
+def _fact_and_time_counts(fact: DataFrame, counted: str, name: str) -> DataFrame:
+    """Count a column of the fact, or ``*``, by day. That one small result also tells how many rows ``time`` gets."""
+    days = fact.groupBy("start_time").agg(F.count(counted).alias("count"))
+    totals = days.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias(FACT.name),
+        F.count(epoch_to_date(F.col("start_time"))).alias(TIME.name),
+    )
+    return totals.unpivot([], None, "table_name", name)
 
 
 def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the gate of each checked table. ``require_values`` is the same test as an error."""
-    return presence_report(checked_columns(_dry_run(spark, source_dir, FACT.checked_column)))
+    read = partial(loadable_rows, spark, source_dir)
+    column = F.when(F.col("table_name") == FACT.name, FACT.checked_column).otherwise(TIME.checked_column)
+    from_arrivals = _fact_and_time_counts(read(FACT), FACT.checked_column, "present_rows").withColumns(
+        {"column_name": column, "passed": F.col("present_rows") > 0}
+    )
+    return presence_report(checked_columns(read, SOURCED_DIMENSIONS)).unionByName(from_arrivals)
 
 
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the rows of the fact and of the four dimensions that it can be joined to row by row."""
-    read = _dry_run(spark, source_dir)
-    return count_rows({spec.name: read(spec) for spec in (TIME, VISA, COUNTRY, AIRPORT, FACT)})
+    read = partial(loadable_rows, spark, source_dir)
+    listed = count_rows({spec.name: read(spec) for spec in (VISA, COUNTRY, AIRPORT)})
+    return listed.unionByName(_fact_and_time_counts(read(FACT), "*", "row_count"))
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """List repeated natural keys, and whether their rows are mere copies or differ."""
-    # A build makes the time dimension distinct by its key, so deriving it here would be a scan for nothing.
-    return key_report(partial(loadable_rows, spark, source_dir), (FACT, *SOURCED_DIMENSIONS))
+    days = materialize(loadable_rows(spark, source_dir, TIME))
+    return key_report(lambda spec: days if spec == TIME else loadable_rows(spark, source_dir, spec))
 
 
 def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:

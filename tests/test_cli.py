@@ -41,6 +41,8 @@ def test_a_warehouse_from_raw_files_through_deliveries_to_a_reset(spark, tmp_pat
         expected = [(4, '"SÃO, X', "Work", "Aé", 2), (5, '"SÃO, X', "Work", "Aé", in_may)]
         assert_same_rows(spark.read.parquet(str(tmp_path / mode)), expected)
 
+    chosen = [{"column": "admnum"}, {"column": "depdate"}]
+    assert [landfall("check", warehouse=warehouse, table="immigration", **column) for column in chosen] == [0, 1]
     commands = ("check", "export", "reset", "check")
     assert [landfall(command, warehouse=warehouse) for command in commands] == [0, 0, 0, 1]
 
@@ -51,10 +53,12 @@ def test_the_exit_code_tells_whether_a_build_passed(small_dir, empty_dir, tmp_pa
     assert landfall("build", "--resume", source=small_dir, warehouse=tmp_path) == 0
 
 
-def test_a_release_is_found_by_its_printed_folder(small_dir, tmp_path, capsys):
-    assert landfall("release", releases=tmp_path) == 1
-    assert landfall("release", releases=tmp_path, source=small_dir) == 0
-    assert landfall("check", warehouse=capsys.readouterr().out.strip()) == 0
+def test_the_current_release_can_be_queried(spark, small_dir, tmp_path):
+    releases, output = tmp_path / "releases", tmp_path / "result"
+    assert landfall("release", releases=releases) == 1
+    assert landfall("release", releases=releases, source=small_dir, keep=3) == 0
+    assert landfall("release", releases=releases, sql="SELECT * FROM time", output=output) == 0
+    assert_matches_definition(spark.read.parquet(str(output)), small_dir, "fact_days")
 
 
 def test_a_streamed_warehouse_can_be_queried(spark, tmp_path):

@@ -72,12 +72,9 @@ def test_values_are_ranked_and_their_repeats_counted_without_nulls(spark):
     assert_same_rows(repeat_histogram(rows, "x", "values"), [(1, 2), (2, 1)])
 
 
-@pytest.mark.parametrize("most_named", [1, 1000])
-def test_touched_partitions_are_found_by_filter_or_by_join(spark, monkeypatch, most_named):
-    monkeypatch.setattr(keys, "_MAX_PARTITIONS_TO_NAME", most_named)
-    table = spark.createDataFrame([("w", 1, 11), ("x", 11, 1), ("y", 1, 1), ("z", 2, 1)], "v string, a int, b int")
-    changes = spark.createDataFrame([(1, 11), (2, 1), (2, 1), (3, 3)], "a int, b int")
-    assert_same_rows(keys.in_partitions_of(table, changes, ["a", "b"]), [("w", 1, 11), ("z", 2, 1)])
+def test_variants_tell_a_value_from_the_same_value_in_a_neighbouring_column(spark):
+    rows = spark.createDataFrame([(1, "x", None), (1, None, "x"), (1, None, "x"), (2, "x", None)], ["k", "a", "b"])
+    assert keys.repeated_keys(rows, ["k"]).collect() == [(1, 3, 2)]
 
 
 def test_sketches_from_many_groups_of_splits_are_merged(spark, monkeypatch):

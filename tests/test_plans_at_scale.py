@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from landfall.cleaning import extracts
 from landfall.cleaning.arrivals import read_cleaned_arrivals
 from landfall.operators.identity import number_stored_rows
-from landfall.operators.keys import in_partitions_of, thin_out_copies
+from landfall.operators.keys import thin_out_copies
 from landfall.operators.lookup import attach_label, one_label_per_code
+from landfall.plans import deliveries, refresh
 from landfall.quality import checks, plausibility, profiles
 from landfall.reports import admissions, airports, decoding, destinations, origins, ports, stays
-from landfall.runtime.scratch import materialize
+from landfall.runtime.scratch import addressed, materialize
 from landfall.sources import feeds, labels
 from landfall.sources.tables import read_source
+from landfall.warehouse.model import RECORD_KEY
 from tests.support.settings import session_settings
 
 
@@ -72,7 +74,9 @@ def test_no_second_scan_no_python_no_cross_join_and_no_global_window(spark, smal
     [
         airports.airport_traffic,
         airports.port_code_conflicts,
+        checks.check_not_empty,
         checks.check_orphans,
+        checks.table_counts,
         decoding.decode_ports_as_of,
         destinations.arrivals_and_climate,
         destinations.port_state_flows,
@@ -105,8 +109,33 @@ def test_cleaning_and_numbering_do_not_shuffle_the_rows(spark, awkward_dir, caps
 def test_lookups_reach_the_parquet_statistics(spark, small_dir, capsys):
     assert "EqualTo(city,Newark)" in final_plan(extracts.city_temperature_history(spark, small_dir), capsys)
     assert "LessThanOrEqual(cicid," in final_plan(extracts.preview_arrivals(spark, small_dir), capsys)
-    stored = materialize(spark.range(100))
-    assert "In(id, [3,4])" in final_plan(in_partitions_of(stored, spark.range(3, 5), ["id"]), capsys)
+
+
+def test_the_key_check_shuffles_nothing_but_keys_and_hashes(spark, small_dir, capsys):
+    plan = final_plan(checks.check_unique_keys(spark, small_dir), capsys)
+    shuffled = re.findall(r"Exchange hashpartitioning\((i94yr.*), \d+\)", plan)
+    assert {re.sub(r"#\w+", "", keys) for keys in shuffled} == {"i94yr, i94mon, cicid", "i94yr, i94mon, cicid, _hash"}
+
+
+def test_copied_files_are_counted_without_a_join_on_ids(spark, small_dir, capsys):
+    plan = final_plan(deliveries.copy_files_all_or_nothing(spark, small_dir), capsys)
+    assert "partial_count" in plan and not re.search(r"Join.*\[id#", plan)
+
+
+def test_merging_one_filing_shuffles_only_the_rows_with_its_key(spark, small_dir, capsys):
+    stored = materialize(read_cleaned_arrivals(spark, small_dir))
+    filing = materialize(stored.limit(1))
+    plan = final_plan(refresh.merged_rows(stored, filing, filing.select(*RECORD_KEY)), capsys)
+    passing, competing = re.split(r"\bExchange", plan)
+    assert re.search("BroadcastHashJoin.*LeftAnti", passing) and re.search("BroadcastHashJoin.*LeftSemi", competing)
+
+
+def test_addressed_rows_are_fetched_where_they_lie(spark, capsys):
+    with addressed(spark.range(1000, numPartitions=5)) as stored:
+        fetched = stored.fetch(materialize(stored.rows.where("id % 100 = 7").select("address")))
+        assert sorted(row.id for row in fetched.collect()) == list(range(7, 1000, 100))
+        plan = final_plan(fetched, capsys)
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
 @pytest.mark.parametrize(
