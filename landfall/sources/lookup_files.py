@@ -19,6 +19,9 @@ def read_lookup(spark: SparkSession, path: str, declared: Columns) -> DataFrame:
     code, label, *folders = declared
     schema = ddl({"value": "string", **{name: declared[name] for name in folders}})
     files = spark.read.schema(schema).text(path, wholetext=True)
+    if not files.inputFiles():
+        # With no subfolder to name them, Spark would look for the further columns inside the files.
+        files = files.limit(0)
     lines = files.select(*folders, F.posexplode(F.split("value", r"\r?\n")).alias("offset", "line"))
     last_field = F.when(F.col("line").contains(";"), F.substring_index("line", ";", -1))
     rest = F.left("line", F.length("line") - F.coalesce(F.length(last_field) + 1, F.lit(0)))
