@@ -25,8 +25,11 @@ from landfall.runtime.scratch import materialize, workspace
 
 # No word holds a line feed, so it can stand for the end of a text, and for the context before its start.
 _END = b"\n"
-_TEXT_AT_ONCE = 2**22
+_TEXT_AT_ONCE = 2**21
+_MERGED_AT_ONCE = 2**23
 _LONGEST_SHARED_TOKEN = 32
+_LOOKED_UP = """words struct<tokens: bigint, rare: array<binary>, base: double, known: double>,
+    grams struct<tokens: bigint, rare: array<bigint>, bits: double>"""
 
 
 def _lower_words(texts: pa.Array) -> pa.ListArray:
@@ -52,38 +55,34 @@ class _Tokens:
     split: Callable[[pa.Array], pa.ListArray]
     type: str
 
+    def _count(self, texts: pa.Array, trains: bool) -> Iterator[pa.Table]:
+        for rows in B.portions(B.byte_lengths(texts), _TEXT_AT_ONCE):
+            tokens, uses = pc.value_counts(self.split(texts[rows]).values).flatten()
+            yield pa.table({"token": tokens, "uses": uses, "count": uses.to_numpy() * trains})
+
     def _count_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = []
-            for trains in (True, False):
-                texts = batch["bytes"].filter(pc.equal(batch["trains"], trains))
-                for rows in B.portions(B.byte_lengths(texts), _TEXT_AT_ONCE):
-                    tokens, uses = pc.value_counts(self.split(texts[rows]).values).flatten()
-                    counted.append(pa.table({"token": tokens, "uses": uses, "count": uses.to_numpy() * trains}))
-            by_token = pa.concat_tables(counted).group_by("token", use_threads=False)
-            yield from by_token.aggregate([("uses", "sum"), ("count", "sum")]).to_batches()
+            for rows in B.portions(B.byte_lengths(batch["bytes"]), _MERGED_AT_ONCE):
+                texts, trains = batch["bytes"][rows], batch["trains"][rows]
+                counted = list(self._count(texts.filter(trains), True))
+                counted += self._count(texts.filter(pc.invert(trains)), False)
+                by_token = pa.concat_tables(counted).group_by("token", use_threads=False)
+                yield from by_token.aggregate([("uses", "sum"), ("count", "sum")]).to_batches()
 
     def counts(self, texts: DataFrame) -> DataFrame:
         """Each ``token`` with its ``uses`` in all texts and its ``count`` in those that train."""
         counted = texts.mapInArrow(self._count_batches, f"token {self.type}, uses_sum bigint, count_sum bigint")
         return counted.groupBy("token").agg(F.sum("uses_sum").alias("uses"), F.sum("count_sum").alias("count"))
 
-    def common_sums(self, table: DataFrame, shared_tokens: int) -> Column:
-        """Per text: its number of ``tokens``, the table's values summed over the common ones, and the ``rare``."""
-        common = _most_used(table, shared_tokens)
-        values, shared = common.column_names[1:], table.sparkSession.sparkContext.broadcast(common)
-
-        def look_up(texts: pa.Array) -> pa.StructArray:
-            tokens = self.split(texts)
-            offsets = tokens.offsets.to_numpy()
-            entries = pc.index_in(tokens.values, shared.value["token"].cast(tokens.type.value_type)).fill_null(-1)
-            rare = np.flatnonzero(entries.to_numpy() < 0)
-            sums = {name: B.run_sums(np.append(shared.value[name], 0.0)[entries], offsets) for name in values}
-            rare_by_text = B.lists(tokens.values.take(rare), np.searchsorted(rare, offsets))
-            return B.struct(tokens=np.diff(offsets).astype(np.int64), rare=rare_by_text, **sums)
-
-        fields = ["tokens bigint", f"rare array<{self.type}>", *(f"{name} double" for name in values)]
-        return B.per_text(look_up, ", ".join(fields), F.col("bytes"), _TEXT_AT_ONCE)
+    def look_up(self, texts: pa.Array, common: pa.Table) -> pa.StructArray:
+        """Per text: its number of ``tokens``, the values summed over the ``common`` ones, and the ``rare`` rest."""
+        tokens = self.split(texts)
+        offsets = tokens.offsets.to_numpy()
+        entries = pc.index_in(tokens.values, common["token"].cast(tokens.type.value_type)).fill_null(-1).to_numpy()
+        rare = np.flatnonzero(entries < 0)
+        sums = {name: B.run_sums(np.append(common[name], 0.0)[entries], offsets) for name in common.column_names[1:]}
+        rare_by_text = B.lists(tokens.values.take(rare), np.searchsorted(rare, offsets))
+        return B.struct(tokens=np.diff(offsets).astype(np.int64), rare=rare_by_text, **sums)
 
 
 def _most_used(table: DataFrame, most: int) -> pa.Table:
@@ -130,13 +129,13 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 4, shared_tokens:
         gram_counts = grams.counts(texts).withColumnRenamed("token", "gram")
         gram_table = keep(code_lengths(gram_counts, depth, keep).withColumnRenamed("gram", "token"))
 
-        looked_up = keep(
-            texts.select(
-                "doc_id",
-                words.common_sums(word_table, shared_tokens).alias("words"),
-                grams.common_sums(gram_table, shared_tokens).alias("grams"),
-            ).withColumn("row", F.monotonically_increasing_id())
-        )
+        common_words, common_grams = _most_used(word_table, shared_tokens), _most_used(gram_table, shared_tokens)
+
+        def look_up(some: pa.Array) -> pa.StructArray:
+            return B.struct(words=words.look_up(some, common_words), grams=grams.look_up(some, common_grams))
+
+        found = texts.select("doc_id", B.per_text(look_up, _LOOKED_UP, F.col("bytes"), _TEXT_AT_ONCE).alias("found"))
+        looked_up = keep(found.select("doc_id", "found.*", F.monotonically_increasing_id().alias("row")))
         sums = sum_side_by_side(
             ["row"],
             looked_up.select("row", "words.base", "words.known", "grams.bits"),
