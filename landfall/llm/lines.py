@@ -16,7 +16,7 @@ from landfall.llm import batches as B
 from landfall.llm.corpus import BLANK, ROW_KEY, row_key
 from landfall.llm.edit_distance import MAX_EDITS, bigram_parities, within_edits
 from landfall.llm.postings import deal_tiles, shorten_lists
-from landfall.runtime.scratch import Keep, materialize, workspace
+from landfall.runtime.scratch import AddressedRows, Keep, addressed, materialize, workspace
 
 _VERIFIED_BYTES_AT_ONCE = 2**22
 _VERIFIED_PAIRS_AT_ONCE = 2**15
@@ -107,30 +107,34 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"member": rows["member"].take(matched), "place": rows["place"].take(match[matched])})
 
 
-def _earliest_similar(lines: DataFrame, max_edits: int, chars_per_edit: int, max_list: int, keep: Keep) -> DataFrame:
-    """For each of the distinct lines that has a similar one before it: ``member``, and the first such place."""
+def _earliest_similar(
+    stored: AddressedRows, max_edits: int, chars_per_edit: int, max_list: int, keep: Keep
+) -> DataFrame:
+    """For each of the distinct lines that has a similar one before it: its ``address``, and the first such place."""
 
     def postings_of(some: DataFrame) -> DataFrame:
-        return _segments(_length_classes(some, max_edits, chars_per_edit), max_edits)
+        members = some.withColumnRenamed("address", "member")
+        return _segments(_length_classes(members, max_edits, chars_per_edit), max_edits)
 
     def refine(crowded: DataFrame) -> DataFrame:
         return _shared(_segments(crowded, max_edits))
 
-    bare = _shared(postings_of(lines).select("key", "member", "indexed"))
+    bare = _shared(postings_of(stored.rows).select("key", "member", "indexed"))
     sizes = bare.groupBy("member").agg(F.map_from_entries(F.collect_set(F.struct("key", "size"))).alias("sizes"))
-    met = postings_of(lines.join(keep(sizes), "member")).withColumn("size", F.try_element_at("sizes", "key"))
+    fetched = stored.fetch(keep(sizes).withColumnRenamed("member", "address"))
+    met = postings_of(fetched).withColumn("size", F.try_element_at("sizes", "key"))
     postings = shorten_lists(met.where("size > 1").drop("sizes"), refine, _REFINEMENTS, max_list, keep)
     postings = postings.select("key", "size", "member", "indexed", "edits", "place", "line")
-    matches = deal_tiles(postings, max_list, "place").mapInArrow(_verify, lines.select("member", "place").schema)
-    return matches.groupBy("member").agg(F.min("place").alias("similar"))
+    matches = deal_tiles(postings, max_list, "place").mapInArrow(_verify, postings.select("member", "place").schema)
+    return matches.groupBy(F.col("member").alias("address")).agg(F.min("place").alias("similar"))
 
 
 def _first_places(texts: DataFrame) -> DataFrame:
-    """Each different line that is not blank, with its ``length``, a ``member`` number and its first ``place``."""
+    """Each different line that is not blank, with its ``length`` and its first ``place``."""
     lines = texts.select("doc_id", *ROW_KEY, F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
     place = F.struct(F.isnull("doc_id").alias("no_id"), *ROW_KEY, "number")
     distinct = lines.where(~F.col("line").rlike(_ONLY_BLANKS)).groupBy("line").agg(F.min(place).alias("place"))
-    return distinct.withColumns({"length": F.length("line"), "member": F.monotonically_increasing_id()})
+    return distinct.withColumn("length", F.length("line"))
 
 
 def remove_repeated_lines(
@@ -151,14 +155,13 @@ def remove_repeated_lines(
     if not 0 <= max_edits <= MAX_EDITS or chars_per_edit < 2:
         raise ValueError(f"Lines can differ by 0 to {MAX_EDITS} edits, with at least 2 characters for each")
     texts = docs.select("doc_id", *row_key(), F.coalesce("text", F.lit("")).alias("text"))
-    with workspace(docs.sparkSession) as keep:
-        lines = keep(_first_places(texts))
+    with workspace(docs.sparkSession) as keep, addressed(_first_places(texts)) as lines:
         similar = _earliest_similar(lines, max_edits, chars_per_edit, max_list, keep)
         near_copy = """named_struct('line', number, 'like_doc_id', IF(similar.no_id, NULL, similar.id_key),
             'like_line', similar.number)"""
         verdicts = materialize(
-            lines.select("member", "place.*")
-            .join(similar, "member", "left")
+            lines.rows.select("address", "place.*")
+            .join(similar, "address", "left")
             .repartition(*ROW_KEY)
             .groupBy(ROW_KEY)
             .agg(
