@@ -45,7 +45,7 @@ def test_ids_of_stored_rows_are_dense_however_the_files_are_split_or_joined(spar
     numbered = number_stored_rows(stored, first=2**32).collect()
     assert sorted(row.id for row in numbered) == list(range(2**32, 2**32 + 30_000))
 
-    monkeypatch.setattr(identity, "_MAX_FILES_TO_BROADCAST", 1)
+    monkeypatch.setattr(identity, "_MAX_BROADCAST_BYTES", 1)
     settings = {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         assert_same_rows(number_stored_rows(stored, first=2**32), numbered)
