@@ -137,6 +137,11 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, limit: int) -> Ite
         yield held
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Python workers outlive their tasks, and idle ones would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column, limit: int) -> Column:
     """Compute a column from texts without nulls, handing ``function`` about ``limit`` bytes of them at a time."""
 
@@ -144,6 +149,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: C
         for texts in batches:
             for rows in portions(byte_lengths(texts), limit):
                 yield function(texts[rows])
+                release_memory()
 
     # The mark keeps the optimizer from copying the call into every filter and field that uses its result.
     return F.arrow_udf(in_portions, result_type).asNondeterministic()(text)

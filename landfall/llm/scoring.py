@@ -68,6 +68,7 @@ class _Tokens:
                 counted += self._count(texts.filter(pc.invert(trains)), False)
                 by_token = pa.concat_tables(counted).group_by("token", use_threads=False)
                 yield from by_token.aggregate([("uses", "sum"), ("count", "sum")]).to_batches()
+                B.release_memory()
 
     def counts(self, texts: DataFrame) -> DataFrame:
         """Each ``token`` with its ``uses`` in all texts and its ``count`` in those that train."""
