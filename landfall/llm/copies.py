@@ -81,10 +81,10 @@ def _settle(batches: Iterator[pa.RecordBatch], trie_bytes: int) -> Iterator[pa.R
 def _owners(waiting: DataFrame, trie_bytes: int, partition_bytes: int, keep: Keep) -> DataFrame:
     """Deal texts to tries by length and hash, and deal the spilled subtrees anew until every text is settled."""
     passes, settle = [], partial(_settle, trie_bytes=trie_bytes)
-    cores = waiting.sparkSession.sparkContext.defaultParallelism
+    least = int(waiting.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while (size := waiting.agg(F.sum("length")).first()[0]) is not None or not passes:
         content_hash = F.xxhash64(F.lit(len(passes)), "content")
-        dealt = waiting.repartition(max(cores, (size or 0) // partition_bytes), "length", content_hash)
+        dealt = waiting.repartition(max(least, (size or 0) // partition_bytes), "length", content_hash)
         passes.append(keep(dealt.mapInArrow(settle, from_arrow_schema(_TERMINALS))))
         waiting = passes[-1].where("text_sha256 IS NULL")
     return reduce(DataFrame.unionByName, passes).where("text_sha256 IS NOT NULL")
@@ -94,7 +94,7 @@ def find_copies(docs: DataFrame, trie_bytes: int = 2**27, partition_bytes: int =
     """Group texts that are equal once each run of blanks is one space. The smallest id of a group stays.
 
     Returns a row per input row: ``doc_id, keep_id, group_size, kept, text_sha256`` and the ``row_key``. A task
-    gets about ``partition_bytes`` of text and spills what exceeds ``trie_bytes``; neither changes the result.
+    gets at most about ``partition_bytes`` and spills what exceeds ``trie_bytes``; neither changes the result.
 
     A null text is empty, and a text longer than ``trie_bytes`` gets a trie to itself. A missing id ranks last.
     Exactly one row of each group is kept, also where ids or whole rows repeat. Other columns are ignored, and no
