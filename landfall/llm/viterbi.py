@@ -1,32 +1,69 @@
 """The best labelling of many sequences at once, when every change of label costs the same."""
 
+from collections.abc import Callable
+
 import numpy as np
 
+from landfall.llm.batches import ranges
+
+_Step = Callable[[np.ndarray, np.ndarray], np.ndarray]
+"""Takes the states of some lanes and the item that each is at, and gives their next states."""
+
+
+class _Lanes:
+    """Sequences cut into lanes of at most ``length`` items, which all take their n-th step together."""
+
+    def __init__(self, offsets: np.ndarray, length: int):
+        counts = -(-np.diff(offsets) // length)
+        number = ranges(np.zeros_like(counts), counts)
+        self.firsts = np.repeat(offsets[:-1], counts) + number * length
+        self.sizes = np.diff(self.firsts, append=offsets[-1])
+        self.lasts = self.firsts + self.sizes - 1
+        self._follows_another = number > 0
+
+    def sweep(self, step: _Step, entry: np.ndarray, direction: int) -> None:
+        """Run ``step`` along all sequences, forward (1) or backward (-1).
 
-def best_labels(scores: np.ndarray, items: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
+        Every lane starts from its ``entry`` state, which is a guess unless it begins a sequence. A lane is run again
+        whenever the one before it ends in another state. States soon forget their past, so this mostly takes two runs.
+        """
+        origins = self.firsts if direction > 0 else self.lasts
+        leads_on = np.roll(self._follows_another, -1) if direction > 0 else self._follows_another
+        lanes = np.arange(len(origins))
+        while len(lanes):
+            lanes = lanes[np.argsort(-self.sizes[lanes])]
+            states, starts, sizes = entry[lanes], origins[lanes], self.sizes[lanes]
+            for done, count in enumerate(np.searchsorted(-sizes, -np.arange(sizes[0]))):
+                states[:count] = step(states[:count], starts[:count] + direction * done)
+            states, lanes = states[leads_on[lanes]], lanes[leads_on[lanes]] + direction
+            misguessed = (states != entry[lanes]).any(axis=tuple(range(1, entry.ndim)))
+            entry[lanes], lanes = states, lanes[misguessed]
+
+
+def best_labels(
+    scores: np.ndarray, items: np.ndarray, offsets: np.ndarray, penalty: float, lane_length: int = 1024
+) -> np.ndarray:
     """Label the sequences between ``offsets`` so that the scores, less ``penalty`` for each change, are highest.
 
-    Each of the ``items`` names a row of ``scores``, which has a column per label. All sequences take their n-th step
-    together. Of equally good choices, keeping the label wins, and then the lower label.
+    Each of the ``items`` names a row of ``scores``, which has a column per label. Of equally good choices, keeping
+    the label wins, and then the lower label. ``lane_length`` affects only the speed.
     """
-    lengths = np.diff(offsets)
-    longest_first = np.argsort(-lengths)[: np.count_nonzero(lengths)]
-    starts, lengths = offsets[longest_first], lengths[longest_first]
-    under_way = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-
     leader = np.empty(len(items), np.int32)
+    labels = np.empty_like(leader)
     stays = np.empty((len(items), scores.shape[1]), bool)
-    behind = np.zeros((len(starts), scores.shape[1]))
-    for step, count in enumerate(under_way):
-        at = starts[:count] + step
-        behind = behind[:count] + scores[items[at]]
-        leader[at] = behind.argmax(axis=1)
-        behind -= behind.max(axis=1, keepdims=True)
+
+    def advance(behind: np.ndarray, at: np.ndarray) -> np.ndarray:
+        behind = behind + scores[items[at]]
+        leader[at] = best = behind.argmax(axis=1)
+        behind -= behind[np.arange(len(at)), best, None]
         stays[at] = behind >= -penalty
-        np.maximum(behind, -penalty, out=behind)
+        return np.maximum(behind, -penalty)
+
+    def trace_back(following: np.ndarray, at: np.ndarray) -> np.ndarray:
+        labels[at] = np.where(stays[at, following], following, leader[at])
+        return labels[at]
 
-    labels, current = np.empty_like(leader), leader[starts + lengths - 1]
-    for step in reversed(range(len(under_way))):
-        at, following = starts[: under_way[step]] + step, current[: under_way[step]]
-        labels[at] = following[:] = np.where(stays[at, following], following, leader[at])
+    lanes = _Lanes(offsets, lane_length)
+    lanes.sweep(advance, np.zeros((len(lanes.sizes), scores.shape[1])), 1)
+    lanes.sweep(trace_back, leader[lanes.lasts], -1)
     return labels

@@ -21,11 +21,12 @@ def profiles(spark):
     return learn_languages(documents(spark, [*rows, (8, "αβγ", None), (9, None, "silent")], COLUMNS))
 
 
-@pytest.mark.parametrize("penalty", [0, 0.7, 50])
-def test_viterbi_finds_the_best_of_all_labellings(penalty):
+@pytest.mark.parametrize("lane_length", [1, 2, 1024])
+@pytest.mark.parametrize("penalty", [0, 0.7, 2, 50])
+def test_viterbi_finds_the_best_of_all_labellings(penalty, lane_length):
     offsets = np.cumsum([0, 0, 1, 6, 0, 3, 6, 5, 0])
     scores = np.random.default_rng(1).normal(size=(offsets[-1], 3))
-    labels = best_labels(scores, np.arange(len(scores)), offsets, penalty)
+    labels = best_labels(scores, np.arange(len(scores)), offsets, penalty, lane_length)
     for start, stop in pairwise(offsets):
         totals = {
             path: sum(scores[range(start, stop), list(path)]) - penalty * sum(a != b for a, b in pairwise(path))
