@@ -39,14 +39,18 @@ def _by_document(ranges: DataFrame, name: str) -> DataFrame:
     return gaps.select(*ROW_KEY, _gaps("gaps", _ANY_LENGTH).alias(name))
 
 
+def _cutting(expression: str) -> Column:
+    """Let an expression cut ``whole`` many times. Each mention of the column ``bytes`` would copy all the text."""
+    return F.expr(f"transform(array(bytes), whole -> {expression})[0]")
+
+
 def _stretches(texts: DataFrame, window: int) -> DataFrame:
     """The text under all windows outside the ranges in ``alone``, in overlapping strings of bounded length."""
-    ranges = texts.select(*ROW_KEY, "bytes", F.inline(_gaps("alone", f"length(bytes) - {window - 1}")))
-    starts = F.explode(F.sequence("start", F.col("stop") - 1, F.lit(MAX_STRETCH)))
-    length = F.least(F.col("stop") - F.col("start"), F.lit(MAX_STRETCH)) + (window - 1)
-    return ranges.select(*ROW_KEY, "bytes", "stop", starts.alias("start")).select(
-        *ROW_KEY, "start", F.substring("bytes", F.col("start") + 1, length).alias("bytes")
-    )
+    length = f"least(gap.stop - start, {MAX_STRETCH}) + {window - 1}"
+    stretch = f"named_struct('start', start, 'bytes', substring(whole, start + 1, {length}))"
+    of_gap = f"transform(sequence(gap.start, gap.stop - 1, {MAX_STRETCH}), start -> {stretch})"
+    undecided = texts.withColumn("gaps", _gaps("alone", f"length(bytes) - {window - 1}"))
+    return undecided.select(*ROW_KEY, F.inline(_cutting(f"flatten(transform(gaps, gap -> {of_gap}))")))
 
 
 def _alone_in_bucket(stretches: DataFrame, window: int, gram: int) -> DataFrame:
@@ -115,7 +119,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 200, max_bucket: int
         texts = _with_ranges(texts, materialize(_by_document(untied, "untied")))
 
     covered = f"transform(repeated, run -> named_struct('start', run.start, 'stop', run.stop + {window - 1}))"
-    pieces = "transform(free, gap -> CAST(substring(bytes, gap.start + 1, gap.stop - gap.start) AS string))"
+    pieces = "transform(free, gap -> CAST(substring(whole, gap.start + 1, gap.stop - gap.start) AS string))"
     return (
         texts.withColumn("once", F.sort_array(F.concat("alone", "untied")))
         .withColumn("repeated", _gaps("once", f"length(bytes) - {window - 1}"))
@@ -125,6 +129,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 200, max_bucket: int
             "doc_id",
             F.length("bytes").cast("bigint").alias("n_bytes"),
             _gaps("free", "length(bytes)").alias("removed"),
-            F.concat_ws("", F.expr(pieces)).cast("binary").alias("kept"),
+            F.concat_ws("", _cutting(pieces)).cast("binary").alias("kept"),
         )
     )
