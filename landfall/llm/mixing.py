@@ -79,6 +79,19 @@ def _with_shares(rows: DataFrame, shares: DataFrame) -> DataFrame:
     return pooled.join(F.broadcast(shares), "stream", "left")
 
 
+def _untied(rows: DataFrame) -> DataFrame:
+    """Give rows that share a ``draw`` new ones, so that however many share an id, no task has to rank them all.
+
+    Nothing but their place in the input tells such rows apart, so they are stored before anything depends on it.
+    """
+    tied = materialize(rows.groupBy("draw").count().where("count > 1").select("draw"))
+    if tied.isEmpty():
+        return rows
+    new_draw = F.xxhash64("draw", F.monotonically_increasing_id())
+    redrawn = materialize(rows.join(tied, "draw", "left_semi").withColumn("draw", new_draw))
+    return rows.join(tied, "draw", "left_anti").unionByName(redrawn)
+
+
 def _ranked(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """Number the rows of each stream from 0 by their ``draw``, one range of draws to a task."""
     totals = counts.groupBy("stream", "range").agg(F.sum("count").alias("count"))
@@ -92,11 +105,12 @@ def _scheduled(
     docs: DataFrame, weights: Mapping[str | None, int] | None, block_size: int, temperature: float, seed: int
 ) -> DataFrame:
     range_bits = min(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2)
-    rows = docs.select(
+    drawn = docs.select(
         F.struct("*").alias("row"),
         _stream(F.col("source")).alias("stream"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-    ).withColumn("range", F.shiftright("draw", 64 - range_bits))
+    )
+    rows = _untied(drawn).withColumn("range", F.shiftright("draw", 64 - range_bits))
     counts = materialize(rows.groupBy("stream", "range").count())
     sizes = counts.groupBy("stream").agg((F.sum("count") / block_size).alias("blocks"))
     shares, slots = _damped_shares(sizes, temperature) if weights is None else _given_shares(sizes, weights)
@@ -140,7 +154,8 @@ def schedule_sources(
     beyond the end. A source that ``weights`` omits has weight 0 and no slots.
 
     Texts are not looked at. A null source is a source like any other. Documents are shuffled by ``seed`` and id;
-    rows with the same id, or without one, take consecutive places. No rows give no rows.
+    rows with the same id, or without one, also by their place in the input, and each gets a position of its own.
+    No rows give no rows.
     """
     rows = docs.drop(*_PLACEMENT)
     return _scheduled(rows, weights, block_size, temperature, seed).select("row.*", *_PLACEMENT)
