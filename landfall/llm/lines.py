@@ -3,6 +3,9 @@
 If a line is cut into ``edits + 1`` segments, one of them survives any ``edits`` edits, close to its old place.
 Lines are indexed by their segments within classes of similar length, and probe the index with their substrings
 at those places. Only lines that meet in a posting list fetch their text and are verified.
+
+Lines from one template crowd into the lists of its fixed words. Such a list is indexed anew by what tells its
+lines apart: the shared segment and the ends that all of them have in common are cut off first.
 """
 
 from collections.abc import Iterator
@@ -13,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm import batches as B
-from landfall.llm.corpus import BLANK, ROW_KEY, row_key
+from landfall.llm.corpus import BLANK, ROW_KEY, row_key, valid_text
 from landfall.llm.edit_distance import MAX_EDITS, bigram_parities, within_edits
-from landfall.llm.postings import deal_tiles, shorten_lists
+from landfall.llm.postings import Refinement, deal_tiles, shared_lists, shorten_lists
 from landfall.runtime.scratch import AddressedRows, Keep, addressed, materialize, workspace
 
 _VERIFIED_BYTES_AT_ONCE = 2**22
 _VERIFIED_PAIRS_AT_ONCE = 2**15
-_REFINEMENTS = 2
+_REFINEMENTS = 3
 _ONLY_BLANKS = rf"\A{BLANK}*\z"
 
 
@@ -69,10 +72,28 @@ def _segments(entries: DataFrame, max_edits: int) -> DataFrame:
     return postings.drop("segment", "shift")
 
 
-def _shared(postings: DataFrame) -> DataFrame:
+def _common_start(text: str) -> Column:
+    """How many leading characters all values of a group share, which is what its least and greatest share."""
+    same = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
+    return F.least(F.expr(f"int(array_position(array_append({same}, false), false)) - 1"), F.min(F.length("rest")))
+
+
+def _without_common_ends(postings: DataFrame, keep: Keep) -> DataFrame:
+    """Cut from ``rest`` the start and the end that its whole list shares. That changes no distance within the list."""
+    ends = postings.groupBy("key").agg(
+        _common_start("rest").alias("head"),
+        _common_start("reverse(rest)").alias("tail"),
+        F.min(F.length("rest")).alias("room"),
+        F.min(F.when(F.col("indexed"), F.length("rest"))).alias("shortest"),
+    )
+    cuts = ends.selectExpr("key", "head", "least(head + tail, room) AS cut", "shortest - cut AS shortest")
+    measured = postings.drop("shortest").join(keep(cuts), "key").withColumn("rest_length", F.expr("length(rest) - cut"))
+    return measured.withColumn("rest", F.expr("substring(rest, head + 1, rest_length)")).drop("head", "cut")
+
+
+def _shared(postings: DataFrame, keep: Keep) -> DataFrame:
     """Keep the lists in which something probes an indexed segment, and add their ``size``."""
-    lists = postings.groupBy("key").agg(F.count("*").alias("size"), F.bool_or("indexed").alias("found"))
-    return postings.join(lists.where("size > 1 AND found").select("key", "size"), "key")
+    return shared_lists(postings, keep, having="bool_or(indexed)")
 
 
 def _first_matches(rows: pa.RecordBatch) -> np.ndarray:
@@ -107,24 +128,26 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"member": rows["member"].take(matched), "place": rows["place"].take(match[matched])})
 
 
-def _earliest_similar(
-    stored: AddressedRows, max_edits: int, chars_per_edit: int, max_list: int, keep: Keep
-) -> DataFrame:
-    """For each of the distinct lines that has a similar one before it: its ``address``, and the first such place."""
+def _posting_lists(stored: AddressedRows, max_edits: int, chars_per_edit: int, max_list: int, keep: Keep) -> DataFrame:
+    """Postings with the text of their line, such that any two similar lines meet in some list."""
 
     def postings_of(some: DataFrame) -> DataFrame:
         members = some.withColumnRenamed("address", "member")
         return _segments(_length_classes(members, max_edits, chars_per_edit), max_edits)
 
     def refine(crowded: DataFrame) -> DataFrame:
-        return _shared(_segments(crowded, max_edits))
+        return _shared(_segments(_without_common_ends(crowded, keep), max_edits), keep)
 
-    bare = _shared(postings_of(stored.rows).select("key", "member", "indexed"))
+    bare = _shared(postings_of(stored.rows).select("key", "member", "indexed"), keep)
     sizes = bare.groupBy("member").agg(F.map_from_entries(F.collect_set(F.struct("key", "size"))).alias("sizes"))
     fetched = stored.fetch(keep(sizes).withColumnRenamed("member", "address"))
     met = postings_of(fetched).withColumn("size", F.try_element_at("sizes", "key"))
-    postings = shorten_lists(met.where("size > 1").drop("sizes"), refine, _REFINEMENTS, max_list, keep)
-    postings = postings.select("key", "size", "member", "indexed", "edits", "place", "line")
+    postings = shorten_lists(met.where("size > 1").drop("sizes"), [Refinement(refine, max_list)] * _REFINEMENTS, keep)
+    return postings.select("key", "size", "member", "indexed", "edits", "place", "line")
+
+
+def _earliest_similar(postings: DataFrame, max_list: int) -> DataFrame:
+    """For each of the distinct lines that has a similar one before it: its ``address``, and the first such place."""
     matches = deal_tiles(postings, max_list, "place").mapInArrow(_verify, postings.select("member", "place").schema)
     return matches.groupBy(F.col("member").alias("address")).agg(F.min("place").alias("similar"))
 
@@ -150,13 +173,13 @@ def remove_repeated_lines(
 
     Lines end at line feeds and may have any length. Blank lines stay, and a null text is one empty line. A missing
     id ranks last, and different texts with one id are ordered by a hash. Rows that agree in id and text are one
-    document and get the same result. Other columns are ignored, and no rows give no rows.
+    document and get the same result. Broken UTF-8 becomes U+FFFD, other columns are ignored, and no rows give no rows.
     """
     if not 0 <= max_edits <= MAX_EDITS or chars_per_edit < 2:
         raise ValueError(f"Lines can differ by 0 to {MAX_EDITS} edits, with at least 2 characters for each")
-    texts = docs.select("doc_id", *row_key(), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", *row_key(), valid_text().alias("text"))
     with workspace(docs.sparkSession) as keep, addressed(_first_places(texts)) as lines:
-        similar = _earliest_similar(lines, max_edits, chars_per_edit, max_list, keep)
+        similar = _earliest_similar(_posting_lists(lines, max_edits, chars_per_edit, max_list, keep), max_list)
         near_copy = """named_struct('line', number, 'like_doc_id', IF(similar.no_id, NULL, similar.id_key),
             'like_line', similar.number)"""
         verdicts = materialize(

@@ -4,8 +4,9 @@ A posting is a row with the ``key`` of its list and a ``member``, both bigint. K
 same hash count as one, which adds candidates but loses none.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +14,32 @@ from pyspark.sql import functions as F
 from landfall.runtime.scratch import Keep
 
 
-def shorten_lists(
-    postings: DataFrame, refine: Callable[[DataFrame], DataFrame], times: int, max_list: int, keep: Keep
-) -> DataFrame:
-    """Replace the lists whose ``size`` exceeds ``max_list`` by the lists that ``refine`` makes, up to ``times``."""
+class Refinement(NamedTuple):
+    """One way to ``divide`` the lists of more than ``max_list`` postings so that every linked pair still meets."""
+
+    divide: Callable[[DataFrame], DataFrame]
+    max_list: int
+
+
+def shared_lists(postings: DataFrame, keep: Keep, having: str = "true") -> DataFrame:
+    """Add each list's ``size``, and drop those of one posting and those that fail the aggregate ``having``.
+
+    The sizes are stored before they are joined. Spark then broadcasts them if they are few, and otherwise splits a
+    long list among tasks, which it cannot do in a join that reads straight from an aggregation.
+    """
+    lists = postings.groupBy("key").agg(F.count("*").alias("size"), F.expr(having).alias("wanted"))
+    return postings.join(keep(lists.where("size > 1 AND wanted").drop("wanted")), "key")
+
+
+def shorten_lists(postings: DataFrame, refinements: Iterable[Refinement], keep: Keep) -> DataFrame:
+    """Apply the refinements in turn, each to the lists whose ``size`` is still too large for it."""
     short, postings = [], keep(postings)
-    for _ in range(times):
+    for divide, max_list in refinements:
         crowded = postings.where(F.col("size") > max_list)
         if crowded.isEmpty():
             break
         short.append(postings.where(F.col("size") <= max_list))
-        postings = keep(refine(crowded.drop("size")))
+        postings = keep(divide(crowded.drop("size")))
     return reduce(DataFrame.unionByName, short, postings)
 
 

@@ -5,7 +5,9 @@ The index has a posting list for each position and byte value. The shared bytes
 pairs that reach the minimum are verified by their bit distance, and only a spanning forest of those leaves a task.
 
 There are just 2,048 such lists, so a long one is first intersected with the lists of later positions, as often as
-the minimum guarantees another shared byte. What is still long then is tallied in tiles.
+the minimum guarantees another shared byte. Its members then differ in ``d`` bytes only, and a linked pair shares at
+least ``d`` of their halves, so a very long list is divided further by those. Whatever the corpus, no list ends up with
+more than 65,536 members at the default settings, and the longer ones are tallied in tiles.
 """
 
 from collections.abc import Iterator
@@ -21,13 +23,15 @@ from pyspark.sql import functions as F
 
 from landfall.llm import batches as B
 from landfall.llm.corpus import ROW_KEY, chosen_rows, row_key, text_bytes
-from landfall.llm.postings import deal_tiles, shorten_lists
+from landfall.llm.postings import Refinement, deal_tiles, shared_lists, shorten_lists
 from landfall.operators.edge_merging import lowest_connected
 from landfall.operators.graph import connected_components
 from landfall.runtime.scratch import Keep, materialize, workspace
 
 _SEED = 42
 _POSITIONS = 8
+# Up to this many blocks, tiles repeat a member less often than dividing by half bytes would.
+_TILED_BLOCKS = 8
 _SHINGLED_AT_ONCE = 2**19
 _TALLIED_AT_ONCE = 2**19
 
@@ -62,16 +66,18 @@ def fingerprint(shingle: int = 4) -> Column:
     return B.per_text(partial(_fingerprints, shingle=shingle), "bigint", text_bytes(), _SHINGLED_AT_ONCE)
 
 
-def _next_byte(postings: DataFrame, max_distance: int) -> DataFrame:
-    """List each member under the bytes in its ``mask`` and one more, and drop the lists of a single member.
+def _next_piece(postings: DataFrame, bits: int, is_first: bool, max_distance: int, keep: Keep) -> DataFrame:
+    """List each member under its ``mask`` and one more piece of ``bits``, past the last one of that width.
 
-    At most ``max_distance`` bytes of a linked pair differ, so no more positions than that are ever skipped.
+    At most ``max_distance`` pieces of a linked pair differ, so no more free ones than that are ever skipped.
     """
-    extended = postings.selectExpr(
-        "member", "mask", f"explode(sequence(position + 1, bit_count(mask) DIV 8 + {max_distance:d})) AS position"
-    ).selectExpr("member", "mask | shiftleft(255L, 8 * position) AS mask", "position")
-    keyed = extended.withColumn("key", F.expr("xxhash64(mask, member & mask)"))
-    return keyed.join(keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
+    start = 0 if is_first else f"position + {bits}"
+    extended = (
+        postings.selectExpr("key", "member", "mask", f"explode(sequence({start}, 63, {bits})) AS position")
+        .where(f"getbit(mask, position) = 0 AND bit_count(~(mask | shiftleft(-1L, position))) <= {bits * max_distance}")
+        .withColumn("mask", F.expr(f"mask | shiftleft({2**bits - 1}L, position)"))
+    )
+    return shared_lists(extended.withColumn("key", F.expr("xxhash64(key, mask, member & mask)")), keep)
 
 
 def _spanning_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
@@ -96,9 +102,15 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Ite
 
 def _links(fingerprints: DataFrame, max_distance: int, max_list: int, block_size: int, keep: Keep) -> DataFrame:
     """Edges ``a, b`` that connect exactly the fingerprints which a chain of links connects."""
-    refine = partial(_next_byte, max_distance=max_distance)
-    unlisted = fingerprints.selectExpr("fingerprint AS member", "0L AS mask", "-1 AS position").distinct()
-    postings = shorten_lists(refine(unlisted), refine, _POSITIONS - max_distance - 1, max_list, keep)
+
+    def pieces(bits: int, shared: int, longest: int) -> list[Refinement]:
+        divide = partial(_next_piece, bits=bits, max_distance=max_distance, keep=keep)
+        return [Refinement(partial(divide, is_first=number == 0), longest) for number in range(shared)]
+
+    index, *by_bytes = pieces(8, _POSITIONS - max_distance, max_list)
+    by_halves = pieces(4, max_distance, _TILED_BLOCKS * block_size)
+    unlisted = fingerprints.selectExpr("0L AS key", "fingerprint AS member", "0L AS mask").distinct()
+    postings = shorten_lists(index.divide(unlisted), by_bytes + by_halves, keep)
     tiles = deal_tiles(postings.select("key", "member", "size"), block_size)
     return tiles.mapInArrow(partial(_spanning_links, max_distance=max_distance), "a bigint, b bigint")
 

@@ -1,5 +1,7 @@
 import pytest
 
+from landfall.llm import lines, simhash
+from landfall.llm.postings import deal_tiles
 from tests.llm.texts import ODD_ROWS, documents
 
 
@@ -12,3 +14,17 @@ def odd_rows(request):
 @pytest.fixture
 def odd_docs(spark, odd_rows):
     return documents(spark, odd_rows)
+
+
+@pytest.fixture
+def list_sizes(monkeypatch):
+    """Fills with the sizes of the posting lists whose pairs get compared."""
+    sizes = []
+
+    def measure_and_deal(postings, *settings):
+        sizes.extend(size for _, size in postings.groupBy("key").count().collect())
+        return deal_tiles(postings, *settings)
+
+    for module in (lines, simhash):
+        monkeypatch.setattr(module, "deal_tiles", measure_and_deal)
+    return sizes

@@ -75,6 +75,30 @@ def test_no_link_is_lost_however_the_lists_are_divided(spark, max_edits, chars_p
     assert_same_rows(found, brute_force(rows, max_edits, chars_per_edit))
 
 
+@pytest.mark.parametrize("template", ["{} is the code of this 😀 page", "Thanks for order {}, which ships today"])
+def test_lines_of_one_template_are_indexed_by_what_varies(spark, list_sizes, template):
+    chance = random.Random(3)
+    codes = ["".join(chance.choices("0123456789abcdé世", k=12)) for _ in range(300)]
+    codes += [edited(chance, chance.choice(codes), chance.randint(1, 3)) for _ in range(150)]
+    rows = list(enumerate(map(template.format, codes)))
+    assert_same_rows(remove_repeated_lines(documents(spark, rows), max_list=32), brute_force(rows))
+    assert max(list_sizes) <= 32
+
+
+def test_common_ends_that_overlap_are_cut_once(spark):
+    middles = ["", "a", "aa", "aaa", "aaaaaa", "b", "ab", "ba", "bab", "bbbb", "abbbba", "bbbbbbb"]
+    rows = [(doc_id, "a" * 18 + middle + "a" * 18) for doc_id, middle in enumerate(reversed(middles))]
+    assert_same_rows(remove_repeated_lines(documents(spark, rows), max_list=8), brute_force(rows))
+
+
+def test_broken_bytes_count_as_replacement_characters(spark):
+    # The damaged lines are made up.
+    damaged = [(1, b"a line with a \xff in the middle"), (2, b"a line with a \xff in the muddle")]
+    docs = spark.createDataFrame(damaged, "doc_id bigint, raw binary").selectExpr("doc_id", "string(raw) AS text")
+    expected = brute_force([(doc_id, raw.decode(errors="replace")) for doc_id, raw in damaged])
+    assert_same_rows(remove_repeated_lines(docs), expected)
+
+
 def test_odd_rows(odd_docs, odd_rows):
     assert_same_rows(remove_repeated_lines(odd_docs), brute_force(odd_rows))
 
