@@ -126,4 +126,4 @@ def find_copies(docs: DataFrame, trie_bytes: int = 2**27, partition_bytes: int =
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns unchanged."""
-    return chosen_rows(docs, find_copies(docs).where("kept"))
+    return chosen_rows(docs, find_copies(docs))

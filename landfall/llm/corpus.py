@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.runtime.scratch import materialize
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
@@ -41,8 +43,16 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def chosen_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The whole rows of ``docs`` whose ``row_key`` is in ``chosen``. Of rows that agree in id and text, one stays."""
-    rows = docs.select(*row_key(), F.struct("*").alias("row")).dropDuplicates(ROW_KEY)
-    # An inner join stays above the aggregation and reuses its partitions, so the texts are shuffled only once.
-    return rows.join(chosen.select(ROW_KEY).distinct(), ROW_KEY).select("row.*")
+def chosen_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The whole rows of ``docs`` that are ``kept`` in ``verdicts``, which holds the ``row_key`` of each of them.
+
+    Of rows that agree in id and text, one stays. Only those are aggregated: all others just pass an anti join with
+    the keys of the rows that go, for which the texts need not move at all while Spark can broadcast the keys.
+    """
+    fates = verdicts.groupBy(ROW_KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+    losing = materialize(fates.where("copies > 1 OR NOT kept").drop("copies"))
+    rows = docs.select(*row_key(), F.struct("*").alias("row"))
+    staying, repeated = rows.join(losing, ROW_KEY, "left_anti"), losing.where("kept")
+    if not repeated.isEmpty():
+        staying = staying.unionByName(rows.join(repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY))
+    return staying.select("row.*")

@@ -129,12 +129,12 @@ def group_fingerprints(
         return materialize(connected_components(links).toDF("fingerprint", "component"))
 
 
-def _members_and_leaders(docs: DataFrame, shingle: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+def _with_leaders(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
     rows = materialize(docs.select("doc_id", *row_key(), fingerprint(shingle).alias("fingerprint")))
     members = rows.join(group_fingerprints(rows, max_distance), "fingerprint", "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *ROW_KEY))
-    return members, materialize(members.groupBy("component").agg(first.alias("leader")))
+    return members.join(materialize(members.groupBy("component").agg(first.alias("leader"))), "component")
 
 
 def find_near_copies(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
@@ -146,11 +146,11 @@ def find_near_copies(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -
     into one group. A missing id ranks last, so ``component_id`` is null only in a group without any id. Other
     columns are ignored, and no rows give no rows.
     """
-    members, leaders = _members_and_leaders(docs, shingle, max_distance)
-    return members.join(leaders, "component").selectExpr("doc_id", "fingerprint", "leader.doc_id AS component_id")
+    members = _with_leaders(docs, shingle, max_distance)
+    return members.selectExpr("doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """One row, with all its columns, from each group of ``find_near_copies``: one with the smallest id."""
-    _, leaders = _members_and_leaders(docs, shingle, max_distance)
-    return chosen_rows(docs, leaders.select("leader.*"))
+    leads = F.expr("id_key = leader.id_key AND text_key = leader.text_key")
+    return chosen_rows(docs, _with_leaders(docs, shingle, max_distance).withColumn("kept", leads))
