@@ -16,8 +16,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _resolve(self, name: str = ""):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        path = self._java("org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
@@ -54,13 +57,20 @@ class Folder:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        entries = file_system.listStatus(path, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-        return sorted(entry.getPath().getName() for entry in entries)
+        entries = file_system.listStatus(path, self._java("org.apache.hadoop.fs.GlobFilter")(pattern))
+        # The paths leave the JVM as one text, not in a round trip each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in listed.split("\0") if entry)
 
     def has(self, name: str) -> bool:
         file_system, path = self._resolve(name)
         return file_system.exists(path)
 
+    def has_folder(self, name: str) -> bool:
+        file_system, path = self._resolve(name)
+        return file_system.isDirectory(path)
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder within its file system. The target must not exist yet."""
         (file_system, path), (_, new_path) = self._resolve(), target._resolve()

@@ -1,20 +1,31 @@
 """Writing Parquet folders, and never over anything but earlier output."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
 from landfall.runtime.files import Folder
 
-# Data files, bookkeeping such as success markers, the checksums of both, and unfinished writes.
-_SPARK_FILES = ("part-", "_", ".part-", "._", ".spark-staging-")
+# Spark's data files, bookkeeping and unfinished writes, and the markers that a warehouse keeps beside its rows.
+_SPARK_ENTRIES = r"part-\d{5,}-.+|_SUCCESS|_metadata|_common_metadata|_temporary|\.spark-staging-.+"
+_MARKERS = r"_dropped|_reserved_ids|_published-\d+|_runs\.json"
+_OUTPUT_OR_ITS_CHECKSUM = re.compile(rf"\.?({_SPARK_ENTRIES}|{_MARKERS})(\.crc)?")
+
+
+def _foreign_entries(folder: Folder) -> Iterator[str]:
+    """The paths, within ``folder`` and its partitions, of whatever no write has left there."""
+    for name in folder.names():
+        if "=" in name and folder.has_folder(name):
+            yield from (f"{name}/{entry}" for entry in _foreign_entries(folder / name))
+        elif not _OUTPUT_OR_ITS_CHECKSUM.fullmatch(name):
+            yield name
 
 
 def require_replaceable(folder: Folder) -> None:
     """Raise unless the folder is absent or holds only Spark output, so that a mistyped path costs no files."""
-    foreign = [name for name in folder.names() if not name.startswith(_SPARK_FILES) and "=" not in name]
-    if foreign:
-        raise FileExistsError(f"{folder.path} is not replaced, because it holds {foreign[0]}")
+    if foreign := next(_foreign_entries(folder), None):
+        raise FileExistsError(f"{folder.path} is not replaced, because it holds {foreign}")
 
 
 def write_parquet(

@@ -7,7 +7,7 @@ import pytest
 from landfall.runtime import scratch
 from landfall.runtime.files import Folder
 from landfall.runtime.session import in_parallel, session_defaults
-from landfall.runtime.writing import store
+from landfall.runtime.writing import store, write_parquet
 
 
 def test_scratch_space_lies_in_the_shared_folder_of_the_session(spark):
@@ -57,6 +57,28 @@ def test_a_file_that_was_put_beside_earlier_output_is_not_replaced(spark, tmp_pa
         store(spark.range(1), str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "name", ["_notes.txt", "a=b.txt", "part-list.csv", "id=0/notes.txt", "id=0/day=1/notes.txt", "_backup/rows"]
+)
+def test_a_foreign_file_is_found_at_any_depth_and_under_a_similar_name(spark, tmp_path, name):
+    rows = spark.range(1).selectExpr("id", "1 AS day", "2 AS value")
+    for _ in range(2):
+        write_parquet(rows, str(tmp_path), partition_by=["id", "day"])
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(FileExistsError, match=name.removesuffix("/rows")):
+        write_parquet(rows, str(tmp_path), partition_by=["id", "day"])
+    assert (tmp_path / name).read_text() == "keep"
+
+
+def test_a_folder_lists_odd_names_as_they_are(spark, tmp_path):
+    assert Folder(spark, str(tmp_path)).names() == []
+    names = ["100%", "a b", "line\nend", "x, y"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert Folder(spark, str(tmp_path)).names() == names
+
+
 def test_a_workspace_removes_its_own_files_and_no_others(spark):
     with scratch.workspace(spark) as keep:
         step = keep(spark.range(5))
