@@ -7,13 +7,13 @@ A piece is the pages that begin from byte ``start`` up to byte ``stop``, of the
 import sys
 from collections.abc import Iterator
 from typing import Any
-from urllib.parse import unquote
 
 import pandas as pd
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 
+from landfall.runtime.task_files import open_file_system
+
 # Sent along with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -110,14 +110,6 @@ class _Damage:
         return self.problem is not None
 
 
-def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a location as Hadoop writes it, and the path within it."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + unquote(rest).lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
-
-
 def _open(piece: Piece) -> pa.NativeFile:
     if "content" in piece:
         return pa.BufferReader(piece["content"])
