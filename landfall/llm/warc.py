@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from landfall.llm.archive import ContentArchive, address_of
 from landfall.llm.corpus import text_bytes
 from landfall.runtime.scratch import materialize
+from landfall.runtime.task_files import open_file_system
+from landfall.sources.landing import Paths, listing, scan_files
 
 _LINE_END = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP_MAGIC = b"\x1f\x8b"
 _BYTES_PER_BATCH = 2**23
+_BYTES_PER_READ = 2**22
 
 
 def sha1_base32(digest: str) -> Column:
@@ -112,6 +115,14 @@ def header_field(name: str) -> Column:
     return F.nullif(F.regexp_extract(header, rf"(?i)\r\n{re.escape(name)}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
+def _originals(responses: DataFrame, revisits: DataFrame) -> DataFrame:
+    """One ``original_id, refers_to, content`` for each revisited record id, however many responses bear it."""
+    wanted = materialize(revisits.select(F.col("original_id").alias("record_id")).distinct())
+    first = F.min(F.struct(F.isnull("page_id").alias("no_id"), "page_id", "content")).alias("first")
+    chosen = responses.join(wanted, "record_id", "left_semi").groupBy("record_id").agg(first)
+    return materialize(chosen.selectExpr("record_id AS original_id", "first.page_id AS refers_to", "first.content"))
+
+
 def _resolved(records: DataFrame, content: Column) -> DataFrame:
     """Read the records' fields, and give each the ``content`` made of its payload or of the one that it revisits."""
     fields = materialize(
@@ -125,16 +136,17 @@ def _resolved(records: DataFrame, content: Column) -> DataFrame:
         )
     )
     responses = fields.where("record_type = 'response'")
-    originals = responses.selectExpr("record_id AS original_id", "page_id AS refers_to", "content")
-    revisits = fields.where("record_type = 'revisit'").drop("content").join(originals, "original_id", "left")
-    return responses.unionByName(revisits, allowMissingColumns=True)
+    revisits = fields.where("record_type = 'revisit'").drop("content")
+    completed = revisits.join(_originals(responses, revisits), "original_id", "left")
+    return responses.unionByName(completed, allowMissingColumns=True)
 
 
 def index_records(records: DataFrame) -> DataFrame:
     """Per response or revisit: ``page_id, payload_bytes, payload_digest, record_type, refers_to, url``.
 
     Size and base32 SHA-1 are measured on the payload, for a revisit on that of the page it ``refers_to``. All
-    three are null if that response is not among the records.
+    three are null if that response is not among the records. A repeated record gives one row each time, and of
+    responses that share a record id, revisits take the one with the smallest page id.
     """
     measures = F.struct(F.length("payload").cast("bigint").alias("size"), F.sha1("payload").alias("sha1"))
     return _resolved(records, measures).select(
@@ -172,12 +184,22 @@ def _records_in(stream: BinaryIO, path: str) -> Iterator[tuple[bytes, bytes]]:
         yield header, block
 
 
+def _records_of_files(files: pa.RecordBatch) -> Iterator[tuple[bytes, bytes]]:
+    """Unpack each file from its ``content`` if the rows have that column, and otherwise from its ``path``."""
+    for number, uri in enumerate(files["path"].to_pylist()):
+        if "content" in files.schema.names:
+            source = pa.BufferReader(files["content"][number].as_buffer())
+        else:
+            file_system, path = open_file_system(uri)
+            source = file_system.open_input_file(path)
+        with io.BufferedReader(source, _BYTES_PER_READ) as stream:
+            yield from _records_in(gzip.open(stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream, uri)
+
+
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
-    for path, content in (file for batch in batches for file in zip(batch["path"], batch["content"])):
-        stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-        unpacked = gzip.open(stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
-        for head, payload in _records_in(unpacked, path.as_py()):
+    for files in batches:
+        for head, payload in _records_of_files(files):
             records.append({"head": head, "payload": payload})
             size += len(head) + len(payload)
             if size > _BYTES_PER_BATCH:
@@ -187,10 +209,12 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(records)
 
 
-def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
+def read_warc_files(spark: SparkSession, path: Paths, through_spark: bool = False) -> DataFrame:
     """Read plain or gzipped WARC files as ``head, payload`` rows. A broken record fails the job and names its file.
 
-    A task holds one file as it is stored, which therefore must be smaller than 2 GB, and unpacks it record by record.
+    Tasks open the files with PyArrow and unpack them record by record, so a file may have any size. For storage that
+    only Spark can reach, set ``through_spark``; a task then holds a file as it is stored, which must be under 2 GB.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_split_files, "head binary, payload binary")
+    files = listing(scan_files(spark, path), "content")
+    needed = files.select("path", "content") if through_spark else files.select("path")
+    return needed.mapInArrow(_split_files, "head binary, payload binary")

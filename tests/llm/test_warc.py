@@ -10,6 +10,7 @@ from landfall.llm.archive import ContentArchive
 from landfall.llm.jobs import archived_pages
 from tests.llm.texts import documents, id_order, stored_rows
 from tests.support.compare import assert_same_rows
+from tests.support.settings import session_settings
 
 COLUMNS = ("page_id", "url", "html")
 
@@ -99,3 +100,23 @@ def test_a_changed_payload_is_noticed(spark, tmp_path, archive):
 def test_the_job_equals_brute_force(spark, medium_dir):
     expected = brute_force(stored_rows(medium_dir, "pages", *COLUMNS))
     assert_same_rows(archived_pages(spark, medium_dir).drop("url"), expected)
+
+
+def test_records_that_come_again_each_give_one_row(archive):
+    records = archive.records()
+    thrice = records.union(records).union(records)
+    for read in (warc.index_records, warc.restore_pages):
+        assert_same_rows(read(thrice), read(records).collect() * 3)
+
+
+def test_a_revisit_without_its_response_has_no_payload(archive):
+    revisits = archive.records().where(warc.header_field("WARC-Type") == "revisit")
+    assert warc.index_records(revisits).collect() == [(2, None, None, "revisit", None, "http://b.example/")]
+
+
+def test_a_file_too_large_for_a_row_is_read_from_its_path(spark, tmp_path, archive):
+    folder = str(tmp_path / "crawl 100%+")
+    warc.write_warc_files(archive.records(), folder)
+    assert_same_rows(warc.read_warc_files(spark, folder, through_spark=True), archive.records())
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        assert_same_rows(warc.read_warc_files(spark, folder), archive.records())
