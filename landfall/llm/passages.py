@@ -62,11 +62,14 @@ def _alone_in_bucket(stretches: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _distinct_runs(stretches: DataFrame, window: int, gram: int) -> DataFrame:
-    """Each different run once, with its number of copies. Its place is of use only if there is no other copy."""
+    """Each different run once, with the summed ``copies`` of the stretches that it was cut from.
+
+    Its place is of use only if there is no other copy.
+    """
     cut = partial(anchor_runs, window=window, gram=gram, with_bytes=True)
-    runs = stretches.select(*ROW_KEY, "start", "bytes").mapInArrow(cut, f"{_RUN}, bytes binary")
+    runs = stretches.select(*ROW_KEY, "start", "bytes", "copies").mapInArrow(cut, f"{_RUN}, copies long, bytes binary")
     place = (F.min(name).alias(name) for name in (*ROW_KEY, "start"))
-    return runs.groupBy("anchor", "bytes").agg(F.count("*").alias("copies"), *place)
+    return runs.groupBy("anchor", "bytes").agg(F.sum("copies").alias("copies"), *place)
 
 
 def _buckets(stretches: DataFrame, window: int, gram: int, max_bucket: int, keep: Keep) -> DataFrame:
@@ -75,7 +78,7 @@ def _buckets(stretches: DataFrame, window: int, gram: int, max_bucket: int, keep
     A larger bucket is dealt out again by the anchors of longer grams. Once the gram is the whole window, the
     windows of a bucket are equal, so that few distinct runs are left of it.
     """
-    finished, runs = [], keep(_distinct_runs(stretches, window, gram))
+    finished, runs = [], keep(_distinct_runs(stretches.withColumn("copies", F.lit(1).cast("bigint")), window, gram))
     while gram < window:
         crowded = keep(runs.groupBy("anchor").count().where(F.col("count") > max_bucket))
         if crowded.isEmpty():

@@ -66,6 +66,7 @@ def _runs(stretches: pa.RecordBatch, window: int, gram: int, with_bytes: bool) -
     runs |= {"anchor": anchors[firsts], "start": start.astype(np.int32)}
     if with_bytes:
         sizes = windows + window - 1
+        runs["copies"] = stretches["copies"].to_numpy()[rows]
         return pa.record_batch(runs | {"bytes": B.strings(data[B.ranges(starts, sizes)], B.offsets_of(sizes))})
     return pa.record_batch(runs | {"stop": (start + windows).astype(np.int32), "sightings": sightings})
 
@@ -73,7 +74,10 @@ def _runs(stretches: pa.RecordBatch, window: int, gram: int, with_bytes: bool) -
 def anchor_runs(
     batches: Iterator[pa.RecordBatch], window: int, gram: int, with_bytes: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Cut stretches of text (``id_key, text_key, start, bytes``) into runs of windows that share an anchor."""
+    """Cut stretches of text (``id_key, text_key, start, bytes``) into runs of windows that share an anchor.
+
+    If ``with_bytes``, each run comes with its text and inherits the ``copies`` of its stretch.
+    """
     for batch in batches:
         for rows in B.portions(B.byte_lengths(batch["bytes"]), 16 * _HASHED_AT_ONCE):
             part = batch[rows]
