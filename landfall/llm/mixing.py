@@ -7,6 +7,10 @@ block more or less than ``w * t``. Sorting by deadline alone would let a heavy s
 
 Weights are whole shares, so the schedule repeats after as many slots as there are shares. Only one period is worked
 out step by step; every document then finds its slot from its rank in its source.
+
+Shares belong to *tracks*, and most sources have a track to themselves. Sources that are too small for a share take
+one *lane* each of a track whose turns go round its lanes. A turn's time from release to deadline lies within that of
+the lane's block, so the bound holds for each of them too.
 """
 
 from collections.abc import Mapping
@@ -17,10 +21,10 @@ from pyspark.sql import functions as F
 from landfall.runtime.scratch import materialize
 
 MAX_PERIOD = 2**14
-"""The most shares that a mixture may have. It bounds the schedule that is broadcast."""
+"""The most shares that given weights may have. It bounds the schedule that is broadcast."""
 
-# The stream of all sources that have no share of their own.
-_REST = "*"
+# Small sources share a track if their quotas are within this ratio, so that any number of them needs few tracks.
+_ALIKE = 1.02
 
 _PLACEMENT = ("position", "slot", "block", "release", "deadline", "weight", "selected")
 
@@ -31,7 +35,7 @@ def _stream(source: Column) -> Column:
 
 
 def _one_period(shares: DataFrame) -> DataFrame:
-    """Run earliest-deadline-first for one period: ``stream, turn, phase``. Ties go to the first source by name."""
+    """Run earliest-deadline-first for one period: ``track, turn, phase``. Ties go to the first track by name."""
     most_urgent = """array_min(transform(sources, (source, i) -> IF(
         state.turns[i] * period DIV source.share <= now,
         named_struct('deadline', ((state.turns[i] + 1) * period + source.share - 1) DIV source.share, 'i', i),
@@ -43,40 +47,47 @@ def _one_period(shares: DataFrame) -> DataFrame:
         sequence(0L, period - 1),
         named_struct('turns', transform(sources, source -> 0L), 'picks', CAST(array() AS array<int>)),
         (state, now) -> transform(array({most_urgent}), chosen -> {take_turn})[0]).picks"""
-    together = shares.selectExpr("sort_array(collect_list(struct(stream, share))) AS sources", "sum(share) AS period")
+    together = shares.selectExpr("sort_array(collect_list(struct(track, share))) AS sources", "sum(share) AS period")
     slots = together.selectExpr("sources", f"posexplode({picks}) AS (phase, chosen)")
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("phase")) - 1
-    return slots.selectExpr("sources[chosen].stream AS stream", "phase").withColumn("turn", turn)
+    turn = F.row_number().over(Window.partitionBy("track").orderBy("phase")) - 1
+    return slots.selectExpr("sources[chosen].track AS track", "phase").withColumn("turn", turn)
 
 
-def _given_shares(sizes: DataFrame, weights: Mapping[str | None, int]) -> tuple[DataFrame, int]:
-    """The shares as a table, and the number of slots before the first source fails to deliver a block."""
+def _given_shares(sizes: DataFrame, weights: Mapping[str | None, int]) -> tuple[DataFrame, str]:
+    """A track for each source, and the condition for slots before the first source fails to deliver a block."""
     period = sum(weights.values())
     if not 0 < period <= MAX_PERIOD or any(not isinstance(share, int) or share < 0 for share in weights.values()):
         raise ValueError(f"Weights are whole numbers, none negative, with a sum from 1 to {MAX_PERIOD}")
     entries = (F.struct(_stream(F.lit(source)), F.lit(share).cast("bigint")) for source, share in weights.items())
     shares = sizes.sparkSession.range(1).select(F.inline(F.array(*entries))).toDF("stream", "share").where("share > 0")
     first_missing_release = F.expr(f"min(nvl(ceil(blocks), 0) * {period} DIV share)")
-    return shares, shares.join(sizes, "stream", "left").agg(first_missing_release).first()[0]
+    slots = shares.join(sizes, "stream", "left").agg(first_missing_release).first()[0]
+    return shares.selectExpr("*", "stream AS track", "1L AS lanes", "0L AS lane"), f"slot < {slots}"
+
 
+def _damped_shares(sizes: DataFrame, temperature: float) -> tuple[DataFrame, str]:
+    """A lane for each source, and the condition for blocks within its quota.
 
-def _damped_shares(sizes: DataFrame, temperature: float) -> tuple[DataFrame, int]:
-    """Shares in proportion to size up to the median source and to its root beyond, and the slots that they fill."""
+    The quota is the whole source up to the median size, and grows with a root beyond. Shares are rounded up, so
+    that every quota fits into the same number of periods.
+    """
     sources, median = sizes.agg(F.count("*"), F.median("blocks")).first()
-    blocks = F.col("blocks")
-    quotas = sizes.withColumn("quota", F.least(blocks, F.pow(blocks / median, 1 / temperature) * median))
+    blocks, quota = F.col("blocks"), F.col("quota")
+    damped = F.pow(F.greatest(blocks / median, F.lit(1)), 1 / temperature) * median
+    quotas = sizes.select("stream", F.ceil(F.least(blocks, damped)).alias("quota"))
     resolution = min(max(2048, 16 * sources), MAX_PERIOD // 2)
-    periods = quotas.agg(F.ceil(F.sum("quota") / resolution)).first()[0] or 1
-    stream = F.when(F.col("quota") >= periods, F.col("stream")).otherwise(_REST).alias("stream")
-    shares = quotas.groupBy(stream).agg(F.greatest(F.floor(F.sum("quota") / periods), F.lit(1)).alias("share"))
-    return shares, periods * (shares.agg(F.sum("share")).first()[0] or 0)
-
-
-def _with_shares(rows: DataFrame, shares: DataFrame) -> DataFrame:
-    """Move the rows of sources without a share into the common stream, and add the ``share`` of each row's stream."""
-    named = rows.join(F.broadcast(shares), "stream", "left")
-    pooled = named.withColumn("stream", F.when(F.isnull("share"), _REST).otherwise(F.col("stream"))).drop("share")
-    return pooled.join(F.broadcast(shares), "stream", "left")
+    periods = quotas.agg(F.ceil(F.sum(quota) / resolution)).first()[0] or 1
+    track = F.when(quota >= periods, F.col("stream")).otherwise(F.floor(F.log(_ALIKE, quota)).cast("string"))
+    members = _with_range(quotas.withColumns({"track": track, "draw": F.xxhash64("stream")}))
+    tracks = (
+        members.groupBy("track")
+        .agg(F.count("*").alias("members"), F.max(quota).alias("longest"))
+        .withColumn("share", F.expr(f"(members * longest + {periods - 1}) DIV {periods}"))
+        .withColumn("lanes", F.expr(f"share * {periods} DIV longest"))
+    )
+    seated = _ranked(members, members.groupBy("track", "range").count().join(F.broadcast(tracks), "track"), "track")
+    lane = F.expr("rank * lanes DIV members").alias("lane")
+    return seated.select("stream", "share", "track", "lanes", lane, quota), "block < quota"
 
 
 def _untied(rows: DataFrame) -> DataFrame:
@@ -92,44 +103,51 @@ def _untied(rows: DataFrame) -> DataFrame:
     return rows.join(tied, "draw", "left_anti").unionByName(redrawn)
 
 
-def _ranked(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Number the rows of each stream from 0 by their ``draw``, one range of draws to a task."""
-    totals = counts.groupBy("stream", "range").agg(F.sum("count").alias("count"))
-    before = F.sum("count").over(Window.partitionBy("stream").orderBy("range")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy("stream", "range").orderBy("draw")) - 1
-    placed = rows.join(totals.select("stream", "range", before.alias("before")), ["stream", "range"])
+def _with_range(rows: DataFrame) -> DataFrame:
+    range_bits = min(16, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2)
+    return rows.withColumn("range", F.shiftright("draw", 64 - range_bits))
+
+
+def _ranked(rows: DataFrame, counts: DataFrame, group: str) -> DataFrame:
+    """Number the rows of each ``group`` from 0 by their ``draw``, one range of draws to a task.
+
+    ``counts`` has a row per group and range, and passes on its other columns.
+    """
+    before = F.sum("count").over(Window.partitionBy(group).orderBy("range")) - F.col("count")
+    within = F.row_number().over(Window.partitionBy(group, "range").orderBy("draw")) - 1
+    placed = rows.join(counts.withColumn("before", before), [group, "range"])
     return placed.withColumn("rank", F.col("before") + within)
 
 
 def _scheduled(
     docs: DataFrame, weights: Mapping[str | None, int] | None, block_size: int, temperature: float, seed: int
 ) -> DataFrame:
-    range_bits = min(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2)
     drawn = docs.select(
         F.struct("*").alias("row"),
         _stream(F.col("source")).alias("stream"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
     )
-    rows = _untied(drawn).withColumn("range", F.shiftright("draw", 64 - range_bits))
+    rows = _with_range(_untied(drawn))
     counts = materialize(rows.groupBy("stream", "range").count())
     sizes = counts.groupBy("stream").agg((F.sum("count") / block_size).alias("blocks"))
-    shares, slots = _damped_shares(sizes, temperature) if weights is None else _given_shares(sizes, weights)
-    shares = materialize(shares)
+    seats, selected = _damped_shares(sizes, temperature) if weights is None else _given_shares(sizes, weights)
+    seats = materialize(seats)
+    shares = seats.where("lane = 0").select("track", "share")
     period = shares.agg(F.sum("share")).first()[0] or 1
 
     return (
-        _ranked(_with_shares(rows, shares), _with_shares(counts, shares))
+        _ranked(rows, counts.join(seats, "stream", "left"), "stream")
         .withColumn("block", F.expr(f"rank DIV {block_size:d}"))
-        .withColumn("turn", F.expr("block % share"))
-        .join(F.broadcast(materialize(_one_period(shares))), ["stream", "turn"], "left")
-        .withColumn("slot", F.expr(f"block DIV share * {period} + phase"))
+        .withColumn("turn", F.expr("(block * lanes + lane) % share"))
+        .join(F.broadcast(materialize(_one_period(shares))), ["track", "turn"], "left")
+        .withColumn("slot", F.expr(f"(block * lanes + lane) DIV share * {period} + phase"))
         .selectExpr(
             "*",
             f"slot * {block_size:d} + rank % {block_size:d} AS position",
-            f"block * {period} DIV share AS release",
-            f"((block + 1) * {period} + share - 1) DIV share AS deadline",
-            f"nvl(share, 0) / {period} AS weight",
-            f"nvl(slot < {slots}, false) AS selected",
+            f"block * lanes * {period} DIV share AS release",
+            f"((block + 1) * lanes * {period} + share - 1) DIV share AS deadline",
+            f"nvl(share / (lanes * {period}), 0) AS weight",
+            f"nvl({selected}, false) AS selected",
         )
     )
 
@@ -144,14 +162,14 @@ def schedule_sources(
     """Give every row its place in a mixture of the values of ``source``, in blocks of ``block_size`` documents.
 
     ``weights`` are whole shares, such as ``{"web": 7, "books": 3}``; the mixture then ends as soon as a source runs
-    dry. Without them, sources up to the median size keep their proportions, larger ones count with the
-    ``temperature``-th root of their excess, and the mixture lasts as long as those supplies allow. Sources too small
-    for one of its 2,048 to 8,192 shares, however many, are scheduled together as one; if even that is too small,
-    it leaves its later slots empty. No document is repeated.
+    dry. Without them, sources up to the median size are selected whole, and larger ones up to a quota that grows with
+    the ``temperature``-th root of their excess. Weights are then the quotas rounded up to whole shares or lanes, by
+    less than a factor of two. Each source, however small, keeps to its own weight until its quota is spent and leaves
+    its later slots empty, so slots and positions may have gaps. No document is repeated.
 
     Returns all rows and columns, and adds or replaces: ``position`` and ``slot`` in the mixture; the ``block`` of
     the source with its ``release`` and ``deadline``; the source's ``weight``; and ``selected``, false for what lies
-    beyond the end. A source that ``weights`` omits has weight 0 and no slots.
+    beyond the end or the quota. A source that ``weights`` omits has weight 0 and no slots.
 
     Texts are not looked at. A null source is a source like any other. Documents are shuffled by ``seed`` and id;
     rows with the same id, or without one, also by their place in the input, and each gets a position of its own.
