@@ -40,22 +40,34 @@ def admission_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def reused_admissions(arrivals: DataFrame) -> DataFrame:
-    """The admission numbers seen on several days, with the spacing of those days and their number of ports."""
+    """The admission numbers seen on several days, with the spacing of those days and their number of ports.
+
+    The totals are windows over sorted rows. There can be nearly as many numbers as rows, and grouping them with a
+    distinct count would make each task hold four hash tables of that size beside its sort.
+    """
     # A number's window holds each day and port once, however many filings repeat them.
     entries = arrivals.where(has_admission_number() & all_present("arrdate")).select("admnum", "arrdate", "i94port")
-    day_before = F.lag("arrdate").over(Window.partitionBy("admnum").orderBy("arrdate"))
+    number = Window.partitionBy("admnum")
+    by_day, by_port = number.orderBy("arrdate"), number.orderBy(F.asc_nulls_first("i94port"))
+    # Only a number's first entry has no gap, so that entry carries its totals out.
+    gap = F.col("arrdate").cast("bigint") - F.lag("arrdate").over(by_day)
+    # Null ports come first, where they equal the null before them and are not counted.
+    new_port = ~F.col("i94port").eqNullSafe(F.lag("i94port").over(by_port))
+    totals = {
+        "visits": F.count_if(F.col("gap") > 0).over(number) + 1,
+        "first_arrdate": F.min("arrdate").over(number),
+        "last_arrdate": F.max("arrdate").over(number),
+        "longest_gap_days": F.max("gap").over(number),
+        "ports": F.count_if("new_port").over(number),
+    }
     return (
         entries.distinct()
-        .withColumn("gap", F.col("arrdate").cast("bigint") - day_before)
-        .groupBy("admnum")
-        .agg(
-            (F.count_if(F.col("gap") > 0) + 1).alias("visits"),
-            F.min("arrdate").alias("first_arrdate"),
-            F.max("arrdate").alias("last_arrdate"),
-            F.max("gap").alias("longest_gap_days"),
-            F.count_distinct("i94port").alias("ports"),
-        )
-        .where("visits > 1")
+        .withColumns({"gap": gap, "next_day": F.lead("arrdate").over(by_day)})
+        .where("gap IS NOT NULL OR next_day IS NOT NULL")
+        .withColumn("new_port", new_port)
+        .withColumns(totals)
+        .where("gap IS NULL AND visits > 1")
+        .select("admnum", *totals)
     )
 
 

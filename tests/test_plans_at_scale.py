@@ -117,6 +117,13 @@ def test_the_key_check_shuffles_nothing_but_keys_and_hashes(spark, small_dir, ca
     assert {re.sub(r"#\w+", "", keys) for keys in shuffled} == {"i94yr, i94mon, cicid", "i94yr, i94mon, cicid, _hash"}
 
 
+def test_reused_admissions_are_totalled_without_hash_tables_beside_the_sort(spark, awkward_dir, capsys):
+    plan = final_plan(admissions.repeat_admissions(spark, awkward_dir), capsys)
+    totalling, *_, scanning = re.split(r"\bExchange", plan)
+    assert "Window" in totalling and not re.search("HashAggregate|collect_", totalling)
+    assert "HashAggregate(keys=[admnum, arrdate, i94port]" in re.sub(r"#\w+", "", scanning)
+
+
 def test_copied_files_are_counted_without_a_join_on_ids(spark, small_dir, capsys):
     plan = final_plan(deliveries.copy_files_all_or_nothing(spark, small_dir), capsys)
     assert "partial_count" in plan and not re.search(r"Join.*\[id#", plan)

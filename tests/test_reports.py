@@ -41,6 +41,23 @@ def test_reports_match_their_sql(spark, any_source_dir, job, definition):
     assert_matches_definition(job(spark, any_source_dir), any_source_dir, definition)
 
 
+def test_a_reused_admission_counts_each_day_and_each_named_port_once(spark):
+    filings = {
+        1: [(10, "NYC"), (10, "NYC"), (10, "LOS"), (10, None), (13, "nyc"), (20, "NYC"), (20, ""), (None, "MIA")],
+        2: [(5, None), (6, None)],
+        3: [(-(2**31), "NYC"), (2**31 - 1, "NYC")],
+        4: [(7, "NYC"), (7, "LOS"), (None, "NYC")],
+        5: [(7, "NYC")],
+        0: [(1, "NYC"), (2, "NYC")],
+        None: [(1, "NYC"), (2, "NYC")],
+    }
+    rows = [(number, *entry) for number, entries in filings.items() for entry in entries]
+    assert_same_rows(
+        admissions.reused_admissions(spark.createDataFrame(rows, "admnum bigint, arrdate int, i94port string")),
+        [(1, 3, 10, 20, 7, 4), (2, 2, 5, 6, 1, 0), (3, 2, -(2**31), 2**31 - 1, 2**32 - 1, 1)],
+    )
+
+
 def test_regions_can_come_from_any_table(spark):
     rows = [arrival(i94yr=2015.0), arrival(), arrival(), arrival(), arrival(i94res=None)]
     regions = spark.createDataFrame([(101, "Balkans")], "code int, label string")
