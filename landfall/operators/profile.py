@@ -50,8 +50,15 @@ def repeat_histogram(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def distinct_with_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with its number of ``copies``. Copies are merged before the shuffle."""
-    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
+    """Each distinct row once, with its number of ``copies``. Copies are merged before the shuffle.
+
+    Text columns are grouped first. That puts their lengths and offsets next to the row's null flags, in one stretch
+    that recurs from row to row and that the shuffle compresses better than pieces scattered among the numbers.
+    """
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    others = [name for name in rows.columns if name not in texts]
+    counted = rows.groupBy(*map(quoted, texts + others)).agg(F.count("*").alias("copies"))
+    return counted.select(*map(quoted, rows.columns), "copies")
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:

@@ -15,7 +15,7 @@ from landfall.quality import checks, plausibility, profiles
 from landfall.reports import admissions, airports, decoding, destinations, origins, ports, stays
 from landfall.runtime.scratch import addressed, materialize
 from landfall.sources import feeds, labels
-from landfall.sources.tables import read_source
+from landfall.sources.tables import SCHEMAS, read_source
 from landfall.warehouse.model import RECORD_KEY
 from tests.support.settings import session_settings
 
@@ -117,6 +117,14 @@ def test_the_key_check_shuffles_nothing_but_keys_and_hashes(spark, small_dir, ca
     assert {re.sub(r"#\w+", "", keys) for keys in shuffled} == {"i94yr, i94mon, cicid", "i94yr, i94mon, cicid, _hash"}
 
 
+def test_distinct_rows_are_shuffled_once_with_their_text_columns_first(spark, small_dir, capsys):
+    with session_settings(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+        plan = final_plan(extracts.distinct_arrivals(spark, small_dir), capsys)
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert [SCHEMAS["arrivals"][name] for name in re.findall(r"(\w+)#", keys)] == ["string"] * 15 + ["double"] * 13
+    assert "partial_count" in plan.split("Exchange")[1]
+
+
 def test_reused_admissions_are_totalled_without_hash_tables_beside_the_sort(spark, awkward_dir, capsys):
     plan = final_plan(admissions.repeat_admissions(spark, awkward_dir), capsys)
     totalling, *_, scanning = re.split(r"\bExchange", plan)
