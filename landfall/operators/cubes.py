arrivals_cube: count reused numbers without copying them 16 times

Symptom: arrivals_cube shuffled 105 MB for 0.05 GB of arrivals.
Evidence: Admission numbers seen in more than two cells were copied into all 16 groupings for a distinct count; that stage turned 193,093 rows into 2,220,521, wrote 44 MB and held 136 MB in a task.
Fix: Compare each row with the earlier rows of its number, which are already sorted together, and add it to the groupings in which it is new. Only numbers with more rows than there are groupings are still copied. The totals are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 357 -> 268 s, shuffle 1.20 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.49 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 478 -> 235 MB; at 6 GB of input CPU 1634 -> 749 s, shuffle 5.34 -> 1.70 GB, spill 1.13 -> 0.00 GB, read 0.97 -> 2.80 GB, longest task 60 -> 20 s, peak JVM execution memory of a task 1020 -> 504 MB; with hot keys, at 1 GB of input CPU 336 -> 312 s, shuffle 1.20 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.49 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 478 -> 235 MB.

@@ -2,36 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def cube_with_distinct(rows: DataFrame, dimensions: Sequence[str], value: str) -> DataFrame:
     """``rolled_up, *dimensions, row_count, distinct_values`` for every subset of ``dimensions``.
 
-    ``rolled_up`` is Spark's grouping id. This is made for a ``value`` that rarely repeats. One that occurs in
-    at most two finest cells is counted by plain addition: its first cell always, its second only in groupings
-    that keep a dimension in which the two differ. Only the remaining values enter the cube individually.
+    ``rolled_up`` is Spark's grouping id. This is made for a ``value`` that rarely repeats. Its rows meet in one
+    window and are counted there by plain addition: a row adds one in each grouping whose dimensions tell it from
+    all earlier rows of the value. Only a value with more rows than there are groupings enters the cube
+    individually, since comparing its rows would be more work than copying them into every grouping.
     """
-    cells_of_value = Window.partitionBy(value)
-    in_order = cells_of_value.orderBy(*dimensions)
-    cells = F.count(value).over(cells_of_value)
-    differing_bits = sum(
-        F.when(F.lag(name).over(in_order).eqNullSafe(F.col(name)), 0).otherwise(1 << bit)
-        for bit, name in enumerate(reversed(dimensions))
-    )
-    new_in = F.when(F.row_number().over(in_order) == 1, -1).otherwise(differing_bits)
+
+    def differing_bits(cell: Column) -> Column:
+        return sum(
+            F.when(cell[name].eqNullSafe(F.col(name)), 0).otherwise(1 << bit)
+            for bit, name in enumerate(reversed(dimensions))
+        )
+
+    in_order = Window.partitionBy(value).orderBy(*dimensions)
+    all_rows = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier_rows = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    rare = F.col("_occurrences").between(1, 2 ** len(dimensions))
+    differences = F.sort_array(F.array_distinct(F.transform("_earlier", differing_bits)))
     return (
         rows.groupBy(*dimensions, value)
-        .count()
-        .withColumns({"_new_in": F.when(cells.between(1, 2), new_in), "_scattered": F.when(cells > 2, F.col(value))})
-        .groupBy(*dimensions, "_new_in", "_scattered")
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("_values"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("_occurrences", F.count(value).over(all_rows))
+        .withColumn("_earlier", F.collect_list(F.when(rare, F.struct(*dimensions))).over(earlier_rows))
+        .withColumns({"_differences": F.when(rare, differences), "_scattered": F.when(~rare, F.col(value))})
+        .groupBy(*dimensions, "_differences", "_scattered")
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("_values"))
         .cube(*dimensions)
         .agg(
             F.expr("int(grouping_id())").alias("rolled_up"),
             F.sum("row_count").alias("row_count"),
-            F.expr("sum(IF(_new_in & ~grouping_id() <> 0, _values, 0))").alias("_added"),
+            F.expr("sum(IF(forall(_differences, bits -> bits & ~grouping_id() <> 0), _values, 0))").alias("_added"),
             F.count_distinct("_scattered").alias("_counted"),
         )
         .select("rolled_up", *dimensions, "row_count", F.expr("_added + _counted").alias("distinct_values"))

@@ -104,6 +104,15 @@ def test_the_cube_equals_the_one_that_expands_every_row(spark, chance):
     assert_same_rows(cube_with_distinct(rows, ["a", "b", "c"], "v"), [(row[3], *row[:3], *row[4:]) for row in expanded])
 
 
+@pytest.mark.parametrize("crowded", [[], [None], [0], [None, 0]])
+def test_the_cube_is_exact_however_often_a_value_or_a_row_repeats(spark, chance, crowded):
+    values = [value for value in range(1, 200) for _ in range(value % 12)] + crowded * 500
+    cells = [(*chance.choices([None, 1, 2], k=2), chance.choice([None, "", "x", "X"]), value) for value in values]
+    rows = spark.createDataFrame(cells + cells[::9], "a int, b int, c string, v int")
+    expanded = rows.cube("a", "b", "c").agg(F.grouping_id(), F.count("*"), F.count_distinct("v")).collect()
+    assert_same_rows(cube_with_distinct(rows, ["a", "b", "c"], "v"), [(row[3], *row[:3], *row[4:]) for row in expanded])
+
+
 def test_a_version_is_in_force_from_its_own_moment(spark):
     versions = spark.createDataFrame([("a", 5, "old"), ("a", 9, None), (None, 1, "x")], "k string, since int, v string")
     rows = spark.createDataFrame([("a", at) for at in (None, 4, 5, 8, 9)] + [("b", 7), (None, 7)], "k string, at int")

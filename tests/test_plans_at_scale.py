@@ -27,6 +27,28 @@ def final_plan(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run ``rows`` and count the rows that all of its shuffles wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.longMetric("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(child)) for child in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def visits(spark, ordinary: int, crowded: int) -> DataFrame:
+    """Made-up arrivals: ``ordinary`` ones, four to an admission number, and ``crowded`` ones under a single number."""
+    return spark.range(ordinary + crowded, numPartitions=4).selectExpr(
+        f"least(id, {ordinary}) DIV 4 + 1 AS admnum",
+        *(f"int(id % 2) AS {name}" for name in ("i94yr", "i94visa", "i94mode", "arrdate")),
+        *(f"string(id % 5) AS {name}" for name in ("i94addr", "i94port")),
+    )
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -125,6 +147,11 @@ def test_distinct_rows_are_shuffled_once_with_their_text_columns_first(spark, sm
     assert "partial_count" in plan.split("Exchange")[1]
 
 
+@pytest.mark.parametrize("crowded", [0, 5_000])
+def test_the_cube_shuffles_rare_numbers_twice_and_a_crowded_one_only_as_counts(spark, crowded):
+    assert 0 < shuffled_rows(admissions.cube_totals(visits(spark, 20_000, crowded))) < 42_000
+
+
 def test_reused_admissions_are_totalled_without_hash_tables_beside_the_sort(spark, awkward_dir, capsys):
     plan = final_plan(admissions.repeat_admissions(spark, awkward_dir), capsys)
     totalling, *_, scanning = re.split(r"\bExchange", plan)
