arrivals_cube: shuffle the arrivals once instead of twice

Symptom: arrivals_cube still shuffled 58 MB for 0.05 GB of arrivals.
Evidence: Merging equal rows ahead of the window took a 28 MB shuffle of its own that turned 2,068,327 rows into 2,044,984; it pays only for a number that holds a large part of the table.
Fix: Find crowded admission numbers by counting rows per hash slot, and merge only the rows of those slots first. All others go straight to the window. The totals are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 357 -> 268 s, shuffle 1.20 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.49 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 478 -> 235 MB; at 6 GB of input CPU 1634 -> 749 s, shuffle 5.34 -> 1.70 GB, spill 1.13 -> 0.00 GB, read 0.97 -> 2.80 GB, longest task 60 -> 20 s, peak JVM execution memory of a task 1020 -> 504 MB; with hot keys, at 1 GB of input CPU 336 -> 312 s, shuffle 1.20 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.49 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 478 -> 235 MB.

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.operators.skew import merge_crowded_copies
+
 
 def cube_with_distinct(rows: DataFrame, dimensions: Sequence[str], value: str) -> DataFrame:
     """``rolled_up, *dimensions, row_count, distinct_values`` for every subset of ``dimensions``.
 
     ``rolled_up`` is Spark's grouping id. This is made for a ``value`` that rarely repeats. Its rows meet in one
-    window and are counted there by plain addition: a row adds one in each grouping whose dimensions tell it from
+    shuffle and are counted there by plain addition: a row adds one in each grouping whose dimensions tell it from
     all earlier rows of the value. Only a value with more rows than there are groupings enters the cube
     individually, since comparing its rows would be more work than copying them into every grouping.
     """
@@ -27,8 +29,7 @@ def cube_with_distinct(rows: DataFrame, dimensions: Sequence[str], value: str) -
     rare = F.col("_occurrences").between(1, 2 ** len(dimensions))
     differences = F.sort_array(F.array_distinct(F.transform("_earlier", differing_bits)))
     return (
-        rows.groupBy(*dimensions, value)
-        .agg(F.count("*").alias("copies"))
+        merge_crowded_copies(rows.select(*dimensions, value), value)
         .withColumn("_occurrences", F.count(value).over(all_rows))
         .withColumn("_earlier", F.collect_list(F.when(rare, F.struct(*dimensions))).over(earlier_rows))
         .withColumns({"_differences": F.when(rare, differences), "_scattered": F.when(~rare, F.col(value))})

@@ -16,6 +16,7 @@ from landfall.operators.intervals import attach_as_of, join_points_within
 from landfall.operators.nearest import attach_nearest
 from landfall.operators.profile import ranked_value_counts, repeat_histogram
 from landfall.operators.raking import rake
+from landfall.operators.skew import merge_crowded_copies
 from landfall.warehouse.constraints import accepted_rows, refused_rows
 from landfall.warehouse.spec import Field, TableSpec, text
 from tests.support import plain
@@ -113,6 +114,17 @@ def test_the_cube_is_exact_however_often_a_value_or_a_row_repeats(spark, chance,
     assert_same_rows(cube_with_distinct(rows, ["a", "b", "c"], "v"), [(row[3], *row[:3], *row[4:]) for row in expanded])
 
 
+@pytest.mark.parametrize("key", [-1, None])
+def test_copies_are_merged_only_under_a_crowded_key(spark, key):
+    rare = [(number, "") for number in range(4000)] * 2
+    rows = spark.createDataFrame(rare + [(key, None), (key, "")] * 1000, "k int, v string")
+    merged = merge_crowded_copies(rows, "k").collect()
+    assert_same_rows([row for row in merged if row.k == key], [(key, None, 1000), (key, "", 1000)])
+    assert_same_rows([(row.k, row.v) for row in merged for _ in range(row.copies)], rows)
+    assert len(merged) > 0.95 * len(rare)
+    assert merge_crowded_copies(rows.where("v = 'absent'"), "k").collect() == []
+
+
 def test_a_version_is_in_force_from_its_own_moment(spark):
     versions = spark.createDataFrame([("a", 5, "old"), ("a", 9, None), (None, 1, "x")], "k string, since int, v string")
     rows = spark.createDataFrame([("a", at) for at in (None, 4, 5, 8, 9)] + [("b", 7), (None, 7)], "k string, at int")

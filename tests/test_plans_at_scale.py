@@ -148,8 +148,8 @@ def test_distinct_rows_are_shuffled_once_with_their_text_columns_first(spark, sm
 
 
 @pytest.mark.parametrize("crowded", [0, 5_000])
-def test_the_cube_shuffles_rare_numbers_twice_and_a_crowded_one_only_as_counts(spark, crowded):
-    assert 0 < shuffled_rows(admissions.cube_totals(visits(spark, 20_000, crowded))) < 42_000
+def test_the_cube_shuffles_rare_numbers_once_and_a_crowded_one_only_as_counts(spark, crowded):
+    assert 0 < shuffled_rows(admissions.cube_totals(visits(spark, 20_000, crowded))) < 22_000
 
 
 def test_reused_admissions_are_totalled_without_hash_tables_beside_the_sort(spark, awkward_dir, capsys):
