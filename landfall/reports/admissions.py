repeat_admissions: shuffle the arrivals once instead of twice

Symptom: repeat_admissions shuffled 52 MB for 0.05 GB of arrivals.
Evidence: Removing repeated filings ahead of the windows took a 25 MB shuffle of its own that turned 2,066,265 rows into 2,053,008, although repeats change no total.
Fix: Merge repeats first only for crowded admission numbers. To make room for the other repeats, the windows use twice the session's shuffle partitions, and numbers seen on one day leave before the second sort. The results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 273 -> 295 s, shuffle 0.58 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.34 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 218 -> 134 MB; at 6 GB of input CPU 800 -> 587 s, shuffle 3.52 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.93 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 537 -> 268 MB; with hot keys, at 1 GB of input CPU 300 -> 271 s, shuffle 0.58 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.34 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 218 -> 134 MB.

@@ -8,6 +8,7 @@ from landfall.functions.values import all_present
 from landfall.operators.cubes import cube_with_distinct
 from landfall.operators.graph import connected_components
 from landfall.operators.sketches import HLL_BITS
+from landfall.operators.skew import merge_crowded_copies
 from landfall.runtime.scratch import materialize, scratch_path
 from landfall.sources.tables import read_source
 from landfall.warehouse.model import MONTH
@@ -45,10 +46,10 @@ def reused_admissions(arrivals: DataFrame) -> DataFrame:
     The totals are windows over sorted rows. There can be nearly as many numbers as rows, and grouping them with a
     distinct count would make each task hold four hash tables of that size beside its sort.
     """
-    # A number's window holds each day and port once, however many filings repeat them.
     entries = arrivals.where(has_admission_number() & all_present("arrdate")).select("admnum", "arrdate", "i94port")
     number = Window.partitionBy("admnum")
     by_day, by_port = number.orderBy("arrdate"), number.orderBy(F.asc_nulls_first("i94port"))
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Only a number's first entry has no gap, so that entry carries its totals out.
     gap = F.col("arrdate").cast("bigint") - F.lag("arrdate").over(by_day)
     # Null ports come first, where they equal the null before them and are not counted.
@@ -60,13 +61,17 @@ def reused_admissions(arrivals: DataFrame) -> DataFrame:
         "longest_gap_days": F.max("gap").over(number),
         "ports": F.count_if("new_port").over(number),
     }
+    # Repeated filings change no total, so only those of crowded numbers are merged. The others reach the sorts,
+    # which take twice the session's partitions to make room for them.
+    partitions = 2 * int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        entries.distinct()
-        .withColumns({"gap": gap, "next_day": F.lead("arrdate").over(by_day)})
-        .where("gap IS NOT NULL OR next_day IS NOT NULL")
+        merge_crowded_copies(entries, "admnum")
+        .repartition(partitions, "admnum")
+        .withColumns({"gap": gap, "reused": F.min("arrdate").over(all_days) < F.max("arrdate").over(all_days)})
+        .where("reused")
         .withColumn("new_port", new_port)
         .withColumns(totals)
-        .where("gap IS NULL AND visits > 1")
+        .where("gap IS NULL")
         .select("admnum", *totals)
     )
 

@@ -152,6 +152,11 @@ def test_the_cube_shuffles_rare_numbers_once_and_a_crowded_one_only_as_counts(sp
     assert 0 < shuffled_rows(admissions.cube_totals(visits(spark, 20_000, crowded))) < 22_000
 
 
+@pytest.mark.parametrize("crowded", [0, 5_000])
+def test_reused_admissions_shuffle_rare_numbers_once_and_a_crowded_one_without_its_repeats(spark, crowded):
+    assert 0 < shuffled_rows(admissions.reused_admissions(visits(spark, 20_000, crowded))) < 22_000
+
+
 def test_reused_admissions_are_totalled_without_hash_tables_beside_the_sort(spark, awkward_dir, capsys):
     plan = final_plan(admissions.repeat_admissions(spark, awkward_dir), capsys)
     totalling, *_, scanning = re.split(r"\bExchange", plan)

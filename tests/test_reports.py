@@ -58,6 +58,21 @@ def test_a_reused_admission_counts_each_day_and_each_named_port_once(spark):
     )
 
 
+@pytest.mark.parametrize("crowded", [None, 0, 1, 2, 3])
+def test_repeated_filings_change_no_total_of_a_rare_or_a_crowded_admission(spark, crowded):
+    filings = [
+        [(7, "NYC"), (7, "NYC"), (7, "LOS"), (None, "NYC")],
+        [(10, "NYC"), (10, "NYC"), (10, None), (13, "nyc"), (20, ""), (20, ""), (None, "MIA")],
+        [(5, None), (5, None), (6, None), (6, None)],
+    ]
+    numbers = [*range(1, 3001), *[crowded] * 750]
+    rows = [(number, *entry) for number in numbers for entry in filings[(number or 1) % 3]]
+    expected = [(number, 3, 10, 20, 7, 3) for number in range(1, 3001, 3)]
+    expected += [(number, 2, 5, 6, 1, 0) for number in range(2, 3001, 3)]
+    arrivals = spark.createDataFrame(rows, "admnum bigint, arrdate int, i94port string")
+    assert_same_rows(admissions.reused_admissions(arrivals), expected)
+
+
 def test_regions_can_come_from_any_table(spark):
     rows = [arrival(i94yr=2015.0), arrival(), arrival(), arrival(), arrival(i94res=None)]
     regions = spark.createDataFrame([(101, "Balkans")], "code int, label string")
